@@ -52,7 +52,8 @@ def ingest_deliveries(
 def _load(store: Transaction, files: DataFrame, lines: DataFrame, fields: Sequence[Field]) -> None:
     table, increment = records_table(fields), store.version + 1
     arriving = files.selectExpr("file_id", "file_name", f"{increment}L AS increment")
-    names, span = materialize_measured(
+    supersedes = F.expr("last_arrival > stored.file_id")
+    names, found = materialize_measured(
         arriving.unionByName(store.read(LOADED_FILES).drop("records"))
         .groupBy("file_name")
         .agg(
@@ -63,21 +64,28 @@ def _load(store: Transaction, files: DataFrame, lines: DataFrame, fields: Sequen
         .where("last_arrival IS NOT NULL"),
         first=F.min("first_arrival"),
         last=F.max("last_arrival"),
+        replaced=F.count_if(supersedes),
     )
-    replaced = names.where("last_arrival > stored.file_id").select("stored.*")
     winners = names.where("stored IS NULL OR last_arrival > stored.file_id").selectExpr(
         "last_arrival AS file_id", "file_name", f"{increment}L AS increment"
     )
-    lines = lines.where(F.col("file_id").between(span["first"], span["last"]))
+    lines = lines.where(F.col("file_id").between(found["first"], found["last"]))
     records = record_lines(lines, fields)
-    added = cut_fields(lookup(records, winners, "file_id", skew_of=lines), fields)
+    added = lookup(records, winners, "file_id", skew_of=lines)
     counts = records.groupBy("file_id").agg(F.count("*").alias("records"))
 
-    def exchange(stored: DataFrame) -> DataFrame:
-        return lookup(stored, replaced.select("file_id"), "file_id", "left_anti").unionByName(added)
+    def remove_replaced() -> None:
+        replaced, folders = store.locate(table, names.where(supersedes).select("stored.*"))
+        ids = replaced.select("file_id")
+        store.rewrite(table, lambda stored: lookup(stored, ids, "file_id", "left_anti"), folders)
+
+    def change_records() -> None:
+        if found["replaced"]:
+            remove_replaced()
+        store.append(table, added, widen=lambda rows: cut_fields(rows, fields))
 
     in_parallel(
         store.spark,
-        lambda: store.rewrite(table, replaced, exchange),
+        change_records,
         lambda: store.append(LOADED_FILES, arriving.join(counts, "file_id", "left").fillna(0)),
     )

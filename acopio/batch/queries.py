@@ -55,7 +55,7 @@ def layout_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all records as a wide text table, and show each on one line with its count of nulls."""
     fields = _fields(spark, data_dir)
-    wide = records.cut_fields(records.record_lines(_lines(spark, data_dir), fields), fields)
+    wide = records.parse_records(_lines(spark, data_dir), fields)
     stored = write_table(wide, scratch_folder(spark, "records"), "records")
     return stored.select(*records.LINE_KEY, records.field_values(fields).alias("cut")).select(
         *records.LINE_KEY,

@@ -94,7 +94,14 @@ def cut_fields(
             values = [cleaned(raw, tokens) for raw in cuts(batch["line_text"], fields)]
             yield pa.record_batch([*batch.select(kept_names).columns, *values], names)
 
-    return spread(records).mapInArrow(cut, schema)
+    return records.mapInArrow(cut, schema)
+
+
+def parse_records(
+    lines: DataFrame, fields: Sequence[Field], null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
+    """The wide table: ``file_id``, ``line_no`` and one text column per field, for each record."""
+    return cut_fields(spread(record_lines(lines, fields)), fields, null_tokens)
 
 
 def field_values(fields: Sequence[Field]) -> Column:
@@ -119,5 +126,5 @@ def extract_values(
 
     Without null tokens, codes such as ``NA`` stay text.
     """
-    wide = cut_fields(record_lines(lines, fields), fields, null_tokens)
+    wide = parse_records(lines, fields, null_tokens)
     return wide.unpivot(LINE_KEY, [quoted(field.name) for field in fields], "name", "value")

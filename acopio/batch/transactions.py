@@ -145,7 +145,7 @@ def upsert_transactions(
     """
 
     def merge(store: Transaction, delivered: DataFrame) -> None:
-        store.merge(TRANSACTIONS, materialize(current_transactions(delivered)), latest_versions)
+        store.merge(TRANSACTIONS, current_transactions(delivered), latest_versions)
 
     load_once(lines, "file_id", store_dir, merge, increments)
     return Snapshot(lines.sparkSession, store_dir).read(TRANSACTIONS)

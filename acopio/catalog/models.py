@@ -47,11 +47,11 @@ def predict_genres(listings: DataFrame) -> DataFrame:
         "word": r"split(lower(track_name), r'[^\p{L}\p{N}]+')",
     }
     kinds = ", ".join(
-        f"'{kind}', {_CLUE_WEIGHTS[kind]}D, CAST({text} AS array<string>)"
+        f"struct('{kind}' AS kind, {_CLUE_WEIGHTS[kind]}D AS weight, {text} AS texts)"
         for kind, text in texts.items()
     )
     clues = materialize(
-        tracks.selectExpr("*", f"stack({len(texts)}, {kinds}) AS (kind, weight, texts)")
+        tracks.selectExpr("*", f"inline(array({kinds}))")
         .withColumn("text", F.explode(F.array_distinct("texts")))
         .where("text != ''")
         .selectExpr("id", "held_out", "main_genre", "weight", "xxhash64(kind, text) AS clue")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from acopio.sources.tables import SCHEMAS
 
-SEARCH = ["run_id", "country", "genre"]
+CATALOG = ["country", "genre"]
+SEARCH = ["run_id", *CATALOG]
 ANSWER = [*SEARCH, "page_offset", "attempt"]
 
 PAGE_SIZE = 10

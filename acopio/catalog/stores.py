@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acopio.catalog.pages import CATALOG
 from acopio.catalog.tracks import TRACK, current_catalogs, of_latest_run, track_listings
 from acopio.functions.text import path_key
 from acopio.operators.increments import DEFAULT_INCREMENTS, load_once
 from acopio.session import in_parallel
-from acopio.sources.scratch import materialize
 from acopio.sources.store import Snapshot, StoredTable, Transaction
 
 LISTING_SCHEMA = (
@@ -42,17 +42,22 @@ def refresh_catalogs(
 
     def refresh(store: Transaction, runs: DataFrame) -> None:
         stored_runs = store.read(CATALOG_RUNS).withColumnRenamed("run_id", "stored_run_id")
-        newer = materialize(
+        newer, folders = store.locate(
+            CATALOGS,
             current_catalogs(runs)
-            .join(stored_runs, ["country", "genre"], "left")
+            .join(stored_runs, CATALOG, "left")
             .where("stored_run_id IS NULL OR run_id > stored_run_id")
             .withColumn("file_key", path_key("genre"))
-            .drop("stored_run_id")
+            .drop("stored_run_id"),
         )
         newer_runs = newer.where("place = 1").select(*CATALOG_RUNS.columns)
+
+        def exchange(stored: DataFrame) -> DataFrame:
+            return stored.join(newer_runs, CATALOG, "left_anti").unionByName(newer)
+
         in_parallel(
             store.spark,
-            lambda: store.merge(CATALOGS, newer, of_latest_run),
+            lambda: store.rewrite(CATALOGS, exchange, folders),
             lambda: store.merge(CATALOG_RUNS, newer_runs, of_latest_run),
         )
 
@@ -99,7 +104,7 @@ def upsert_tracks(
     """Merge the runs that the store's ledger lacks into its ``track_history``, and return that."""
 
     def merge(store: Transaction, runs: DataFrame) -> None:
-        store.merge(TRACKS, materialize(track_history(track_listings(runs))), _combine_sightings)
+        store.merge(TRACKS, track_history(track_listings(runs)), _combine_sightings)
 
     load_once(answers, "run_id", store_dir, merge, increments)
     return Snapshot(answers.sparkSession, store_dir).read(TRACKS)

@@ -6,14 +6,18 @@ survive lost executors. Hubs are handled by partial aggregation and by salted jo
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acopio.operators.joins import lookup
 from acopio.sources.scratch import materialize, materialize_measured
 
+_EDGES_PER_CHUNK = 500_000
 _EDGES_PER_SHARD = 100_000
 _STEPS_PER_PASS = 5
 
@@ -23,22 +27,27 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_chunk: int = _EDGES_PER_CHUNK) -> DataFrame:
     """``(node, component, size)`` for each node of the undirected edges ``(a, b)``.
 
     A component is named after its lowest node. The method is randomised contraction (Bögeholz,
-    Brand and Todor, 2020): every node merges into the neighbour with the lowest hash. The graph
-    shrinks by a constant factor per pass, so even a long chain takes logarithmically many.
+    Brand and Todor, 2020): nodes draw lots, and each merges into the lowest lot it can see. The
+    graph shrinks by a constant factor per pass, so even a long chain takes logarithmically many.
+    A node sees its neighbours and, to save passes, all it is linked to within one chunk of edges.
     """
+    node_type = edges.schema["a"].dataType.simpleString()
     merges = []
     edges, remaining = materialize(edges.select("a", "b")), True
     while remaining:
         seed = len(merges)
-        lottery = f"least(struct(xxhash64({seed}, a), a AS n), struct(xxhash64({seed}, b), b AS n))"
         merge = materialize(
-            both_directions(edges)
-            .groupBy(F.col("a").alias("node"))
-            .agg(F.expr(f"min({lottery}).n AS leader"))
+            edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS lot_a", f"xxhash64({seed}, b) AS lot_b")
+            .mapInArrow(
+                partial(_lowest_lots, edges_per_chunk),
+                f"node {node_type}, lot bigint, leader {node_type}",
+            )
+            .groupBy("node")
+            .agg(F.min_by("leader", "lot").alias("leader"))
         )
         merges.append(merge)
         half_moved = lookup(edges, merge.toDF("a", "new_a"), "a")
@@ -58,6 +67,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(members, names, "leader").select("node", "component", "size")
 
 
+def _lowest_lots(chunk_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node in a chunk of edges, the node with the lowest lot that the chunk links it to."""
+    for chunk in _chunks(batches, chunk_size):
+        ends = pa.concat_arrays([*chunk["a"].chunks, *chunk["b"].chunks]).dictionary_encode()
+        lots = np.empty(len(ends.dictionary), np.int64)
+        lots[ends.indices] = np.concatenate([chunk["lot_a"], chunk["lot_b"]])
+        by_lot = np.argsort(lots)
+        a, b = np.argsort(by_lot)[ends.indices].reshape(2, -1)
+        leader = np.arange(len(lots))
+        while len(a):
+            np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+            while not np.array_equal(leader, leader[leader]):
+                leader = leader[leader]
+            apart = leader[a] != leader[b]
+            a, b = leader[a[apart]], leader[b[apart]]
+        nodes = ends.dictionary.take(by_lot)
+        yield pa.record_batch({"node": nodes, "lot": lots[by_lot[leader]], "leader": nodes.take(leader)})
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """A task's rows in tables of at most ``size``."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        while rows >= size:
+            table = pa.Table.from_batches(waiting)
+            yield table[:size]
+            waiting, rows = table[size:].to_batches(), rows - size
+    if rows:
+        yield pa.Table.from_batches(waiting)
+
+
 def _follow_merges(merges: list[DataFrame]) -> DataFrame:
     """Each first-pass node with its last leader, composed from the smallest table up."""
     final = merges[-1]
@@ -156,7 +198,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     return state.selectExpr("a AS node", "degree", f"plain / {max(found['nodes'], 1)} AS rank")
 
 
-def _chebyshev_weights(radius: float):
+def _chebyshev_weights(radius: float) -> Iterator[float]:
     """Extrapolation weights for an iteration whose eigenvalues lie within ``±radius``."""
     yield 1.0
     weight = 2.0

@@ -16,7 +16,7 @@ from acopio.sales.reports import activity_by_city_month
 from acopio.session import in_parallel
 from acopio.sources.delimited import read_exact_csv
 from acopio.sources.outputs import replacing
-from acopio.sources.scratch import materialize, materialize_measured
+from acopio.sources.scratch import materialize_measured
 from acopio.sources.store import Snapshot, StoredTable, Transaction, transaction
 from acopio.sources.tables import SCHEMAS, read_table
 
@@ -176,7 +176,7 @@ def merge_loads_into_city_month(
     def merge(store: Transaction, loads: DataFrame) -> None:
         accepted = validate_incoming(loads.distinct()).where("status = 'accepted'")
         news = activity_by_city_month(accepted, customers, F.max("load_id").alias("last_load_id"))
-        store.merge(CITY_MONTH, materialize(news), add_up)
+        store.merge(CITY_MONTH, news, add_up)
 
     load_once(incoming, "load_id", store_dir, merge, increments)
     return Snapshot(incoming.sparkSession, store_dir).read(CITY_MONTH)

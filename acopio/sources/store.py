@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -27,8 +27,12 @@ from acopio.functions.text import path_key, quoted
 from acopio.session import cores
 from acopio.sources import filesystem
 from acopio.sources.outputs import listing_per_core
+from acopio.sources.scratch import materialize_measured
 from acopio.sources.tables import local_table
 
+Change = Callable[[DataFrame], DataFrame]
+Folders = set[str]
+
 # Keeps a folder's name under the usual limit of 255 bytes. Longer values share a folder.
 _FOLDER_VALUE_CHARS = 56
 
@@ -84,9 +88,24 @@ class Snapshot:
         """Small JSON values that are committed with the tables."""
         return self._manifest["properties"]
 
-    def read(self, table: StoredTable, near: DataFrame | None = None) -> DataFrame:
-        """A table's rows; with ``near``, only the folders in which those rows would lie."""
-        return self._read(table, self._folders(table, near))
+    def read(self, table: StoredTable, folders: Folders | None = None) -> DataFrame:
+        """A table's rows, or only those in some of its ``folders``."""
+        paths = [
+            self._path(table.name, write, folder)
+            for folder, writes in self._writes(table).items()
+            if folders is None or folder in folders
+            for write in writes
+        ]
+        if not paths:
+            return local_table(self.spark, [], table.schema)
+        with listing_per_core(self.spark):
+            return self.spark.read.schema(table.schema).parquet(*paths)
+
+    def locate(self, table: StoredTable, rows: DataFrame) -> tuple[DataFrame, Folders]:
+        """Compute ``rows`` once, and find the folders of ``table`` in which they would lie."""
+        parts = (F.concat(F.lit(f"/{level}="), value) for level, value in self._levels(table).items())
+        rows, found = materialize_measured(rows, folders=F.collect_set(F.concat(F.lit(""), *parts)))
+        return rows, set(found["folders"])
 
     def live_paths(self) -> list[str]:
         """The data folders in use. Others under ``tables`` serve only readers of old versions."""
@@ -103,43 +122,32 @@ class Snapshot:
     def _writes(self, table: StoredTable) -> dict[str, list[str]]:
         return self._manifest["tables"].setdefault(table.name, {})
 
-    def _folder_values(self, table: StoredTable) -> list[Column]:
-        values = []
+    def _levels(self, table: StoredTable) -> dict[str, Column]:
+        """Each folder level's value for a row, in characters that need no escaping in a path."""
+        levels = {}
         for level, expression in table.folders.items():
             value = F.expr(expression.format(buckets=self._manifest["buckets"])).cast("string")
             safe = F.substring(path_key(value), 1, _FOLDER_VALUE_CHARS)
-            values.append(F.when(value != "", safe).otherwise("_").alias(level))
-        return values
-
-    def _folders(self, table: StoredTable, near: DataFrame | None) -> set[str]:
-        present = set(self._writes(table))
-        if near is None or not present or not table.folders:
-            return present
-        wanted = near.select(*self._folder_values(table)).distinct().collect()
-        return present & {
-            "".join(f"/{level}={row[level]}" for level in table.folders) for row in wanted
-        }
-
-    def _read(self, table: StoredTable, folders: Iterable[str]) -> DataFrame:
-        writes = self._writes(table)
-        paths = [self._path(table.name, w, folder) for folder in folders for w in writes[folder]]
-        if not paths:
-            return local_table(self.spark, [], table.schema)
-        with listing_per_core(self.spark):
-            return self.spark.read.schema(table.schema).parquet(*sorted(paths))
+            levels[level] = F.when(value != "", safe).otherwise("_")
+        return levels
 
 
 class Transaction(Snapshot):
     """A snapshot that can be changed and sees its own changes. Obtained from ``transaction``."""
 
-    def append(self, table: StoredTable, rows: DataFrame) -> None:
-        """Add rows without reading or rewriting the stored ones."""
-        levels = list(table.folders)
-        rows = rows.select(*map(quoted, table.columns), *self._folder_values(table))
+    def append(self, table: StoredTable, rows: DataFrame, widen: Change | None = None) -> None:
+        """Add rows without reading or rewriting the stored ones.
+
+        ``widen`` turns ``rows`` into the table's rows after they have been shuffled to their
+        folders, for rows that are cheaper to move in another form.
+        """
+        levels = self._levels(table)
+        rows = rows.withColumns(levels)
         if table.even:
             rows = rows.repartition(cores(self.spark), *levels)
-        else:
+        elif levels:
             rows = rows.hint("rebalance", *levels)
+        rows = (widen(rows) if widen else rows).select(*map(quoted, table.columns), *levels)
         write = uuid.uuid4().hex
         rows.write.partitionBy(*levels).parquet(self._path(table.name, write))
 
@@ -153,21 +161,20 @@ class Transaction(Snapshot):
         for folder in folders:
             self._writes(table).setdefault(folder, []).append(write)
 
-    def rewrite(
-        self, table: StoredTable, near: DataFrame | None, change: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace the rows of ``read(table, near)`` by what ``change`` makes of them."""
-        touched = self._folders(table, near)
-        rows = change(self._read(table, touched))
-        for folder in touched:
-            del self._writes(table)[folder]
+    def rewrite(self, table: StoredTable, change: Change, folders: Folders | None = None) -> None:
+        """Replace the rows of ``read(table, folders)`` by what ``change`` makes of them."""
+        rows, writes = change(self.read(table, folders)), self._writes(table)
+        for folder in list(writes if folders is None else folders):
+            writes.pop(folder, None)
         self.append(table, rows)
 
-    def merge(
-        self, table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Upsert: ``combine`` gets ``rows`` with their stored neighbours and leaves one per key."""
-        self.rewrite(table, rows, lambda stored: combine(stored.unionByName(rows)))
+    def merge(self, table: StoredTable, rows: DataFrame, combine: Change) -> None:
+        """Upsert ``rows``, one per key. ``combine`` reduces old and new rows to one per key."""
+        if not self._writes(table):
+            self.append(table, rows)
+            return
+        rows, folders = self.locate(table, rows) if table.folders else (rows, None)
+        self.rewrite(table, lambda stored: combine(stored.unionByName(rows)), folders)
 
     def _commit(self) -> None:
         self._manifest["version"] += 1

@@ -22,10 +22,8 @@ from acopio.batch.transactions import (
     sound_details,
 )
 from acopio.functions.calendar import epoch_seconds, hour_start
-from acopio.operators.joins import lookup
 from acopio.session import in_parallel
 from acopio.sources.latin1 import number_lines
-from acopio.sources.scratch import materialize
 from acopio.sources.store import Snapshot, StoredTable, Transaction, bucket_of
 from acopio.streaming.feed import feed_store
 
@@ -98,14 +96,17 @@ def start_merchant_totals(
         )
 
     def update(store: Transaction, batch: DataFrame) -> None:
-        arriving = materialize(current_transactions(batch, *values))
-        before = store.read(SETTLED_VERSIONS, near=arriving).join(arriving, "txn_ref", "left_semi")
-        after = latest_versions(before.unionByName(arriving))
-        changes = add_up(contribution(after, 1).unionByName(contribution(before, -1)))
+        arriving, folders = store.locate(SETTLED_VERSIONS, current_transactions(batch, *values))
+        before = store.read(SETTLED_VERSIONS, folders).join(arriving, "txn_ref", "left_semi")
+
+        def updated(stored: DataFrame) -> DataFrame:
+            return latest_versions(stored.unionByName(arriving))
+
+        changes = add_up(contribution(updated(before), 1).unionByName(contribution(before, -1)))
         in_parallel(
             store.spark,
-            lambda: store.merge(MERCHANT_TOTALS, materialize(changes), add_up),
-            lambda: store.merge(SETTLED_VERSIONS, arriving, latest_versions),
+            lambda: store.merge(MERCHANT_TOTALS, changes, add_up),
+            lambda: store.rewrite(SETTLED_VERSIONS, updated, folders),
         )
 
     return feed_store(lines, store_dir, update, interval)
@@ -119,19 +120,17 @@ def start_card_bursts(lines: DataFrame, store_dir: str, interval: str | None = N
     """
 
     def update(store: Transaction, batch: DataFrame) -> None:
-        events = materialize(sound_details(batch).select(*CARD_EVENTS.columns).dropna().distinct())
-        known = store.read(CARD_EVENTS, near=events)
-        fresh = materialize(events.join(known, CARD_EVENTS.columns, "left_anti"))
-        cards = fresh.select("card").distinct()
+        events = sound_details(batch).select(*CARD_EVENTS.columns).dropna().distinct()
+        events, event_folders = store.locate(CARD_EVENTS, events)
+        known = store.read(CARD_EVENTS, event_folders)
+        fresh, folders = store.locate(CARD_SESSIONS, events.join(known, events.columns, "left_anti"))
 
         def extend(stored: DataFrame) -> DataFrame:
-            affected = lookup(stored, cards, "card", "left_semi")
-            merged = _merge_sessions(affected.unionByName(_slots(fresh)))
-            return lookup(stored, cards, "card", "left_anti").unionByName(merged)
+            return _merge_sessions(stored.unionByName(_slots(fresh)))
 
         in_parallel(
             store.spark,
-            lambda: store.rewrite(CARD_SESSIONS, fresh, extend),
+            lambda: store.rewrite(CARD_SESSIONS, extend, folders),
             lambda: store.append(CARD_EVENTS, fresh),
         )
 

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from acopio.catalog.pages import ANSWER, SEARCH, page_offsets
+from acopio.catalog.pages import ANSWER, CATALOG, SEARCH, page_offsets
 from acopio.catalog.stores import LISTING_SCHEMA
 from acopio.catalog.tracks import TRACK_VALUES, track_listings, with_place
 from acopio.functions.calendar import hour_start
 from acopio.operators.joins import lookup
 from acopio.session import in_parallel
-from acopio.sources.scratch import materialize
 from acopio.sources.store import StoredTable, Transaction, bucket_of
-from acopio.streaming.feed import feed_store, replace_matching
+from acopio.streaming.feed import feed_store
 
 SUCCESSES = StoredTable(
     "successes",
@@ -25,7 +24,7 @@ SUCCESSES = StoredTable(
 FINISHED_SEARCHES = StoredTable(
     "finished_searches",
     f"run_id bigint, country string, genre string, chart array<struct<place int, {LISTING_SCHEMA}>>",
-    {"bucket": bucket_of("run_id")},
+    SUCCESSES.folders,
 )
 PUBLISHED_CATALOGS = StoredTable(
     "catalogs", f"country string, genre string, place int, run_id bigint, {LISTING_SCHEMA}"
@@ -49,12 +48,12 @@ def start_catalog_refresh(
     """
 
     def update(store: Transaction, batch: DataFrame) -> None:
-        touched, _ = in_parallel(
+        (touched, folders), _ = in_parallel(
             store.spark,
-            lambda: materialize(batch.select(*SEARCH).distinct()),
+            lambda: store.locate(SUCCESSES, batch.select(*SEARCH).distinct()),
             lambda: store.append(SUCCESSES, batch),
         )
-        pages = lookup(store.read(SUCCESSES, near=touched), touched, SEARCH, "left_semi")
+        pages = lookup(store.read(SUCCESSES, folders), touched, SEARCH, "left_semi")
         charts = (
             with_place(track_listings(pages))
             .groupBy(*SEARCH)
@@ -62,10 +61,10 @@ def start_catalog_refresh(
         )
         store.rewrite(
             FINISHED_SEARCHES,
-            touched,
             lambda stored: stored.join(touched, SEARCH, "left_anti").unionByName(charts),
+            folders,
         )
-        store.rewrite(PUBLISHED_CATALOGS, None, lambda stored: _republished(store, stored, touched))
+        store.rewrite(PUBLISHED_CATALOGS, lambda stored: _republished(store, stored, touched))
 
     useful = (F.col("http_status") == 200) & F.col("page_offset").isin(*page_offsets())
     return feed_store(answers.where(useful), store_dir, update, interval)
@@ -76,16 +75,16 @@ def _republished(store: Transaction, published: DataFrame, touched: DataFrame) -
 
     Finding those reads only the searches' keys; tracks are read from the winners' folders alone.
     """
-    catalog = ["country", "genre"]
-    changed = touched.select(*catalog).distinct()
-    latest = materialize(
+    changed = touched.select(*CATALOG).distinct()
+    latest, folders = store.locate(
+        FINISHED_SEARCHES,
         store.read(FINISHED_SEARCHES)
-        .groupBy(*catalog)
+        .groupBy(*CATALOG)
         .agg(F.max("run_id").alias("run_id"))
-        .join(changed, catalog)
+        .join(changed, CATALOG, "left_semi"),
     )
-    winners = lookup(store.read(FINISHED_SEARCHES, near=latest), latest, SEARCH, "left_semi")
-    return published.join(changed, catalog, "left_anti").unionByName(
+    winners = lookup(store.read(FINISHED_SEARCHES, folders), latest, SEARCH, "left_semi")
+    return published.join(changed, CATALOG, "left_anti").unionByName(
         winners.select(*SEARCH, F.inline("chart"))
     )
 
@@ -113,11 +112,11 @@ def start_request_health(
     )
 
     def update(store: Transaction, batch: DataFrame) -> None:
-        changed = materialize(batch)
-        store.rewrite(
-            REQUEST_HEALTH,
-            changed,
-            lambda stored: replace_matching(stored, changed, "country", "hour_start"),
-        )
+        changed, folders = store.locate(REQUEST_HEALTH, batch)
+
+        def exchange(stored: DataFrame) -> DataFrame:
+            return stored.join(changed, ["country", "hour_start"], "left_anti").unionByName(changed)
+
+        store.rewrite(REQUEST_HEALTH, exchange, folders)
 
     return feed_store(hourly, store_dir, update, interval)

@@ -71,8 +71,3 @@ def feed_store(
     )
     with setting(stream.sparkSession, *_STATE_PROVIDER), listing_per_core(stream.sparkSession):
         return writer.start()
-
-
-def replace_matching(stored: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
-    """``stored`` with the rows of each non-null ``key`` in ``rows`` exchanged for those."""
-    return stored.join(rows.select(*key), list(key), "left_anti").unionByName(rows)

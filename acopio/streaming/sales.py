@@ -62,7 +62,7 @@ def start_customer_spend(
 
     def update(store: Transaction, batch: DataFrame) -> None:
         spend = spend_by_customer(batch, products).join(customers, "id_cliente")
-        changes = materialize(spend.select(*CUSTOMER_SPEND.columns))
+        changes = spend.select(*CUSTOMER_SPEND.columns)
         store.merge(CUSTOMER_SPEND, changes, partial(_add_up, ["id_cliente", "nombre", "ciudad"]))
 
     return feed_store(sales.select("id_cliente", "id_producto", "cantidad"), store_dir, update, interval)
@@ -96,7 +96,7 @@ def start_daily_revenue(
         add_up = partial(_add_up, ["ciudad", "fecha"])
         in_parallel(
             store.spark,
-            lambda: store.merge(DAILY_REVENUE, materialize(totals), add_up),
+            lambda: store.merge(DAILY_REVENUE, totals, add_up),
             lambda: store.append(REJECTED_SALES, checked.where("status != 'accepted'")),
         )
 
@@ -112,29 +112,32 @@ def start_top_products(
     rows that windows would take. Only the windows that a batch touches are ranked again.
     """
 
-    def weeks_around(monday: str, first: int, last: int) -> str:
-        days = f"sequence({7 * first}, {7 * last}, 7)"
-        return f"explode(transform({days}, offset -> date_add({monday}, offset)))"
-
-    windows_of_week = weeks_around("week", 1 - WINDOW_WEEKS, 0) + " AS window_start"
-    weeks_of_window = weeks_around("window_start", 0, WINDOW_WEEKS - 1) + " AS week"
+    windows_of_week = F.explode(
+        F.array(*(F.date_sub("week", 7 * back) for back in range(WINDOW_WEEKS)))
+    ).alias("window_start")
+    weeks_of_window = F.explode(
+        F.array(*(F.date_add("window_start", 7 * ahead) for ahead in range(WINDOW_WEEKS)))
+    ).alias("week")
 
     def update(store: Transaction, batch: DataFrame) -> None:
-        weekly = materialize(
-            units_by_product(batch, F.trunc("fecha", "week").alias("week")).join(
-                products, "id_producto", "left_semi"
-            )
+        units = units_by_product(batch, F.trunc("fecha", "week").alias("week"))
+        weekly, folders = store.locate(WEEKLY_UNITS, units.join(products, "id_producto", "left_semi"))
+        touched = weekly.select(windows_of_week).distinct()
+
+        def add_weekly(stored: DataFrame) -> DataFrame:
+            return _add_up(["week", "id_producto"], stored.unionByName(weekly))
+
+        (weeks, needed), _ = in_parallel(
+            store.spark,
+            lambda: store.locate(WEEKLY_UNITS, touched.select("window_start", weeks_of_window)),
+            lambda: store.rewrite(WEEKLY_UNITS, add_weekly, folders),
         )
-        store.merge(WEEKLY_UNITS, weekly, partial(_add_up, ["week", "id_producto"]))
-        touched = weekly.select("week").distinct().selectExpr(windows_of_week).distinct()
-        needed = store.read(WEEKLY_UNITS, near=touched.selectExpr(weeks_of_window))
-        spread_out = needed.selectExpr("*", windows_of_week).drop("week")
-        totals = _add_up(["window_start", "id_producto"], lookup(spread_out, touched, "window_start"))
+        in_windows = lookup(store.read(WEEKLY_UNITS, needed), weeks, "week").drop("week")
+        totals = _add_up(["window_start", "id_producto"], in_windows)
         ranking = top_per_group(totals, ["window_start"], most_units_first(), TOP_PRODUCTS)
         store.rewrite(
             TOP_PRODUCTS_BY_WINDOW,
-            None,
-            lambda stored: stored.join(touched, "window_start", "left_anti").unionByName(ranking),
+            lambda stored: stored.join(weeks, "window_start", "left_anti").unionByName(ranking),
         )
 
     needed_columns = dated(sales).select("id_producto", "fecha", "cantidad")
