@@ -76,16 +76,15 @@ def learn_shapes(records: DataFrame, fields: Sequence[Field]) -> np.ndarray:
 def anomaly_ranking(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Every record with its ``place`` in the review queue, most unusual first.
 
-    ``score`` is the surprise of the record's shapes in bits, beyond that of the commonest ones.
-    ``odd_fields`` counts its fields of a rare shape and ``first_odd_field`` names the leftmost,
-    where damage usually begins. ``finding`` is ``cut_short``, ``shifted``, ``overlong``,
-    ``odd_value`` or ``usual``.
+    ``odd_fields`` counts the record's fields of a rare shape and ``first_odd_field`` names the
+    leftmost, where damage usually begins. ``score`` adds up their surprise in bits, plus the mean
+    surprise of all fields, so ordinary variety never outweighs one rare shape. ``finding`` is
+    ``shifted``, ``cut_short``, ``overlong``, ``odd_value`` or ``usual``.
     """
     fields = sorted(fields, key=lambda field: field.pos_ini)
     width = max(field.pos_fin for field in fields)
     records = spread(record_lines(lines, fields))
     surprise = learn_shapes(records, fields)
-    least_surprise = surprise.min(axis=1, keepdims=True)
     overflows = F.substring("line_text", width + 1, 2**30).rlike(r"\S").alias("overflows")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +98,7 @@ def anomaly_ranking(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
                 "line_no": batch["line_no"],
                 "overflows": batch["overflows"],
                 "chars": pc.utf8_length(batch["line_text"]).cast(pa.int32()),
-                "bits": (bits - least_surprise).sum(axis=0),
+                "bits": bits.sum(axis=0, where=odd) + bits.mean(axis=0),
                 "odd_fields": odd.sum(axis=0, dtype=np.int32),
                 "misplaced": (odd & (shapes & _ABSENT == 0)).sum(axis=0, dtype=np.int32),
                 "first_odd_field": names.take(pa.array(odd.argmax(axis=0), mask=~odd.any(axis=0))),

@@ -26,16 +26,18 @@ _DISTINCT = " " + string.digits + string.ascii_uppercase
 _LOWER_CASE, _SIGN, _OTHER = range(len(_DISTINCT), len(_DISTINCT) + 3)
 _SYMBOLS = _OTHER + 1
 
-# Signs that a field begins at a position, strongest first, over the shares of ``_evidence``.
+# Signs that a field begins at a position, strongest first, over the columns of ``_evidence``.
 _BOUNDARY_RULES = {
     "line_start": "char_pos = 1",
-    # Values are left-aligned. In free text a space is followed by a word too, but there the
-    # letters around it depend on each other.
-    "after_padding": "starts > 0.02 AND (dependence < 0.45 OR lower_case + spaced_words < 0.02)",
-    "type_change": "type_changes > 0.5 * both_filled AND both_filled > 0.02 AND NOT prefixed",
-    # Numbers are padded with zeros, so a varying digit before a run of zeros ends one.
-    "after_number": "digits > 0.9 * filled AND entropy_before > 1.5 AND steady AND next_steady",
-    "independent": "dependence < 0.45 AND entropy > 0.2 AND entropy_before > 0.2 AND NOT counting",
+    # Padded text thins out gradually, whereas unused space begins at once.
+    "unused_space": "NOT used AND filled_before > 0.1 AND NOT tapering",
+    # Values are left-aligned, so outside running text a space is followed by a new field.
+    "after_padding": "used AND starts > 0.02 AND dependence < 0.5 AND lower_case < 0.1",
+    "type_change": "used AND type_changes > 0.5 * filled AND NOT prefixed",
+    # Numbers are padded with zeros, so a varying digit before a steady run ends one.
+    "after_number": "used AND digits > 0.9 * filled AND entropy_before > 1.5 AND steady_run",
+    "independent": "used AND dependence < 0.45 AND least(entropy, entropy_before) > 0.2 "
+    "AND NOT counting",
 }
 
 
@@ -110,7 +112,8 @@ def _evidence(lines: DataFrame) -> DataFrame:
 
     shares = {
         "filled": "here > 0",
-        "both_filled": "before > 0 AND here > 0",
+        "filled_before": "before > 0",
+        "letters_before": f"before BETWEEN 11 AND {_LOWER_CASE}",
         "starts": "before = 0 AND here > 0",
         "digits": digit("here"),
         "signs": f"here = {_SIGN}",
@@ -134,20 +137,18 @@ def _evidence(lines: DataFrame) -> DataFrame:
             F.expr("-sum(p * log2(p_before)) AS entropy_before"),
             F.expr("sum(p * log2(p / p_before / p_here)) AS information"),
         )
-        .selectExpr(
-            "*",
-            "information / greatest(least(entropy, entropy_before), 1e-9) AS dependence",
-            "entropy < 0.1 AS steady",
-            # A fixed letter or a sign in front of digits belongs to them.
-            "entropy_before < 0.5 AND digits > 0.9 AS prefixed",
-            # The low digits of one number are independent of each other.
-            "both_digits > 0.9 * filled AND greatest(entropy, entropy_before) > 2.4 AS counting",
-        )
     )
-    in_order = Window.partitionBy("sheet").orderBy("char_pos")
-    wordy = F.when(F.expr("dependence > 0.75 AND entropy > 2"), 1.0).otherwise(0.0)
-    return measured.withColumns(
-        {"next_steady": F.lead("steady", 1, False).over(in_order), "spaced_words": wordy}
+    along = "OVER (PARTITION BY sheet ORDER BY char_pos)"
+    return measured.selectExpr(
+        "*",
+        "filled > 0.05 AS used",
+        "information / greatest(least(entropy, entropy_before), 1e-9) AS dependence",
+        f"entropy < 0.1 AND lead(entropy) {along} < 0.1 AS steady_run",
+        f"filled_before < 0.9 * lag(filled_before) {along} AND lag(starts) {along} < 0.01 AS tapering",
+        # A single fixed letter or a sign in front of digits belongs to them.
+        f"entropy_before < 0.5 AND digits > 0.9 AND lag(letters_before) {along} < 0.5 AS prefixed",
+        # The low digits of one number are independent of each other.
+        "both_digits > 0.5 * filled AND greatest(entropy, entropy_before) > 2.4 AS counting",
     )
 
 

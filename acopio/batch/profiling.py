@@ -83,7 +83,7 @@ def field_profile(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
 def field_cardinality(files: DataFrame, lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Per month of delivery and field: filled values and an estimate of how many differ."""
     months = files.selectExpr("file_id", "year(received_at) * 100 + month(received_at) AS part")
-    records = spread(record_lines(lines, fields), "file_id")
+    records = spread(record_lines(lines, fields), "file_id", F.expr("line_no DIV 1000"))
     dated = lookup(records, months, "file_id", skew_of=lines).select("part", "line_text")
     # The sketch ignores empty strings, which are values here, so every value gets a prefix.
     sketch = F.hll_sketch_agg(F.concat(F.lit("="), "value"), _SKETCH_BITS)

@@ -23,9 +23,11 @@ def path_key(text: Column | str) -> Column:
     return F.regexp_replace(text, r"[^\p{L}\p{N}_\-]", "_")
 
 
-def latin1_line(text: Column | str) -> Column:
+def latin1_line(text: Column) -> Column:
     """Text that fits one line of a Latin-1 file: line breaks and other characters become ``?``."""
-    return F.regexp_replace(text, r"[^\x00-\x09\x0B\x0C\x0E-\xFF]", "?")
+    # Nearly every line already fits, and this test costs a tenth of the replacement.
+    plain = text.rlike(r"\A[\x0E-\xFF]*\z")
+    return F.when(plain, text).otherwise(F.regexp_replace(text, r"[\r\n]|[^\x00-\xFF]", "?"))
 
 
 def fold_spelling(text: Column | str) -> Column:

@@ -19,7 +19,7 @@ from acopio.sources.scratch import materialize, materialize_measured
 
 _EDGES_PER_CHUNK = 500_000
 _EDGES_PER_SHARD = 100_000
-_STEPS_PER_PASS = 5
+_STEPS_PER_PASS = 4
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -148,17 +148,19 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """``(node, degree, rank)`` for distinct undirected edges ``(a, b)``; the ranks add up to 1.
 
-    Each rank is within the relative ``tolerance`` of the exact one: the iteration stops once no
-    node's equation is off by more than that share of the restart term, which bounds the error.
-    An undirected graph has a real spectrum, so Chebyshev's extrapolation applies and needs about
-    a third of the steps of the plain iteration.
+    Each rank is within the relative ``tolerance`` of the exact one: the iteration goes on until
+    the residuals, measured against the restart term or against the degrees, prove that. An
+    undirected graph has a real spectrum, so Chebyshev's extrapolation applies and needs about a
+    third of the steps of the plain iteration.
     """
     arcs = both_directions(materialize(edges))
     degrees, found = materialize_measured(
-        arcs.groupBy("a").agg(F.count("*").alias("degree")), nodes=F.count("*")
+        arcs.groupBy("a").agg(F.count("*").alias("degree")),
+        nodes=F.count("*"),
+        mean_degree=F.avg("degree"),
     )
     # A hub's arcs are divided into shards. A node also has an arc to itself that brings its own
     # state along, so that one step reads the state once and steps chain into a linear plan.
@@ -187,14 +189,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
             "plain",
         )
 
-    state = degrees.selectExpr("a", "degree", "1D AS rank", "1D AS older", "1D AS plain")
-    weights = _chebyshev_weights(damping)
-    residual = float("inf") if found["nodes"] else 0.0
-    while residual > tolerance * (1 - damping):
+    # Ranks are scaled to a mean of 1 until the end.
+    guess = f"{1 - damping}D + {damping}D * degree / {found['mean_degree'] or 1}D"
+    state = degrees.selectExpr("*", *(f"{guess} AS {c}" for c in ("rank", "older", "plain")))
+    error_bound = F.expr(
+        "least(max(abs(plain - older)), max(abs(plain - older) / degree) * max(degree / abs(plain)))"
+    ) / (1 - damping)
+    weights, error = _chebyshev_weights(damping), 1.0 if found["nodes"] else 0.0
+    while error > tolerance / (1 + tolerance):
         for _ in range(_STEPS_PER_PASS):
             state = step(state, next(weights))
-        state, worst = materialize_measured(state, residual=F.expr("max(abs(plain - older))"))
-        residual = worst["residual"]
+        state, measured = materialize_measured(state, error=error_bound)
+        error = measured["error"]
     return state.selectExpr("a AS node", "degree", f"plain / {max(found['nodes'], 1)} AS rank")
 
 

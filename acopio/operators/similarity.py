@@ -7,6 +7,8 @@ With 26 bands of 7 hashes a pair at 0.8 is missed with probability 0.2%, a pair
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,31 +18,32 @@ from pyspark.sql import functions as F
 from acopio.operators.joins import lookup
 from acopio.sources.scratch import materialize, materialize_measured
 
-THRESHOLD = 0.8
+THRESHOLD = Fraction(4, 5)
 _BANDS = 26
 _HASHES_PER_BAND = 7
-_CROWDED_BUCKET = 64
+_CROWDED_BUCKET = 32
 _MEMBERS_PER_TASK = 1000
 
 
-def _trigrams(text: str) -> str:
-    return f"array_distinct(transform(sequence(1, length({text}) - 2), i -> substr({text}, i, 3)))"
-
-
-def _band_keys(texts: pa.Array) -> pa.Array:
-    """One bucket key per band for each text of three or more characters."""
+def _trigram_codes(texts: pa.Array) -> pa.Array:
+    """The trigrams of each text of three or more characters, packed losslessly into integers."""
     lengths = pc.utf8_length(texts).to_numpy()
     codes = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32)
-    codes = codes.astype(np.uint64)
+    codes = codes.astype(np.int64)
     within_text = np.ones(len(codes), bool)
     within_text[np.cumsum(lengths)[:, None] - [1, 2]] = False
     grams = (codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:])[within_text[:-2]]
-    first_grams = np.cumsum(lengths - 2) - (lengths - 2)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths - 2)), grams)
+
 
+def _band_keys(sets: pa.Array) -> pa.Array:
+    """One bucket key per band for each non-empty list of integers."""
+    grams, sizes = sets.flatten().to_numpy().view(np.uint64), sets.value_lengths().to_numpy()
+    first_grams = np.cumsum(sizes) - sizes
     odd = np.random.default_rng(0).integers(0, 2**64, (_BANDS + 1, _HASHES_PER_BAND), np.uint64) | 1
     for multiplier in odd[-1, :3]:
         grams = (grams ^ grams >> 29) * multiplier
-    keys = np.zeros((len(texts), _BANDS), np.uint64)
+    keys = np.zeros((len(sets), _BANDS), np.uint64)
     for band in range(_BANDS):
         for multiplier in odd[band]:
             keys[:, band] += np.minimum.reduceat(grams * multiplier, first_grams)
@@ -54,13 +57,12 @@ def similar_pairs(items: DataFrame, crowded: int = _CROWDED_BUCKET) -> DataFrame
     A bucket with more than ``crowded`` members is divided further before its members are paired,
     in a way that loses none of its similar pairs.
     """
+    codes = F.arrow_udf(_trigram_codes, "array<bigint>")("text")
     items = materialize(
-        items.where("length(text) >= 3").withColumns(
-            {
-                "id": F.monotonically_increasing_id(),
-                "buckets": F.arrow_udf(_band_keys, "array<bigint>")("text"),
-            }
-        )
+        items.where("length(text) >= 3")
+        .select("item", F.array_distinct(codes).alias("grams"))
+        .withColumn("buckets", F.arrow_udf(_band_keys, "array<bigint>")("grams"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
     members, largest = _with_company(items.select("id", F.explode("buckets").alias("bucket")))
     if largest > crowded:
@@ -69,18 +71,14 @@ def similar_pairs(items: DataFrame, crowded: int = _CROWDED_BUCKET) -> DataFrame
 
     candidates = pairs = materialize(_pairs_in_buckets(members))
     for side in ("a", "b"):
-        texts = items.selectExpr(*(f"{name} AS {name}_{side}" for name in ("id", "item", "text")))
-        pairs = lookup(pairs, texts, f"id_{side}", skew_of=candidates)
-    # A generator keeps Spark from copying the trigram expressions into the filter.
-    sets = f"inline(array(struct({_trigrams('text_a')} AS set_a, {_trigrams('text_b')} AS set_b)))"
-    return (
-        pairs.selectExpr("item_a", "item_b", sets)
-        .selectExpr(
-            "least(item_a, item_b) AS a",
-            "greatest(item_a, item_b) AS b",
-            "size(array_intersect(set_a, set_b)) / size(array_union(set_a, set_b)) AS similarity",
-        )
-        .where(F.col("similarity") >= THRESHOLD)
+        sets = items.selectExpr(*(f"{name} AS {name}_{side}" for name in ("id", "item", "grams")))
+        pairs = lookup(pairs, sets, f"id_{side}", skew_of=candidates)
+    shared, both = "size(array_intersect(grams_a, grams_b))", "(size(grams_a) + size(grams_b))"
+    least, parts = THRESHOLD.numerator, THRESHOLD.numerator + THRESHOLD.denominator
+    return pairs.where(f"{parts} * {shared} >= {least} * {both}").selectExpr(
+        "least(item_a, item_b) AS a",
+        "greatest(item_a, item_b) AS b",
+        f"{shared} / ({both} - {shared}) AS similarity",
     )
 
 
@@ -100,12 +98,12 @@ def _by_rare_trigrams(members: DataFrame, items: DataFrame) -> DataFrame:
     counted within the bucket, so whatever crowded it, such as one artist's long name, sorts last.
     """
     grams = materialize(
-        lookup(members, items.select("id", "text"), "id").selectExpr(
-            "bucket", "id", f"explode({_trigrams('text')}) AS gram"
+        lookup(members, items.select("id", "grams"), "id").selectExpr(
+            "bucket", "id", "explode(grams) AS gram"
         )
     )
     counted = lookup(grams, materialize(grams.groupBy("bucket", "gram").count()), ["bucket", "gram"])
-    prefix = f"slice(ranked, 1, size(ranked) - int(ceil({THRESHOLD} * size(ranked))) + 1)"
+    prefix = f"slice(ranked, 1, size(ranked) - int(ceil({float(THRESHOLD)} * size(ranked))) + 1)"
     return materialize(
         counted.groupBy("bucket", "id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("ranked"))

@@ -127,7 +127,7 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     most one character, ignoring accents, case and spacing. A person is a chain of such links.
     """
     folded = materialize(
-        customers.select(
+        spread(customers).select(
             "id_cliente",
             "edad",
             fold_spelling("ciudad").alias("city"),
@@ -169,5 +169,7 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
             "first_id AS b",
         )
     )
-    group = Window.partitionBy("before", "after", "edad", "city")
+    # A leading hash lets the window's sort tell nearly all rows apart without comparing text.
+    shared = ["before", "after", "edad", "city"]
+    group = Window.partitionBy(F.xxhash64(*shared), *shared)
     return halves.select(F.min("b").over(group).alias("a"), "b").where("a != b")

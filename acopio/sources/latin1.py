@@ -72,7 +72,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def write_lines(lines: DataFrame, folder: str, partition_by: Sequence[str], order: str) -> None:
     """Write ``line_text`` in ``order``, LF-ended, as one file per value of ``partition_by``."""
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    encoded = F.encode(latin1_line("line_text"), ENCODING).cast("string")
+    encoded = F.encode(latin1_line(F.col("line_text")), ENCODING).cast("string")
     (
         lines.select(*partition_by, order, encoded.alias("value"))
         .repartition(tasks, *partition_by)
