@@ -12,6 +12,10 @@ _USES = "-- uses:"
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_plain_sql(name: str) -> bool:
+    return name in _FILES
+
+
 def plain_sql(name: str) -> str:
     """The statement of that name, complete with everything it uses."""
     return with_used_statements(_FILES[name].read_text(encoding="utf-8"))

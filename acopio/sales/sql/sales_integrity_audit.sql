@@ -13,8 +13,14 @@ WITH flags AS (
     FROM ventas v
     LEFT JOIN clientes c ON c.id_cliente = v.id_cliente
     LEFT JOIN productos p ON p.id_producto = v.id_producto
+), problems AS (
+    SELECT unnest(['null_customer', 'unknown_customer', 'null_product', 'unknown_product',
+                   'unpriced_product', 'null_date', 'null_quantity', 'nonpositive_quantity',
+                   'repeated_entry']) AS problem
 )
-SELECT problem, count(*) FILTER (applies) AS sale_count,
-       min(id_venta) FILTER (applies) AS first_id_venta, count(*) FILTER (applies) / count(*) AS share
-FROM (UNPIVOT flags ON COLUMNS(* EXCLUDE id_venta) INTO NAME problem VALUE applies)
+SELECT problem, count(id_venta) AS sale_count, min(id_venta) AS first_id_venta,
+       count(id_venta) / nullif((SELECT count(*) FROM ventas), 0) AS share
+FROM problems
+LEFT JOIN (UNPIVOT flags ON COLUMNS(* EXCLUDE id_venta) INTO NAME flag VALUE applies)
+    ON flag = problem AND applies
 GROUP BY problem
