@@ -49,7 +49,7 @@ def cleaned(cut: pa.Array, null_tokens: pa.Array) -> pa.Array:
 
 
 def code_points(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of all lines back to back, 256 for any beyond Latin-1, and the line lengths."""
+    """All lines' characters back to back, 256 for any beyond Latin-1; and the line lengths."""
     lines = lines.cast(pa.string())
     codes = np.frombuffer(_content(lines).to_pybytes().decode().encode("utf-32-le"), np.uint32)
     return np.minimum(codes, 256), pc.utf8_length(lines).to_numpy()

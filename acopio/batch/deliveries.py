@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acopio.batch.layout import Field
-from acopio.batch.records import has_content
+from acopio.batch.records import file_ends, has_content
 from acopio.batch.transactions import detail_cents, is_detail
 from acopio.operators.joins import lookup
 from acopio.operators.ordering import with_previous
@@ -179,7 +179,8 @@ def _with_ordinal(lines: DataFrame) -> DataFrame:
     block = ["file_id", "block"]
     lines = lines.withColumn("block", F.expr(f"line_no DIV {_LINES_PER_BLOCK}"))
     so_far = F.sum("count").over(Window.partitionBy("file_id").orderBy("block"))
-    earlier = lines.groupBy(*block).count().select(*block, (so_far - F.col("count")).alias("earlier"))
+    sizes = lines.groupBy(*block).count()
+    earlier = sizes.select(*block, (so_far - F.col("count")).alias("earlier"))
     within = F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
     return lines.join(earlier, block).withColumn("ordinal", F.col("earlier") + within)
 
@@ -193,13 +194,12 @@ def redelivery_diff(files: DataFrame, lines: DataFrame) -> DataFrame:
     comparisons = with_previous(
         files.select("file_name", "file_id"), ["file_name"], ["file_id"], previous="file_id"
     ).where("previous IS NOT NULL")
-    ends = lines.groupBy("file_id").agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
     sides = materialize(
         comparisons.selectExpr(
             "file_id AS delivery",
             "previous",
             "stack(2, file_id, true, previous, false) AS (file_id, is_new)",
-        ).join(ends, "file_id")
+        ).join(file_ends(lines), "file_id")
     )
     return (
         lookup(lines, sides, "file_id")
@@ -209,6 +209,9 @@ def redelivery_diff(files: DataFrame, lines: DataFrame) -> DataFrame:
             "line_text",
             F.col("previous").alias("previous_file_id"),
         )
-        .agg(F.expr("count_if(NOT is_new) AS copies_before"), F.expr("count_if(is_new) AS copies_now"))
+        .agg(
+            F.expr("count_if(NOT is_new) AS copies_before"),
+            F.expr("count_if(is_new) AS copies_now"),
+        )
         .where("copies_before != copies_now")
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from acopio.batch.cutting import WHITE_SPACE, character_grid
 from acopio.batch.layout import HEADING_ROWS
+from acopio.batch.records import file_ends
 from acopio.operators.joins import lookup
 from acopio.operators.sizing import spread
 
@@ -76,8 +77,7 @@ def _count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _usual_lines(lines: DataFrame) -> DataFrame:
     """The lines of the commonest length for their sheet: ``Header``, ``Body`` or ``Tail``."""
-    ends = lines.groupBy("file_id").agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
-    placed = lookup(spread(lines), ends, "file_id", skew_of=lines).selectExpr(
+    placed = lookup(spread(lines), file_ends(lines), "file_id", skew_of=lines).selectExpr(
         "CASE line_no WHEN first THEN 'Header' WHEN last THEN 'Tail' ELSE 'Body' END AS sheet",
         "length(line_text) AS chars",
         "line_text",
@@ -144,7 +144,8 @@ def _evidence(lines: DataFrame) -> DataFrame:
         "filled > 0.05 AS used",
         "information / greatest(least(entropy, entropy_before), 1e-9) AS dependence",
         f"entropy < 0.1 AND lead(entropy) {along} < 0.1 AS steady_run",
-        f"filled_before < 0.9 * lag(filled_before) {along} AND lag(starts) {along} < 0.01 AS tapering",
+        f"filled_before < 0.9 * lag(filled_before) {along} "
+        f"AND lag(starts) {along} < 0.01 AS tapering",
         # A single fixed letter or a sign in front of digits belongs to them.
         f"entropy_before < 0.5 AND digits > 0.9 AND lag(letters_before) {along} < 0.5 AS prefixed",
         # The low digits of one number are independent of each other.

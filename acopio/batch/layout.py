@@ -85,5 +85,5 @@ def sheet_fields(layout_rows: DataFrame, sheet: str = BODY_SHEET) -> list[Field]
     if not fields:
         present = sorted(row.sheet for row in layout_rows.select("sheet").distinct().collect())
         fault = "has no usable field" if sheet in present else "is missing"
-        raise LayoutError(f"sheet {sheet!r} {fault}; sheets present: {', '.join(present) or 'none'}")
+        raise LayoutError(f"sheet {sheet!r} {fault}; sheets present: {', '.join(present)}")
     return fields

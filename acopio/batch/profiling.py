@@ -55,7 +55,7 @@ def _field_name(fields: Sequence[Field]) -> Column:
 
 
 def field_profile(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Per field: nulls, exact distinct values, all-digit values, lengths and the commonest value."""
+    """Per field: nulls, exact distinct values, all-digit values, lengths and the top value."""
     records = spread(record_lines(lines, fields)).selectExpr("0 AS part", "line_text")
     unseen = lines.sparkSession.range(len(fields), numPartitions=1).selectExpr(
         "0", "int(id)", "string(NULL)", "0L"

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acopio.batch import deliveries, payments, profiling, records, rewriting, transactions
+from acopio.batch import deliveries, history, payments, profiling, records, rewriting, transactions
 from acopio.batch.anomalies import anomaly_ranking
 from acopio.batch.inference import infer_layout
 from acopio.batch.ingest import ingest_deliveries
@@ -75,7 +75,8 @@ def batch_custom_extract(
 def batch_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records of the latest delivery of each file name, loaded in increments."""
     fields = _fields(spark, data_dir)
-    stored = ingest_deliveries(*_deliveries(spark, data_dir), fields, scratch_folder(spark, "ingest"))
+    files, lines = _deliveries(spark, data_dir)
+    stored = ingest_deliveries(files, lines, fields, scratch_folder(spark, "ingest"))
     joined = records.joined_values(records.field_values(fields))
     return stored.select("file_name", "line_no", "file_id", joined)
 
@@ -95,7 +96,8 @@ def batch_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file's details add up to its trailer."""
-    return deliveries.hold_back_unbalanced(_lines(spark, data_dir), scratch_folder(spark, "control"))
+    output_dir = scratch_folder(spark, "control")
+    return deliveries.hold_back_unbalanced(_lines(spark, data_dir), output_dir)
 
 
 def batch_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,12 +132,14 @@ def batch_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_typed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All details with typed values, stored by month or quarantined."""
-    return transactions.publish_typed_details(_lines(spark, data_dir), scratch_folder(spark, "typed"))
+    output_dir = scratch_folder(spark, "typed")
+    return transactions.publish_typed_details(_lines(spark, data_dir), output_dir)
 
 
 def batch_transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each transaction, merged into a stored table in increments."""
-    return transactions.upsert_transactions(_lines(spark, data_dir), scratch_folder(spark, "upsert"))
+    store_dir = scratch_folder(spark, "upsert")
+    return transactions.upsert_transactions(_lines(spark, data_dir), store_dir)
 
 
 def batch_merchant_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,3 +170,19 @@ def batch_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     paid = _transactions(spark, data_dir, "kind", "cents", "currency", "response", "id_venta")
     sold = read_tables(spark, data_dir, "ventas", "productos")
     return payments.file_payment_exceptions(paid, *sold, scratch_folder(spark, "reconciliation"))
+
+
+def batch_header_trailer_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sender, date and totals in each file's first and last line."""
+    sheets = (_fields(spark, data_dir, sheet) for sheet in ("Header", "Tail"))
+    return records.frame_values(_lines(spark, data_dir), *sheets)
+
+
+def batch_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each month's transactions took to arrive."""
+    return history.delivery_lag(*_deliveries(spark, data_dir))
+
+
+def batch_transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which values later deliveries of a transaction changed."""
+    return history.corrections(_lines(spark, data_dir))

@@ -12,7 +12,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from acopio.batch.cutting import WHITE_SPACE, cleaned, cuts
 from acopio.batch.layout import Field
 from acopio.functions.text import quoted
+from acopio.operators.joins import lookup
 from acopio.operators.sizing import fits_broadcast, spread
+from acopio.sources.scratch import materialize
 
 # The texts that stand for a missing value: pandas' defaults, which users of these files expect.
 NULL_TOKENS = (
@@ -39,6 +41,13 @@ NULL_TOKENS = (
 LINE_KEY = ["file_id", "line_no"]
 
 
+def file_ends(lines: DataFrame) -> DataFrame:
+    """Per ``file_id``, the numbers of its ``first`` and ``last`` line."""
+    return lines.groupBy("file_id").agg(
+        F.min("line_no").alias("first"), F.max("line_no").alias("last")
+    )
+
+
 def without_first_and_last(rows: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Drop each file's first and last line, whatever they hold: its header and trailer.
 
@@ -46,11 +55,8 @@ def without_first_and_last(rows: DataFrame, lines: DataFrame | None = None) -> D
     only the keys are read. With too many files to broadcast, the join is on file and line, which
     is even however large one file is.
     """
-    ends = (
-        (rows if lines is None else lines)
-        .groupBy("file_id")
-        .agg(F.array(F.min("line_no"), F.max("line_no")).alias("ends"))
-        .select("file_id", F.explode("ends").alias("line_no"))
+    ends = file_ends(rows if lines is None else lines).select(
+        "file_id", F.explode(F.array("first", "last")).alias("line_no")
     )
     return rows.join(F.broadcast(ends) if fits_broadcast(ends) else ends, LINE_KEY, "left_anti")
 
@@ -126,5 +132,26 @@ def extract_values(
 
     Without null tokens, codes such as ``NA`` stay text.
     """
-    wide = parse_records(lines, fields, null_tokens)
+    return _by_value(parse_records(lines, fields, null_tokens), fields)
+
+
+def frame_values(
+    lines: DataFrame, header_fields: Sequence[Field], trailer_fields: Sequence[Field]
+) -> DataFrame:
+    """The lines that parsing drops, cut by their own layouts: one row per ``part`` and field.
+
+    ``part`` is ``header`` for a file's first line and ``trailer`` for its last, if that is another.
+    """
+    ends = materialize(file_ends(lines))
+    parts = []
+    for part, fields, keys in (
+        ("header", header_fields, ends.select("file_id", "first")),
+        ("trailer", trailer_fields, ends.where("last > first").select("file_id", "last")),
+    ):
+        wide = cut_fields(lookup(lines, keys.toDF(*LINE_KEY), LINE_KEY), fields, null_tokens=())
+        parts.append(_by_value(wide, fields).withColumn("part", F.lit(part)))
+    return parts[0].unionByName(parts[1]).select("file_id", "part", "name", "value")
+
+
+def _by_value(wide: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return wide.unpivot(LINE_KEY, [quoted(field.name) for field in fields], "name", "value")

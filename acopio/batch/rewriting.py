@@ -21,7 +21,7 @@ from acopio.sources.outputs import replacing
 from acopio.sources.scratch import materialize
 
 OUTPUT_NAME = "batches"
-LINES_PER_VOLUME = 5_000_000
+LINES_PER_VOLUME = 1_000_000
 
 
 def write_fixed_width(

@@ -27,6 +27,7 @@ DETAIL_POSITIONS = {
     "merchant": (89, 98),
     "id_venta": (135, 149),
 }
+DETAIL_VALUES = tuple(name for name in DETAIL_POSITIONS if name != "txn_ref")
 
 APPROVED = "response = '00'"
 PURCHASE = "kind = 'CP'"
@@ -101,8 +102,10 @@ def publish_typed_details(lines: DataFrame, output_dir: str) -> DataFrame:
     """
     details = typed_details(lines)
     columns = details.drop("line_text").columns
-    details = materialize(details.withColumn("line_text", F.expr("IF(status = 'ok', NULL, line_text)")))
-    sound = details.where("status = 'ok'").select(*columns, month_label("txn_time").alias("txn_month"))
+    rejected_line = F.expr("IF(status = 'ok', NULL, line_text)")
+    details = materialize(details.withColumn("line_text", rejected_line))
+    month = month_label("txn_time").alias("txn_month")
+    sound = details.where("status = 'ok'").select(*columns, month)
     stored, rejected = in_parallel(
         lines.sparkSession,
         lambda: write_table(sound, output_dir, "transactions", ["txn_month"]),
@@ -130,7 +133,7 @@ def current_transactions(lines: DataFrame, *values: str) -> DataFrame:
     Name the ``values`` that are needed, if not all are: the others are then neither parsed nor
     shuffled.
     """
-    values = values or tuple(name for name in DETAIL_POSITIONS if name != "txn_ref")
+    values = values or DETAIL_VALUES
     return latest_versions(
         sound_details(lines).selectExpr("txn_ref", "file_id", "line_no", *values, "1L AS versions")
     )

@@ -21,7 +21,7 @@ TOP_ARTISTS = 10
 def artist_credits(entries: DataFrame) -> DataFrame:
     """Each track's artists, with their place in the credits and the searches that found them."""
     return (
-        entries.selectExpr(*SEARCH, *TRACK, "posexplode_outer(credits) AS (position, credited_name)")
+        entries.selectExpr("*", "posexplode_outer(credits) AS (position, credited_name)")
         .where("credited_name IS NOT NULL")
         .groupBy(*SEARCH, *TRACK, "credited_name")
         .agg(F.min("position").alias("position"))

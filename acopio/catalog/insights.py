@@ -56,7 +56,8 @@ def genre_overlap(listings: DataFrame) -> DataFrame:
     ).selectExpr("*", "posexplode(genres) AS (position, genre_a)")
     sizes = combinations.groupBy("country", "genre_a").agg(F.sum("tracks").alias("tracks_a"))
     return (
-        combinations.withColumn("genre_b", F.expr("explode(slice(genres, position + 2, size(genres)))"))
+        combinations.selectExpr("*", "slice(genres, position + 2, size(genres)) AS later")
+        .withColumn("genre_b", F.explode("later"))
         .groupBy("country", "genre_a", "genre_b")
         .agg(F.sum("tracks").alias("shared_tracks"))
         .join(sizes, ["country", "genre_a"])

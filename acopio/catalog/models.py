@@ -31,7 +31,11 @@ def predict_genres(listings: DataFrame) -> DataFrame:
     tracks = materialize(
         listings.where(_NAMED)
         .groupBy(*TRACK, "genre")
-        .agg(F.count("*").alias("n"), F.min("credits").alias("credits"), F.max("album").alias("album"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min("credits").alias("credits"),
+            F.max("album").alias("album"),
+        )
         .groupBy(*TRACK)
         .agg(
             F.expr("min(struct(-n, genre)).genre AS main_genre"),

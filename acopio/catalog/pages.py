@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acopio.operators.sizing import spread
 from acopio.sources.tables import SCHEMAS
 
 CATALOG = ["country", "genre"]
@@ -75,7 +76,8 @@ def parse_body(body: Column, item_type: str = UNREAD_ITEM) -> Column:
         f"page struct<tracks: struct<total: bigint, items: array<{item_type}>>>, "
         "closed boolean, unreadable string"
     )
-    return F.from_json(F.concat(F.lit('{"page":'), body, F.lit(',"closed":true}')), schema, _STRICT_JSON)
+    wrapped = F.concat(F.lit('{"page":'), body, F.lit(',"closed":true}'))
+    return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
 def is_readable(parsed: Column) -> Column:
@@ -84,46 +86,52 @@ def is_readable(parsed: Column) -> Column:
 
 
 def stop_reason(parsed: Column, offset: Column) -> Column:
-    """Why paging stops at this page, or null if it goes on."""
+    """Why paging stops at this page, or ``none`` if it goes on."""
     tracks = parsed["page"]["tracks"]
     return (
         F.when(~is_readable(parsed), "broken")
         .when(F.coalesce(F.array_size(tracks["items"]), F.lit(0)) == 0, "no_items")
         .when(offset >= F.coalesce(tracks["total"], F.lit(0)), "past_total")
+        .otherwise("none")
     )
 
 
-def first_successes(budget: int = TRACK_BUDGET) -> Column:
-    """An aggregate over a search's answers: ``bodies``, one per offset, null where none succeeded.
+def of_first_success(value: str, offset: int) -> str:
+    """SQL that aggregates a search's answers to the ``value`` of its page at an offset, if any.
 
     Retries and repeated rows collapse before the shuffle, however many a search has.
     """
-    bodies = (
-        f"min_by(body, IF(page_offset = {offset} AND http_status = 200, attempt, NULL))"
-        for offset in page_offsets(budget)
-    )
-    return F.expr(f"array({', '.join(bodies)}) AS bodies")
+    return f"min_by({value}, IF(page_offset = {offset} AND http_status = 200, attempt, NULL))"
 
 
 def search_bodies(answers: DataFrame, budget: int = TRACK_BUDGET) -> DataFrame:
-    """One row per search with its ``bodies``: the only shuffle that per-search work needs."""
-    return answers.groupBy(*SEARCH).agg(first_successes(budget))
-
+    """One row per search with its ``bodies`` by offset: the only shuffle its tracks need."""
+    bodies = ", ".join(of_first_success("body", offset) for offset in page_offsets(budget))
+    return answers.groupBy(*SEARCH).agg(F.expr(f"array({bodies}) AS bodies"))
 
-def with_cutoff(searches: DataFrame, item_type: str = UNREAD_ITEM) -> DataFrame:
-    """Parse ``bodies`` into ``pages``, and add ``stops``, ``outcome`` and ``pages_kept``.
 
-    Don't filter on the new columns directly: Spark would push the filter down and parse again.
-    """
-    pages = F.transform("bodies", lambda body: parse_body(body, item_type))
-    stops = F.transform("pages", lambda page, index: stop_reason(page, index * PAGE_SIZE))
+def judged_answers(answers: DataFrame) -> DataFrame:
+    """The answers with their ``stop`` reason in place of their body, which is then not shuffled."""
+    parsed = F.when(F.col("http_status") == 200, parse_body(F.col("body")))
+    stop = stop_reason(F.col("parsed"), F.col("page_offset"))
     return (
-        searches.withColumn("pages", pages)
-        .withColumn("stops", stops)
-        .withColumn("outcome", F.expr("coalesce(get(array_compact(stops), 0), 'budget')"))
-        .withColumn(
-            "pages_kept", F.expr("int(array_position(array_append(stops, 'budget'), outcome) - 1)")
-        )
+        spread(answers)
+        .withColumn("parsed", parsed)
+        .select(*ANSWER, "http_status", stop.alias("stop"))
+    )
+
+
+def stop_at(offset: int) -> str:
+    """SQL that aggregates a search's ``judged_answers`` to its stop reason at an offset."""
+    return f"coalesce({of_first_success('stop', offset)}, 'broken')"
+
+
+def with_cutoff(searches: DataFrame) -> DataFrame:
+    """From each search's ``stops``, one per offset, add its ``outcome`` and ``pages_kept``."""
+    outcome = "coalesce(get(array_remove(stops, 'none'), 0), 'budget')"
+    pages_kept = "int(array_position(array_append(stops, 'budget'), outcome) - 1)"
+    return searches.withColumn("outcome", F.expr(outcome)).withColumn(
+        "pages_kept", F.expr(pages_kept)
     )
 
 
@@ -132,4 +140,6 @@ def page_cutoff(answers: DataFrame, budget: int = TRACK_BUDGET) -> DataFrame:
 
     ``outcome`` is ``broken``, ``no_items`` or ``past_total``, or ``budget`` if every page counts.
     """
-    return with_cutoff(search_bodies(answers, budget)).select(*SEARCH, "outcome", "pages_kept")
+    stops = F.expr(f"array({', '.join(map(stop_at, page_offsets(budget)))}) AS stops")
+    searches = judged_answers(answers).groupBy(*SEARCH).agg(stops)
+    return with_cutoff(searches).select(*SEARCH, "outcome", "pages_kept")

@@ -47,6 +47,11 @@ def catalog_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_report(*read_tables(spark, data_dir, "search_runs", "search_pages"))
 
 
+def catalog_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which catalogs are older than their latest request, and by how many days."""
+    return runs.catalog_ages(*read_tables(spark, data_dir, "search_runs", "search_pages"))
+
+
 def catalog_resume_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page requests needed to finish the unfinished searches."""
     return runs.resume_requests(*read_tables(spark, data_dir, "search_runs", "search_pages"))

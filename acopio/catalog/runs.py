@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acopio.catalog.pages import (
-    ANSWER,
+    CATALOG,
     DEFAULT_GENRES,
-    PAGE_SIZE,
     SEARCH,
     TRACK_BUDGET,
     is_readable,
+    judged_answers,
     page_offsets,
     parse_body,
     search_bodies,
-    stop_reason,
+    stop_at,
 )
 from acopio.catalog.tracks import ARRIVAL, ITEM_KEYS, TRACK, kept_pages, search_items
-from acopio.operators.sizing import spread
+from acopio.operators.joins import lookup
 from acopio.sources import filesystem
 from acopio.sources.outputs import publish, staging_folder
 
@@ -62,32 +62,51 @@ def run_report(runs: DataFrame, answers: DataFrame, budget: int = TRACK_BUDGET)
     )
 
 
+def catalog_ages(runs: DataFrame, answers: DataFrame, budget: int = TRACK_BUDGET) -> DataFrame:
+    """Per requested market and genre, how far its catalog lags behind its latest request.
+
+    A search that fails or finds nothing leaves the earlier catalog in place, which can hide an
+    outage. ``catalog_run_id`` and ``days_behind`` are null if no run ever delivered tracks.
+    """
+    days = runs.select("run_id", F.to_date("started_at").alias("day"))
+    delivering_run = F.expr("IF(status = 'ok', run_id, NULL)")
+    return (
+        lookup(run_report(runs, answers, budget), days, "run_id", skew_of=requested_searches(runs))
+        .groupBy(*CATALOG)
+        .agg(
+            F.count("*").alias("requests"),
+            F.count(delivering_run).alias("delivered"),
+            F.max("run_id").alias("last_run_id"),
+            F.max_by("status", "run_id").alias("last_status"),
+            F.max(delivering_run).alias("catalog_run_id"),
+            F.datediff(F.max_by("day", "run_id"), F.max_by("day", delivering_run)).alias(
+                "days_behind"
+            ),
+        )
+    )
+
+
 def resume_requests(runs: DataFrame, answers: DataFrame, budget: int = TRACK_BUDGET) -> DataFrame:
     """The pages that unfinished searches still lack, with the attempts made for each so far.
 
-    Pages after one that ends the search are not asked for. Answers are judged where they are
-    read, so no body is shuffled.
+    Pages after one that ends the search are not asked for.
     """
-    offsets = page_offsets(budget)
-    judged = (
-        spread(answers.where(F.col("page_offset").isin(*offsets)))
-        .withColumn("parsed", F.when(F.col("http_status") == 200, parse_body(F.col("body"))))
-        .select(*ANSWER, "http_status", stop_reason(F.col("parsed"), F.col("page_offset")).alias("stop"))
-        .distinct()
+    pages = ", ".join(
+        f"struct({offset} AS page_offset, {stop_at(offset)} AS stop, "
+        f"count_if(page_offset = {offset}) AS attempts_made)"
+        for offset in page_offsets(budget)
     )
-    states = ", ".join(
-        f"struct({offset} AS page_offset, count_if(page_offset = {offset}) AS attempts_made, "
-        f"min_by(coalesce(stop, 'go_on'), IF(page_offset = {offset} AND http_status = 200, attempt, NULL)) AS state)"
-        for offset in offsets
-    )
-    ends = "transform(pages, page -> page.state IN ('no_items', 'past_total'))"
+    ending_pages = "filter(pages, page -> page.stop IN ('no_items', 'past_total'))"
+    asked = requested_searches(runs).withColumn("asked", F.lit(True))
     return (
-        judged.unionByName(requested_searches(runs).withColumn("asked", F.lit(True)), True)
+        judged_answers(answers)
+        .distinct()
+        .unionByName(asked, allowMissingColumns=True)
         .groupBy(*SEARCH)
-        .agg(F.expr(f"array({states}) AS pages"), F.bool_or("asked").alias("asked"))
+        .agg(F.expr(f"array({pages}) AS pages"), F.bool_or("asked").alias("asked"))
         .where("asked")
-        .selectExpr(*SEARCH, f"array_position({ends}, true) AS last_page", "inline(pages)")
-        .where(f"coalesce(state, 'broken') = 'broken' AND (last_page = 0 OR page_offset < last_page * {PAGE_SIZE})")
+        .selectExpr(*SEARCH, f"get({ending_pages}, 0).page_offset AS last_offset", "inline(pages)")
+        .where("stop = 'broken' AND (last_offset IS NULL OR page_offset < last_offset)")
         .select("run_id", "genre", "page_offset", "country", "attempts_made")
     )
 

@@ -10,7 +10,7 @@ from acopio.catalog.tracks import TRACK, current_catalogs, of_latest_run, track_
 from acopio.functions.text import path_key
 from acopio.operators.increments import DEFAULT_INCREMENTS, load_once
 from acopio.session import in_parallel
-from acopio.sources.store import Snapshot, StoredTable, Transaction
+from acopio.sources.store import Snapshot, StoredTable, Transaction, bucket_of
 
 LISTING_SCHEMA = (
     "track_name string, artist string, album string, popularity bigint, duration_ms bigint"
@@ -27,7 +27,8 @@ TRACKS = StoredTable(
     "tracks",
     f"country string, {LISTING_SCHEMA}, peak_popularity bigint, first_run_id bigint, "
     "last_run_id bigint, runs_seen bigint",
-    {"market": "country"},
+    {"market": "country", "bucket": bucket_of(*TRACK)},
+    even=True,
 )
 
 
@@ -93,7 +94,8 @@ def track_history(listings: DataFrame) -> DataFrame:
             F.min_by(F.struct("album", "popularity", "duration_ms"), "genre").alias("listed"),
             F.max("popularity").alias("peak_popularity"),
         )
-        .selectExpr("*", "listed.*", "run_id AS first_run_id", "run_id AS last_run_id", "1L AS runs_seen")
+        .selectExpr("*", "listed.*", "run_id AS first_run_id", "run_id AS last_run_id")
+        .withColumn("runs_seen", F.lit(1))
     )
     return _combine_sightings(per_run)
 

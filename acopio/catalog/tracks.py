@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acopio.catalog.pages import (
+    CATALOG,
     PAGE_SIZE,
     SEARCH,
     TRACK_BUDGET,
     parse_body,
     search_bodies,
+    stop_reason,
     with_cutoff,
 )
+from acopio.operators.joins import lookup
+from acopio.operators.ordering import top_per_group
+from acopio.sources.scratch import materialize, materialize_measured
 
 TRACK = ["track_name", "artist"]
 TRACK_VALUES = [*TRACK, "album", "popularity", "duration_ms"]
@@ -28,6 +33,7 @@ _ITEM = (
     "struct<name: variant, artists: array<struct<name: string>>, album: struct<name: variant>, "
     "popularity: variant, duration_ms: variant>"
 )
+_NEWEST_SEARCHES = 3
 
 
 def kept_pages(searches: DataFrame, item_type: str, outer: bool = False) -> DataFrame:
@@ -37,8 +43,11 @@ def kept_pages(searches: DataFrame, item_type: str, outer: bool = False) -> Data
     """
     explode = "posexplode_outer" if outer else "posexplode"
     kept = "slice(arrays_zip(pages, bodies), 1, IF(outcome = 'broken', 0, pages_kept))"
+    pages = F.transform("bodies", lambda body: parse_body(body, item_type))
+    stops = F.transform("pages", lambda page, index: stop_reason(page, index * PAGE_SIZE))
+    # Broken searches go by an empty slice. Spark would push a filter down and parse twice.
     return (
-        with_cutoff(searches, item_type)
+        with_cutoff(searches.withColumn("pages", pages).withColumn("stops", stops))
         .selectExpr(*SEARCH, "outcome", f"{explode}({kept}) AS (page_no, kept)")
         .selectExpr(
             *SEARCH,
@@ -86,14 +95,10 @@ def search_items(searches: DataFrame, outer: bool = False) -> DataFrame:
     )
 
 
-def search_entries(searches: DataFrame) -> DataFrame:
-    """The entries of ``search_bodies`` rows."""
-    return search_items(searches).where("is_entry").select(*SEARCH, *ARRIVAL, *TRACK_VALUES, "credits")
-
-
 def track_entries(answers: DataFrame, budget: int = TRACK_BUDGET) -> DataFrame:
     """The entries of all searches, repeated tracks included."""
-    return search_entries(search_bodies(answers, budget))
+    entries = search_items(search_bodies(answers, budget)).where("is_entry")
+    return entries.select(*SEARCH, *ARRIVAL, *TRACK_VALUES, "credits")
 
 
 def first_arrivals(entries: DataFrame) -> DataFrame:
@@ -121,10 +126,37 @@ def of_latest_run(rows: DataFrame) -> DataFrame:
 
     Spark drops older runs before the shuffle too, so each task sends at most one search.
     """
-    age = F.rank().over(Window.partitionBy("country", "genre").orderBy(F.desc("run_id")))
+    age = F.rank().over(Window.partitionBy(*CATALOG).orderBy(F.desc("run_id")))
     return rows.withColumn("age", age).where("age = 1").drop("age")
 
 
-def current_catalogs(answers: DataFrame, budget: int = TRACK_BUDGET) -> DataFrame:
+def latest_listings(answers: DataFrame, budget: int = TRACK_BUDGET) -> DataFrame:
     """The ranked listings of each market and genre's latest search that found tracks."""
     return with_place(first_arrivals(of_latest_run(track_entries(answers, budget))))
+
+
+def current_catalogs(answers: DataFrame, budget: int = TRACK_BUDGET) -> DataFrame:
+    """``latest_listings`` for a long history, of which it parses as little as it can.
+
+    The newest few searches of each catalog are found from the key columns and tried first. All
+    the older ones are parsed only for the catalogs where none of those has tracks.
+    """
+    searches = answers.select(*SEARCH).distinct()
+    newest, found = materialize_measured(
+        top_per_group(searches, CATALOG, [F.desc("run_id")], _NEWEST_SEARCHES),
+        oldest_run=F.min("run_id"),
+        catalogs=F.expr("count_if(place = 1)"),
+    )
+    recent = answers.where(F.col("run_id") >= found["oldest_run"])
+    settled, filled = materialize_measured(
+        latest_listings(lookup(recent, newest.select(*SEARCH), SEARCH, "left_semi"), budget),
+        catalogs=F.expr("count_if(place = 1)"),
+    )
+    if filled["catalogs"] == found["catalogs"]:
+        return settled
+    with_history = newest.where(F.col("place") == _NEWEST_SEARCHES).select(*CATALOG)
+    unsettled = with_history.join(settled, CATALOG, "left_anti")
+    if unsettled.isEmpty():
+        return settled
+    older = latest_listings(lookup(answers, unsettled, CATALOG, "left_semi"), budget)
+    return settled.unionByName(materialize(older))

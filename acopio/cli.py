@@ -19,6 +19,7 @@ from acopio.sales.loading import load_star, star_profile
 from acopio.session import build_session
 from acopio.sources.delimited import write_csv
 from acopio.sources.outputs import replacing
+from acopio.sources.scratch import scratch_scope
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -40,15 +41,16 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    result = named_queries()[options.name](spark, options.data)
-    if options.output is None:
-        result.show(truncate=60)
-        return
-    with replacing(spark, options.output, options.name) as staged:
-        if options.format == "csv":
-            write_csv(result, staged)
-        else:
-            result.write.parquet(staged)
+    with scratch_scope(spark):
+        result = named_queries()[options.name](spark, options.data)
+        if options.output is None:
+            result.show(truncate=60)
+            return
+        with replacing(spark, options.output, options.name) as staged:
+            if options.format == "csv":
+                write_csv(result, staged)
+            else:
+                result.write.parquet(staged)
     print(f"wrote {options.output}/{options.name}")
 
 
@@ -56,7 +58,7 @@ def _run(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     files = options.batch_files or f"{options.data}/batches"
     inputs = JobInputs(options.data, files, options.country, options.genre)
-    run_jobs(spark, inputs, options.output, options.job)
+    run_jobs(spark, inputs, options.output, options.job, options.again)
     for row in read_manifest(spark, options.output).orderBy("job", "output_name").collect():
         print(f"{row.job:22}{row.output_name:28}{row.row_count:>12,}  {row.path}")
 
@@ -85,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--batch-files", help="file, glob or folder; by default <data>/batches")
     run.add_argument("--country", default=HOME_MARKET, help="market of the catalog")
     run.add_argument("--genre", action="append", default=[], help="may be repeated")
+    run.add_argument("--again", action="store_true", help="redo jobs that have finished")
 
     query = command("query", _query, "show a query's first rows, or write its whole result")
     query.add_argument("name", choices=named_queries(), metavar="name")

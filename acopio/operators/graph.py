@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = _EDGES_PER_CHU
     while remaining:
         seed = len(merges)
         merge = materialize(
-            edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS lot_a", f"xxhash64({seed}, b) AS lot_b")
+            edges.withColumns({f"lot_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
             .mapInArrow(
                 partial(_lowest_lots, edges_per_chunk),
                 f"node {node_type}, lot bigint, leader {node_type}",
@@ -68,7 +68,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = _EDGES_PER_CHU
 
 
 def _lowest_lots(chunk_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node in a chunk of edges, the node with the lowest lot that the chunk links it to."""
+    """For each node in a chunk of edges, the lowest lot that the chunk links it to."""
     for chunk in _chunks(batches, chunk_size):
         ends = pa.concat_arrays([*chunk["a"].chunks, *chunk["b"].chunks]).dictionary_encode()
         lots = np.empty(len(ends.dictionary), np.int64)
@@ -83,7 +83,8 @@ def _lowest_lots(chunk_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             apart = leader[a] != leader[b]
             a, b = leader[a[apart]], leader[b[apart]]
         nodes = ends.dictionary.take(by_lot)
-        yield pa.record_batch({"node": nodes, "lot": lots[by_lot[leader]], "leader": nodes.take(leader)})
+        columns = {"node": nodes, "lot": lots[by_lot[leader]], "leader": nodes.take(leader)}
+        yield pa.record_batch(columns)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -193,7 +194,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     guess = f"{1 - damping}D + {damping}D * degree / {found['mean_degree'] or 1}D"
     state = degrees.selectExpr("*", *(f"{guess} AS {c}" for c in ("rank", "older", "plain")))
     error_bound = F.expr(
-        "least(max(abs(plain - older)), max(abs(plain - older) / degree) * max(degree / abs(plain)))"
+        "least(max(abs(plain - older)), "
+        "max(abs(plain - older) / degree) * max(degree / abs(plain)))"
     ) / (1 - damping)
     weights, error = _chebyshev_weights(damping), 1.0 if found["nodes"] else 0.0
     while error > tolerance / (1 + tolerance):

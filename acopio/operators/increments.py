@@ -36,10 +36,8 @@ def pending_increments(
         return []
     ends = sorted({cut for cut in cuts[:-1] if lowest <= cut < highest} | {highest})
     starts = [lowest, *(end + 1 for end in ends[:-1])]
-    return [
-        lookup(rows.where(F.col(unit).between(start, end)), finished, unit, "left_anti")
-        for start, end in zip(starts, ends)
-    ]
+    ranges = [F.col(unit).between(start, end) for start, end in zip(starts, ends)]
+    return [lookup(rows.where(ids), finished.where(ids), unit, "left_anti") for ids in ranges]
 
 
 def load_once(

@@ -83,7 +83,7 @@ def similar_pairs(items: DataFrame, crowded: int = _CROWDED_BUCKET) -> DataFrame
 
 
 def _with_company(members: DataFrame) -> tuple[DataFrame, int]:
-    """The members of buckets that hold several, with the bucket's ``size``; and the largest size."""
+    """The members of buckets that hold several, with that ``size``; and the largest size."""
     sizes, found = materialize_measured(
         members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"),
         largest=F.max("size"),
@@ -102,7 +102,8 @@ def _by_rare_trigrams(members: DataFrame, items: DataFrame) -> DataFrame:
             "bucket", "id", "explode(grams) AS gram"
         )
     )
-    counted = lookup(grams, materialize(grams.groupBy("bucket", "gram").count()), ["bucket", "gram"])
+    counts = materialize(grams.groupBy("bucket", "gram").count())
+    counted = lookup(grams, counts, ["bucket", "gram"])
     prefix = f"slice(ranked, 1, size(ranked) - int(ceil({float(THRESHOLD)} * size(ranked))) + 1)"
     return materialize(
         counted.groupBy("bucket", "id")
@@ -113,10 +114,11 @@ def _by_rare_trigrams(members: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _pairs_in_buckets(members: DataFrame) -> DataFrame:
-    """Distinct ``(id_a, id_b)`` that share a bucket. A large one is dealt out over several tasks."""
+    """Distinct ``(id_a, id_b)`` that share a bucket. A large one is split between tasks."""
     pieces = f"ceil(size / {_MEMBERS_PER_TASK})"
     once = members.selectExpr("bucket", f"pmod(xxhash64(id), {pieces}) AS piece", "id AS id_a")
-    copied = members.selectExpr("bucket", f"explode(sequence(0L, {pieces} - 1)) AS piece", "id AS id_b")
+    every_piece = f"explode(sequence(0L, {pieces} - 1)) AS piece"
+    copied = members.selectExpr("bucket", every_piece, "id AS id_b")
     return (
         copied.join(once.hint("shuffle_hash"), ["bucket", "piece"])
         .where("id_a < id_b")

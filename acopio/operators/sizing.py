@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from acopio.session import cores
 
@@ -18,13 +18,17 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _measured_bytes(rows: DataFrame) -> int:
-    size = F.lit(_BYTES_PER_VALUE * (len(rows.columns) + 1))
-    for field in rows.schema:
-        kind = field.dataType
-        if isinstance(kind, (StringType, BinaryType)) or not isinstance(kind, AtomicType):
-            size += F.coalesce(F.octet_length(rows[field.name].cast("string")), F.lit(0))
-    return rows.agg(F.sum(size)).first()[0] or 0
+def _is_within(rows: DataFrame, limit: int) -> bool:
+    """Measure the rows. Counting is cheap, and spares reading the text of a far larger table."""
+    fixed = rows.count() * _BYTES_PER_VALUE * (len(rows.columns) + 1)
+    varying = [
+        F.sum(F.octet_length(rows[field.name].cast("string")))
+        for field in rows.schema
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
+    ]
+    if fixed > limit or not varying:
+        return fixed <= limit
+    return fixed + sum(size or 0 for size in rows.agg(*varying).first()) <= limit
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -38,7 +42,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     if threshold < 0:
         return False
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return _estimated_bytes(rows) <= threshold or _measured_bytes(rows) <= limit
+    return _estimated_bytes(rows) <= threshold or _is_within(rows, limit)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

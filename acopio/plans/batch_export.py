@@ -12,6 +12,7 @@ from acopio.batch.records import NULL_TOKENS, cut_fields, file_records
 from acopio.sources.delimited import write_csv
 from acopio.sources.latin1 import read_lines
 from acopio.sources.outputs import Output, replacing
+from acopio.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +33,8 @@ def export_batches(
     blank lines. Large files are split between tasks, and every part file has the header.
     """
     fields = sheet_fields(layout_rows, sheet)
-    records = file_records(read_lines(spark, files), fields).select("line_text")
-    with replacing(spark, output_dir, OUTPUT_NAME) as staged:
+    with scratch_scope(spark), replacing(spark, output_dir, OUTPUT_NAME) as staged:
+        records = file_records(read_lines(spark, files), fields).select("line_text")
         rows = write_csv(cut_fields(records, fields, null_tokens), staged)
     output = Output(OUTPUT_NAME, f"{output_dir}/{OUTPUT_NAME}", rows)
     log.info("wrote %d rows and %d columns to %s", rows, len(fields), output.path)

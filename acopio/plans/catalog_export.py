@@ -16,7 +16,7 @@ from acopio.functions.text import path_key
 from acopio.session import cores
 from acopio.sources.delimited import read_csv, write_csv
 from acopio.sources.outputs import Output, publish, staging_folder
-from acopio.sources.scratch import materialize, scratch_folder
+from acopio.sources.scratch import scratch_folder, scratch_scope
 from acopio.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -45,25 +45,27 @@ def export_catalogs(
     answers = read_answers(spark, answers_path, answers_format).where(
         (F.col("country") == country) & F.col("genre").isin(wanted)
     )
-    catalogs = materialize(current_catalogs(answers, budget).withColumn("file_key", path_key("genre")))
-    found = catalogs.groupBy("genre", "file_key").count().collect()
+    staged = staging_folder(output_dir)
+    with scratch_scope(spark):
+        catalogs = current_catalogs(answers, budget).withColumn("file_key", path_key("genre"))
+        found = catalogs.groupBy("genre", "file_key").count().collect()
+        ordered = (
+            catalogs.repartition(cores(spark), "file_key")
+            .sortWithinPartitions("file_key", "genre", "place")
+            .select(*TRACK_VALUES, "genre", "country", "file_key")
+        )
+        write_csv(ordered, staged, ["file_key"])
+
     for genre in sorted(set(wanted) - {row.genre for row in found}):
         log.warning("no tracks for genre %r in market %s; its output is unchanged", genre, country)
-
-    staged = staging_folder(output_dir)
-    ordered = catalogs.repartition(cores(spark), "file_key").sortWithinPartitions(
-        "file_key", "genre", "place"
-    )
-    write_csv(ordered.select(*TRACK_VALUES, "genre", "country", "file_key"), staged, ["file_key"])
-    rows = Counter()
+    tracks_per_key = Counter()
     for _, key, count in found:
-        rows[key] += count
-    outputs = [
-        Output(key, publish(spark, f"{staged}/file_key={key}", output_dir, key), count)
-        for key, count in sorted(rows.items())
-    ]
-    for output in outputs:
-        log.info("wrote %d tracks to %s", output.row_count, output.path)
+        tracks_per_key[key] += count
+    outputs = []
+    for key, count in sorted(tracks_per_key.items()):
+        path = publish(spark, f"{staged}/file_key={key}", output_dir, key)
+        log.info("wrote %d tracks to %s", count, path)
+        outputs.append(Output(key, path, count))
     return outputs
 
 
@@ -80,4 +82,5 @@ def read_catalogs(spark: SparkSession, outputs: Sequence[Output]) -> DataFrame:
 def catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the home market's default genres to a scratch folder and return what was written."""
     answers_path = table_path(data_dir, "search_pages")
-    return read_catalogs(spark, export_catalogs(spark, answers_path, scratch_folder(spark, "catalog")))
+    outputs = export_catalogs(spark, answers_path, scratch_folder(spark, "catalog"))
+    return read_catalogs(spark, outputs)

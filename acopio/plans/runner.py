@@ -18,7 +18,7 @@ from acopio.plans.batch_export import export_batches
 from acopio.plans.catalog_export import export_catalogs
 from acopio.plans.sales_export import export_reports
 from acopio.sources import filesystem
-from acopio.sources.outputs import Output
+from acopio.sources.outputs import Output, retire
 from acopio.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -63,15 +63,22 @@ JOBS: dict[str, Callable[[SparkSession, JobInputs, str], list[Output]]] = {
 }
 
 
-def run_jobs(spark: SparkSession, inputs: JobInputs, output_dir: str, job: str = "all") -> list[str]:
+def run_jobs(
+    spark: SparkSession, inputs: JobInputs, output_dir: str, job: str = "all", again: bool = False
+) -> list[str]:
     """Run one of ``JOBS``, or all, each into ``<output_dir>/<job>``; returns those that ran.
 
+    ``again`` starts afresh, for new data or another market, although the jobs finished before.
     A failing job does not stop the others: ``JobsFailed`` is raised after the last.
     """
     if job != "all" and job not in JOBS:
         raise ValueError(f"unknown job {job!r}; choose one of: all, {', '.join(JOBS)}")
+    names = list(JOBS) if job == "all" else [job]
+    if again:
+        for name in names:
+            retire(spark, f"{output_dir}/manifest", f"{name}.json")
     ran, errors = [], {}
-    for name in JOBS if job == "all" else [job]:
+    for name in names:
         if filesystem.exists(spark, _manifest_path(output_dir, name)):
             log.info("%s has already finished", name)
             continue

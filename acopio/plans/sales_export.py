@@ -13,7 +13,7 @@ from acopio.sales.star import STAR
 from acopio.session import in_parallel
 from acopio.sources.delimited import read_csv, write_csv
 from acopio.sources.outputs import Output, replacing
-from acopio.sources.scratch import scratch_folder
+from acopio.sources.scratch import scratch_folder, scratch_scope
 from acopio.sources.tables import read_checked_table
 
 REPORTS_FOLDER = "reports"
@@ -56,7 +56,7 @@ def export_reports(spark: SparkSession, data_dir: str, output_dir: str) -> list[
         "sales_inactive_customers": partial(reports.inactive_customers, sales, customers),
         "sales_city_ranking": partial(reports.city_ranking, sales, customers, products),
     }
-    with replacing(spark, output_dir, REPORTS_FOLDER) as staged:
+    with scratch_scope(spark), replacing(spark, output_dir, REPORTS_FOLDER) as staged:
 
         def write(name: str) -> Output:
             rows = write_csv(_with_plain_amounts(questions[name]()), f"{staged}/{name}")
@@ -72,7 +72,7 @@ def _with_plain_amounts(report: DataFrame) -> DataFrame:
 
 
 def sales_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the reports to a scratch folder, and count the rows and sales in each as read back."""
+    """Publish the reports to a scratch folder; count the rows and sales in each as read back."""
     summaries = []
     for output in export_reports(spark, data_dir, scratch_folder(spark, "reports")):
         schema, sales_column = REPORT_FILES[output.name]

@@ -75,7 +75,7 @@ def basket_pairs(sales: DataFrame, support: Fraction = Fraction(1, 1000)) -> Dat
 
 
 def frequent_itemsets(sales: DataFrame, support: Fraction = Fraction(5, 1000)) -> DataFrame:
-    """Sets of products, of any size, in at least ``support`` of all baskets (parallel FP-growth)."""
+    """Sets of products, of any size, in at least ``support`` of all baskets, by FP-growth."""
     frequent = _frequent_baskets(sales, support)
     baskets, found = materialize_measured(frequent.baskets, baskets=F.count("*"))
     # FP-growth rounds share times baskets up; half a basket less makes that exactly the threshold.

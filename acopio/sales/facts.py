@@ -42,7 +42,8 @@ def _with_whatever_is_known(
 
 def sale_facts(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per sale; ``complete`` says whether its customer and product are both known."""
-    return _with_whatever_is_known(sales, customers.select("id_cliente", "ciudad"), products).select(
+    cities = customers.select("id_cliente", "ciudad")
+    return _with_whatever_is_known(sales, cities, products).select(
         "id_venta",
         "id_cliente",
         "id_producto",

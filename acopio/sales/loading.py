@@ -17,7 +17,7 @@ from acopio.session import in_parallel
 from acopio.sources.delimited import read_exact_csv
 from acopio.sources.outputs import replacing
 from acopio.sources.scratch import materialize_measured
-from acopio.sources.store import Snapshot, StoredTable, Transaction, transaction
+from acopio.sources.store import Snapshot, StoredTable, Transaction, period_of, transaction
 from acopio.sources.tables import SCHEMAS, read_table
 
 PRIMARY_KEYS = {"clientes": "id_cliente", "productos": "id_producto", "ventas": "id_venta"}
@@ -31,7 +31,7 @@ REJECTED_SALES = StoredTable(
 CITY_MONTH = StoredTable(
     "city_month",
     "ciudad string, mes string, transacciones bigint, unidades bigint, last_load_id bigint",
-    {"year": "left(mes, 4)"},
+    {"period": period_of("mes")},
 )
 
 
@@ -51,10 +51,10 @@ def load_star(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
         _check_primary_key(spark.read.schema(SCHEMAS[name]).parquet(staged), name)
 
     with ExitStack() as together:
-        loads = [
-            partial(load, name, together.enter_context(replacing(spark, data_dir, f"{name}.parquet")))
-            for name in PRIMARY_KEYS
-        ]
+        loads = []
+        for name in PRIMARY_KEYS:
+            staged = together.enter_context(replacing(spark, data_dir, f"{name}.parquet"))
+            loads.append(partial(load, name, staged))
         in_parallel(spark, *loads)
 
 
@@ -145,7 +145,7 @@ def append_loads(incoming: DataFrame, store_dir: str, increments: int = DEFAULT_
 def load_receipts(spark: SparkSession, store_dir: str) -> DataFrame:
     """What became of every incoming row: its stored id and values, or why it was rejected."""
     store = Snapshot(spark, store_dir)
-    accepted = store.read(SALES).where("load_id IS NOT NULL").withColumn("status", F.lit("accepted"))
+    accepted = store.read(SALES).dropna(subset="load_id").withColumn("status", F.lit("accepted"))
     return accepted.unionByName(store.read(REJECTED_SALES), allowMissingColumns=True).select(
         "load_id", "row_no", "status", "id_venta", "id_cliente", "id_producto", "fecha", "cantidad"
     )

@@ -70,6 +70,11 @@ def sales_product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.product_abc(*read_tables(spark, data_dir, "ventas", "productos"))
 
 
+def sales_repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers come back for each product, and after how many days."""
+    return trends.repurchase_intervals(*read_tables(spark, data_dir, *STAR))
+
+
 def sales_lapsed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Former buyers who have stayed away since October 2025."""
     return customers.lapsed_customers(*read_tables(spark, data_dir, "ventas", "clientes"))

@@ -100,7 +100,7 @@ def _offers_by_favourite(favourites: DataFrame, purchases: DataFrame) -> DataFra
     return (
         lookup(spread(favourites, "id_cliente"), model, "favourite", skew_of=favourites)
         .selectExpr("id_cliente", "times", "fans", "inline(bought)")
-        .selectExpr(*_PURCHASE, f"double(ceil(1e6 * times * count / (fans + {_TRUST_AT}))) AS score")
+        .selectExpr(*_PURCHASE, f"rint(1e6 * times * count / (fans + {_TRUST_AT})) + 1 AS score")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from acopio.functions.calendar import month_label, month_start
 from acopio.functions.money import to_money
+from acopio.operators.joins import lookup
 from acopio.operators.ordering import with_running_total
 from acopio.sales.star import dated, with_amount, with_city
 from acopio.sources.scratch import materialize_measured
@@ -63,7 +64,7 @@ def revenue_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
         with_amount(sales, products)
         .groupBy("id_cliente", F.year("fecha").alias("sale_year"))
         .agg(F.count("*").alias("sales"), F.sum("amount").alias("revenue"))
-        .withColumn("nth", F.row_number().over(Window.partitionBy("id_cliente").orderBy("sale_year")))
+        .withColumn("nth", F.expr("row_number() OVER (PARTITION BY id_cliente ORDER BY sale_year)"))
     )
     age_band = F.expr(f"IF(edad BETWEEN 0 AND {OLDEST_AGE}, int(edad DIV 10 * 10), NULL)")
     cells = (
@@ -122,3 +123,26 @@ def product_abc(
         .otherwise("C")
         .alias("abc_class"),
     )
+
+
+def repurchase_intervals(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product: its buyers, those who bought it on several days, and their mean interval.
+
+    Every repeat buyer weighs the same, so the walk-in account cannot set the pace.
+    """
+    span = F.datediff(F.max("fecha"), F.min("fecha"))
+    habits = (
+        dated(sales)
+        .groupBy("id_cliente", "id_producto")
+        .agg(F.try_divide(span, F.count_distinct("fecha") - 1).alias("days"))
+    )
+    return (
+        lookup(habits, customers.select("id_cliente"), "id_cliente", skew_of=sales)
+        .groupBy("id_producto")
+        .agg(
+            F.count("*").alias("buyers"),
+            F.count("days").alias("repeat_buyers"),
+            F.avg("days").alias("mean_days_between"),
+        )
+        .join(products, "id_producto", "left_semi")
+    )

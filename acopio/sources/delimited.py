@@ -28,7 +28,9 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     """
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
-    writer = counted.write.options(**_DIALECT, emptyValue="", comment="\n")
+    # A lone empty field must be quoted, or its record would be a blank line and get lost.
+    nothing = "" if len(rows.columns) - len(partition_by) > 1 else '""'
+    writer = counted.write.options(**_DIALECT, emptyValue=nothing, nullValue=nothing, comment="\n")
     writer.partitionBy(*partition_by).csv(folder)
     return written.get["rows"]
 

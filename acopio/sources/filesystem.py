@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those Spark treats as hidden; none if it is absent."""
-    filesystem, location = _locate(spark, folder)
+    filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
     names = (status.getPath().getName() for status in filesystem.listStatus(location))
@@ -28,8 +30,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that must not exist yet."""
-    filesystem, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    filesystem, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     if filesystem.exists(destination):
         raise FileExistsError(target)
     filesystem.mkdirs(destination.getParent())
@@ -39,7 +41,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     stream = filesystem.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -50,7 +52,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, content: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all; fails if it exists."""
     draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
-    filesystem, location = _locate(spark, draft)
+    filesystem, location = locate(spark, draft)
     stream = filesystem.create(location, False)
     try:
         stream.write(content.encode())

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from acopio.functions.text import latin1_line
 from acopio.operators.joins import lookup
+from acopio.session import cores
 from acopio.sources.outputs import listing_per_core
 from acopio.sources.scratch import materialize
 
 ENCODING = "ISO-8859-1"
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 _VOLUME = r"/volume=([0-9]+)/[^/]*$"
 
 
@@ -37,7 +39,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
     No file passes through one task and no line is sorted. A first scan counts the lines of each
     split, and a line's number is then its place in its split plus the count of earlier splits.
-    Both scans cut the same files into the same splits, also when a task is run again.
+    Both scans must cut the files into the same splits; if they do not, the job fails.
 
     Files in ``<path>/volume=<number>`` folders count as one file, named by ``<path>``.
     """
@@ -53,17 +55,28 @@ def number_lines(lines: DataFrame) -> DataFrame:
             "path",
             "split",
             "file",
-            (lines_so_far - F.col("last_place")).alias("shift"),
+            "last_place",
+            "lines",
+            lines_so_far.alias("last_line_no"),
             F.sum("lines").over(of_file).alias("line_count"),
         )
     )
-    return lookup(placed, splits, ["path", "split"], skew_of=splits).selectExpr(
-        "file AS path", "place + shift AS line_no", "line_count", "line_text"
+    line_no = """CASE WHEN place BETWEEN last_place - lines + 1 AND last_place
+                      THEN last_line_no - (last_place - place)
+                      ELSE raise_error('read differently the second time: ' || path) END"""
+    return lookup(placed, splits, ["path", "split"], "left", skew_of=splits).selectExpr(
+        "file AS path",
+        f"{line_no} AS line_no",
+        "coalesce(line_count, 0) AS line_count",
+        "line_text",
     )
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``(path, line_no, line_count, line_text)`` for files, globs or folders, however nested."""
+    # Left open, this follows the number of live executors, and the splits would move with it.
+    if spark.conf.get(_FEWEST_SPLITS, None) is None:
+        spark.conf.set(_FEWEST_SPLITS, cores(spark))
     with listing_per_core(spark):
         source = spark.read.text(paths, recursiveFileLookup=True)
     return number_lines(decoded_lines(source))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acopio.session import cores, setting
+from acopio.session import cores, default_settings
 from acopio.sources import filesystem
 
 
@@ -35,13 +35,17 @@ def staging_folder(parent: str) -> str:
     return f"{parent}/_staging/{_unique_name()}"
 
 
+def retire(spark: SparkSession, parent: str, name: str) -> None:
+    """Move ``parent/name``, if it exists, to where replaced outputs are kept."""
+    if filesystem.exists(spark, f"{parent}/{name}"):
+        filesystem.move(spark, f"{parent}/{name}", f"{parent}/_replaced/{_unique_name()}/{name}")
+
+
 def publish(spark: SparkSession, staged: str, parent: str, name: str) -> str:
     """Make the finished folder ``staged`` the output ``parent/name`` and return that path."""
-    target = f"{parent}/{name}"
-    if filesystem.exists(spark, target):
-        filesystem.move(spark, target, f"{parent}/_replaced/{_unique_name()}/{name}")
-    filesystem.move(spark, staged, target)
-    return target
+    retire(spark, parent, name)
+    filesystem.move(spark, staged, f"{parent}/{name}")
+    return f"{parent}/{name}"
 
 
 @contextmanager
@@ -55,7 +59,7 @@ def replacing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
 def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """While opening many folders, list them with a task per core and not a task per folder."""
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return setting(spark, key, str(cores(spark)))
+    return default_settings(spark, {key: str(cores(spark))})
 
 
 def write_table(

@@ -6,12 +6,20 @@ recomputation of a long or randomly partitioned lineage.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from acopio.sources.filesystem import locate
+
+_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -20,7 +28,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="acopio-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="acopio-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 
@@ -34,6 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table, whose real size Spark knows."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
+    _tables_in_scope.get([]).append(folder)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -43,3 +54,20 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` creates within the block, and nothing else.
+
+    This is for work that ends in a write. A DataFrame that outlives the block must not use them.
+    """
+    tables: list[str] = []
+    token = _tables_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for table in tables:
+            filesystem, location = locate(spark, table)
+            filesystem.delete(location, True)

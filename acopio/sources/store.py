@@ -27,7 +27,7 @@ from acopio.functions.text import path_key, quoted
 from acopio.session import cores
 from acopio.sources import filesystem
 from acopio.sources.outputs import listing_per_core
-from acopio.sources.scratch import materialize_measured
+from acopio.sources.scratch import materialize_measured, scratch_scope
 from acopio.sources.tables import local_table
 
 Change = Callable[[DataFrame], DataFrame]
@@ -41,8 +41,8 @@ _FOLDER_VALUE_CHARS = 56
 class StoredTable:
     """A table's name, columns and division into folders.
 
-    ``folders`` maps each level's name, which is not a column, to a SQL expression; ``{buckets}``
-    in it stands for the store's bucket count. ``even`` says that no folder can outgrow the
+    ``folders`` maps each level's name, which is not a column, to a SQL expression such as
+    ``bucket_of`` and ``period_of`` give. ``even`` says that no folder can grow far beyond the
     others, so one task may write each.
     """
 
@@ -61,22 +61,31 @@ def bucket_of(*expressions: str) -> str:
     return f"pmod(xxhash64({', '.join(expressions)}), {{buckets}})"
 
 
+def period_of(moment: str) -> str:
+    """A folder expression for the start of the store's period in which a date or time falls."""
+    return f"to_date(date_trunc('{{period}}', to_date({moment})))"
+
+
+def _new_manifest(spark: SparkSession) -> dict:
+    """A larger cluster stands for more data, which wants more and narrower folders."""
+    buckets = int(spark.conf.get("spark.acopio.store.buckets", None) or cores(spark))
+    fitting = "day" if buckets >= 512 else "month" if buckets >= 32 else "year"
+    grain = {"buckets": buckets, "period": spark.conf.get("spark.acopio.store.period", fitting)}
+    return {"version": 0, "grain": grain, "properties": {}, "tables": {}}
+
+
 class Snapshot:
     """The tables of a store as of its latest manifest.
 
-    A new store takes its bucket count from ``spark.acopio.store.buckets``, or else from the
-    number of cores, and keeps it.
+    A new store takes its grain from ``spark.acopio.store.buckets`` and
+    ``spark.acopio.store.period``, or else from the number of cores, and keeps it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         names = filesystem.list_names(spark, f"{root}/manifests")
-        if names:
-            manifest = json.loads(filesystem.read_text(spark, f"{root}/manifests/{names[-1]}"))
-        else:
-            buckets = int(spark.conf.get("spark.acopio.store.buckets", None) or cores(spark))
-            manifest = {"version": 0, "buckets": buckets, "properties": {}, "tables": {}}
-        self._manifest = manifest
+        latest = names and filesystem.read_text(spark, f"{root}/manifests/{names[-1]}")
+        self._manifest = json.loads(latest) if latest else _new_manifest(spark)
 
     @property
     def version(self) -> int:
@@ -103,7 +112,8 @@ class Snapshot:
 
     def locate(self, table: StoredTable, rows: DataFrame) -> tuple[DataFrame, Folders]:
         """Compute ``rows`` once, and find the folders of ``table`` in which they would lie."""
-        parts = (F.concat(F.lit(f"/{level}="), value) for level, value in self._levels(table).items())
+        levels = self._levels(table)
+        parts = (F.concat(F.lit(f"/{level}="), value) for level, value in levels.items())
         rows, found = materialize_measured(rows, folders=F.collect_set(F.concat(F.lit(""), *parts)))
         return rows, set(found["folders"])
 
@@ -126,7 +136,7 @@ class Snapshot:
         """Each folder level's value for a row, in characters that need no escaping in a path."""
         levels = {}
         for level, expression in table.folders.items():
-            value = F.expr(expression.format(buckets=self._manifest["buckets"])).cast("string")
+            value = F.expr(expression.format(**self._manifest["grain"])).cast("string")
             safe = F.substring(path_key(value), 1, _FOLDER_VALUE_CHARS)
             levels[level] = F.when(value != "", safe).otherwise("_")
         return levels
@@ -186,5 +196,6 @@ class Transaction(Snapshot):
 def transaction(spark: SparkSession, root: str) -> Iterator[Transaction]:
     """Change a store. Nothing shows unless the block succeeds and nobody else committed first."""
     pending = Transaction(spark, root)
-    yield pending
-    pending._commit()
+    with scratch_scope(spark):
+        yield pending
+        pending._commit()

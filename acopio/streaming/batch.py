@@ -24,7 +24,7 @@ from acopio.batch.transactions import (
 from acopio.functions.calendar import epoch_seconds, hour_start
 from acopio.session import in_parallel
 from acopio.sources.latin1 import number_lines
-from acopio.sources.store import Snapshot, StoredTable, Transaction, bucket_of
+from acopio.sources.store import Snapshot, StoredTable, Transaction, period_of
 from acopio.streaming.feed import feed_store
 
 BURST_GAP_SECONDS = 600
@@ -39,16 +39,21 @@ SETTLED_VERSIONS = StoredTable(
 MERCHANT_TOTALS = StoredTable(
     "merchant_totals",
     "merchant string, currency string, hour_start timestamp_ntz, approved bigint, net_cents bigint",
-    {"month": "trunc(hour_start, 'month')"},
+    {"period": period_of("hour_start")},
 )
 CARD_EVENTS = StoredTable(
-    "card_events", "card string, txn_ref string, txn_time timestamp_ntz", TRANSACTIONS.folders
+    "card_events",
+    "card string, txn_ref string, txn_time timestamp_ntz",
+    {"period": period_of("txn_time")},
 )
+# A session lies in its period's folder unless an event of another period could join it. Those few
+# share the folder "borders", so a batch needs only that and the periods of its own events.
+_EARLIEST_REACH = period_of(f"first_time - INTERVAL {BURST_GAP_SECONDS} SECONDS")
+_LATEST_REACH = period_of(f"last_time + INTERVAL {BURST_GAP_SECONDS} SECONDS")
 CARD_SESSIONS = StoredTable(
     "card_sessions",
     "card string, first_time timestamp_ntz, last_time timestamp_ntz, events bigint",
-    {"bucket": bucket_of("card")},
-    even=True,
+    {"period": f"IF({_EARLIEST_REACH} = {_LATEST_REACH}, string({_LATEST_REACH}), 'borders')"},
 )
 
 
@@ -112,25 +117,26 @@ def start_merchant_totals(
     return feed_store(lines, store_dir, update, interval)
 
 
-def start_card_bursts(lines: DataFrame, store_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_card_bursts(
+    lines: DataFrame, store_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each card's runs of events at most ten minutes apart; see ``card_bursts``.
 
     Runs too short to be bursts are stored as well, since a late event may lengthen or join them.
-    Known events are remembered by reference, so a redelivery adds nothing.
+    Known events are remembered, so a redelivery adds nothing.
     """
 
     def update(store: Transaction, batch: DataFrame) -> None:
         events = sound_details(batch).select(*CARD_EVENTS.columns).dropna().distinct()
-        events, event_folders = store.locate(CARD_EVENTS, events)
-        known = store.read(CARD_EVENTS, event_folders)
-        fresh, folders = store.locate(CARD_SESSIONS, events.join(known, events.columns, "left_anti"))
+        events, periods = store.locate(CARD_EVENTS, events)
+        fresh = events.join(store.read(CARD_EVENTS, periods), events.columns, "left_anti")
 
         def extend(stored: DataFrame) -> DataFrame:
             return _merge_sessions(stored.unionByName(_slots(fresh)))
 
         in_parallel(
             store.spark,
-            lambda: store.rewrite(CARD_SESSIONS, extend, folders),
+            lambda: store.rewrite(CARD_SESSIONS, extend, periods | {"/period=borders"}),
             lambda: store.append(CARD_EVENTS, fresh),
         )
 
@@ -143,7 +149,7 @@ def card_bursts(store: Snapshot) -> DataFrame:
 
 
 def _slots(events: DataFrame) -> DataFrame:
-    """Events in one ten-minute slot always belong together, so even a hot card has 144 rows a day."""
+    """Events in one ten-minute slot belong together, so even a hot card has 144 rows a day."""
     slot = F.floor(epoch_seconds(F.col("txn_time")) / BURST_GAP_SECONDS)
     return (
         events.groupBy("card", slot.alias("slot"))

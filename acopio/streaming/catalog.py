@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from acopio.catalog.pages import ANSWER, CATALOG, SEARCH, page_offsets
 from acopio.catalog.stores import LISTING_SCHEMA
-from acopio.catalog.tracks import TRACK_VALUES, track_listings, with_place
+from acopio.catalog.tracks import current_catalogs, latest_listings, of_latest_run
 from acopio.functions.calendar import hour_start
 from acopio.operators.joins import lookup
 from acopio.session import in_parallel
-from acopio.sources.store import StoredTable, Transaction, bucket_of
+from acopio.sources.scratch import materialize_measured
+from acopio.sources.store import StoredTable, Transaction, bucket_of, period_of
 from acopio.streaming.feed import feed_store
 
 SUCCESSES = StoredTable(
@@ -21,11 +22,6 @@ SUCCESSES = StoredTable(
     "http_status int, body string",
     {"bucket": bucket_of("run_id")},
 )
-FINISHED_SEARCHES = StoredTable(
-    "finished_searches",
-    f"run_id bigint, country string, genre string, chart array<struct<place int, {LISTING_SCHEMA}>>",
-    SUCCESSES.folders,
-)
 PUBLISHED_CATALOGS = StoredTable(
     "catalogs", f"country string, genre string, place int, run_id bigint, {LISTING_SCHEMA}"
 )
@@ -33,7 +29,7 @@ REQUEST_HEALTH = StoredTable(
     "request_health",
     "country string, hour_start timestamp_ntz, answers bigint, succeeded bigint, "
     "rate_limited bigint, unauthorized bigint, failed bigint, retries bigint",
-    {"year": "year(hour_start)"},
+    {"period": period_of("hour_start")},
 )
 
 
@@ -42,9 +38,9 @@ def start_catalog_refresh(
 ) -> StreamingQuery:
     """Keep the latest finished search with tracks, per market and genre, in ``PUBLISHED_CATALOGS``.
 
-    Each batch judges the searches it touches anew from all their pages so far. A late answer
-    with a lower attempt can overturn a published search, so older finished searches are kept for
-    the catalog to fall back on.
+    Each batch judges the searches it touches anew, from all their pages so far. Older searches
+    are read only in the rare case that a late answer with a lower attempt overturns a published
+    search, and its catalog has to fall back.
     """
 
     def update(store: Transaction, batch: DataFrame) -> None:
@@ -53,40 +49,29 @@ def start_catalog_refresh(
             lambda: store.locate(SUCCESSES, batch.select(*SEARCH).distinct()),
             lambda: store.append(SUCCESSES, batch),
         )
+        published = store.read(PUBLISHED_CATALOGS)
         pages = lookup(store.read(SUCCESSES, folders), touched, SEARCH, "left_semi")
-        charts = (
-            with_place(track_listings(pages))
-            .groupBy(*SEARCH)
-            .agg(F.collect_list(F.struct("place", *TRACK_VALUES)).alias("chart"))
-        )
-        store.rewrite(
-            FINISHED_SEARCHES,
-            lambda stored: stored.join(touched, SEARCH, "left_anti").unionByName(charts),
-            folders,
-        )
-        store.rewrite(PUBLISHED_CATALOGS, lambda stored: _republished(store, stored, touched))
+        standing = published.join(touched, SEARCH, "left_anti")
+        latest = of_latest_run(standing.unionByName(latest_listings(pages)))
+        store.rewrite(PUBLISHED_CATALOGS, lambda before: _with_fallbacks(store, before, latest))
 
     useful = (F.col("http_status") == 200) & F.col("page_offset").isin(*page_offsets())
     return feed_store(answers.where(useful), store_dir, update, interval)
 
 
-def _republished(store: Transaction, published: DataFrame, touched: DataFrame) -> DataFrame:
-    """``published`` with the touched catalogs taken from their latest finished searches.
-
-    Finding those reads only the searches' keys; tracks are read from the winners' folders alone.
-    """
-    changed = touched.select(*CATALOG).distinct()
-    latest, folders = store.locate(
-        FINISHED_SEARCHES,
-        store.read(FINISHED_SEARCHES)
-        .groupBy(*CATALOG)
-        .agg(F.max("run_id").alias("run_id"))
-        .join(changed, CATALOG, "left_semi"),
-    )
-    winners = lookup(store.read(FINISHED_SEARCHES, folders), latest, SEARCH, "left_semi")
-    return published.join(changed, CATALOG, "left_anti").unionByName(
-        winners.select(*SEARCH, F.inline("chart"))
+def _with_fallbacks(store: Transaction, published: DataFrame, latest: DataFrame) -> DataFrame:
+    """``latest``, with each catalog that has lost its published run rebuilt from all its pages."""
+    runs = published.where("place = 1").selectExpr(*CATALOG, "run_id AS published_run")
+    is_lost = F.expr("published_run IS NOT NULL AND (run_id IS NULL OR run_id < published_run)")
+    compared, found = materialize_measured(
+        latest.join(runs, CATALOG, "full").withColumn("lost", is_lost), lost=F.count_if("lost")
     )
+    catalogs = compared.where("NOT lost").select(*latest.columns)
+    if not found["lost"]:
+        return catalogs
+    lost = compared.where("lost").select(*CATALOG).distinct()
+    history = lookup(store.read(SUCCESSES), lost, CATALOG, "left_semi")
+    return catalogs.unionByName(current_catalogs(history))
 
 
 def start_request_health(

@@ -7,17 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from acopio.session import setting
+from acopio.session import default_settings
 from acopio.sources.latin1 import decoded_lines
-from acopio.sources.outputs import listing_per_core
 from acopio.sources.store import Snapshot, Transaction, transaction
 from acopio.sources.tables import SCHEMAS
 
-# State that is never expired belongs on disk and not on the executors' heaps.
-_STATE_PROVIDER = (
-    "spark.sql.streaming.stateStore.providerClass",
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-)
+# State that is never expired belongs on disk, and a batch should save only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -35,7 +36,7 @@ def watch_table(
 def watch_latin1_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of the text files that land in ``folder``. A file is never split between batches."""
+    """The lines of the text files that land in ``folder``. A batch holds whole files."""
     return decoded_lines(_reader(spark, files_per_batch).text(folder))
 
 
@@ -69,5 +70,5 @@ def feed_store(
         .trigger(**trigger)
         .foreachBatch(commit)
     )
-    with setting(stream.sparkSession, *_STATE_PROVIDER), listing_per_core(stream.sparkSession):
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.start()

@@ -17,7 +17,7 @@ from acopio.sales.reports import TOP_PRODUCTS, most_units_first, spend_by_custom
 from acopio.sales.star import dated, with_amount_and_city
 from acopio.session import in_parallel
 from acopio.sources.scratch import materialize
-from acopio.sources.store import StoredTable, Transaction, bucket_of
+from acopio.sources.store import StoredTable, Transaction, bucket_of, period_of
 from acopio.streaming.feed import feed_store
 
 LATE_AFTER_DAYS = 7
@@ -33,12 +33,12 @@ CUSTOMER_SPEND = StoredTable(
 DAILY_REVENUE = StoredTable(
     "daily_revenue",
     f"ciudad string, fecha date, total_compras bigint, monto_total {MONEY}, late_sales bigint",
-    {"year": "year(fecha)"},
+    {"period": period_of("fecha")},
 )
 WEEKLY_UNITS = StoredTable(
     "weekly_units",
     "week date, id_producto bigint, unidades_vendidas bigint, num_transacciones bigint",
-    {"quarter": "trunc(week, 'quarter')"},
+    {"period": period_of("week")},
 )
 TOP_PRODUCTS_BY_WINDOW = StoredTable(
     "top_products",
@@ -65,7 +65,8 @@ def start_customer_spend(
         changes = spend.select(*CUSTOMER_SPEND.columns)
         store.merge(CUSTOMER_SPEND, changes, partial(_add_up, ["id_cliente", "nombre", "ciudad"]))
 
-    return feed_store(sales.select("id_cliente", "id_producto", "cantidad"), store_dir, update, interval)
+    needed_columns = sales.select("id_cliente", "id_producto", "cantidad")
+    return feed_store(needed_columns, store_dir, update, interval)
 
 
 def start_daily_revenue(
@@ -121,7 +122,8 @@ def start_top_products(
 
     def update(store: Transaction, batch: DataFrame) -> None:
         units = units_by_product(batch, F.trunc("fecha", "week").alias("week"))
-        weekly, folders = store.locate(WEEKLY_UNITS, units.join(products, "id_producto", "left_semi"))
+        known = lookup(units, products.select("id_producto"), "id_producto", skew_of=batch)
+        weekly, folders = store.locate(WEEKLY_UNITS, known)
         touched = weekly.select(windows_of_week).distinct()
 
         def add_weekly(stored: DataFrame) -> DataFrame:

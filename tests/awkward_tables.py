@@ -20,7 +20,7 @@ def _sales() -> dict[str, list[tuple]]:
         (1, "Mostrador", None, "Pasto"),
         (2, "Ana Peña", 30, "Cali"),
         (3, "Ana Peña", 30, "Cali"),
-        (4, " ANA  PEÑA ", 30, "calí"),
+        (4, " ANA  PEN\u0303A ", 30, "calí"),
         (5, "Ana Pela", 30, "Cali"),
         (6, "Ana Pelas", 30, "Cali"),
         (7, "Ana Peal", 31, "Cali"),
@@ -84,9 +84,10 @@ def _sales() -> dict[str, list[tuple]]:
         ("2026-01-05", "١"),
         ("2023-07-07", "9223372036854775807"),
     ]
+    loads = [(BIG_ID, 8, 7), (7, 2, 1), (9, None, 404), (BIG_ID + 1, 9, 5)]
     incoming = [
         (load, row_no * 3, NOON, customer, product, *text)
-        for load, customer, product in ((BIG_ID, 8, 7), (7, 2, 1), (9, None, 404), (BIG_ID + 1, 9, 5))
+        for load, customer, product in loads
         for row_no, text in enumerate(texts)
     ]
     return {
@@ -168,8 +169,9 @@ def _batches() -> dict[str, list[tuple]]:
     extract = layout(
         ("1", 0, 1), ("1", 71, 72), ("2", 9, 8), ("3", 170, 175), ("4", 900, 999), sheet="Extract"
     )
+    frames = layout(("1", 1, 2), ("2", 3, 10), sheet="Header") + layout(("1", 3, 29), sheet="Tail")
     return {
-        "layout_rows": body + extract,
+        "layout_rows": body + extract + frames,
         "batch_lines": lines,
         "batch_files": [
             (file_id, name, datetime(2025, 1 + n % 2, 1), *endings[n % len(endings)])
@@ -191,7 +193,7 @@ def _searches() -> dict[str, list[tuple]]:
         {"name": "0", "artists": [None, {}, {"name": "Ana"}, {"name": "Ana"}], "album": {}},
         {"name": "", "album": None, "popularity": 0, "artists": [{"name": "Zoe"}]},
         track(NASTY_TEXT, ("Zoe", "Íñigo", "😀"), "\\N", 10),
-        track("#uno", ("￮", "Solo"), popularity=10),
+        track("#uno", ("\uffee", "Solo"), popularity=10),
     ]
     full = page([track(f"T{n}", popularity=n) for n in range(10)])
     unreadable = [None, "", "null", "[]", "<html>", full[:-1], full + "}", full + full, "{'a': 1}"]

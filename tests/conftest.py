@@ -8,6 +8,13 @@ from acopio.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
+JVM_OPTIONS = [
+    # Tiny inputs never repay the optimising compiler.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +26,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.driver.memory": "6g",
-            # Tiny inputs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             # A zone with daylight saving time shows up any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -35,8 +35,9 @@ def results(request, spark, data_dirs):
         result = QUERIES[name](session_with(spark, settings), data_dirs[tables])
         return result.columns, result.collect()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    return run_together({(p["name"], p["case"]): partial(run, p["name"], p["case"]) for p in selected})
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = [(test.callspec.params["name"], test.callspec.params["case"]) for test in tests]
+    return run_together({key: partial(run, *key) for key in selected})
 
 
 @pytest.mark.parametrize("case", CASES)

@@ -50,10 +50,11 @@ def csv_records(folder: str) -> list[list[str]]:
 def test_the_csv_equals_what_pandas_reads_from_each_file(spark, configure, tmp_path, split_bytes):
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     fields = [("a", 1, 4), ("b", 3, 8), ("c", 11, 14)]
-    pieces = ["0", "7", " ", "  ", "    ", "\t", "\xa0", "ñ", "NA", "null", ",", '"', "#", "\\", "x"]
+    pieces = [*'07 \t\xa0ñ,"#\\x', "  ", "    ", "NA", "null"]
     pick, expected = random.Random(3), []
     (tmp_path / "in").mkdir()
-    for name, line_end, ended in (("lf", "\n", True), ("crlf", "\r\n", True), ("open", "\n", False)):
+    endings = {"lf": ("\n", True), "crlf": ("\r\n", True), "open": ("\n", False)}
+    for name, (line_end, ended) in endings.items():
         body = ["".join(pick.choices(pieces, k=pick.randint(0, 11))) for _ in range(150)]
         path = tmp_path / "in" / name
         path.write_bytes((line_end.join(["HD", *body, "TR"]) + line_end * ended).encode("latin-1"))
@@ -129,7 +130,8 @@ def test_what_needs_attention_is_written_to_its_own_tables(spark, tmp_path):
 
     bad = detail(3, cents="12")
     sound = [detail(1, sale=1), detail(2, "20250401000000", sale=2)]
-    lines = table(spark, "batch_lines", framed(1, *sound, bad) + batch(2, "HD", f"TR{0:09}+{0:017}"))
+    balanced = batch(2, "HD", f"TR{0:09}+{0:017}")
+    lines = table(spark, "batch_lines", framed(1, *sound, bad) + balanced)
     publish_typed_details(lines, str(tmp_path))
     months = sorted(path.name for path in tmp_path.glob("transactions/txn_month=*"))
     assert months == ["txn_month=2025-03", "txn_month=2025-04"]
@@ -138,7 +140,8 @@ def test_what_needs_attention_is_written_to_its_own_tables(spark, tmp_path):
     hold_back_unbalanced(lines, str(tmp_path))
     assert stored("held_back_files", "file_id", "status") == [(1, "no_trailer")]
 
-    sales, products = table(spark, "ventas", [(1, 1, 1, None, 2)]), table(spark, "productos", [(1, "", 0.5)])
+    sales = table(spark, "ventas", [(1, 1, 1, None, 2)])
+    products = table(spark, "productos", [(1, "", 0.5)])
     file_payment_exceptions(current_transactions(lines), sales, products, str(tmp_path))
     assert stored("payment_exceptions", "id_venta", "status") == [(2, "unknown_sale")]
 
@@ -157,7 +160,8 @@ def coded_lines(count: int) -> tuple[list[str], list[Field]]:
 
 def test_damaged_records_head_the_review_queue(spark):
     lines, fields = coded_lines(1500)
-    damaged = ["x" + lines[0], lines[1][:33], lines[2] + "EXTRA", lines[3][:16] + "\t" + lines[3][17:]]
+    with_tab = lines[3][:16] + "\t" + lines[3][17:]
+    damaged = ["x" + lines[0], lines[1][:33], lines[2] + "EXTRA", with_tab]
     ranking = anomaly_ranking(table(spark, "batch_lines", framed(1, *damaged, *lines)), fields)
     ranked = ranking.orderBy("place").collect()
     assert [row.place for row in ranked] == list(range(1, 1505))

@@ -9,7 +9,13 @@ import pytest
 
 from acopio.catalog.pages import page_cutoff
 from acopio.catalog.runs import resume_requests, with_fault
-from acopio.catalog.tracks import TRACK_VALUES, track_entries, track_listings, with_place
+from acopio.catalog.tracks import (
+    TRACK_VALUES,
+    current_catalogs,
+    track_entries,
+    track_listings,
+    with_place,
+)
 from acopio.plans.catalog_export import export_catalogs, read_catalogs
 from tests.support import NOON, answer, page, rows_of, search, table, track, write_rows
 
@@ -73,6 +79,14 @@ def test_the_first_copy_stays_even_if_a_later_one_is_more_popular(spark):
     ]
 
 
+def test_a_catalog_falls_back_as_far_as_it_must_to_find_tracks(spark):
+    answers = search([track("Oldest")], run=1) + search([track("Old")], run=2)
+    answers += [answer(page([]) if run % 2 else None, run=run) for run in range(3, 12)]
+    answers += [row for n in range(1, 12) for row in search([track(f"{n}")], run=n, genre="g")]
+    current = current_catalogs(table(spark, "search_pages", answers))
+    assert rows_of(current.select("genre", "track_name")) == [("g", "11"), ("pop", "Old")]
+
+
 def test_wrongly_typed_values_never_fail_the_job(spark):
     bodies = [
         '{"tracks": 5}',

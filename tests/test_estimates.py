@@ -105,7 +105,7 @@ def test_the_return_model_beats_the_base_rate_without_seeing_held_out_futures(sp
     sales, customers = read_tables(spark, data_dirs["sample"], "ventas", "clientes")
     scored = frame(models.customer_return_model(sales, customers))
     test, base_rate = scored[scored.held_out], scored.returned[~scored.held_out].mean()
-    came, stayed_away = test.probability[test.returned].values, test.probability[~test.returned].values
+    came, stayed_away = (test.probability[test.returned == did].values for did in (True, False))
     assert (came[:, None] > stayed_away).mean() >= 0.8
     errors = (test.probability - test.returned) ** 2
     assert errors.mean() <= 0.8 * ((base_rate - test.returned) ** 2).mean()
@@ -150,7 +150,8 @@ def test_recommendations_are_new_complete_and_better_than_best_sellers(spark, da
         if early:
             buyers[product].add(customer)
     offered = defaultdict(dict)
-    for customer, place, product in queries.product_recommendations(spark, data_dirs[tables]).collect():
+    recommended = queries.product_recommendations(spark, data_dirs[tables])
+    for customer, place, product in recommended.collect():
         offered[customer][place] = product
 
     best_sellers = sorted(buyers, key=lambda product: (-len(buyers[product]), product))
@@ -198,7 +199,8 @@ def test_genres_are_predicted_without_the_held_out_genres(listings):
 def test_popularity_is_predicted_without_the_held_out_values(listings):
     predicted = frame(predict_popularity(listings))
     assert predicted.predicted_popularity.between(0, 100).all()
-    test, mean = predicted[predicted.held_out].dropna(), predicted.known_popularity[~predicted.held_out].mean()
+    test = predicted[predicted.held_out].dropna()
+    mean = predicted.known_popularity[~predicted.held_out].mean()
     error = (test.predicted_popularity - test.known_popularity).abs().mean()
     assert len(test) >= 200 and error <= 0.7 * (mean - test.known_popularity).abs().mean()
     blind = frame(predict_popularity(with_held_out(listings, "popularity", 1)))

@@ -18,7 +18,8 @@ def check(spark):
 
     def run(function, kind: str, cases: dict):
         values = local_table(spark, [(value,) for value in cases], f"value {kind}")
-        assert [row[0] for row in values.select(function(F.col("value"))).collect()] == [*cases.values()]
+        results = values.select(function(F.col("value"))).collect()
+        assert [row[0] for row in results] == list(cases.values())
 
     return run
 
@@ -67,7 +68,8 @@ def test_times_must_be_real_and_written_exactly(check):
 def test_times_that_the_session_zone_skips_are_left_alone(check):
     skipped = datetime(2025, 3, 9, 2, 30, 5)
     check(hour_start, "timestamp_ntz", {skipped: datetime(2025, 3, 9, 2)})
-    check(epoch_seconds, "timestamp_ntz", {skipped: (skipped - datetime(1970, 1, 1)).total_seconds()})
+    seconds = (skipped - datetime(1970, 1, 1)).total_seconds()
+    check(epoch_seconds, "timestamp_ntz", {skipped: seconds})
 
 
 def test_path_keys_keep_letters_of_any_script(check):
@@ -75,8 +77,10 @@ def test_path_keys_keep_letters_of_any_script(check):
 
 
 def test_latin1_lines_lose_only_what_cannot_be_written(check):
-    check(latin1_line, "string", {"ñ\t\x85ÿ": "ñ\t\x85ÿ", "a\r\nb": "a??b", "€😀": "??", "a\n": "a?"})
+    cases = {"ñ\t\x85ÿ": "ñ\t\x85ÿ", "a\r\nb": "a??b", "€😀": "??", "a\n": "a?"}
+    check(latin1_line, "string", cases)
 
 
 def test_spellings_fold_to_one_form(check):
-    check(fold_spelling, "string", {"  PEÑA   José ": "pena jose", "Peña": "pena", None: None})
+    cases = {"  PEÑA   José ": "pena jose", "Peña": "pena", None: None}
+    check(fold_spelling, "string", cases)

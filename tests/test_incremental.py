@@ -84,7 +84,8 @@ def test_increments_cover_every_waiting_unit_once_in_order(spark):
 
 
 def test_the_file_ledger_counts_the_records_of_replaced_and_empty_files_too(spark, tmp_path):
-    files = table(spark, "batch_files", [(n, name, None, None, None) for n, name in enumerate("aabb")])
+    delivered = [(n, name, None, None, None) for n, name in enumerate("aabb")]
+    files = table(spark, "batch_files", delivered)
     lines = table(spark, "batch_lines", framed(0, "x", "y") + framed(1, "z", " ") + framed(2, "w"))
     stored = ingest_deliveries(files, lines, [Field("value", 1, 1)], str(tmp_path), increments=4)
     assert rows_of(stored) == [("a", 2, 1, "z")]

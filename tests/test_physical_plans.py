@@ -43,7 +43,8 @@ def test_the_market_filter_reaches_the_scan_and_old_runs_are_dropped_early(spark
 
 def test_lines_are_not_shuffled_to_lose_their_header_and_trailer(spark, data_dirs, plan):
     lines = read_table(spark, data_dirs["sample"], "batch_lines")
-    streamed, _, broadcast = plan(record_lines(lines, [Field("a", 1, 9)])).partition("BroadcastExchange")
+    records = record_lines(lines, [Field("a", 1, 9)])
+    streamed, _, broadcast = plan(records).partition("BroadcastExchange")
     assert "Exchange" not in streamed and "line_text" not in broadcast
 
 

@@ -41,6 +41,8 @@ def test_the_command_line_runs_jobs_and_queries(spark, configure, inputs, tmp_pa
     folders = ["--data", inputs.data_dir, "--output", str(tmp_path)]
     assert main(["run", "catalog_export", *folders, "--country", "NA", "--genre", "pop"]) == 0
     assert capsys.readouterr().out.split()[:3] == ["catalog_export", "pop", "2"]
+    assert main(["run", "catalog_export", *folders, "--genre", "rock", "--again"]) == 0
+    assert capsys.readouterr().out.split()[:3] == ["catalog_export", "rock", "10"]
 
     assert main(["run", "batch_to_csv", *folders]) == 1
     assert "batch_to_csv failed" in capsys.readouterr().err

@@ -33,7 +33,7 @@ def test_cities_with_equal_revenue_share_a_rank_and_unpriced_sales_lower_the_tic
     customers = table(spark, "clientes", [(n, "N", 1, city) for n, city in enumerate("ABCD")])
     products = table(spark, "productos", [(1, "P", 0.1), (2, "Q", 0.2), (3, "R", 0.3)])
     bought = [(0, 1, 1), (0, 2, 1), (1, 3, 1), (2, 1, 1), (2, 1, None), (2, 404, 9), (3, 1, None)]
-    sales = table(spark, "ventas", [(n, c, p, None, units) for n, (c, p, units) in enumerate(bought)])
+    sales = table(spark, "ventas", [(n, c, p, None, q) for n, (c, p, q) in enumerate(bought)])
     assert [tuple(row) for row in reports.city_ranking(sales, customers, products).collect()] == [
         ("A", 2, 0.3, 0.15, 1),
         ("B", 1, 0.3, 0.3, 1),
@@ -95,17 +95,19 @@ def test_the_audit_lists_each_faulty_sale_with_all_its_problems(spark, tmp_path)
     assert rows_of(faulty) == [(2, both), (3, [*both, "repeated_entry"])]
 
 
-def test_reports_are_published_in_order_and_only_all_together(spark, data_dirs, tmp_path, monkeypatch):
+def test_reports_are_published_in_order_and_only_together(spark, data_dirs, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("disk full")
 
     outputs = export_reports(spark, data_dirs["sample"], str(tmp_path))
     parts = sorted(Path(outputs[0].path).glob("*.csv"))
     amounts = [
-        line.rpartition(",")[2] for part in parts for line in part.read_text("utf-8").splitlines()[1:]
+        line.rpartition(",")[2]
+        for part in parts
+        for line in part.read_text("utf-8").splitlines()[1:]
     ]
     expected = reports.customer_spend(*read_tables(spark, data_dirs["sample"], *STAR)).collect()
-    assert amounts == ["" if row.monto_total is None else f"{row.monto_total:.2f}" for row in expected]
+    assert amounts == ["" if total is None else f"{total:.2f}" for *_, total in expected]
 
     published = sorted(tmp_path.glob("reports/*/*"))
     monkeypatch.setattr(reports, "city_ranking", fail)

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from acopio.session import in_parallel
 from acopio.sources.delimited import read_csv, read_exact_csv, write_csv, write_exact_csv
 from acopio.sources.latin1 import read_lines
 from acopio.sources.outputs import replacing, write_table
-from acopio.sources.scratch import materialize, scratch_folder
+from acopio.sources.scratch import materialize, scratch_folder, scratch_scope
 from acopio.sources.store import Snapshot, StoredTable, transaction
 from acopio.sources.tables import SchemaError, local_table, read_checked_table
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of
 
 TOTALS = StoredTable("totals", "name string, total bigint", {"initial": "left(name, 1)"})
-texts = st.lists(st.none() | st.text(' ,"\\\r\n\t#Nañ😀﻿\x1c', max_size=6), min_size=30, max_size=60)
+text = st.none() | st.text(' ,"\\\r\n\t#Nañ😀﻿\x1c', max_size=6)
+texts = st.lists(text, min_size=30, max_size=60)
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
@@ -31,7 +34,8 @@ def test_csv_round_trips(spark, values):
     write_exact_csv(local_table(spark, rows, schema), exact)
     assert_same_rows(read_exact_csv(spark, exact, schema), rows)
     assert write_csv(local_table(spark, rows, schema), plain) == len(rows)
-    assert_same_rows(read_csv(spark, plain, schema), [(a or None, n, b or None) for a, n, b in rows])
+    without_empty_text = [(first or None, n, last or None) for first, n, last in rows]
+    assert_same_rows(read_csv(spark, plain, schema), without_empty_text)
 
 
 def test_csv_quotes_only_what_needs_it(spark, tmp_path):
@@ -42,6 +46,11 @@ def test_csv_quotes_only_what_needs_it(spark, tmp_path):
     assert written.read_bytes() == b'a,b,c,d,e,f\n#a, b\\ ,"c""d","e,f",,\n'
 
 
+def test_csv_with_one_column_keeps_its_empty_records(spark, tmp_path):
+    write_csv(local_table(spark, [("a",), ("",), (None,)], "only string"), str(tmp_path / "out"))
+    assert read_csv(spark, str(tmp_path / "out"), "only string").count() == 3
+
+
 @pytest.mark.parametrize("split_bytes", [64, 2**27])
 def test_lines_are_numbered_however_files_are_split(spark, configure, tmp_path, split_bytes):
     configure({**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": split_bytes})
@@ -54,6 +63,14 @@ def test_lines_are_numbered_however_files_are_split(spark, configure, tmp_path,
     assert_same_rows(read, expected)
 
 
+def test_numbering_fails_loudly_if_the_second_scan_is_split_differently(spark, configure, tmp_path):
+    (tmp_path / "file").write_bytes(b"a line\n" * 100)
+    lines = read_lines(spark, str(tmp_path))
+    configure({"spark.sql.files.maxPartitionBytes": 200})
+    with pytest.raises(Exception, match="read differently the second time"):
+        lines.where("line_no > 1 AND line_no < line_count").collect()
+
+
 def test_an_output_is_replaced_only_by_a_complete_one_and_is_then_kept(spark, tmp_path):
     write_table(spark.range(3), str(tmp_path), "numbers")
     with pytest.raises(KeyboardInterrupt), replacing(spark, str(tmp_path), "numbers") as staged:
@@ -67,7 +84,7 @@ def test_an_output_is_replaced_only_by_a_complete_one_and_is_then_kept(spark, tm
 def test_a_table_with_other_columns_or_types_is_refused(spark, tmp_path):
     wrong = spark.sql("SELECT 1L AS id_producto, '5' AS precio")
     wrong.write.parquet(str(tmp_path / "productos.parquet"))
-    with pytest.raises(SchemaError, match="nombre_producto .* missing; precio .* double but is string"):
+    with pytest.raises(SchemaError, match="nombre_producto .* missing; precio .* but is string"):
         read_checked_table(spark, str(tmp_path), "productos")
 
 
@@ -76,6 +93,17 @@ def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    def exists(table) -> bool:
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    before = materialize(spark.range(1))
+    with scratch_scope(spark):
+        (inside,) = in_parallel(spark, lambda: materialize(spark.range(1)))
+        assert exists(inside)
+    assert exists(before) and not exists(inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)

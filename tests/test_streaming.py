@@ -13,7 +13,18 @@ from acopio.sales.loading import REJECTED_SALES
 from acopio.sources.store import Snapshot, Transaction
 from acopio.streaming import batch, catalog, sales
 from acopio.streaming.feed import watch_latin1_files, watch_table
-from tests.support import NOON, answer, detail, framed, page, rows_of, search, table, track, write_rows
+from tests.support import (
+    NOON,
+    answer,
+    detail,
+    framed,
+    page,
+    rows_of,
+    search,
+    table,
+    track,
+    write_rows,
+)
 
 
 class Feed:
@@ -26,7 +37,7 @@ class Feed:
         self.start = lambda stream: start(stream, *arguments, self.store_dir)
 
     def land(self, rows, crash: str | None = None) -> Snapshot:
-        """Add a file and run the job; ``crash`` first kills it ``before`` or ``after`` its commit."""
+        """Add a file and run the job; ``crash`` first ends it ``before`` or ``after`` a commit."""
         self.waves += 1
         path = self.inbox / f"wave-{self.waves}"
         if self.source:
@@ -75,7 +86,8 @@ def test_catalogs_are_published_when_finished_and_withdrawn_when_overturned(spar
 
 def test_request_health_counts_a_repeated_answer_once_across_restarts(spark, tmp_path):
     feed = Feed(spark, tmp_path, "search_pages", catalog.start_request_health)
-    answers = [answer(None, attempt=n, status=s) for n, s in enumerate([429, 401, None, 500, 200], 1)]
+    statuses = [429, 401, None, 500, 200]
+    answers = [answer(None, attempt=n, status=status) for n, status in enumerate(statuses, 1)]
     feed.land(answers[:3], crash="after")
     store = feed.land(answers[1:], crash="before")
     assert rows_of(store.read(catalog.REQUEST_HEALTH)) == [("CO", NOON, 5, 1, 1, 1, 2, 4)]
@@ -98,7 +110,8 @@ def test_a_correction_moves_or_removes_a_transaction_whenever_it_arrives(spark,
     feed = Feed(spark, tmp_path, "batch_lines", batch.start_merchant_totals)
     store = feed.land(framed(5, detail(1), detail(2, merchant=""), detail(3, merchant="")))
     assert totals(store) == [("M1", two, 1, 100), (None, two, 2, 200)]
-    corrections = [detail(1, "20250401055959"), detail(2, response="05"), detail(3, merchant="", cents=7)]
+    moved, declined = detail(1, "20250401055959"), detail(2, response="05")
+    corrections = [moved, declined, detail(3, merchant="", cents=7)]
     corrected = [("M1", five, 1, 100), (None, two, 1, 7)]
     assert totals(feed.land(framed(9, *corrections), crash="after")) == corrected
     assert totals(feed.land(framed(7, detail(1, cents=999), detail(2)))) == corrected
@@ -116,9 +129,28 @@ def test_a_late_event_joins_two_runs_into_one_burst(spark, tmp_path):
     assert rows_of(batch.card_bursts(feed.land(framed(3, *at(0, 1200, 5))))) == [(*burst, 6)]
 
 
+def test_a_burst_grows_across_the_border_between_two_folders(spark, configure, tmp_path):
+    def at(*seconds):
+        return [detail(10_000 + s, f"{midnight + timedelta(0, s):%Y%m%d%H%M%S}") for s in seconds]
+
+    configure({"spark.acopio.store.period": "day"})
+    midnight = datetime(2025, 6, 1)
+    feed = Feed(spark, tmp_path, "batch_lines", batch.start_card_bursts)
+    feed.land(framed(1, *at(-1800, -1200, 600, 1200)))
+    feed.land(framed(2, *at(-600)))
+    burst = ("CARD-A", midnight - timedelta(0, 1800), midnight + timedelta(0, 1200), 6)
+    assert rows_of(batch.card_bursts(feed.land(framed(3, *at(0))))) == [burst]
+
+
 def test_incoming_sales_are_totalled_or_quarantined_once(spark, tmp_path, dimensions):
     feed = Feed(spark, tmp_path, "ventas_carga", sales.start_daily_revenue, *dimensions)
-    sent = [(1, "2025-03-01", "1"), (1, "2025-03-02", "2"), (1, "ayer", "1"), (2, "", ""), (1, "2025-03-01", "4")]
+    sent = [
+        (1, "2025-03-01", "1"),
+        (1, "2025-03-02", "2"),
+        (1, "ayer", "1"),
+        (2, "", ""),
+        (1, "2025-03-01", "4"),
+    ]
     rows = [(1, n, NOON, customer, 1, day, units) for n, (customer, day, units) in enumerate(sent)]
     feed.land(rows[:4], crash="after")
     store = feed.land(rows)
@@ -127,13 +159,15 @@ def test_incoming_sales_are_totalled_or_quarantined_once(spark, tmp_path, dimens
         ("Cali", date(2025, 3, 2), 1, Decimal("0.20"), 0),
         (None, None, 1, None, 0),
     ]
-    assert rows_of(store.read(REJECTED_SALES).select("raw_fecha", "status")) == [("ayer", "bad_date")]
+    rejected = store.read(REJECTED_SALES).select("raw_fecha", "status")
+    assert rows_of(rejected) == [("ayer", "bad_date")]
 
 
 def test_customer_spend_adds_up_exactly_over_batches(spark, tmp_path, dimensions):
     feed = Feed(spark, tmp_path, "ventas", sales.start_customer_spend, *dimensions)
     feed.land([(1, 1, 1, None, 1), (2, 2, 1, None, None), (3, 404, 1, None, 1)], crash="before")
-    store = feed.land([(4, 1, 2, None, 1), (5, 2, 1, None, None), (6, 1, 404, None, 1)], crash="after")
+    later = [(4, 1, 2, None, 1), (5, 2, 1, None, None), (6, 1, 404, None, 1)]
+    store = feed.land(later, crash="after")
     assert rows_of(store.read(sales.CUSTOMER_SPEND)) == [
         (1, "Ana", "Cali", 2, 2, Decimal("0.30")),
         (2, None, None, 2, None, None),
@@ -143,7 +177,8 @@ def test_customer_spend_adds_up_exactly_over_batches(spark, tmp_path, dimensions
 def test_a_return_lets_the_sixth_product_into_the_top_five(spark, tmp_path, dimensions):
     def leaders(store):
         ranking = rows_of(store.read(sales.TOP_PRODUCTS_BY_WINDOW))
-        return {(start - monday).days: [r[2] for r in ranking if r[0] == start] for start, *_ in ranking}
+        starts = {row[0] for row in ranking}
+        return {(day - monday).days: [r[2] for r in ranking if r[0] == day] for day in starts}
 
     monday = date(2025, 3, 31)
     feed = Feed(spark, tmp_path, "ventas", sales.start_top_products, dimensions[1])
