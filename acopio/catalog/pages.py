@@ -81,8 +81,14 @@ def parse_body(body: Column, item_type: str = UNREAD_ITEM) -> Column:
 
 
 def is_readable(parsed: Column) -> Column:
-    """Whether the body was a JSON object, with values of the right types. Never null."""
-    return parsed["closed"].isNotNull() & parsed["page"].isNotNull() & parsed["unreadable"].isNull()
+    """Whether the body was a JSON object. Never null.
+
+    The parser also objects to a value of the wrong type, which should cost that value and not
+    the whole search. So where it objected, the syntax alone is checked again.
+    """
+    rechecked = F.from_json(parsed["unreadable"], "closed boolean", _STRICT_JSON)
+    closed = F.when(parsed["unreadable"].isNull(), parsed["closed"]).otherwise(rechecked["closed"])
+    return parsed["page"].isNotNull() & closed.isNotNull()
 
 
 def stop_reason(parsed: Column, offset: Column) -> Column:

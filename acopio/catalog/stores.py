@@ -10,7 +10,7 @@ from acopio.catalog.tracks import TRACK, current_catalogs, of_latest_run, track_
 from acopio.functions.text import path_key
 from acopio.operators.increments import DEFAULT_INCREMENTS, load_once
 from acopio.session import in_parallel
-from acopio.sources.store import Snapshot, StoredTable, Transaction, bucket_of
+from acopio.sources.store import Snapshot, StoredTable, Transaction, bucket_of, name_of
 
 LISTING_SCHEMA = (
     "track_name string, artist string, album string, popularity bigint, duration_ms bigint"
@@ -19,7 +19,7 @@ LISTING_SCHEMA = (
 CATALOGS = StoredTable(
     "catalogs",
     f"country string, genre string, place int, file_key string, run_id bigint, {LISTING_SCHEMA}",
-    {"market": "country", "key": "file_key"},
+    {"market": name_of("country"), "key": name_of("file_key")},
     even=True,
 )
 CATALOG_RUNS = StoredTable("catalog_runs", "country string, genre string, run_id bigint")
@@ -27,7 +27,7 @@ TRACKS = StoredTable(
     "tracks",
     f"country string, {LISTING_SCHEMA}, peak_popularity bigint, first_run_id bigint, "
     "last_run_id bigint, runs_seen bigint",
-    {"market": "country", "bucket": bucket_of(*TRACK)},
+    {"market": name_of("country"), "bucket": bucket_of(*TRACK)},
     even=True,
 )
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acopio.batch.layout import BODY_SHEET, sheet_fields
 from acopio.batch.records import NULL_TOKENS, cut_fields, file_records
+from acopio.session import default_settings
 from acopio.sources.delimited import write_csv
-from acopio.sources.latin1 import read_lines
+from acopio.sources.latin1 import SPLIT_SETTINGS, read_lines
 from acopio.sources.outputs import Output, replacing
 from acopio.sources.scratch import scratch_scope
 
@@ -33,7 +34,11 @@ def export_batches(
     blank lines. Large files are split between tasks, and every part file has the header.
     """
     fields = sheet_fields(layout_rows, sheet)
-    with scratch_scope(spark), replacing(spark, output_dir, OUTPUT_NAME) as staged:
+    with (
+        default_settings(spark, SPLIT_SETTINGS),
+        scratch_scope(spark),
+        replacing(spark, output_dir, OUTPUT_NAME) as staged,
+    ):
         records = file_records(read_lines(spark, files), fields).select("line_text")
         rows = write_csv(cut_fields(records, fields, null_tokens), staged)
     output = Output(OUTPUT_NAME, f"{output_dir}/{OUTPUT_NAME}", rows)

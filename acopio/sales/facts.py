@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from acopio.functions.calendar import month_label
 from acopio.operators.joins import lookup
 from acopio.sales.star import with_amount
-from acopio.sources.outputs import replacing, write_table
+from acopio.sources.outputs import NULL_FOLDER, replacing, write_table
 from acopio.sources.scratch import materialize
 
 FACT_TABLE = "sales_facts"
-_UNDATED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 PROBLEMS = {
     "null_customer": "id_cliente IS NULL",
@@ -70,7 +69,7 @@ def rebuild_fact_month(
 ) -> None:
     """Replace the folder of one month (``yyyy-MM``, or None for undated sales) and no other."""
     if month is None:
-        folder, chosen = _UNDATED_FOLDER, sales.where("fecha IS NULL")
+        folder, chosen = NULL_FOLDER, sales.where("fecha IS NULL")
     else:
         first_day = datetime.strptime(month, "%Y-%m").date().isoformat()
         folder = first_day[:7]

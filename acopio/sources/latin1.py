@@ -18,6 +18,12 @@ from acopio.sources.outputs import listing_per_core
 from acopio.sources.scratch import materialize
 
 ENCODING = "ISO-8859-1"
+# Cutting text into hundreds of fields costs far more per byte than reading it, so large files
+# want smaller splits than usual, and small files are cheap to open.
+SPLIT_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "24m",
+    "spark.sql.files.openCostInBytes": "128k",
+}
 _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 _VOLUME = r"/volume=([0-9]+)/[^/]*$"
 

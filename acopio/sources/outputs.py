@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from acopio.session import cores, default_settings
 from acopio.sources import filesystem
 
+# What Spark calls the folder of a null partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Output(NamedTuple):
     """One result that a job has published."""

@@ -23,27 +23,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from acopio.functions.text import path_key, quoted
+from acopio.functions.text import quoted
 from acopio.session import cores
 from acopio.sources import filesystem
-from acopio.sources.outputs import listing_per_core
+from acopio.sources.outputs import NULL_FOLDER, listing_per_core
 from acopio.sources.scratch import materialize_measured, scratch_scope
 from acopio.sources.tables import local_table
 
 Change = Callable[[DataFrame], DataFrame]
 Folders = set[str]
 
-# Keeps a folder's name under the usual limit of 255 bytes. Longer values share a folder.
-_FOLDER_VALUE_CHARS = 56
+# Keeps a folder's name under the usual limit of 255 bytes.
+_NAME_CHARS = 56
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table's name, columns and division into folders.
 
-    ``folders`` maps each level's name, which is not a column, to a SQL expression such as
-    ``bucket_of`` and ``period_of`` give. ``even`` says that no folder can grow far beyond the
-    others, so one task may write each.
+    ``folders`` maps each level's name, which is not a column, to a SQL expression whose values
+    need no escaping in a path: see ``bucket_of``, ``period_of`` and ``name_of``. ``even`` says
+    that no folder can grow far beyond the others, so one task may write each.
     """
 
     name: str
@@ -63,7 +63,12 @@ def bucket_of(*expressions: str) -> str:
 
 def period_of(moment: str) -> str:
     """A folder expression for the start of the store's period in which a date or time falls."""
-    return f"to_date(date_trunc('{{period}}', to_date({moment})))"
+    return f"IF('{{period}}' = 'day', date({moment}), trunc(date({moment}), '{{period}}'))"
+
+
+def name_of(text: str) -> str:
+    """A folder expression for any text. Texts that differ only in odd characters share a folder."""
+    return rf"nullif(left(regexp_replace({text}, r'[^\pL\pN-]', '_'), {_NAME_CHARS}), '')"
 
 
 def _new_manifest(spark: SparkSession) -> dict:
@@ -112,8 +117,10 @@ class Snapshot:
 
     def locate(self, table: StoredTable, rows: DataFrame) -> tuple[DataFrame, Folders]:
         """Compute ``rows`` once, and find the folders of ``table`` in which they would lie."""
-        levels = self._levels(table)
-        parts = (F.concat(F.lit(f"/{level}="), value) for level, value in levels.items())
+        parts = (
+            F.concat(F.lit(f"/{level}="), F.coalesce(value.cast("string"), F.lit(NULL_FOLDER)))
+            for level, value in self._levels(table).items()
+        )
         rows, found = materialize_measured(rows, folders=F.collect_set(F.concat(F.lit(""), *parts)))
         return rows, set(found["folders"])
 
@@ -133,13 +140,8 @@ class Snapshot:
         return self._manifest["tables"].setdefault(table.name, {})
 
     def _levels(self, table: StoredTable) -> dict[str, Column]:
-        """Each folder level's value for a row, in characters that need no escaping in a path."""
-        levels = {}
-        for level, expression in table.folders.items():
-            value = F.expr(expression.format(**self._manifest["grain"])).cast("string")
-            safe = F.substring(path_key(value), 1, _FOLDER_VALUE_CHARS)
-            levels[level] = F.when(value != "", safe).otherwise("_")
-        return levels
+        grain = self._manifest["grain"]
+        return {level: F.expr(value.format(**grain)) for level, value in table.folders.items()}
 
 
 class Transaction(Snapshot):

@@ -65,7 +65,10 @@ def landed_records_table(fields: Sequence[Field]) -> StoredTable:
 def start_batch_ingest(
     text: DataFrame, fields: Sequence[Field], store_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the records of each file in a ``watch_latin1_files`` stream to the wide table."""
+    """Append the records of each file in a ``watch_latin1_files`` stream to the wide table.
+
+    Large files spread best over the tasks if the session has ``latin1.SPLIT_SETTINGS``.
+    """
 
     def append(store: Transaction, batch: DataFrame) -> None:
         records = file_records(number_lines(batch), fields).drop("line_count")

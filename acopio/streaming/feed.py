@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from acopio.session import default_settings
+from acopio.session import cores, default_settings
 from acopio.sources.latin1 import decoded_lines
 from acopio.sources.store import Snapshot, Transaction, transaction
 from acopio.sources.tables import SCHEMAS
@@ -70,5 +70,7 @@ def feed_store(
         .trigger(**trigger)
         .foreachBatch(commit)
     )
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+    # State keeps its first number of partitions for good, so Spark's default of 200 won't do.
+    partitions = {"spark.sql.shuffle.partitions": str(cores(stream.sparkSession))}
+    with default_settings(stream.sparkSession, _STATE_SETTINGS | partitions):
         return writer.start()

@@ -87,21 +87,22 @@ def test_a_catalog_falls_back_as_far_as_it_must_to_find_tracks(spark):
     assert rows_of(current.select("genre", "track_name")) == [("g", "11"), ("pop", "Old")]
 
 
-def test_wrongly_typed_values_never_fail_the_job(spark):
+def test_wrongly_typed_values_break_neither_the_job_nor_the_search(spark):
     bodies = [
         '{"tracks": 5}',
         '{"tracks": {"total": "many", "items": {}}}',
         '{"tracks": {"total": 1e999, "items": [3, "x", []]}}',
         '{"tracks": {"total": 9, "items": [{"name": {"a": 1, "a": 2}}]}}',
-        page([{"name": [1], "artists": "Ana", "album": 3, "popularity": "high"}]),
+        page([{"name": [1], "artists": "Ana", "album": 3, "popularity": "high"}, track("Sound")]),
         page([{"name": 7, "popularity": 10**30, "duration_ms": True}]),
     ]
     rows = [answer(body, genre=str(n)) for n, body in enumerate(bodies)]
     rows += [answer(page([]), 10, genre=str(n)) for n in range(len(bodies))]
     answers = table(spark, "search_pages", rows)
-    assert len(page_cutoff(answers).collect()) == len(bodies)
-    assert len(with_fault(answers).collect()) == len(rows)
-    assert ("7", None) in rows_of(track_entries(answers).select("track_name", "popularity"))
+    assert rows_of(page_cutoff(answers).select("outcome")) == [("no_items",)] * len(bodies)
+    assert "bad_json" not in {row.reason for row in with_fault(answers).collect()}
+    entries = rows_of(track_entries(answers).select("track_name", "popularity"))
+    assert {("7", None), ("Sound", 50)} <= set(entries)
 
 
 def test_only_pages_before_the_end_of_a_search_are_requested_again(spark):

@@ -8,7 +8,7 @@ import pytest
 
 from acopio.batch.layout import Field
 from acopio.batch.records import record_lines
-from acopio.catalog.tracks import current_catalogs
+from acopio.catalog.tracks import latest_listings
 from acopio.cli import named_queries
 from acopio.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def test_ranking_all_searches_takes_one_shuffle_and_one_full_parse(plan):
 
 def test_the_market_filter_reaches_the_scan_and_old_runs_are_dropped_early(spark, data_dirs, plan):
     answers = read_table(spark, data_dirs["sample"], "search_pages").where("country = 'CO'")
-    current = plan(current_catalogs(answers))
+    current = plan(latest_listings(answers))
     assert "EqualTo(country,CO)" in current
     assert re.search(r"WindowGroupLimit .*rank.*Partial", current)
 

@@ -16,11 +16,11 @@ from acopio.sources.delimited import read_csv, read_exact_csv, write_csv, write_
 from acopio.sources.latin1 import read_lines
 from acopio.sources.outputs import replacing, write_table
 from acopio.sources.scratch import materialize, scratch_folder, scratch_scope
-from acopio.sources.store import Snapshot, StoredTable, transaction
+from acopio.sources.store import Snapshot, StoredTable, name_of, transaction
 from acopio.sources.tables import SchemaError, local_table, read_checked_table
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of
 
-TOTALS = StoredTable("totals", "name string, total bigint", {"initial": "left(name, 1)"})
+TOTALS = StoredTable("totals", "name string, total bigint", {"initial": name_of("left(name, 1)")})
 text = st.none() | st.text(' ,"\\\r\n\t#Nañ😀﻿\x1c', max_size=6)
 texts = st.lists(text, min_size=30, max_size=60)
 
@@ -126,7 +126,8 @@ def test_a_merge_rewrites_only_the_folders_it_touches(spark, tmp_path):
         add(store, ("ana", 10), (None, 10), ("ñu", 10), ("ceci", 10))
 
     after = Snapshot(spark, str(tmp_path))
-    assert [Path(path).name for path in before & set(after.live_paths())] == ["initial=b"]
+    carried_over = {Path(path).name for path in before & set(after.live_paths())}
+    assert carried_over == {"initial=b", "initial=_"}
     expected = [("ana", 11), ("beto", 2), ("", 3), (None, 14), ("/=%", 5), ("ñu", 16), ("ceci", 10)]
     assert_same_rows(after.read(TOTALS), expected)
 
