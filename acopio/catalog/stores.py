@@ -22,13 +22,8 @@ CATALOGS = StoredTable(
     {"market": name_of("country"), "key": name_of("file_key")},
     even=True,
 )
-CATALOG_RUNS = StoredTable("catalog_runs", "country string, genre string, run_id bigint")
-TRACKS = StoredTable(
-    "tracks",
-    f"country string, {LISTING_SCHEMA}, peak_popularity bigint, first_run_id bigint, "
-    "last_run_id bigint, runs_seen bigint",
-    {"market": name_of("country"), "bucket": bucket_of(*TRACK)},
-    even=True,
+CATALOG_RUNS = StoredTable(
+    "catalog_runs", "country string, genre string, run_id bigint", combine=of_latest_run
 )
 
 
@@ -59,7 +54,7 @@ def refresh_catalogs(
         in_parallel(
             store.spark,
             lambda: store.rewrite(CATALOGS, exchange, folders),
-            lambda: store.merge(CATALOG_RUNS, newer_runs, of_latest_run),
+            lambda: store.merge(CATALOG_RUNS, newer_runs),
         )
 
     load_once(answers, "run_id", store_dir, refresh, increments)
@@ -83,6 +78,16 @@ def _combine_sightings(sightings: DataFrame) -> DataFrame:
     )
 
 
+TRACKS = StoredTable(
+    "tracks",
+    f"country string, {LISTING_SCHEMA}, peak_popularity bigint, first_run_id bigint, "
+    "last_run_id bigint, runs_seen bigint",
+    {"market": name_of("country"), "bucket": bucket_of(*TRACK)},
+    even=True,
+    combine=_combine_sightings,
+)
+
+
 def track_history(listings: DataFrame) -> DataFrame:
     """Per market and track: latest values, peak popularity, and first, last and number of runs.
 
@@ -106,7 +111,7 @@ def upsert_tracks(
     """Merge the runs that the store's ledger lacks into its ``track_history``, and return that."""
 
     def merge(store: Transaction, runs: DataFrame) -> None:
-        store.merge(TRACKS, track_history(track_listings(runs)), _combine_sightings)
+        store.merge(TRACKS, track_history(track_listings(runs)))
 
     load_once(answers, "run_id", store_dir, merge, increments)
     return Snapshot(answers.sparkSession, store_dir).read(TRACKS)

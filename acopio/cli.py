@@ -1,4 +1,4 @@
-"""The command line: run the end-to-end jobs, or any single query, on a folder of tables."""
+"""The command line: run the end-to-end jobs, a query or a stream on a folder of tables."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from acopio.batch import queries as batch_queries
@@ -20,6 +21,7 @@ from acopio.session import build_session
 from acopio.sources.delimited import write_csv
 from acopio.sources.outputs import replacing
 from acopio.sources.scratch import scratch_scope
+from acopio.streaming.jobs import STREAMS, start_stream
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -35,8 +37,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, function in named_queries().items():
-        print(f"{name:32}{inspect.getdoc(function)}")
+    described = named_queries().items()
+    print("\n".join(f"{name:32}{inspect.getdoc(function)}" for name, function in described))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -57,12 +59,18 @@ def _query(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     files = options.batch_files or f"{options.data}/batches"
-    inputs = JobInputs(options.data, files, options.country, options.genre)
+    inputs = JobInputs(options.data, files, options.country, options.genre, options.layout)
     run_jobs(spark, inputs, options.output, options.job, options.again)
     for row in read_manifest(spark, options.output).orderBy("job", "output_name").collect():
         print(f"{row.job:22}{row.output_name:28}{row.row_count:>12,}  {row.path}")
 
 
+def _watch(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    folders = (options.landing, options.data, options.store)
+    start_stream(spark, options.name, *folders, options.interval).awaitTermination()
+
+
 def _load(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     load_star(spark, options.csv, options.data)
@@ -85,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", nargs="?", default="all", choices=["all", *JOBS])
     run.add_argument("--output", required=True, help="folder for the outputs and their manifest")
     run.add_argument("--batch-files", help="file, glob or folder; by default <data>/batches")
+    run.add_argument("--layout", help="the workbook as CSV; by default the table layout_rows")
     run.add_argument("--country", default=HOME_MARKET, help="market of the catalog")
     run.add_argument("--genre", action="append", default=[], help="may be repeated")
     run.add_argument("--again", action="store_true", help="redo jobs that have finished")
@@ -94,6 +103,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="write the result to <output>/<name>")
     query.add_argument("--format", choices=["parquet", "csv"], default="parquet")
 
+    watch = command("watch", _watch, "keep a store current from the files that land in a folder")
+    watch.add_argument("name", choices=STREAMS)
+    watch.add_argument("--landing", required=True, help="folder in which the input lands")
+    watch.add_argument("--store", required=True, help="folder of the tables and the checkpoint")
+    watch.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
+
     load = command("load", _load, "load customers, products and sales from CSV into --data")
     load.add_argument("--csv", required=True, help="folder of <table>.csv")
     return parser
@@ -105,7 +120,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("acopio").setLevel(logging.INFO)
     try:
         options.action(options)
-    except (JobsFailed, ValueError) as error:
+    except (AnalysisException, JobsFailed, ValueError) as error:
         print(f"acopio: {error}", file=sys.stderr)
         return 1
     return 0

@@ -13,25 +13,30 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from acopio.batch.layout import read_layout
 from acopio.catalog.pages import HOME_MARKET
 from acopio.plans.batch_export import export_batches
 from acopio.plans.catalog_export import export_catalogs
 from acopio.plans.sales_export import export_reports
 from acopio.sources import filesystem
 from acopio.sources.outputs import Output, retire
-from acopio.sources.tables import read_table, table_path
+from acopio.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class JobInputs:
-    """What the jobs read: a folder of Parquet tables, the batch files, and the market to export."""
+    """What the jobs read: a folder of Parquet tables, the batch files, and the market to export.
+
+    ``layout`` names a CSV or Parquet export of the workbook, if the one among the tables won't do.
+    """
 
     data_dir: str
     batch_files: str
     country: str = HOME_MARKET
     genres: Sequence[str] = ()
+    layout: str | None = None
 
 
 class JobsFailed(RuntimeError):
@@ -48,7 +53,7 @@ def _catalog_job(spark: SparkSession, inputs: JobInputs, folder: str) -> list[Ou
 
 
 def _batch_job(spark: SparkSession, inputs: JobInputs, folder: str) -> list[Output]:
-    layout = read_table(spark, inputs.data_dir, "layout_rows")
+    layout = read_layout(spark, inputs.layout or table_path(inputs.data_dir, "layout_rows"))
     return [export_batches(spark, inputs.batch_files, layout, folder)]
 
 

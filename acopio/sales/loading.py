@@ -28,10 +28,21 @@ REJECTED_SALES = StoredTable(
     "load_id bigint, row_no bigint, sent_at timestamp_ntz, id_cliente bigint, id_producto bigint, "
     "raw_fecha string, raw_cantidad string, status string",
 )
+
+
+def _add_up_activity(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ciudad", "mes").agg(
+        F.sum("transacciones").alias("transacciones"),
+        F.sum("unidades").alias("unidades"),
+        F.max("last_load_id").alias("last_load_id"),
+    )
+
+
 CITY_MONTH = StoredTable(
     "city_month",
     "ciudad string, mes string, transacciones bigint, unidades bigint, last_load_id bigint",
     {"period": period_of("mes")},
+    combine=_add_up_activity,
 )
 
 
@@ -166,17 +177,10 @@ def merge_loads_into_city_month(
 ) -> DataFrame:
     """Add the valid sales of new loads to the stored report, each in its own month; return it."""
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("ciudad", "mes").agg(
-            F.sum("transacciones").alias("transacciones"),
-            F.sum("unidades").alias("unidades"),
-            F.max("last_load_id").alias("last_load_id"),
-        )
-
     def merge(store: Transaction, loads: DataFrame) -> None:
         accepted = validate_incoming(loads.distinct()).where("status = 'accepted'")
         news = activity_by_city_month(accepted, customers, F.max("load_id").alias("last_load_id"))
-        store.merge(CITY_MONTH, news, add_up)
+        store.merge(CITY_MONTH, news)
 
     load_once(incoming, "load_id", store_dir, merge, increments)
     return Snapshot(incoming.sparkSession, store_dir).read(CITY_MONTH)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from acopio.functions.text import latin1_line
 from acopio.operators.joins import lookup
-from acopio.session import cores
+from acopio.session import cores, default_settings
 from acopio.sources.outputs import listing_per_core
 from acopio.sources.scratch import materialize
 
@@ -25,6 +25,8 @@ SPLIT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
 }
 _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+# Otherwise Spark looks for a stream's log under a glob, and warns at length when it finds none.
+_PLAIN_FILES = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 _VOLUME = r"/volume=([0-9]+)/[^/]*$"
 
 
@@ -83,7 +85,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     # Left open, this follows the number of live executors, and the splits would move with it.
     if spark.conf.get(_FEWEST_SPLITS, None) is None:
         spark.conf.set(_FEWEST_SPLITS, cores(spark))
-    with listing_per_core(spark):
+    with listing_per_core(spark), default_settings(spark, _PLAIN_FILES):
         source = spark.read.text(paths, recursiveFileLookup=True)
     return number_lines(decoded_lines(source))
 

@@ -7,8 +7,8 @@ creates one numbered manifest that says which folders make up each table::
     <root>/manifests/0000000007.json
     <root>/tables/<table>/<write id>/<folder>=<value>/part-*.parquet
 
-Readers see only what the highest manifest lists. An update rewrites the folders it touches and
-carries the others over by name.
+Readers see only what the highest manifest lists. An update writes only to the folders it touches
+and carries the others over by name.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ Folders = set[str]
 
 # Keeps a folder's name under the usual limit of 255 bytes.
 _NAME_CHARS = 56
+# From how many buckets on which period and how many writes per folder are the default.
+_GRAINS = ((1, "year", 1), (32, "month", 8), (512, "day", 32))
 
 
 @dataclass(frozen=True)
@@ -43,13 +45,15 @@ class StoredTable:
 
     ``folders`` maps each level's name, which is not a column, to a SQL expression whose values
     need no escaping in a path: see ``bucket_of``, ``period_of`` and ``name_of``. ``even`` says
-    that no folder can grow far beyond the others, so one task may write each.
+    that no folder can grow far beyond the others, so one task may write each. A table that is
+    merged into has ``combine``, which reduces any rows of the table to one per key.
     """
 
     name: str
     schema: str
     folders: Mapping[str, str] = field(default_factory=dict)
     even: bool = False
+    combine: Change | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -71,19 +75,36 @@ def name_of(text: str) -> str:
     return rf"nullif(left(regexp_replace({text}, r'[^\pL\pN-]', '_'), {_NAME_CHARS}), '')"
 
 
+def summing_by(*key: str) -> Change:
+    """A ``combine`` that adds up all other columns."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in key))
+
+    return add_up
+
+
 def _new_manifest(spark: SparkSession) -> dict:
-    """A larger cluster stands for more data, which wants more and narrower folders."""
-    buckets = int(spark.conf.get("spark.acopio.store.buckets", None) or cores(spark))
-    fitting = "day" if buckets >= 512 else "month" if buckets >= 32 else "year"
-    grain = {"buckets": buckets, "period": spark.conf.get("spark.acopio.store.period", fitting)}
+    """A larger cluster stands for more data, which wants narrower folders, rewritten less often."""
+
+    def chosen(name: str, default: object) -> str:
+        return spark.conf.get(f"spark.acopio.store.{name}", str(default))
+
+    buckets = int(chosen("buckets", cores(spark)))
+    _, period, writes = max(grain for grain in _GRAINS if grain[0] <= buckets)
+    grain = {
+        "buckets": buckets,
+        "period": chosen("period", period),
+        "writes_per_folder": int(chosen("writesPerFolder", writes)),
+    }
     return {"version": 0, "grain": grain, "properties": {}, "tables": {}}
 
 
 class Snapshot:
     """The tables of a store as of its latest manifest.
 
-    A new store takes its grain from ``spark.acopio.store.buckets`` and
-    ``spark.acopio.store.period``, or else from the number of cores, and keeps it.
+    A new store takes its ``buckets``, ``period`` and ``writesPerFolder`` from the settings under
+    ``spark.acopio.store``, or else from the number of cores, and keeps them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -104,16 +125,17 @@ class Snapshot:
 
     def read(self, table: StoredTable, folders: Folders | None = None) -> DataFrame:
         """A table's rows, or only those in some of its ``folders``."""
-        paths = [
-            self._path(table.name, write, folder)
+        chosen = {
+            folder: writes
             for folder, writes in self._writes(table).items()
             if folders is None or folder in folders
-            for write in writes
-        ]
+        }
+        paths = [self._path(table.name, w, folder) for folder in chosen for w in chosen[folder]]
         if not paths:
             return local_table(self.spark, [], table.schema)
         with listing_per_core(self.spark):
-            return self.spark.read.schema(table.schema).parquet(*paths)
+            rows = self.spark.read.schema(table.schema).parquet(*paths)
+        return table.combine(rows) if table.combine and len(paths) > len(chosen) else rows
 
     def locate(self, table: StoredTable, rows: DataFrame) -> tuple[DataFrame, Folders]:
         """Compute ``rows`` once, and find the folders of ``table`` in which they would lie."""
@@ -180,13 +202,22 @@ class Transaction(Snapshot):
             writes.pop(folder, None)
         self.append(table, rows)
 
-    def merge(self, table: StoredTable, rows: DataFrame, combine: Change) -> None:
-        """Upsert ``rows``, one per key. ``combine`` reduces old and new rows to one per key."""
-        if not self._writes(table):
+    def merge(self, table: StoredTable, rows: DataFrame, folders: Folders | None = None) -> None:
+        """Upsert ``rows``, one per key. Pass their ``folders`` if ``locate`` has found them.
+
+        A few scattered rows should not cost a rewrite of a large table. So a folder is rewritten
+        only when it holds the store's full number of writes. Until then new rows are laid beside
+        the old ones, and ``read`` combines them.
+        """
+        limit = self._manifest["grain"]["writes_per_folder"]
+        full = {folder for folder, writes in self._writes(table).items() if len(writes) >= limit}
+        if not full:
             self.append(table, rows)
             return
-        rows, folders = self.locate(table, rows) if table.folders else (rows, None)
-        self.rewrite(table, lambda stored: combine(stored.unionByName(rows)), folders)
+        if folders is None and table.folders:
+            rows, folders = self.locate(table, rows)
+        due = full if folders is None else full & folders
+        self.rewrite(table, lambda stored: table.combine(stored.unionByName(rows)), due)
 
     def _commit(self) -> None:
         self._manifest["version"] += 1

@@ -24,22 +24,31 @@ from acopio.batch.transactions import (
 from acopio.functions.calendar import epoch_seconds, hour_start
 from acopio.session import in_parallel
 from acopio.sources.latin1 import number_lines
-from acopio.sources.store import Snapshot, StoredTable, Transaction, period_of
+from acopio.sources.store import Snapshot, StoredTable, Transaction, period_of, summing_by
 from acopio.streaming.feed import feed_store
 
 BURST_GAP_SECONDS = 600
 SMALLEST_BURST = 3
 
+
+def _add_up_totals(rows: DataFrame) -> DataFrame:
+    """An hour that corrections have emptied loses its row."""
+    totals = summing_by("merchant", "currency", "hour_start")(rows)
+    return totals.where("approved != 0 OR net_cents != 0")
+
+
 SETTLED_VERSIONS = StoredTable(
     "transactions",
     "txn_ref string, file_id bigint, line_no bigint, txn_time timestamp_ntz, cents bigint, "
     "currency string, response string, merchant string, versions bigint",
     TRANSACTIONS.folders,
+    combine=latest_versions,
 )
 MERCHANT_TOTALS = StoredTable(
     "merchant_totals",
     "merchant string, currency string, hour_start timestamp_ntz, approved bigint, net_cents bigint",
     {"period": period_of("hour_start")},
+    combine=_add_up_totals,
 )
 CARD_EVENTS = StoredTable(
     "card_events",
@@ -96,25 +105,15 @@ def start_merchant_totals(
             (F.col("cents") * sign).alias("net_cents"),
         )
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("merchant", "currency", "hour_start")
-            .agg(F.sum("approved").alias("approved"), F.sum("net_cents").alias("net_cents"))
-            .where("approved != 0 OR net_cents != 0")
-        )
-
     def update(store: Transaction, batch: DataFrame) -> None:
         arriving, folders = store.locate(SETTLED_VERSIONS, current_transactions(batch, *values))
         before = store.read(SETTLED_VERSIONS, folders).join(arriving, "txn_ref", "left_semi")
-
-        def updated(stored: DataFrame) -> DataFrame:
-            return latest_versions(stored.unionByName(arriving))
-
-        changes = add_up(contribution(updated(before), 1).unionByName(contribution(before, -1)))
+        after = latest_versions(before.unionByName(arriving))
+        changes = _add_up_totals(contribution(after, 1).unionByName(contribution(before, -1)))
         in_parallel(
             store.spark,
-            lambda: store.merge(MERCHANT_TOTALS, changes, add_up),
-            lambda: store.rewrite(SETTLED_VERSIONS, updated, folders),
+            lambda: store.merge(MERCHANT_TOTALS, changes),
+            lambda: store.merge(SETTLED_VERSIONS, arriving, folders),
         )
 
     return feed_store(lines, store_dir, update, interval)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +14,7 @@ from acopio.sales.reports import TOP_PRODUCTS, most_units_first, spend_by_custom
 from acopio.sales.star import dated, with_amount_and_city
 from acopio.session import in_parallel
 from acopio.sources.scratch import materialize
-from acopio.sources.store import StoredTable, Transaction, bucket_of, period_of
+from acopio.sources.store import StoredTable, Transaction, bucket_of, period_of, summing_by
 from acopio.streaming.feed import feed_store
 
 LATE_AFTER_DAYS = 7
@@ -29,16 +26,19 @@ CUSTOMER_SPEND = StoredTable(
     f"unidades_totales bigint, monto_total {MONEY}",
     {"bucket": bucket_of("id_cliente")},
     even=True,
+    combine=summing_by("id_cliente", "nombre", "ciudad"),
 )
 DAILY_REVENUE = StoredTable(
     "daily_revenue",
     f"ciudad string, fecha date, total_compras bigint, monto_total {MONEY}, late_sales bigint",
     {"period": period_of("fecha")},
+    combine=summing_by("ciudad", "fecha"),
 )
 WEEKLY_UNITS = StoredTable(
     "weekly_units",
     "week date, id_producto bigint, unidades_vendidas bigint, num_transacciones bigint",
     {"period": period_of("week")},
+    combine=summing_by("week", "id_producto"),
 )
 TOP_PRODUCTS_BY_WINDOW = StoredTable(
     "top_products",
@@ -47,10 +47,6 @@ TOP_PRODUCTS_BY_WINDOW = StoredTable(
 )
 
 
-def _add_up(key: Sequence[str], rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*key).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in key))
-
-
 def start_customer_spend(
     sales: DataFrame,
     customers: DataFrame,
@@ -62,8 +58,7 @@ def start_customer_spend(
 
     def update(store: Transaction, batch: DataFrame) -> None:
         spend = spend_by_customer(batch, products).join(customers, "id_cliente")
-        changes = spend.select(*CUSTOMER_SPEND.columns)
-        store.merge(CUSTOMER_SPEND, changes, partial(_add_up, ["id_cliente", "nombre", "ciudad"]))
+        store.merge(CUSTOMER_SPEND, spend.select(*CUSTOMER_SPEND.columns))
 
     needed_columns = sales.select("id_cliente", "id_producto", "cantidad")
     return feed_store(needed_columns, store_dir, update, interval)
@@ -94,10 +89,9 @@ def start_daily_revenue(
                 F.expr(f"count_if({is_late}) AS late_sales"),
             )
         )
-        add_up = partial(_add_up, ["ciudad", "fecha"])
         in_parallel(
             store.spark,
-            lambda: store.merge(DAILY_REVENUE, totals, add_up),
+            lambda: store.merge(DAILY_REVENUE, totals),
             lambda: store.append(REJECTED_SALES, checked.where("status != 'accepted'")),
         )
 
@@ -125,17 +119,13 @@ def start_top_products(
         known = lookup(units, products.select("id_producto"), "id_producto", skew_of=batch)
         weekly, folders = store.locate(WEEKLY_UNITS, known)
         touched = weekly.select(windows_of_week).distinct()
-
-        def add_weekly(stored: DataFrame) -> DataFrame:
-            return _add_up(["week", "id_producto"], stored.unionByName(weekly))
-
         (weeks, needed), _ = in_parallel(
             store.spark,
             lambda: store.locate(WEEKLY_UNITS, touched.select("window_start", weeks_of_window)),
-            lambda: store.rewrite(WEEKLY_UNITS, add_weekly, folders),
+            lambda: store.merge(WEEKLY_UNITS, weekly, folders),
         )
         in_windows = lookup(store.read(WEEKLY_UNITS, needed), weeks, "week").drop("week")
-        totals = _add_up(["window_start", "id_producto"], in_windows)
+        totals = summing_by("window_start", "id_producto")(in_windows)
         ranking = top_per_group(totals, ["window_start"], most_units_first(), TOP_PRODUCTS)
         store.rewrite(
             TOP_PRODUCTS_BY_WINDOW,

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acopio.sources.tables import SCHEMAS, local_table
 
-# With these, small inputs take the paths meant for large ones: shuffles and many slices.
+LARGE_STORE = {"spark.acopio.store.period": "day", "spark.acopio.store.writesPerFolder": 2}
+# With these, small inputs take the paths meant for large ones: shuffles, slices, small folders.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
+    **LARGE_STORE,
 }
 NOON = datetime(2025, 3, 9, 12)
 

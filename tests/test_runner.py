@@ -8,7 +8,9 @@ import pytest
 
 from acopio.cli import main
 from acopio.plans.runner import JobInputs, JobsFailed, read_manifest, run_jobs
-from tests.support import rows_of
+from acopio.sources.store import Snapshot
+from acopio.streaming.sales import CUSTOMER_SPEND
+from tests.support import rows_of, write_rows
 
 
 @pytest.fixture
@@ -36,18 +38,33 @@ def test_an_unknown_job_is_refused(spark, inputs, tmp_path):
         run_jobs(spark, inputs, str(tmp_path), "everything")
 
 
-def test_the_command_line_runs_jobs_and_queries(spark, configure, inputs, tmp_path, capsys):
+@pytest.fixture
+def cli(configure):
+    """The command line, with the session's time zone put back afterwards."""
     configure({"spark.sql.session.timeZone": "UTC"})
+    return main
+
+
+def test_the_command_line_runs_jobs_and_queries(spark, cli, inputs, tmp_path, capsys):
     folders = ["--data", inputs.data_dir, "--output", str(tmp_path)]
-    assert main(["run", "catalog_export", *folders, "--country", "NA", "--genre", "pop"]) == 0
+    assert cli(["run", "catalog_export", *folders, "--country", "NA", "--genre", "pop"]) == 0
     assert capsys.readouterr().out.split()[:3] == ["catalog_export", "pop", "2"]
-    assert main(["run", "catalog_export", *folders, "--genre", "rock", "--again"]) == 0
+    assert cli(["run", "catalog_export", *folders, "--genre", "rock", "--again"]) == 0
     assert capsys.readouterr().out.split()[:3] == ["catalog_export", "rock", "10"]
 
-    assert main(["run", "batch_to_csv", *folders]) == 1
+    assert cli(["run", "batch_to_csv", *folders]) == 1
     assert "batch_to_csv failed" in capsys.readouterr().err
 
-    assert main(["query", "sales_top_products", *folders]) == 0
+    assert cli(["query", "sales_top_products", *folders]) == 0
     assert spark.read.parquet(str(tmp_path / "sales_top_products")).count() == 5
-    assert main(["list"]) == 0
+    assert cli(["list"]) == 0
     assert "sales_city_ranking" in capsys.readouterr().out
+
+
+def test_the_command_line_runs_a_stream_and_reports_missing_tables(spark, cli, inputs, tmp_path):
+    write_rows(tmp_path / "landing" / "first", "ventas", [(1, 1, 1, None, 2)])
+    folders = ["--landing", str(tmp_path / "landing"), "--store", str(tmp_path / "store")]
+    assert cli(["watch", "customer_spend", "--data", str(tmp_path), *folders]) == 1
+    assert cli(["watch", "customer_spend", "--data", inputs.data_dir, *folders]) == 0
+    spend = Snapshot(spark, str(tmp_path / "store")).read(CUSTOMER_SPEND)
+    assert rows_of(spend) == [(1, "Mostrador", "Pasto", 1, 2, 2000)]

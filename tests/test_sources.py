@@ -16,11 +16,16 @@ from acopio.sources.delimited import read_csv, read_exact_csv, write_csv, write_
 from acopio.sources.latin1 import read_lines
 from acopio.sources.outputs import replacing, write_table
 from acopio.sources.scratch import materialize, scratch_folder, scratch_scope
-from acopio.sources.store import Snapshot, StoredTable, name_of, transaction
+from acopio.sources.store import Snapshot, StoredTable, name_of, summing_by, transaction
 from acopio.sources.tables import SchemaError, local_table, read_checked_table
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of
 
-TOTALS = StoredTable("totals", "name string, total bigint", {"initial": name_of("left(name, 1)")})
+TOTALS = StoredTable(
+    "totals",
+    "name string, total bigint",
+    {"initial": name_of("left(name, 1)")},
+    combine=summing_by("name"),
+)
 text = st.none() | st.text(' ,"\\\r\n\t#Nañ😀﻿\x1c', max_size=6)
 texts = st.lists(text, min_size=30, max_size=60)
 
@@ -112,10 +117,7 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
 
 
 def add(store, *rows):
-    def add_up(both):
-        return both.groupBy("name").agg(F.sum("total").alias("total"))
-
-    store.merge(TOTALS, local_table(store.spark, rows, TOTALS.schema), add_up)
+    store.merge(TOTALS, local_table(store.spark, rows, TOTALS.schema))
 
 
 def test_a_merge_rewrites_only_the_folders_it_touches(spark, tmp_path):
@@ -132,6 +134,16 @@ def test_a_merge_rewrites_only_the_folders_it_touches(spark, tmp_path):
     assert_same_rows(after.read(TOTALS), expected)
 
 
+def test_a_folder_may_gather_a_few_writes_before_it_is_rewritten(spark, configure, tmp_path):
+    configure({"spark.acopio.store.writesPerFolder": 3})
+    for total, writes in enumerate([1, 2, 3, 1, 2], 1):
+        with transaction(spark, str(tmp_path)) as store:
+            add(store, ("ana", 1))
+        snapshot = Snapshot(spark, str(tmp_path))
+        assert rows_of(snapshot.read(TOTALS)) == [("ana", total)]
+        assert len(snapshot.live_paths()) == writes
+
+
 def test_an_interrupted_transaction_shows_nothing(spark, tmp_path):
     with transaction(spark, str(tmp_path)) as store:
         add(store, ("ana", 1))

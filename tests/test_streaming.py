@@ -14,6 +14,7 @@ from acopio.sources.store import Snapshot, Transaction
 from acopio.streaming import batch, catalog, sales
 from acopio.streaming.feed import watch_latin1_files, watch_table
 from tests.support import (
+    LARGE_STORE,
     NOON,
     answer,
     detail,
@@ -66,6 +67,11 @@ class Feed:
         self.start(stream).awaitTermination()
 
 
+@pytest.fixture(params=[{}, LARGE_STORE], ids=["small store", "large store"])
+def either_grain(request, configure):
+    configure(request.param)
+
+
 @pytest.fixture
 def dimensions(spark):
     customers = table(spark, "clientes", [(1, "Ana", 30, "Cali"), (2, None, 30, None)])
@@ -102,6 +108,7 @@ def test_each_landed_file_is_parsed_once_even_if_its_content_repeats(spark, tmp_
     assert rows_of(records.drop("path")) == [(2, "señal", "07")] * 2 + [(4, None, None)] * 2
 
 
+@pytest.mark.usefixtures("either_grain")
 def test_a_correction_moves_or_removes_a_transaction_whenever_it_arrives(spark, tmp_path):
     def totals(store):
         return rows_of(store.read(batch.MERCHANT_TOTALS).drop("currency"))
@@ -163,6 +170,7 @@ def test_incoming_sales_are_totalled_or_quarantined_once(spark, tmp_path, dimens
     assert rows_of(rejected) == [("ayer", "bad_date")]
 
 
+@pytest.mark.usefixtures("either_grain")
 def test_customer_spend_adds_up_exactly_over_batches(spark, tmp_path, dimensions):
     feed = Feed(spark, tmp_path, "ventas", sales.start_customer_spend, *dimensions)
     feed.land([(1, 1, 1, None, 1), (2, 2, 1, None, None), (3, 404, 1, None, 1)], crash="before")
@@ -174,6 +182,7 @@ def test_customer_spend_adds_up_exactly_over_batches(spark, tmp_path, dimensions
     ]
 
 
+@pytest.mark.usefixtures("either_grain")
 def test_a_return_lets_the_sixth_product_into_the_top_five(spark, tmp_path, dimensions):
     def leaders(store):
         ranking = rows_of(store.read(sales.TOP_PRODUCTS_BY_WINDOW))
