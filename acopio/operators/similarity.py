@@ -37,7 +37,11 @@ def _trigram_codes(texts: pa.Array) -> pa.Array:
 
 
 def _band_keys(sets: pa.Array) -> pa.Array:
-    """One bucket key per band for each non-empty list of integers."""
+    """One bucket key per band for each non-empty list of integers.
+
+    The integers are scrambled once. Multiplying by an odd number then permutes them, and a band's
+    key is the sum of the list's smallest value under each of the band's permutations.
+    """
     grams, sizes = sets.flatten().to_numpy().view(np.uint64), sets.value_lengths().to_numpy()
     first_grams = np.cumsum(sizes) - sizes
     odd = np.random.default_rng(0).integers(0, 2**64, (_BANDS + 1, _HASHES_PER_BAND), np.uint64) | 1
@@ -74,6 +78,7 @@ def similar_pairs(items: DataFrame, crowded: int = _CROWDED_BUCKET) -> DataFrame
         sets = items.selectExpr(*(f"{name} AS {name}_{side}" for name in ("id", "item", "grams")))
         pairs = lookup(pairs, sets, f"id_{side}", skew_of=candidates)
     shared, both = "size(array_intersect(grams_a, grams_b))", "(size(grams_a) + size(grams_b))"
+    # shared / (both - shared) >= THRESHOLD, in integers and with one intersection per candidate.
     least, parts = THRESHOLD.numerator, THRESHOLD.numerator + THRESHOLD.denominator
     return pairs.where(f"{parts} * {shared} >= {least} * {both}").selectExpr(
         "least(item_a, item_b) AS a",

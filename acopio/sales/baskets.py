@@ -23,6 +23,8 @@ FEWEST_BASKETS = 2
 
 
 class _FrequentBaskets(NamedTuple):
+    """The frequent ``products`` with their counts, and the ``baskets`` that hold several."""
+
     baskets: DataFrame
     products: DataFrame
     basket_count: int
@@ -40,6 +42,7 @@ def _frequent_baskets(sales: DataFrame, support: Fraction) -> _FrequentBaskets:
         lookup(contents, products.select("id_producto"), "id_producto")
         .groupBy("id_cliente", "fecha")
         .agg(F.sort_array(F.collect_list("id_producto")).alias("items"))
+        .where("size(items) > 1")
         .select("items")
     )
     return _FrequentBaskets(baskets, products, basket_count, threshold)
@@ -81,7 +84,10 @@ def frequent_itemsets(sales: DataFrame, support: Fraction = Fraction(5, 1000)) -
     # FP-growth rounds share times baskets up; half a basket less makes that exactly the threshold.
     share = min(1.0, (frequent.threshold - 0.5) / max(found["baskets"], 1))
     miner = FPGrowth(minSupport=share, numPartitions=cores(sales.sparkSession))
-    return miner.fit(baskets).freqItemsets.selectExpr(
+    mined = miner.fit(baskets).freqItemsets
+    larger = mined.where(f"size(items) > 1 AND freq >= {frequent.threshold}")
+    singles = frequent.products.selectExpr("array(id_producto) AS items", "count AS freq")
+    return singles.unionByName(larger).selectExpr(
         "array_join(CAST(sort_array(items) AS array<string>), ',') AS products",
         "size(items) AS set_size",
         "freq AS baskets",

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from acopio.functions.calendar import month_label, month_start
 from acopio.sales.star import dated, with_amount_and_city, with_city
+from acopio.session import default_settings
 from acopio.sources.outputs import write_table
 from acopio.sources.scratch import materialize_measured
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB.
 _SKETCH_BITS = 14
+# By default a task that meets more than 128 groups sorts all its sales. 4096 sketches take 64 MB.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 # A quantile's rank is off by at most 1/2000 of the city's sales.
 _QUANTILE_ACCURACY = 2000
 # With this many counters per possible heavy pair, at most 1/32 of the counters can be heavy.
@@ -32,7 +35,8 @@ def store_buyer_summaries(sales: DataFrame, customers: DataFrame, output_dir: st
         )
         .withColumn("mes", month_label("mes"))
     )
-    return write_table(summaries, output_dir, "buyer_summaries")
+    with default_settings(sales.sparkSession, _SKETCHES_IN_MEMORY):
+        return write_table(summaries, output_dir, "buyer_summaries")
 
 
 def distinct_buyers(summaries: DataFrame) -> DataFrame:
