@@ -30,6 +30,7 @@ REQUEST_HEALTH = StoredTable(
     "country string, hour_start timestamp_ntz, answers bigint, succeeded bigint, "
     "rate_limited bigint, unauthorized bigint, failed bigint, retries bigint",
     {"period": period_of("hour_start")},
+    even=True,
 )
 
 

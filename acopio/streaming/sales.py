@@ -32,6 +32,7 @@ DAILY_REVENUE = StoredTable(
     "daily_revenue",
     f"ciudad string, fecha date, total_compras bigint, monto_total {MONEY}, late_sales bigint",
     {"period": period_of("fecha")},
+    even=True,
     combine=summing_by("ciudad", "fecha"),
 )
 WEEKLY_UNITS = StoredTable(
