@@ -18,7 +18,7 @@ from acopio.operators.joins import lookup
 from acopio.operators.sizing import spread
 from acopio.sources.latin1 import read_lines, write_lines
 from acopio.sources.outputs import replacing
-from acopio.sources.scratch import materialize
+from acopio.sources.scratch import materialize, scratch_scope
 
 OUTPUT_NAME = "batches"
 LINES_PER_VOLUME = 1_000_000
@@ -36,8 +36,16 @@ def write_fixed_width(
     a batch of over ``lines_per_volume`` records goes on in further volumes, which concatenate in
     numeric order to the whole file.
     """
-    width = max(field.pos_fin for field in fields)
-    body = materialize(_realigned(record_lines(lines, fields), fields))
+    spark = lines.sparkSession
+    with scratch_scope(spark), replacing(spark, output_dir, OUTPUT_NAME) as staged:
+        body = materialize(_realigned(record_lines(lines, fields), fields))
+        framed = _framed(body, max(field.pos_fin for field in fields), lines_per_volume)
+        write_lines(framed, staged, ["file_id", "volume"], "line_no")
+    return f"{output_dir}/{OUTPUT_NAME}"
+
+
+def _framed(body: DataFrame, width: int, lines_per_volume: int) -> DataFrame:
+    """The lines with a header and a trailer per file, each with the ``volume`` it goes to."""
     batches = materialize(
         body.groupBy("file_id").agg(
             F.min("line_no").alias("first"),
@@ -55,15 +63,12 @@ def write_fixed_width(
         padded = F.rpad(text, F.greatest(F.length(text), F.lit(width)), F.lit(" "))
         return batches.select("file_id", F.expr(line_no), padded, volume(next_to))
 
-    framed = (
+    return (
         lookup(body, batches.where("oversize"), "file_id", "left")
         .select("file_id", "line_no", "line_text", volume("line_no"))
         .union(frame("first - 1", "first", F.lit("HD")))
         .union(frame("last + 1", "last", F.format_string("TR%09d%+018d", "details", "cents")))
     )
-    with replacing(lines.sparkSession, output_dir, OUTPUT_NAME) as staged:
-        write_lines(framed, staged, ["file_id", "volume"], "line_no")
-    return f"{output_dir}/{OUTPUT_NAME}"
 
 
 def read_fixed_width(spark: SparkSession, folder: str) -> DataFrame:
