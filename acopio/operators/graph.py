@@ -6,6 +6,7 @@ survive lost executors. Hubs are handled by partial aggregation and by salted jo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acopio.operators.joins import lookup
-from acopio.sources.scratch import materialize, materialize_measured
+from acopio.sources.scratch import materialize, materialize_measured, release
 
 _EDGES_PER_CHUNK = 500_000
 _EDGES_PER_SHARD = 100_000
@@ -37,28 +38,33 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = _EDGES_PER_CHU
     """
     node_type = edges.schema["a"].dataType.simpleString()
     merges = []
-    edges, remaining = materialize(edges.select("a", "b")), True
-    while remaining:
-        seed = len(merges)
-        merge = materialize(
-            edges.withColumns({f"lot_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    edges, found = materialize_measured(edges.select("a", "b"), edges=F.count("*"))
+    while found["edges"] or not merges:
+        seed, chunks = len(merges), max(1, math.ceil(found["edges"] / edges_per_chunk))
+        leaders = (
+            edges.coalesce(chunks)
+            .withColumns({f"lot_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
             .mapInArrow(
                 partial(_lowest_lots, edges_per_chunk),
                 f"node {node_type}, lot bigint, leader {node_type}",
             )
-            .groupBy("node")
-            .agg(F.min_by("leader", "lot").alias("leader"))
         )
+        if chunks == 1:
+            merges.append(materialize(leaders.drop("lot")))
+            break
+        merge = materialize(leaders.groupBy("node").agg(F.min_by("leader", "lot").alias("leader")))
         merges.append(merge)
         half_moved = lookup(edges, merge.toDF("a", "new_a"), "a")
         moved = lookup(half_moved, merge.toDF("b", "new_b"), "b", skew_of=edges)
-        edges, found = materialize_measured(
+        contracted, found = materialize_measured(
             moved.where("new_a != new_b")
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct(),
             edges=F.count("*"),
         )
-        remaining = found["edges"] > 0
+        release(edges)
+        edges = contracted
+    release(edges)
 
     members = _follow_merges(merges)
     names = members.groupBy("leader").agg(
@@ -106,7 +112,9 @@ def _follow_merges(merges: list[DataFrame]) -> DataFrame:
     final = merges[-1]
     for merge in reversed(merges[:-1]):
         joined = lookup(merge, final.toDF("leader", "later"), "leader", "left")
-        final = materialize(joined.selectExpr("node", "coalesce(later, leader) AS leader"))
+        composed = materialize(joined.selectExpr("node", "coalesce(later, leader) AS leader"))
+        release(merge, final)
+        final = composed
     return final
 
 
@@ -198,11 +206,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         "max(abs(plain - older) / degree) * max(degree / abs(plain)))"
     ) / (1 - damping)
     weights, error = _chebyshev_weights(damping), 1.0 if found["nodes"] else 0.0
+    superseded: list[DataFrame] = []
     while error > tolerance / (1 + tolerance):
         for _ in range(_STEPS_PER_PASS):
             state = step(state, next(weights))
         state, measured = materialize_measured(state, error=error_bound)
-        error = measured["error"]
+        release(*superseded)
+        superseded, error = [state], measured["error"]
     return state.selectExpr("a AS node", "degree", f"plain / {max(found['nodes'], 1)} AS rank")
 
 

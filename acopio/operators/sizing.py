@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from acopio.session import cores
 
@@ -18,14 +26,21 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _varying_bytes(value: Column, kind: DataType) -> Column | None:
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.octet_length(value)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.array_size(value).cast("bigint") * 8
+    if isinstance(kind, (ArrayType, MapType, StructType)):
+        return F.octet_length(value.cast("string"))
+    return None
+
+
 def _is_within(rows: DataFrame, limit: int) -> bool:
     """Measure the rows. Counting is cheap, and spares reading the text of a far larger table."""
     fixed = rows.count() * _BYTES_PER_VALUE * (len(rows.columns) + 1)
-    varying = [
-        F.sum(F.octet_length(rows[field.name].cast("string")))
-        for field in rows.schema
-        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
-    ]
+    sizes = (_varying_bytes(rows[field.name], field.dataType) for field in rows.schema)
+    varying = [F.sum(size) for size in sizes if size is not None]
     if fixed > limit or not varying:
         return fixed <= limit
     return fixed + sum(size or 0 for size in rows.agg(*varying).first()) <= limit
@@ -35,14 +50,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether every executor may hold a copy of ``rows``.
 
     Files under Spark's own broadcast threshold pass at once. Anything larger is measured against
-    ``spark.acopio.broadcastBytes``. A session that turns broadcasts off gets none.
+    ``spark.acopio.broadcastBytes``, by default a sixteenth of the heap in which Spark builds a
+    broadcast, up to 256 MiB. A session that turns broadcasts off gets none.
     """
     spark = rows.sparkSession
     threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if threshold < 0:
         return False
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return _estimated_bytes(rows) <= threshold or _is_within(rows, limit)
+    if _estimated_bytes(rows) <= threshold:
+        return True
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    default = min(heap // 16, _DEFAULT_BROADCAST_LIMIT)
+    return _is_within(rows, int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default))))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

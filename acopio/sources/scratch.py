@@ -9,16 +9,18 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from acopio.sources.filesystem import locate
 
 _tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -46,7 +48,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "table")
     _tables_in_scope.get([]).append(folder)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[table] = folder
+    return table
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -69,5 +73,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _tables_in_scope.reset(token)
         for table in tables:
-            filesystem, location = locate(spark, table)
-            filesystem.delete(location, True)
+            _remove(spark, table)
+
+
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and remove the tables it wrote on the way."""
+    with scratch_scope(spark):
+        table = materialize(compute())
+        _tables_in_scope.get().remove(_folder_of[table])
+    _tables_in_scope.get([]).append(_folder_of[table])
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned in this run and that nothing will read again."""
+    for table in tables:
+        _remove(table.sparkSession, _folder_of.pop(table))
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    filesystem, location = locate(spark, own_folder)
+    filesystem.delete(location, True)
