@@ -66,7 +66,12 @@ class PieceCodec:
         model = PieceModel.parse(file)
         automaton = PieceAutomaton(model)
         self._normalize = SentencePieceProcessor(model_proto=file).normalize
-        self._added_prefix = " " if self._normalize("a").startswith(SPACE_MARK) else ""
+        trims = not self._normalize(" ")
+        normal = model.ids_of_kind(NORMAL)
+        self._trimmed_id = normal.get(" ", -1) if trims else -1
+        self._loses_space_if_first = np.zeros(len(model.pieces), bool)
+        if trims or self._normalize("a").startswith(SPACE_MARK):
+            self._loses_space_if_first[[normal[piece] for piece in normal if piece[0] == " "]] = True
         self._unknown, self._surfaces = model.unknown_id, _surfaces(model)
         self._separable = _separable_byte_pairs(model)
         self._words = WordCache(
@@ -80,9 +85,13 @@ class PieceCodec:
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(self._unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
-        joined = pc.binary_join(as_lists(self._surfaces.take(ids), list_offsets(lists)), b"")
-        texts = [text.removeprefix(self._added_prefix) for text in python_texts(joined)]
-        return pa.array(texts, pa.string())
+        offsets = list_offsets(lists)
+        joined = python_texts(pc.binary_join(as_lists(self._surfaces.take(ids), offsets), b""))
+        # A model that trims texts also passes over the lone spaces with which a list begins.
+        others = np.append(np.flatnonzero(ids != self._trimmed_id), len(ids))
+        first = others[np.searchsorted(others, offsets[:-1])]
+        skipped = first - offsets[:-1] + self._loses_space_if_first[np.append(ids, 0)[first]]
+        return pa.array([text[skip:] for text, skip in zip(joined, skipped)], pa.string())
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         pairs = np.roll(data, 1).astype(np.uint16) << 8 | data
