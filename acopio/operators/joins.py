@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced however the many side is skewed."""
+"""Many-to-one joins that stay balanced however the many side is skewed."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acopio.operators.sizing import fits_broadcast
+from acopio.operators.sizing import broadcast_limit, fits_broadcast
 
 _SALT = "_salt"
 _SLOTS_PER_PARTITION = 16
+_BYTES_PER_SIEVE_WORD = 32
 
 
 def lookup(
@@ -23,17 +24,31 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one row, or a few, per key.
 
-    A dimension of checked size is broadcast and the facts stay where they are. Otherwise both
-    are shuffled, with the facts of hot keys dealt out over several tasks and only the dimension
-    rows near those keys copied.
+    A dimension of checked size is broadcast and the facts stay where they are. Otherwise this is
+    a ``salted_join``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Sizing and finding hot keys
     each read their side once more, so pass tables that are cheap to read. If ``facts`` is
     costly, ``skew_of`` names a cheaper table with the same spread of keys.
     """
-    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), keys, how)
+        return facts.join(F.broadcast(dimension), on if isinstance(on, str) else list(on), how)
+    return salted_join(facts, dimension, on, how, skew_of)
+
+
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    skew_of: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` for a dimension that is large, or known to grow with the facts.
+
+    Both sides are shuffled, with the facts of hot keys dealt out over several tasks and only the
+    dimension rows near those keys copied.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
     pieces = _pieces_per_key(facts if skew_of is None else skew_of, keys)
     if pieces is None:
         return facts.join(dimension, keys, how)
@@ -43,6 +58,45 @@ def lookup(
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def sparse_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    skew_of: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` for wide facts of which few match.
+
+    If the dimension is too large to broadcast, only the facts that get through its sieve are
+    shuffled. For a ``left`` or ``left_anti`` join, a second scan then brings the others.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), keys, how)
+    sifted = with_sieve(facts, dimension.select(keys), "_hit")
+    joined = salted_join(sifted.where("_hit").drop("_hit"), dimension, keys, how, skew_of)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(sifted.where("NOT _hit").drop("_hit"), allowMissingColumns=True)
+
+
+def with_sieve(rows: DataFrame, keys: DataFrame, name: str, words: int | None = None) -> DataFrame:
+    """Add a flag that is set for all rows whose key is among ``keys``, and for a few others.
+
+    However many they are, the keys go out as a bitmap of at most ``words`` longs, by default as
+    many as may be broadcast. A fuller bitmap only flags more of the others.
+    """
+    bits = 64 * (words or max(1, broadcast_limit(rows.sparkSession) // _BYTES_PER_SIEVE_WORD))
+    slot = f"pmod(xxhash64({', '.join(keys.columns)}), {bits}L)"
+    word, bit = F.expr(f"{slot} DIV 64"), f"shiftleft(1L, int({slot} % 64))"
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return (
+        rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+        .withColumn(name, F.expr(f"coalesce(_bits & {bit}, 0) != 0"))
+        .drop("_word", "_bits")
+    )
+
+
 def _pieces_per_key(facts: DataFrame, keys: list[str]) -> Column | None:
     """Into how many pieces each key must be cut to fit a partition; None if no key is hot.
 

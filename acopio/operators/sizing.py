@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -19,7 +19,6 @@ from acopio.session import cores
 BROADCAST_LIMIT_SETTING = "spark.acopio.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 _BYTES_PER_VALUE = 16
-_SMALLEST_FILE_SPLIT = 4 * 2**20
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -46,22 +45,34 @@ def _is_within(rows: DataFrame, limit: int) -> bool:
     return fixed + sum(size or 0 for size in rows.agg(*varying).first()) <= limit
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes of ``spark.acopio.broadcastBytes``.
+
+    By default that is a sixteenth of the heap in which Spark builds a broadcast, up to 256 MiB.
+    """
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    default = min(heap // 16, _DEFAULT_BROADCAST_LIMIT)
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether every executor may hold a copy of ``rows``.
 
     Files under Spark's own broadcast threshold pass at once. Anything larger is measured against
-    ``spark.acopio.broadcastBytes``, by default a sixteenth of the heap in which Spark builds a
-    broadcast, up to 256 MiB. A session that turns broadcasts off gets none.
+    the ``broadcast_limit``. A session that turns broadcasts off gets none.
     """
     spark = rows.sparkSession
     threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if threshold < 0:
         return False
-    if _estimated_bytes(rows) <= threshold:
-        return True
-    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    default = min(heap // 16, _DEFAULT_BROADCAST_LIMIT)
-    return _is_within(rows, int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default))))
+    return _estimated_bytes(rows) <= threshold or _is_within(rows, broadcast_limit(spark))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are too small to give every core a split."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    smallest_split = min(settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes())
+    return _estimated_bytes(rows) < cores(rows.sparkSession) * smallest_split
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -69,7 +80,4 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     A large input already has enough splits and is returned as it is.
     """
-    tasks = cores(rows.sparkSession)
-    if _estimated_bytes(rows) >= tasks * _SMALLEST_FILE_SPLIT:
-        return rows
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(cores(rows.sparkSession), *keys) if is_small(rows) else rows

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from acopio.operators import graph, similarity
-from acopio.operators.joins import lookup
+from acopio.operators.joins import lookup, sparse_lookup, with_sieve
 from acopio.operators.ordering import with_previous, with_rank, with_running_total
 from acopio.operators.sizing import BROADCAST_LIMIT_SETTING, fits_broadcast
 from acopio.sources.tables import local_table
@@ -34,6 +34,19 @@ def test_a_salted_lookup_equals_the_plain_join(spark, configure, skewed, how):
     assert_same_rows(lookup(skewed, dimension, "key", how), skewed.join(dimension, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_through_a_coarse_sieve_equals_the_plain_join(spark, configure, skewed, how):
+    configure({**AS_IF_LARGE, BROADCAST_LIMIT_SETTING: 64})
+    dimension = spark.range(50).selectExpr("id AS key", "-id AS label")
+    sifted = sparse_lookup(skewed, dimension, "key", how)
+    assert_same_rows(sifted, skewed.join(dimension, "key", how))
+
+
+def test_a_sieve_flags_all_its_keys_and_few_others(spark):
+    flagged = with_sieve(spark.range(20_000), spark.range(500), "hit", words=1000).where("hit")
+    assert flagged.where("id < 500").count() == 500 and flagged.count() < 800
+
+
 def test_a_salted_lookup_splits_even_identical_rows_of_a_hot_key(spark, configure, skewed):
     configure({**AS_IF_LARGE, "spark.sql.shuffle.partitions": 16})
     joined = lookup(skewed.select("key"), spark.range(1000).toDF("key"), "key")
@@ -92,6 +105,15 @@ def test_components_of_chains_hubs_loops_and_repeated_edges(spark, edges_per_chu
     assert_same_rows(found, brute_force_components(edges))
 
 
+def test_graph_passes_remove_the_tables_that_they_replace(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("acopio.sources.scratch._shared_folder", lambda _: str(tmp_path))
+    chain = spark.range(200).selectExpr("id AS a", "id + 1 AS b")
+    assert graph.connected_components(chain, edges_per_chunk=5).count() == 201
+    assert len(list(tmp_path.glob("*/table-*"))) == 1
+    assert graph.page_rank(chain).count() == 201
+    assert len(list(tmp_path.glob("*/table-*"))) <= 5
+
+
 def test_walks_end_at_roots_outside_the_table_or_in_cycles(spark):
     parents = {0: None, **{n: n - 1 for n in range(1, 70)}, 100: 404, 101: 100, 200: 200}
     parents |= {n: 300 + (n + 1) % 5 for n in range(300, 305)} | {310: 300, 311: 310}
