@@ -1,8 +1,8 @@
 """Proposing a layout from the lines alone, for files whose workbook is lost.
 
-The evidence is how each character goes with the one before it, counted over all lines of the
-usual length. Those counts have a fixed size per position, and the windows here run over the
-positions of one kind of line.
+The evidence is how each character goes with the one before it, counted over all lines. A line
+is taken as blank past its end, so it does not matter whether senders pad or trim. The counts have a
+fixed size per position, and the windows here run over the positions of one kind of line.
 """
 
 from __future__ import annotations
@@ -16,20 +16,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from acopio.batch.cutting import WHITE_SPACE, character_grid
+from acopio.batch.cutting import WHITE_SPACE, code_points
 from acopio.batch.layout import HEADING_ROWS
 from acopio.batch.records import file_ends
 from acopio.operators.joins import lookup
 from acopio.operators.sizing import spread
+from acopio.sources.scratch import materialize
 
 # Characters are counted as symbols: a space, each digit, each capital, and three lumps.
 _DISTINCT = " " + string.digits + string.ascii_uppercase
 _LOWER_CASE, _SIGN, _OTHER = range(len(_DISTINCT), len(_DISTINCT) + 3)
-_SYMBOLS = _OTHER + 1
+_PAST_END = _OTHER + 1
+_SYMBOLS = _PAST_END + 1
 
 # Signs that a field begins at a position, strongest first, over the columns of ``_evidence``.
 _BOUNDARY_RULES = {
     "line_start": "char_pos = 1",
+    # Most lines end here, and what follows comes from a few overlong ones.
+    "overflow": "reached < 0.05 AND reached_before > 0.5",
     # Padded text thins out gradually, whereas unused space begins at once.
     "unused_space": "NOT used AND filled_before > 0.1 AND NOT tapering",
     # Values are left-aligned, so outside running text a space is followed by a new field.
@@ -53,56 +57,58 @@ def _symbol(character: str) -> int:
 
 
 def _count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per sheet and position, how often each symbol follows each other symbol in this task."""
-    symbols = np.array([*(_symbol(chr(code)) for code in range(256)), _OTHER, 0], np.int16)
-    totals: dict[str, np.ndarray] = {}
+    """Per batch, sheet and position, how often each symbol, or a line's end, follows each other."""
+    symbols = np.array([*(_symbol(chr(code)) for code in range(256)), _OTHER], np.int16)
     for batch in batches:
         for sheet in batch["sheet"].unique().to_pylist():
-            lines = batch["line_text"].filter(pc.equal(batch["sheet"], sheet))
-            pairs = character_grid(lines, len(lines[0].as_py()), symbols)
-            pairs[1:] += pairs[:-1] * _SYMBOLS
-            counts = np.stack([np.bincount(row, minlength=_SYMBOLS**2) for row in pairs])
-            totals[sheet] = totals.get(sheet, 0) + counts
-    for sheet, counts in totals.items():
-        position, pair = np.nonzero(counts)
-        columns = {
-            "sheet": pa.repeat(sheet, len(pair)),
-            "char_pos": position + 1,
-            "before": pair // _SYMBOLS,
-            "here": pair % _SYMBOLS,
-            "lines": counts[position, pair],
-        }
-        yield pa.record_batch(columns)
-
-
-def _usual_lines(lines: DataFrame) -> DataFrame:
-    """The lines of the commonest length for their sheet: ``Header``, ``Body`` or ``Tail``."""
+            codes, lengths = code_points(batch["line_text"].filter(pc.equal(batch["sheet"], sheet)))
+            here = np.insert(symbols[codes], np.cumsum(lengths), _PAST_END)
+            starts = np.cumsum(lengths + 1) - (lengths + 1)
+            position = np.arange(len(here)) - np.repeat(starts, lengths + 1)
+            before = np.roll(here, 1) * (position > 0)
+            keys = (position * _SYMBOLS + before) * _SYMBOLS + here
+            keys, counts = np.unique(keys, return_counts=True)
+            columns = {
+                "sheet": pa.repeat(sheet, len(keys)),
+                "char_pos": keys // _SYMBOLS**2 + 1,
+                "before": keys // _SYMBOLS % _SYMBOLS,
+                "here": keys % _SYMBOLS,
+                "lines": counts,
+            }
+            yield pa.record_batch(columns)
+
+
+def _neighbour_counts(lines: DataFrame) -> DataFrame:
+    """Every line of ``Header``, ``Body`` and ``Tail``, counted at each position of the longest.
+
+    ``within`` says whether the lines reach the position. Those that ended earlier are not shuffled
+    position by position; they are the rest of all that have a first position.
+    """
     placed = lookup(spread(lines), file_ends(lines), "file_id", skew_of=lines).selectExpr(
         "CASE line_no WHEN first THEN 'Header' WHEN last THEN 'Tail' ELSE 'Body' END AS sheet",
-        "length(line_text) AS chars",
         "line_text",
     )
-    usual = (
-        placed.where("chars > 0")
-        .groupBy("sheet", "chars")
-        .count()
-        .groupBy("sheet")
-        .agg(F.expr("max(struct(count, chars)).chars AS chars"))
+    counted = materialize(
+        placed.mapInArrow(
+            _count_neighbours, "sheet string, char_pos long, before long, here long, lines long"
+        )
+        .withColumn("within", F.col("here") != _PAST_END)
+        .groupBy("sheet", "char_pos", "before", F.expr("IF(within, here, 0) AS here"), "within")
+        .agg(F.sum("lines").alias("lines"))
     )
-    return placed.join(F.broadcast(usual), ["sheet", "chars"]).drop("chars")
+    ended = (
+        counted.groupBy("sheet", "char_pos")
+        .agg(F.sum("lines").alias("seen"))
+        .selectExpr(
+            "sheet", "char_pos", "0", "0", "false", "max(seen) OVER (PARTITION BY sheet) - seen"
+        )
+    )
+    return counted.union(ended).where("lines > 0")
 
 
 def _evidence(lines: DataFrame) -> DataFrame:
     """One row per sheet and position, with shares of lines and entropies in bits."""
-    position = ["sheet", "char_pos"]
-    counts = (
-        _usual_lines(lines)
-        .mapInArrow(
-            _count_neighbours, "sheet string, char_pos long, before long, here long, lines long"
-        )
-        .groupBy(*position, "before", "here")
-        .agg(F.sum("lines").alias("lines"))
-    )
+    position, counts = ["sheet", "char_pos"], _neighbour_counts(lines)
 
     def lines_per(*symbol: str):
         return F.sum("lines").over(Window.partitionBy(*position, *symbol))
@@ -111,6 +117,7 @@ def _evidence(lines: DataFrame) -> DataFrame:
         return f"({symbol} BETWEEN 1 AND 10)"
 
     shares = {
+        "reached": "within",
         "filled": "here > 0",
         "filled_before": "before > 0",
         "letters_before": f"before BETWEEN 11 AND {_LOWER_CASE}",
@@ -137,11 +144,13 @@ def _evidence(lines: DataFrame) -> DataFrame:
             F.expr("-sum(p * log2(p_before)) AS entropy_before"),
             F.expr("sum(p * log2(p / p_before / p_here)) AS information"),
         )
+        .where("reached > 0")
     )
     along = "OVER (PARTITION BY sheet ORDER BY char_pos)"
     return measured.selectExpr(
         "*",
         "filled > 0.05 AS used",
+        f"lag(reached) {along} AS reached_before",
         "information / greatest(least(entropy, entropy_before), 1e-9) AS dependence",
         f"entropy < 0.1 AND lead(entropy) {along} < 0.1 AS steady_run",
         f"filled_before < 0.9 * lag(filled_before) {along} "

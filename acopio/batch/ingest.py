@@ -1,4 +1,8 @@
-"""Loading deliveries into a stored wide table, where a redelivery replaces its earlier version."""
+"""Loading deliveries into a stored wide table, where a redelivery replaces its earlier version.
+
+Loading only appends. The ledger shows which files have been replaced, and their records are left
+out on reading until they make up so much of their increment that rewriting it pays.
+"""
 
 from __future__ import annotations
 
@@ -9,23 +13,24 @@ from pyspark.sql import functions as F
 
 from acopio.batch.layout import Field
 from acopio.batch.records import cut_fields, record_lines, wide_schema
+from acopio.functions.text import quoted
 from acopio.operators.increments import DEFAULT_INCREMENTS, pending_increments
 from acopio.operators.joins import lookup
-from acopio.session import in_parallel
-from acopio.sources.scratch import materialize_measured
-from acopio.sources.store import Snapshot, StoredTable, Transaction, bucket_of, transaction
+from acopio.sources.scratch import materialize, materialize_measured
+from acopio.sources.store import Snapshot, StoredTable, Transaction, transaction
 
 LOADED_FILES = StoredTable(
     "ledger", "file_id bigint, file_name string, increment bigint, records bigint"
 )
+PURGED_FILES = StoredTable("purged", "file_id bigint")
 
 
 def records_table(fields: Sequence[Field]) -> StoredTable:
-    """Records lie by increment and file, so replacing a file rewrites just the folder it is in."""
+    """The records of every loaded file that has not been purged, in a folder per increment."""
     return StoredTable(
         "records",
         wide_schema("file_name string, line_no bigint, file_id bigint, increment bigint", fields),
-        {"load": "increment", "bucket": bucket_of("file_id")},
+        {"load": "increment"},
     )
 
 
@@ -35,57 +40,62 @@ def ingest_deliveries(
     fields: Sequence[Field],
     store_dir: str,
     increments: int = DEFAULT_INCREMENTS,
+    purge_above: float = 0.5,
 ) -> DataFrame:
-    """Load the ``files`` that are not in the store's ledger, and return the stored records.
+    """Load the ``files`` that are not in the store's ledger, and return its ``current_records``.
 
-    Of the files with one name only the highest ``file_id`` keeps its records, in whatever order
-    they are loaded. Records and ledger are committed together.
+    Records and ledger are committed together. An increment is rewritten without its replaced
+    records once their share exceeds ``purge_above``.
     """
     spark = files.sparkSession
     loaded = Snapshot(spark, store_dir).read(LOADED_FILES)
     for delivered in pending_increments(files, "file_id", loaded, increments):
         with transaction(spark, store_dir) as store:
             _load(store, delivered, lines, fields)
-    return Snapshot(spark, store_dir).read(records_table(fields)).drop("increment")
+            _purge(store, fields, purge_above)
+    return current_records(Snapshot(spark, store_dir), fields)
+
+
+def current_records(store: Snapshot, fields: Sequence[Field]) -> DataFrame:
+    """The records of each file name's highest ``file_id``, in whatever order they were loaded."""
+    replaced = materialize(_stored_files(store).where("replaced").select("file_id"))
+    table = records_table(fields)
+    records = lookup(store.read(table), replaced, "file_id", "left_anti")
+    return records.select(*map(quoted, table.columns)).drop("increment")
 
 
 def _load(store: Transaction, files: DataFrame, lines: DataFrame, fields: Sequence[Field]) -> None:
     table, increment = records_table(fields), store.version + 1
-    arriving = files.selectExpr("file_id", "file_name", f"{increment}L AS increment")
-    supersedes = F.expr("last_arrival > stored.file_id")
-    names, found = materialize_measured(
-        arriving.unionByName(store.read(LOADED_FILES).drop("records"))
-        .groupBy("file_name")
-        .agg(
-            F.expr(f"min(IF(increment = {increment}, file_id, NULL)) AS first_arrival"),
-            F.expr(f"max(IF(increment = {increment}, file_id, NULL)) AS last_arrival"),
-            F.expr(f"max(IF(increment < {increment}, struct(file_id, increment), NULL)) AS stored"),
-        )
-        .where("last_arrival IS NOT NULL"),
-        first=F.min("first_arrival"),
-        last=F.max("last_arrival"),
-        replaced=F.count_if(supersedes),
-    )
-    winners = names.where("stored IS NULL OR last_arrival > stored.file_id").selectExpr(
-        "last_arrival AS file_id", "file_name", f"{increment}L AS increment"
+    arriving, found = materialize_measured(
+        files.selectExpr("file_id", "file_name", f"{increment}L AS increment"),
+        first=F.min("file_id"),
+        last=F.max("file_id"),
     )
     lines = lines.where(F.col("file_id").between(found["first"], found["last"]))
-    records = record_lines(lines, fields)
-    added = lookup(records, winners, "file_id", skew_of=lines)
-    counts = records.groupBy("file_id").agg(F.count("*").alias("records"))
+    added = lookup(record_lines(lines, fields), arriving, "file_id", skew_of=lines)
+    store.append(table, added, widen=lambda rows: cut_fields(rows, fields))
+    written = store.read(table, {f"/load={increment}"})
+    counts = written.groupBy("file_id").agg(F.count("*").alias("records"))
+    store.append(LOADED_FILES, arriving.join(counts, "file_id", "left").fillna(0))
 
-    def remove_replaced() -> None:
-        replaced, folders = store.locate(table, names.where(supersedes).select("stored.*"))
-        ids = replaced.select("file_id")
-        store.rewrite(table, lambda stored: lookup(stored, ids, "file_id", "left_anti"), folders)
 
-    def change_records() -> None:
-        if found["replaced"]:
-            remove_replaced()
-        store.append(table, added, widen=lambda rows: cut_fields(rows, fields))
-
-    in_parallel(
-        store.spark,
-        change_records,
-        lambda: store.append(LOADED_FILES, arriving.join(counts, "file_id", "left").fillna(0)),
+def _stored_files(store: Snapshot) -> DataFrame:
+    """The ledger's rows for files whose records are still there, and whether each is replaced."""
+    files = store.read(LOADED_FILES)
+    latest = files.groupBy("file_name").agg(F.max("file_id").alias("latest")).select("latest")
+    return (
+        files.join(store.read(PURGED_FILES), "file_id", "left_anti")
+        .join(latest, F.expr("file_id = latest"), "left")
+        .select(*files.columns, F.isnull("latest").alias("replaced"))
     )
+
+
+def _purge(store: Transaction, fields: Sequence[Field], share: float) -> None:
+    table, files = records_table(fields), materialize(_stored_files(store))
+    mostly_replaced = F.expr(f"sum(IF(replaced, records, 0)) > {share}D * sum(records) AS due")
+    due = files.groupBy("increment").agg(mostly_replaced).where("due")
+    purged, folders = store.locate(table, lookup(files.where("replaced"), due, "increment"))
+    if folders:
+        ids = purged.select("file_id")
+        store.rewrite(table, lambda stored: lookup(stored, ids, "file_id", "left_anti"), folders)
+        store.append(PURGED_FILES, ids)

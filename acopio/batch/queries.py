@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from acopio.batch import deliveries, history, payments, profiling, records, rewriting, transactions
 from acopio.batch.anomalies import anomaly_ranking
+from acopio.batch.closing import close_months
 from acopio.batch.inference import infer_layout
 from acopio.batch.ingest import ingest_deliveries
 from acopio.batch.layout import BODY_SHEET, Field, sheet_fields, validate_layout
+from acopio.batch.repair import repair_encoding
 from acopio.sources.outputs import write_table
 from acopio.sources.scratch import scratch_folder
 from acopio.sources.tables import read_table, read_tables
@@ -89,6 +91,14 @@ def batch_write_fixed_width(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewriting.read_fixed_width(spark, folder)
 
 
+def batch_encoding_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all records with those sent as UTF-8 mended, and say what became of each."""
+    fields = _fields(spark, data_dir)
+    stored = repair_encoding(_lines(spark, data_dir), fields, scratch_folder(spark, "repair"))
+    joined = records.joined_values(records.field_values(fields))
+    return stored.select(*records.LINE_KEY, "status", "fields_changed", joined)
+
+
 def batch_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the lines of each delivered file turned out to be."""
     return deliveries.file_report(*_deliveries(spark, data_dir), _fields(spark, data_dir))
@@ -148,6 +158,11 @@ def batch_merchant_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.merchant_settlement(_transactions(spark, data_dir, *needed))
 
 
+def batch_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchants' ledger of monthly closes, with late changes as adjustments."""
+    return close_months(*_deliveries(spark, data_dir), scratch_folder(spark, "books"))
+
+
 def batch_refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds set against the purchases they undo."""
     needed = ("kind", "parent_ref", "cents", "response")

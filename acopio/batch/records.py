@@ -12,8 +12,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from acopio.batch.cutting import WHITE_SPACE, cleaned, cuts
 from acopio.batch.layout import Field
 from acopio.functions.text import quoted
-from acopio.operators.joins import lookup
-from acopio.operators.sizing import fits_broadcast, spread
+from acopio.operators.joins import lookup, sparse_lookup
+from acopio.operators.sizing import is_small, spread
 from acopio.sources.scratch import materialize
 
 # The texts that stand for a missing value: pandas' defaults, which users of these files expect.
@@ -52,13 +52,14 @@ def without_first_and_last(rows: DataFrame, lines: DataFrame | None = None) -> D
     """Drop each file's first and last line, whatever they hold: its header and trailer.
 
     If ``rows`` has already been filtered or narrowed, ``lines`` is the whole table, of which
-    only the keys are read. With too many files to broadcast, the join is on file and line, which
-    is even however large one file is.
+    only the keys are read. With too many files to broadcast, just the rows that could be an end
+    are shuffled, by file and line, which is even however large one file is.
     """
     ends = file_ends(rows if lines is None else lines).select(
         "file_id", F.explode(F.array("first", "last")).alias("line_no")
     )
-    return rows.join(F.broadcast(ends) if fits_broadcast(ends) else ends, LINE_KEY, "left_anti")
+    ends = ends if is_small(ends) else materialize(ends)
+    return sparse_lookup(rows, ends, LINE_KEY, "left_anti", skew_of=ends)
 
 
 def has_content(fields: Sequence[Field]) -> Column:
@@ -141,17 +142,21 @@ def frame_values(
     """The lines that parsing drops, cut by their own layouts: one row per ``part`` and field.
 
     ``part`` is ``header`` for a file's first line and ``trailer`` for its last, if that is another.
+    ``genuine`` says whether the line really begins with ``HD`` or ``TR``; files can lack either.
     """
     ends = materialize(file_ends(lines))
     parts = []
-    for part, fields, keys in (
-        ("header", header_fields, ends.select("file_id", "first")),
-        ("trailer", trailer_fields, ends.where("last > first").select("file_id", "last")),
+    for part, mark, fields, keys in (
+        ("header", "HD", header_fields, ends.select("file_id", "first")),
+        ("trailer", "TR", trailer_fields, ends.where("last > first").select("file_id", "last")),
     ):
-        wide = cut_fields(lookup(lines, keys.toDF(*LINE_KEY), LINE_KEY), fields, null_tokens=())
-        parts.append(_by_value(wide, fields).withColumn("part", F.lit(part)))
-    return parts[0].unionByName(parts[1]).select("file_id", "part", "name", "value")
+        framing = lookup(lines, keys.toDF(*LINE_KEY), LINE_KEY).withColumns(
+            {"part": F.lit(part), "genuine": F.col("line_text").startswith(mark)}
+        )
+        parts.append(_by_value(cut_fields(framing, fields, ()), fields, "part", "genuine"))
+    return parts[0].unionByName(parts[1]).drop("line_no")
 
 
-def _by_value(wide: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    return wide.unpivot(LINE_KEY, [quoted(field.name) for field in fields], "name", "value")
+def _by_value(wide: DataFrame, fields: Sequence[Field], *kept: str) -> DataFrame:
+    names = [quoted(field.name) for field in fields]
+    return wide.unpivot([*LINE_KEY, *kept], names, "name", "value")

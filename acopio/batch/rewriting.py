@@ -16,68 +16,51 @@ from acopio.batch.records import NULL_TOKENS, record_lines
 from acopio.batch.transactions import detail_cents, is_detail
 from acopio.operators.joins import lookup
 from acopio.operators.sizing import spread
-from acopio.sources.latin1 import read_lines, write_lines
+from acopio.sources.latin1 import read_lines, steady_splits, write_lines
 from acopio.sources.outputs import replacing
 from acopio.sources.scratch import materialize, scratch_scope
 
 OUTPUT_NAME = "batches"
-LINES_PER_VOLUME = 1_000_000
 
 
-def write_fixed_width(
-    lines: DataFrame,
-    fields: Sequence[Field],
-    output_dir: str,
-    lines_per_volume: int = LINES_PER_VOLUME,
-) -> str:
+def write_fixed_width(lines: DataFrame, fields: Sequence[Field], output_dir: str) -> str:
     """Write each batch's cleaned records between a new header and trailer; returns the folder.
 
-    A batch is one Latin-1 file in ``batches/file_id=<id>/volume=0``. One file takes one task, so
-    a batch of over ``lines_per_volume`` records goes on in further volumes, which concatenate in
-    numeric order to the whole file.
+    A batch of any size is one Latin-1 file in ``batches/file_id=<id>``. Its records are cut and
+    totalled wherever they were read; only the sorted write of a file takes a single task.
     """
     spark = lines.sparkSession
     with scratch_scope(spark), replacing(spark, output_dir, OUTPUT_NAME) as staged:
         body = materialize(_realigned(record_lines(lines, fields), fields))
-        framed = _framed(body, max(field.pos_fin for field in fields), lines_per_volume)
-        write_lines(framed, staged, ["file_id", "volume"], "line_no")
+        framed = _framed(body, max(field.pos_fin for field in fields))
+        write_lines(framed, staged, ["file_id"], "line_no")
     return f"{output_dir}/{OUTPUT_NAME}"
 
 
-def _framed(body: DataFrame, width: int, lines_per_volume: int) -> DataFrame:
-    """The lines with a header and a trailer per file, each with the ``volume`` it goes to."""
-    batches = materialize(
-        body.groupBy("file_id").agg(
-            F.min("line_no").alias("first"),
-            F.max("line_no").alias("last"),
-            (F.count("*") > lines_per_volume).alias("oversize"),
-            F.count_if(is_detail()).alias("details"),
-            F.coalesce(F.sum(F.when(is_detail(), detail_cents())), F.lit(0)).alias("cents"),
-        )
+def _framed(body: DataFrame, width: int) -> DataFrame:
+    """The lines with a header and a trailer per file."""
+    batches = body.groupBy("file_id").agg(
+        F.min("line_no").alias("first"),
+        F.max("line_no").alias("last"),
+        F.count_if(is_detail()).alias("details"),
+        F.coalesce(F.sum(F.when(is_detail(), detail_cents())), F.lit(0)).alias("cents"),
     )
 
-    def volume(line_no: str) -> Column:
-        return F.expr(f"IF(oversize, ({line_no} - first) DIV {lines_per_volume}, 0) AS volume")
-
-    def frame(line_no: str, next_to: str, text: Column) -> DataFrame:
+    def line(line_no: str, text: Column) -> Column:
         padded = F.rpad(text, F.greatest(F.length(text), F.lit(width)), F.lit(" "))
-        return batches.select("file_id", F.expr(line_no), padded, volume(next_to))
+        return F.struct(F.expr(line_no).alias("line_no"), padded.alias("line_text"))
 
-    return (
-        lookup(body, batches.where("oversize"), "file_id", "left")
-        .select("file_id", "line_no", "line_text", volume("line_no"))
-        .union(frame("first - 1", "first", F.lit("HD")))
-        .union(frame("last + 1", "last", F.format_string("TR%09d%+018d", "details", "cents")))
-    )
+    header = line("first - 1", F.lit("HD"))
+    trailer = line("last + 1", F.format_string("TR%09d%+018d", "details", "cents"))
+    return body.unionByName(batches.select("file_id", F.inline(F.array(header, trailer))))
 
 
 def read_fixed_width(spark: SparkSession, folder: str) -> DataFrame:
     """The files of ``write_fixed_width`` as ``(file_id, line_no, line_text)`` rows."""
-    return read_lines(spark, folder).select(
-        F.regexp_extract("path", r"file_id=(-?[0-9]+)$", 1).cast("bigint").alias("file_id"),
-        "line_no",
-        "line_text",
-    )
+    file_id = F.regexp_extract("path", r"file_id=(-?[0-9]+)/[^/]*$", 1).cast("bigint")
+    with steady_splits(spark):
+        lines = read_lines(spark, folder)
+        return materialize(lines.select(file_id.alias("file_id"), "line_no", "line_text"))
 
 
 def _realigned(records: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -129,15 +129,14 @@ def current_transactions(lines: DataFrame, *values: str) -> DataFrame:
     )
 
 
-# References are issued in sequence, so bucketing them by their leading half keeps a delivery's
-# transactions in few folders, and a merge leaves the rest of the table alone.
 TRANSACTIONS = StoredTable(
     "transactions",
     "txn_ref string, file_id bigint, line_no bigint, txn_time timestamp_ntz, kind string, "
     "parent_ref string, cents bigint, currency string, response string, card string, "
     "merchant string, id_venta bigint, versions bigint",
-    {"bucket": bucket_of("left(txn_ref, 7)")},
+    {"bucket": bucket_of("txn_ref")},
     combine=latest_versions,
+    ordered_by="txn_ref",
 )
 
 
@@ -150,7 +149,7 @@ def upsert_transactions(
     """
 
     def merge(store: Transaction, delivered: DataFrame) -> None:
-        store.merge(TRANSACTIONS, current_transactions(delivered))
+        store.append(TRANSACTIONS, current_transactions(delivered))
 
     load_once(lines, "file_id", store_dir, merge, increments)
     return Snapshot(lines.sparkSession, store_dir).read(TRANSACTIONS)

@@ -7,6 +7,8 @@ items, or starts at or past the stated total.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,7 @@ DEFAULT_GENRES = (
 # An item type that makes the parser skip everything inside the items.
 UNREAD_ITEM = "struct<_unread: string>"
 
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -67,33 +70,44 @@ def page_offsets(budget: int = TRACK_BUDGET) -> range:
 
 
 def parse_body(body: Column, item_type: str = UNREAD_ITEM) -> Column:
-    """Parse an answer; see ``is_readable`` and the field ``page.tracks``.
+    """Parse an answer; see ``is_readable`` and ``tracks_of``.
 
-    The parser ignores whatever follows the first JSON value. Wrapping the body in an object with
-    a closing key shows whether the body was exactly one value.
+    The parser ignores whatever follows the first JSON value. So the body is put in a list, ahead
+    of a seal whose random key it cannot hold, and was one value only if the seal comes second.
     """
-    schema = (
-        f"page struct<tracks: struct<total: bigint, items: array<{item_type}>>>, "
-        "closed boolean, unreadable string"
-    )
-    wrapped = F.concat(F.lit('{"page":'), body, F.lit(',"closed":true}'))
-    return F.from_json(wrapped, schema, _STRICT_JSON)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    tracks = f"tracks: struct<total: bigint, items: array<{item_type}>>"
+    return _parse_sealed(wrapped, tracks)
+
+
+def _parse_sealed(wrapped: Column, *fields: str) -> Column:
+    value = ", ".join([f"{_SEAL}: boolean", *fields])
+    return F.from_json(wrapped, f"{_SEAL} array<struct<{value}>>, unreadable string", _STRICT_JSON)
 
 
 def is_readable(parsed: Column) -> Column:
-    """Whether the body was a JSON object. Never null.
+    """Whether the body was exactly one JSON object. Never null.
 
     The parser also objects to a value of the wrong type, which should cost that value and not
     the whole search. So where it objected, the syntax alone is checked again.
     """
-    rechecked = F.from_json(parsed["unreadable"], "closed boolean", _STRICT_JSON)
-    closed = F.when(parsed["unreadable"].isNull(), parsed["closed"]).otherwise(rechecked["closed"])
-    return parsed["page"].isNotNull() & closed.isNotNull()
+
+    def sealed(result: Column) -> Column:
+        body, seal = F.get(result[_SEAL], 0), F.get(result[_SEAL], 1)
+        return result["unreadable"].isNull() & body.isNotNull() & seal[_SEAL].isNotNull()
+
+    objected = parsed["unreadable"]
+    return F.when(objected.isNull(), sealed(parsed)).otherwise(sealed(_parse_sealed(objected)))
+
+
+def tracks_of(parsed: Column) -> Column:
+    """The body's ``tracks``, with its ``total`` and ``items``."""
+    return F.get(parsed[_SEAL], 0)["tracks"]
 
 
 def stop_reason(parsed: Column, offset: Column) -> Column:
     """Why paging stops at this page, or ``none`` if it goes on."""
-    tracks = parsed["page"]["tracks"]
+    tracks = tracks_of(parsed)
     return (
         F.when(~is_readable(parsed), "broken")
         .when(F.coalesce(F.array_size(tracks["items"]), F.lit(0)) == 0, "no_items")
@@ -110,6 +124,12 @@ def of_first_success(value: str, offset: int) -> str:
     return f"min_by({value}, IF(page_offset = {offset} AND http_status = 200, attempt, NULL))"
 
 
+def useful_answers(answers: DataFrame, budget: int = TRACK_BUDGET) -> DataFrame:
+    """The answers that can give tracks; the filter reaches the scan."""
+    within_budget = F.col("page_offset").isin(*page_offsets(budget))
+    return answers.where((F.col("http_status") == 200) & within_budget)
+
+
 def search_bodies(answers: DataFrame, budget: int = TRACK_BUDGET) -> DataFrame:
     """One row per search with its ``bodies`` by offset: the only shuffle its tracks need."""
     bodies = ", ".join(of_first_success("body", offset) for offset in page_offsets(budget))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acopio.catalog import artists, insights, models, pages, runs, stores, tracks
+from acopio.catalog import artists, drift, history, insights, models, pages, runs, stores, tracks
 from acopio.sources.outputs import write_table
 from acopio.sources.scratch import scratch_folder
 from acopio.sources.tables import read_table, read_tables
@@ -68,6 +68,11 @@ def catalog_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.field_completeness(_answers(spark, data_dir))
 
 
+def catalog_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON paths and types that the source sent each month, and which came or went."""
+    return drift.schema_drift(_answers(spark, data_dir))
+
+
 def catalog_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The albums and popularity that deduplication discards."""
     return runs.duplicate_audit(_entries(spark, data_dir))
@@ -83,6 +88,11 @@ def catalog_track_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.upsert_tracks(_answers(spark, data_dir), scratch_folder(spark, "tracks"))
 
 
+def catalog_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which run until which each track stood in each catalog, kept up in increments."""
+    return history.record_history(_answers(spark, data_dir), scratch_folder(spark, "history"))
+
+
 def catalog_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each catalog moved from one run to the next."""
     return insights.run_changes(_listings(spark, data_dir))
@@ -125,7 +135,7 @@ def artist_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_genre_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each track's main genre, and the one predicted from its title, artists and albums."""
+    """Each track's main genre, and the one predicted from title, artists, albums and duration."""
     return models.predict_genres(_listings(spark, data_dir))
 
 

@@ -16,8 +16,10 @@ from acopio.catalog.pages import (
     parse_body,
     search_bodies,
     stop_at,
+    tracks_of,
+    useful_answers,
 )
-from acopio.catalog.tracks import ARRIVAL, ITEM_KEYS, TRACK, kept_pages, search_items
+from acopio.catalog.tracks import ARRIVAL, ITEM_KEYS, TRACK, page_items, search_items
 from acopio.operators.joins import lookup
 from acopio.sources import filesystem
 from acopio.sources.outputs import publish, staging_folder
@@ -25,6 +27,8 @@ from acopio.sources.outputs import publish, staging_folder
 SOUND_ANSWERS = "sound_answers"
 QUARANTINED_ANSWERS = "quarantined_answers"
 
+_EMPTY_TEXT = r"\A(|0|\[\s*\]|\{\s*\})\z"
+
 
 def requested_searches(runs: DataFrame) -> DataFrame:
     """The searches that runs asked for; no genres means the default ones."""
@@ -113,7 +117,7 @@ def resume_requests(runs: DataFrame, answers: DataFrame, budget: int = TRACK_BUD
 
 def with_fault(answers: DataFrame) -> DataFrame:
     """Add ``reason``, the first thing wrong with each answer; null for a sound one."""
-    status, tracks = F.col("http_status"), F.col("parsed.page.tracks")
+    status, tracks = F.col("http_status"), tracks_of(F.col("parsed"))
     reason = (
         F.when(status.isNull(), "no_answer")
         .when(status == 429, "rate_limited")
@@ -151,21 +155,26 @@ def field_completeness(answers: DataFrame, budget: int = TRACK_BUDGET) -> DataFr
 
     ``unusable`` says that the run has no real value for the key at all.
     """
-    tests = {
-        "missing": "item['{key}'] IS NULL",
-        "null_values": "is_variant_null(item['{key}'])",
-        "empty_values": """to_json(item['{key}']) IN ('""', '[]', '{{}}', '0')""",
-    }
-    tallies = ", ".join(
-        f"struct('{key}' AS field_name, count(*) AS entries, "
-        + ", ".join(f"count_if({test.format(key=key)}) AS {name}" for name, test in tests.items())
-        + ")"
-        for key in ITEM_KEYS
-    )
+
+    def tally(key: str) -> str:
+        text, present = f"keys['{key}']", f"map_contains_key(keys, '{key}')"
+        # As text, the title "0" and the number 0 look alike. As variants, the leaves do not.
+        is_empty = (
+            f"{text} RLIKE r'{_EMPTY_TEXT}'"
+            if key in ("artists", "album")
+            else f"""to_json(item.{key}) IN ('""', '[]', '{{}}', '0')"""
+        )
+        return f"""struct(
+            '{key}' AS field_name,
+            count(*) AS entries,
+            count(*) - count_if({present}) AS missing,
+            count_if({present} AND {text} IS NULL) AS null_values,
+            count_if({is_empty}) AS empty_values)"""
+
+    tallies = ", ".join(map(tally, ITEM_KEYS))
     return (
-        kept_pages(search_bodies(answers, budget), "map<string, variant>")
-        .select("run_id", F.explode_outer("items").alias("item"))
-        .where("size(item) > 0")
+        page_items(search_bodies(useful_answers(answers, budget), budget), all_keys=True)
+        .where("is_entry")
         .groupBy("run_id")
         .agg(F.expr(f"array({tallies}) AS tallies"))
         .select("run_id", F.inline("tallies"))

@@ -20,7 +20,6 @@ CATALOGS = StoredTable(
     "catalogs",
     f"country string, genre string, place int, file_key string, run_id bigint, {LISTING_SCHEMA}",
     {"market": name_of("country"), "key": name_of("file_key")},
-    even=True,
 )
 CATALOG_RUNS = StoredTable(
     "catalog_runs", "country string, genre string, run_id bigint", combine=of_latest_run
@@ -54,7 +53,7 @@ def refresh_catalogs(
         in_parallel(
             store.spark,
             lambda: store.rewrite(CATALOGS, exchange, folders),
-            lambda: store.merge(CATALOG_RUNS, newer_runs),
+            lambda: store.append(CATALOG_RUNS, newer_runs),
         )
 
     load_once(answers, "run_id", store_dir, refresh, increments)
@@ -83,7 +82,6 @@ TRACKS = StoredTable(
     f"country string, {LISTING_SCHEMA}, peak_popularity bigint, first_run_id bigint, "
     "last_run_id bigint, runs_seen bigint",
     {"market": name_of("country"), "bucket": bucket_of(*TRACK)},
-    even=True,
     combine=_combine_sightings,
 )
 
@@ -111,7 +109,7 @@ def upsert_tracks(
     """Merge the runs that the store's ledger lacks into its ``track_history``, and return that."""
 
     def merge(store: Transaction, runs: DataFrame) -> None:
-        store.merge(TRACKS, track_history(track_listings(runs)))
+        store.append(TRACKS, track_history(track_listings(runs)))
 
     load_once(answers, "run_id", store_dir, merge, increments)
     return Snapshot(answers.sparkSession, store_dir).read(TRACKS)

@@ -17,6 +17,8 @@ from acopio.catalog.pages import (
     parse_body,
     search_bodies,
     stop_reason,
+    tracks_of,
+    useful_answers,
     with_cutoff,
 )
 from acopio.operators.joins import lookup
@@ -36,25 +38,25 @@ _ITEM = (
 _NEWEST_SEARCHES = 3
 
 
-def kept_pages(searches: DataFrame, item_type: str, outer: bool = False) -> DataFrame:
+def _kept_pages(searches: DataFrame, outer: bool) -> DataFrame:
     """One row per kept page of each unbroken search, with its ``items`` and raw ``body``.
 
     With ``outer``, a search without such a page keeps one row with null items.
     """
     explode = "posexplode_outer" if outer else "posexplode"
     kept = "slice(arrays_zip(pages, bodies), 1, IF(outcome = 'broken', 0, pages_kept))"
-    pages = F.transform("bodies", lambda body: parse_body(body, item_type))
+    pages = F.transform("bodies", lambda body: parse_body(body, _ITEM))
     stops = F.transform("pages", lambda page, index: stop_reason(page, index * PAGE_SIZE))
     # Broken searches go by an empty slice. Spark would push a filter down and parse twice.
     return (
         with_cutoff(searches.withColumn("pages", pages).withColumn("stops", stops))
         .selectExpr(*SEARCH, "outcome", f"{explode}({kept}) AS (page_no, kept)")
-        .selectExpr(
+        .select(
             *SEARCH,
             "outcome",
-            f"page_no * {PAGE_SIZE} AS page_offset",
-            "kept.pages.page.tracks.items AS items",
-            "kept.bodies AS body",
+            (F.col("page_no") * PAGE_SIZE).alias("page_offset"),
+            tracks_of(F.col("kept.pages"))["items"].alias("items"),
+            F.col("kept.bodies").alias("body"),
         )
     )
 
@@ -67,24 +69,36 @@ def _has_known_key(item: str) -> str:
     return "(" + " OR ".join(f"{item}.{key} IS NOT NULL" for key in ITEM_KEYS) + ")"
 
 
+def page_items(searches: DataFrame, outer: bool = False, all_keys: bool = False) -> DataFrame:
+    """Every ``item`` on the kept pages of ``search_bodies`` rows, and whether it ``is_entry``.
+
+    ``keys`` maps all an item's keys to their values as text. That takes a second parse, so without
+    ``all_keys`` it is filled only on pages with an item that may be {} or hold unknown keys.
+    """
+    doubtful = F.expr(f"exists(items, i -> i IS NOT NULL AND NOT {_has_known_key('i')})")
+    as_maps = tracks_of(parse_body(F.col("body"), "map<string, string>"))["items"]
+    return (
+        _kept_pages(searches, outer)
+        .withColumn("maps", as_maps if all_keys else F.when(doubtful, as_maps))
+        .select("*", F.posexplode_outer("items").alias("item_pos", "item"))
+        .selectExpr(*SEARCH, "outcome", *ARRIVAL, "item", "get(maps, item_pos) AS keys")
+        .withColumn("is_entry", F.expr(f"{_has_known_key('item')} OR size(keys) > 0"))
+    )
+
+
 def search_items(searches: DataFrame, outer: bool = False) -> DataFrame:
-    """Every item on the kept pages of ``search_bodies`` rows, with ``is_entry`` and its values.
+    """The ``page_items`` with their values as columns.
 
     A missing key gives '' or 0, while an explicit null stays null. ``credits`` lists the artists
     that have a name, and ``artist`` joins them.
     """
-    # An item with none of the known keys may be {} or hold others. Only its page is parsed again.
-    doubtful = F.expr(f"exists(items, i -> i IS NOT NULL AND NOT {_has_known_key('i')})")
-    as_maps = parse_body(F.col("body"), "map<string, string>")["page"]["tracks"]["items"]
     return (
-        kept_pages(searches, _ITEM, outer)
-        .withColumn("key_counts", F.when(doubtful, F.transform(as_maps, F.size)))
-        .select("*", F.posexplode_outer("items").alias("item_pos", "item"))
+        page_items(searches, outer)
         .selectExpr(
             *SEARCH,
             "outcome",
             *ARRIVAL,
-            f"{_has_known_key('item')} OR get(key_counts, item_pos) > 0 AS is_entry",
+            "is_entry",
             _leaf("name", "string", "''") + " AS track_name",
             "coalesce(filter(item.artists.name, name -> name != ''), array()) AS credits",
             _leaf("album.name", "string", "''") + " AS album",
@@ -97,7 +111,7 @@ def search_items(searches: DataFrame, outer: bool = False) -> DataFrame:
 
 def track_entries(answers: DataFrame, budget: int = TRACK_BUDGET) -> DataFrame:
     """The entries of all searches, repeated tracks included."""
-    entries = search_items(search_bodies(answers, budget)).where("is_entry")
+    entries = search_items(search_bodies(useful_answers(answers, budget), budget)).where("is_entry")
     return entries.select(*SEARCH, *ARRIVAL, *TRACK_VALUES, "credits")
 
 

@@ -12,8 +12,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from acopio.batch import queries as batch_queries
+from acopio.batch.layout import read_layout
 from acopio.catalog import queries as catalog_queries
-from acopio.catalog.pages import HOME_MARKET
+from acopio.catalog.pages import DEFAULT_GENRES, HOME_MARKET
+from acopio.plans.batch_export import export_each_batch
+from acopio.plans.market_exports import export_markets
 from acopio.plans.runner import JOBS, JobInputs, JobsFailed, read_manifest, run_jobs
 from acopio.sales import queries as sales_queries
 from acopio.sales.loading import load_star, star_profile
@@ -21,6 +24,7 @@ from acopio.session import build_session
 from acopio.sources.delimited import write_csv
 from acopio.sources.outputs import replacing
 from acopio.sources.scratch import scratch_scope
+from acopio.sources.tables import table_path
 from acopio.streaming.jobs import STREAMS, start_stream
 
 
@@ -65,6 +69,24 @@ def _run(options: argparse.Namespace) -> None:
         print(f"{row.job:22}{row.output_name:28}{row.row_count:>12,}  {row.path}")
 
 
+def _markets(options: argparse.Namespace) -> None:
+    spark, answers = build_session(options.master), table_path(options.data, "search_pages")
+    genres = None if options.all_genres else options.genre or DEFAULT_GENRES
+    written = export_markets(spark, answers, options.output, options.country, genres)
+    for row in written.orderBy("folder").toLocalIterator():
+        print(f"{row.folder:60}{row.tracks:>6}  run {row.run_id}")
+
+
+def _convert(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    layout = read_layout(spark, options.layout or table_path(options.data, "layout_rows"))
+    report = export_each_batch(
+        spark, options.batch_files, layout, options.output, traceable=not options.plain
+    )
+    for row in report.orderBy("path").toLocalIterator():
+        print(f"{row.status:8}{row.rows_written:>12,}  {row.path}")
+
+
 def _watch(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     folders = (options.landing, options.data, options.store)
@@ -73,7 +95,7 @@ def _watch(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    load_star(spark, options.csv, options.data)
+    load_star(spark, options.csv, options.data, escaped=not options.multiline)
     star_profile(spark, options.data).show()
 
 
@@ -98,6 +120,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--genre", action="append", default=[], help="may be repeated")
     run.add_argument("--again", action="store_true", help="redo jobs that have finished")
 
+    markets = command("markets", _markets, "export the changed catalogs of many markets")
+    markets.add_argument("--output", required=True, help="folder for catalogs and manifest")
+    markets.add_argument("--country", action="append", help="may be repeated; by default all")
+    markets.add_argument("--genre", action="append", help="may be repeated; by default the usual")
+    markets.add_argument("--all-genres", action="store_true", help="every genre that has tracks")
+
+    convert = command("convert", _convert, "write each batch file as a CSV of its own, in order")
+    convert.add_argument("--batch-files", required=True, help="file, glob or folder")
+    convert.add_argument("--output", required=True, help="folder for one output per file")
+    convert.add_argument("--layout", help="the workbook as CSV; by default the table layout_rows")
+    convert.add_argument("--plain", action="store_true", help="leave out file_id and source_line")
+
     query = command("query", _query, "show a query's first rows, or write its whole result")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--output", help="write the result to <output>/<name>")
@@ -111,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, "load customers, products and sales from CSV into --data")
     load.add_argument("--csv", required=True, help="folder of <table>.csv")
+    load.add_argument("--multiline", action="store_true", help="values hold raw line breaks")
     return parser
 
 

@@ -1,24 +1,32 @@
-"""The fixed-width job: Latin-1 batch files become one wide UTF-8 CSV table."""
+"""The fixed-width job: Latin-1 batch files become one wide UTF-8 CSV table, or one each."""
 
 from __future__ import annotations
 
 import logging
+import re
+from collections import Counter
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acopio.batch.layout import BODY_SHEET, sheet_fields
 from acopio.batch.records import NULL_TOKENS, cut_fields, file_records
-from acopio.session import default_settings
+from acopio.sources import filesystem
 from acopio.sources.delimited import write_csv
-from acopio.sources.latin1 import SPLIT_SETTINGS, read_lines
-from acopio.sources.outputs import Output, replacing
-from acopio.sources.scratch import scratch_scope
+from acopio.sources.latin1 import read_lines, steady_splits
+from acopio.sources.outputs import Output, replacing, replacing_together, retire
+from acopio.sources.scratch import materialize, scratch_scope
+from acopio.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
 OUTPUT_NAME = "transacciones"
 
+_REPORT = "file_id string, path string, status string, rows_written bigint"
+_EXTENSION = r"\.[^.]*$"
+
 
 def export_batches(
     spark: SparkSession,
@@ -35,7 +43,7 @@ def export_batches(
     """
     fields = sheet_fields(layout_rows, sheet)
     with (
-        default_settings(spark, SPLIT_SETTINGS),
+        steady_splits(spark),
         scratch_scope(spark),
         replacing(spark, output_dir, OUTPUT_NAME) as staged,
     ):
@@ -44,3 +52,61 @@ def export_batches(
     output = Output(OUTPUT_NAME, f"{output_dir}/{OUTPUT_NAME}", rows)
     log.info("wrote %d rows and %d columns to %s", rows, len(fields), output.path)
     return output
+
+
+def export_each_batch(
+    spark: SparkSession,
+    files: str | list[str],
+    layout_rows: DataFrame,
+    output_dir: str,
+    traceable: bool = True,
+    sheet: str = BODY_SHEET,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> DataFrame:
+    """Write each file's records, in the file's order, to ``<output_dir>/file=<file_id>``.
+
+    ``file_id`` is the file's name without its extension. A large file gives several parts, in order
+    of name. If ``traceable``, each record begins with ``file_id`` and ``source_line``. The earlier
+    outputs of the files that are read give way, and those of all other files stay.
+
+    Returns ``(file_id, path, status, rows_written)`` for every input file; the status is
+    ``written``, ``empty`` or, for a file whose name hides it from Spark, ``unread``.
+    """
+    fields, listed = sheet_fields(layout_rows, sheet), list(filesystem.list_files(spark, files))
+    readable = Counter(_file_id(file.name) for file in listed if not file.hidden)
+    if clashing := [file_id for file_id, count in readable.items() if count > 1]:
+        raise ValueError(f"several input files are named {clashing[0]!r}")
+
+    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    with (
+        steady_splits(spark),
+        scratch_scope(spark),
+        replacing_together(spark, output_dir) as staged,
+    ):
+        records = materialize(
+            file_records(read_lines(spark, files), fields).select(
+                F.regexp_replace(name, _EXTENSION, "").alias("file"),
+                F.col("line_no").alias("source_line"),
+                "line_text",
+            )
+        )
+        written = dict(records.groupBy("file").count().collect())
+        order = ["file", "source_line"]
+        wide = cut_fields(records.repartitionByRange(*order), fields, null_tokens)
+        wide = wide.sortWithinPartitions(*order).select(F.col("file").alias("file_id"), "*")
+        write_csv(wide if traceable else wide.drop("file_id", "source_line"), staged, ["file"])
+
+    for folder in filesystem.list_names(spark, output_dir):
+        file_id = unquote(folder.removeprefix("file="))
+        if folder.startswith("file=") and file_id in readable and file_id not in written:
+            retire(spark, output_dir, folder)
+    report = []
+    for file in listed:
+        rows = 0 if file.hidden else written.get(_file_id(file.name), 0)
+        status = "unread" if file.hidden else "written" if rows else "empty"
+        report.append((_file_id(file.name), file.path, status, rows))
+    return local_table(spark, report, _REPORT)
+
+
+def _file_id(name: str) -> str:
+    return re.sub(_EXTENSION, "", name)

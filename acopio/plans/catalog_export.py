@@ -33,7 +33,7 @@ def export_catalogs(
     budget: int = TRACK_BUDGET,
     answers_format: str = "parquet",
 ) -> list[Output]:
-    """Write each genre's latest tracks, most popular first, to ``<output_dir>/<genre>``.
+    """Write each genre's latest tracks, most popular first, to ``<output_dir>/<country>/<genre>``.
 
     No ``genres`` means the default ones. A genre without tracks is logged, and its earlier output
     stays. Folder names keep only letters, numbers, ``_`` and ``-``; genres that then look alike
@@ -42,10 +42,13 @@ def export_catalogs(
     wanted = list(dict.fromkeys(genres or DEFAULT_GENRES))
     if "" in wanted:
         raise ValueError("a genre needs a name")
+    if not country.isalnum():
+        raise ValueError(f"{country!r} is not a market code")
     answers = read_answers(spark, answers_path, answers_format).where(
         (F.col("country") == country) & F.col("genre").isin(wanted)
     )
-    staged = staging_folder(output_dir)
+    market_dir = f"{output_dir}/{country}"
+    staged = staging_folder(market_dir)
     with scratch_scope(spark):
         catalogs = current_catalogs(answers, budget).withColumn("file_key", path_key("genre"))
         found = catalogs.groupBy("genre", "file_key").count().collect()
@@ -63,7 +66,7 @@ def export_catalogs(
         tracks_per_key[key] += count
     outputs = []
     for key, count in sorted(tracks_per_key.items()):
-        path = publish(spark, f"{staged}/file_key={key}", output_dir, key)
+        path = publish(spark, f"{staged}/file_key={key}", market_dir, key)
         log.info("wrote %d tracks to %s", count, path)
         outputs.append(Output(key, path, count))
     return outputs

@@ -1,7 +1,7 @@
 """Running the three jobs under one output folder, and going on where an earlier run stopped.
 
-A job that finishes leaves ``manifest/<job>.json``, with one line per output. A restart skips the
-jobs that have one and redoes the others from the start.
+A job that finishes leaves ``manifest/<job>.json``, with its parameters and its outputs. A restart
+skips the jobs that finished with the same parameters, and redoes the others from the start.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acopio.batch.layout import read_layout
 from acopio.catalog.pages import HOME_MARKET
@@ -66,6 +67,11 @@ JOBS: dict[str, Callable[[SparkSession, JobInputs, str], list[Output]]] = {
     "batch_to_csv": _batch_job,
     "sales_report_export": _sales_job,
 }
+_PARAMETERS = {
+    "catalog_export": ("data_dir", "country", "genres"),
+    "batch_to_csv": ("data_dir", "batch_files", "layout"),
+    "sales_report_export": ("data_dir",),
+}
 
 
 def run_jobs(
@@ -73,7 +79,7 @@ def run_jobs(
 ) -> list[str]:
     """Run one of ``JOBS``, or all, each into ``<output_dir>/<job>``; returns those that ran.
 
-    ``again`` starts afresh, for new data or another market, although the jobs finished before.
+    ``again`` starts afresh, for new data in the same place, although the jobs finished before.
     A failing job does not stop the others: ``JobsFailed`` is raised after the last.
     """
     if job != "all" and job not in JOBS:
@@ -84,16 +90,18 @@ def run_jobs(
             retire(spark, f"{output_dir}/manifest", f"{name}.json")
     ran, errors = [], {}
     for name in names:
-        if filesystem.exists(spark, _manifest_path(output_dir, name)):
+        parameters = json.dumps({key: getattr(inputs, key) for key in _PARAMETERS[name]})
+        if _finished_with(spark, output_dir, name) == parameters:
             log.info("%s has already finished", name)
             continue
+        retire(spark, f"{output_dir}/manifest", f"{name}.json")
         try:
             outputs = JOBS[name](spark, inputs, f"{output_dir}/{name}")
         except Exception as error:
             log.error("%s failed: %s", name, error)
             errors[name] = error
         else:
-            _record_finished(spark, output_dir, name, outputs)
+            _record_finished(spark, output_dir, name, parameters, outputs)
             ran.append(name)
     if errors:
         raise JobsFailed(errors) from next(iter(errors.values()))
@@ -102,17 +110,26 @@ def run_jobs(
 
 def read_manifest(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per output of the finished jobs."""
-    schema = "job string, output_name string, row_count bigint, path string"
-    return spark.read.schema(schema).json(f"{output_dir}/manifest")
+    schema = "job string, outputs array<struct<output_name: string, row_count: long, path: string>>"
+    jobs = spark.read.schema(schema).json(f"{output_dir}/manifest")
+    return jobs.select("job", F.inline("outputs"))
 
 
 def _manifest_path(output_dir: str, job: str) -> str:
     return f"{output_dir}/manifest/{job}.json"
 
 
-def _record_finished(spark: SparkSession, output_dir: str, job: str, outputs: list[Output]) -> None:
-    lines = [
-        json.dumps({"job": job, "output_name": name, "row_count": rows, "path": path}) + "\n"
-        for name, path, rows in outputs
-    ]
-    filesystem.write_text(spark, _manifest_path(output_dir, job), "".join(lines))
+def _finished_with(spark: SparkSession, output_dir: str, job: str) -> str | None:
+    """The parameters, as JSON, with which a job last finished."""
+    path = _manifest_path(output_dir, job)
+    if not filesystem.exists(spark, path):
+        return None
+    return json.dumps(json.loads(filesystem.read_text(spark, path))["parameters"])
+
+
+def _record_finished(
+    spark: SparkSession, output_dir: str, job: str, parameters: str, outputs: list[Output]
+) -> None:
+    listed = [{"output_name": name, "row_count": n, "path": path} for name, path, n in outputs]
+    record = {"job": job, "parameters": json.loads(parameters), "outputs": listed}
+    filesystem.write_text(spark, _manifest_path(output_dir, job), json.dumps(record))

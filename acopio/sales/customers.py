@@ -25,6 +25,8 @@ _SCORED = {
     "frequency": "num_compras",
     "spend": "monto_total",
 }
+# What two spellings must share at a cut: even cuts lie between characters, odd ones on a character.
+_HALVES = ("edad", "city", "left(name, cut DIV 2)", "substring(name, (cut + 1) DIV 2 + 1)")
 
 
 def lapsed_customers(sales: DataFrame, customers: DataFrame, since: date = CUT_OFF) -> DataFrame:
@@ -157,19 +159,19 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
     Each name is cut in two around each character and at each gap. Names that share both halves
     differ only in what stood between them, so all are linked, and an edge from each to the first
     is enough. Such a group holds at most one name per character of the alphabet.
+
+    The many cuts are shuffled as hashes. Text is compared only for the few whose hash recurs.
     """
-    halves = (
-        spread(spellings)
-        .selectExpr("*", "explode(sequence(0, 2 * length(name))) AS cut")
-        .selectExpr(
-            "edad",
-            "city",
-            "left(name, cut DIV 2) AS before",
-            "substring(name, (cut + 1) DIV 2 + 1) AS after",
-            "first_id AS b",
-        )
+    suspects = (
+        _cut_hashes(spellings)
+        .withColumn("alike", F.count("*").over(Window.partitionBy("hash")))
+        .where("alike > 1")
+        .join(spellings, "first_id")
     )
-    # A leading hash lets the window's sort tell nearly all rows apart without comparing text.
-    shared = ["before", "after", "edad", "city"]
-    group = Window.partitionBy(F.xxhash64(*shared), *shared)
-    return halves.select(F.min("b").over(group).alias("a"), "b").where("a != b")
+    first = F.min("first_id").over(Window.partitionBy("hash", *map(F.expr, _HALVES)))
+    return suspects.select(first.alias("a"), F.col("first_id").alias("b")).where("a != b")
+
+
+def _cut_hashes(spellings: DataFrame) -> DataFrame:
+    cuts = spread(spellings).selectExpr("*", "explode(sequence(0, 2 * length(name))) AS cut")
+    return cuts.select("first_id", "cut", F.xxhash64(*map(F.expr, _HALVES)).alias("hash"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +14,10 @@ from acopio.operators.ordering import with_rank
 from acopio.sales.reports import activity_by_city_month
 from acopio.session import in_parallel
 from acopio.sources.delimited import read_exact_csv
-from acopio.sources.outputs import replacing
+from acopio.sources.outputs import replacing_together
 from acopio.sources.scratch import materialize_measured
 from acopio.sources.store import Snapshot, StoredTable, Transaction, period_of, transaction
-from acopio.sources.tables import SCHEMAS, read_table
+from acopio.sources.tables import SCHEMAS, read_table, table_path
 
 PRIMARY_KEYS = {"clientes": "id_cliente", "productos": "id_producto", "ventas": "id_venta"}
 
@@ -50,23 +49,20 @@ class PrimaryKeyError(ValueError):
     """A table's primary key is null or repeated."""
 
 
-def load_star(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
+def load_star(spark: SparkSession, csv_dir: str, data_dir: str, escaped: bool = True) -> None:
     """Load ``<csv_dir>/<table>.csv`` into typed Parquet tables that the other jobs can read.
 
     Each file is parsed once and the keys are checked on the typed copy. The earlier tables are
-    replaced only if all three new ones pass.
+    replaced only if all three new ones pass. See ``read_exact_csv`` for ``escaped``.
     """
 
-    def load(name: str, staged: str) -> None:
-        read_exact_csv(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name]).write.parquet(staged)
-        _check_primary_key(spark.read.schema(SCHEMAS[name]).parquet(staged), name)
+    def load(name: str, folder: str) -> None:
+        rows = read_exact_csv(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name], escaped)
+        rows.write.parquet(table_path(folder, name))
+        _check_primary_key(read_table(spark, folder, name), name)
 
-    with ExitStack() as together:
-        loads = []
-        for name in PRIMARY_KEYS:
-            staged = together.enter_context(replacing(spark, data_dir, f"{name}.parquet"))
-            loads.append(partial(load, name, staged))
-        in_parallel(spark, *loads)
+    with replacing_together(spark, data_dir) as staged:
+        in_parallel(spark, *(partial(load, name, staged) for name in PRIMARY_KEYS))
 
 
 def _check_primary_key(table: DataFrame, name: str) -> None:
@@ -180,7 +176,7 @@ def merge_loads_into_city_month(
     def merge(store: Transaction, loads: DataFrame) -> None:
         accepted = validate_incoming(loads.distinct()).where("status = 'accepted'")
         news = activity_by_city_month(accepted, customers, F.max("load_id").alias("last_load_id"))
-        store.merge(CITY_MONTH, news)
+        store.append(CITY_MONTH, news)
 
     load_once(incoming, "load_id", store_dir, merge, increments)
     return Snapshot(incoming.sparkSession, store_dir).read(CITY_MONTH)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from acopio.sales import baskets, customers, facts, loading, models, reports, sketches, trends
+from acopio.sales.master import merge_customers, person_spend
 from acopio.sales.recommendations import recommend_products
 from acopio.sales.star import STAR
 from acopio.sources.scratch import scratch_folder
@@ -95,6 +96,14 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.identity_clusters(read_table(spark, data_dir, "clientes"))
 
 
+def customer_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge repeated registrations and their sales into one record per person, with their spend."""
+    sales, registered, products = read_tables(spark, data_dir, *STAR)
+    output_dir = scratch_folder(spark, "master")
+    merge_customers(registered, sales, output_dir)
+    return person_spend(spark, output_dir, products)
+
+
 def sales_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that often share a basket, two at a time."""
     return baskets.basket_pairs(read_table(spark, data_dir, "ventas"))

@@ -6,13 +6,13 @@ hot customer or product shrinks to one row per task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acopio.functions.calendar import month_label, month_start
 from acopio.functions.money import average_money
 from acopio.operators.joins import lookup
-from acopio.operators.ordering import top_per_group, with_rank
+from acopio.operators.ordering import top_per_group
 from acopio.sales.star import with_amount, with_amount_and_city, with_city
 
 TOP_PRODUCTS = 5
@@ -108,7 +108,8 @@ def inactive_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
 def city_ranking(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Cities by revenue, with their average ticket. Equal revenues share a rank.
 
-    The ticket divides by all the city's sales, including those that cannot be priced.
+    The ticket divides by all the city's sales, including those that cannot be priced. Only one row
+    per city reaches the task that ranks them.
     """
     cities = (
         with_amount_and_city(sales, customers, products)
@@ -117,7 +118,7 @@ def city_ranking(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
     ticket = average_money(F.col("revenue"), F.col("total_compras"))
     return (
-        with_rank(cities, [F.desc_nulls_last("revenue")], "ranking")
+        cities.withColumn("ranking", F.rank().over(Window.orderBy(F.desc_nulls_last("revenue"))))
         .select(
             "ciudad",
             "total_compras",

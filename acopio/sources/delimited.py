@@ -7,7 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
+
+from acopio.functions.text import quoted
 
 # RFC 4180 quoting. Left alone, Spark escapes with backslashes, trims values and quotes a
 # leading '#'.
@@ -19,6 +21,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_ESCAPES = [("%", "%25"), ("\r", "%0D"), ("\n", "%0A")]
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> int:
@@ -36,31 +39,43 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read what ``write_csv`` wrote; empty fields come back as null."""
-    return _reader(spark, schema).csv(paths)
+    """Read what ``write_csv`` wrote, a part file to a task; empty fields come back as null."""
+    return _reader(spark, schema, line_breaks=True).csv(paths)
 
 
 def write_exact_csv(rows: DataFrame, folder: str) -> None:
-    """Write CSV that keeps null (an empty field) apart from '' (a pair of quotes)."""
-    rows.write.options(**_DIALECT, emptyValue='""').csv(folder)
+    """Write CSV that keeps null (an empty field) apart from '' (a pair of quotes).
+
+    ``%``, CR and LF are percent-encoded, so a record is one line and a file can be split anywhere.
+    """
+    _replace_in_texts(rows, _ESCAPES).write.options(**_DIALECT, emptyValue='""').csv(folder)
 
 
-def read_exact_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what ``write_exact_csv`` wrote.
+def read_exact_csv(
+    spark: SparkSession, path: str, schema: StructType | str, escaped: bool = True
+) -> DataFrame:
+    """Read what ``write_exact_csv`` wrote, with as many tasks per file as its size calls for.
+
+    Turn ``escaped`` off for files from elsewhere, whose quoted values may span lines. Each of
+    those has to be read by one task.
 
     Spark always reads a bare empty field as null, and a quoted one too unless the null marker is
     something else. So the marker is set to a text that cannot occur.
     """
-    return _reader(spark, schema).option("nullValue", uuid.uuid4().hex).csv(path)
+    reader = _reader(spark, schema, line_breaks=not escaped).option("nullValue", uuid.uuid4().hex)
+    undone = [(escape, plain) for plain, escape in reversed(_ESCAPES)]
+    return _replace_in_texts(reader.csv(path), undone if escaped else [])
 
 
-def _reader(spark: SparkSession, schema: StructType | str):
-    """A reader that refuses wrong headers and malformed records.
+def _replace_in_texts(rows: DataFrame, replacements: Sequence[tuple[str, str]]) -> DataFrame:
+    texts = {name: rows[quoted(name)] for name, kind in rows.dtypes if kind == "string"}
+    for old, new in replacements:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return rows.withColumns(texts)
 
-    Only text can hold line breaks, so files of other tables can be split between tasks.
-    """
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    has_text = any(isinstance(field.dataType, StringType) for field in struct)
-    return spark.read.schema(struct).options(
-        **_DIALECT, multiLine=has_text, mode="FAILFAST", enforceSchema=False
+
+def _reader(spark: SparkSession, schema: StructType | str, line_breaks: bool):
+    """A reader that refuses wrong headers and malformed records."""
+    return spark.read.schema(schema).options(
+        **_DIALECT, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False
     )

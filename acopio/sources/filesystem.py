@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -19,13 +21,56 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without those Spark treats as hidden; none if it is absent."""
+def list_names(spark: SparkSession, folder: str, hidden: bool = False) -> list[str]:
+    """The sorted names in a folder, by default not the hidden ones; none if it is absent."""
     filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
     names = (status.getPath().getName() for status in filesystem.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if hidden or not is_hidden(name))
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    marked = name.startswith(".") or name.startswith("_") and "=" not in name
+    return marked or name.endswith("._COPYING_")
+
+
+class ListedFile(NamedTuple):
+    """A file, its bytes, and whether its name or that of a folder above hides it from Spark."""
+
+    path: str
+    name: str
+    size: int
+    hidden: bool
+
+
+def list_files(spark: SparkSession, patterns: str | Sequence[str]) -> Iterator[ListedFile]:
+    """All files in some files, globs or folders, however nested, also those hidden from Spark."""
+    for pattern in [patterns] if isinstance(patterns, str) else patterns:
+        filesystem, location = locate(spark, pattern)
+        waiting = [(status, False) for status in filesystem.globStatus(location) or []]
+        while waiting:
+            status, hidden = waiting.pop()
+            path = status.getPath()
+            name = path.getName()
+            hidden = hidden or is_hidden(name)
+            if status.isDirectory():
+                waiting += [(child, hidden) for child in filesystem.listStatus(path)]
+            else:
+                yield ListedFile(path.toString(), name, status.getLen(), hidden)
+
+
+def folder_sizes(spark: SparkSession, root: str, depth: int) -> dict[str, int]:
+    """The bytes in each folder ``depth`` levels below ``root``, by its path from there."""
+    folders = [""]
+    for _ in range(depth):
+        folders = [f"{top}/{name}" for top in folders for name in list_names(spark, root + top)]
+    located = {folder: locate(spark, root + folder) for folder in folders}
+    return {
+        folder: filesystem.getContentSummary(location).getLength()
+        for folder, (filesystem, location) in located.items()
+    }
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -6,7 +6,9 @@ decoded and encoded explicitly here.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,20 +16,30 @@ from pyspark.sql import functions as F
 from acopio.functions.text import latin1_line
 from acopio.operators.joins import lookup
 from acopio.session import cores, default_settings
+from acopio.sources.filesystem import list_files
 from acopio.sources.outputs import listing_per_core
 from acopio.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 ENCODING = "ISO-8859-1"
 # Cutting text into hundreds of fields costs far more per byte than reading it, so large files
 # want smaller splits than usual, and small files are cheap to open.
-SPLIT_SETTINGS = {
+_SPLIT_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "24m",
     "spark.sql.files.openCostInBytes": "128k",
 }
-_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 # Otherwise Spark looks for a stream's log under a glob, and warns at length when it finds none.
 _PLAIN_FILES = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
-_VOLUME = r"/volume=([0-9]+)/[^/]*$"
+
+
+def steady_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, cut text files finely and alike in every scan.
+
+    Left open, the least number of splits follows the live executors, and the cuts move with it.
+    """
+    fewest = {"spark.sql.files.minPartitionNum": str(cores(spark))}
+    return default_settings(spark, _SPLIT_SETTINGS | fewest)
 
 
 def decoded_lines(text_source: DataFrame) -> DataFrame:
@@ -47,22 +59,17 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
     No file passes through one task and no line is sorted. A first scan counts the lines of each
     split, and a line's number is then its place in its split plus the count of earlier splits.
-    Both scans must cut the files into the same splits; if they do not, the job fails.
-
-    Files in ``<path>/volume=<number>`` folders count as one file, named by ``<path>``.
+    Both scans must cut the files alike, as they do within ``steady_splits``; else the job fails.
     """
     placed = lines.withColumn("place", F.monotonically_increasing_id())
-    volume = F.regexp_extract("path", _VOLUME, 1).try_cast("bigint")
-    of_file = Window.partitionBy("file")
-    lines_so_far = F.sum("lines").over(of_file.orderBy(volume, "split"))
+    of_file = Window.partitionBy("path")
+    lines_so_far = F.sum("lines").over(of_file.orderBy("split"))
     splits = materialize(
         placed.groupBy("path", "split")
         .agg(F.max("place").alias("last_place"), F.count("*").alias("lines"))
-        .withColumn("file", F.regexp_replace("path", _VOLUME, ""))
         .select(
             "path",
             "split",
-            "file",
             "last_place",
             "lines",
             lines_so_far.alias("last_line_no"),
@@ -73,7 +80,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
                       THEN last_line_no - (last_place - place)
                       ELSE raise_error('read differently the second time: ' || path) END"""
     return lookup(placed, splits, ["path", "split"], "left", skew_of=splits).selectExpr(
-        "file AS path",
+        "path",
         f"{line_no} AS line_no",
         "coalesce(line_count, 0) AS line_count",
         "line_text",
@@ -81,10 +88,13 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """``(path, line_no, line_count, line_text)`` for files, globs or folders, however nested."""
-    # Left open, this follows the number of live executors, and the splits would move with it.
-    if spark.conf.get(_FEWEST_SPLITS, None) is None:
-        spark.conf.set(_FEWEST_SPLITS, cores(spark))
+    """``(path, line_no, line_count, line_text)`` for files, globs or folders, however nested.
+
+    Spark cannot read files whose names begin with ``_`` or ``.``. Each that holds data is logged.
+    """
+    for file in list_files(spark, paths):
+        if file.hidden and file.size:
+            log.warning("%s is hidden from Spark and was not read; rename it", file.path)
     with listing_per_core(spark), default_settings(spark, _PLAIN_FILES):
         source = spark.read.text(paths, recursiveFileLookup=True)
     return number_lines(decoded_lines(source))

@@ -6,6 +6,7 @@ complete. What it replaces is kept under ``_replaced``, for the operator's reten
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
@@ -20,6 +21,8 @@ from acopio.sources import filesystem
 # What Spark calls the folder of a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+_publishing = threading.RLock()
+
 
 class Output(NamedTuple):
     """One result that a job has published."""
@@ -44,19 +47,50 @@ def retire(spark: SparkSession, parent: str, name: str) -> None:
         filesystem.move(spark, f"{parent}/{name}", f"{parent}/_replaced/{_unique_name()}/{name}")
 
 
+def publish_all(spark: SparkSession, staged: str, parent: str) -> None:
+    """Make each finished folder in ``staged`` the output of the same name in ``parent``.
+
+    One rename to ``_ready`` decides for them all. If the job stops before all are in place, the
+    next one to publish there, or to call ``finish_publishing``, moves the rest.
+    """
+    with _publishing:
+        finish_publishing(spark, parent)
+        filesystem.move(spark, staged, f"{parent}/_ready")
+        finish_publishing(spark, parent)
+
+
+def finish_publishing(spark: SparkSession, parent: str) -> None:
+    """Put in place the outputs that wait in ``parent/_ready``, if there are any."""
+    ready = f"{parent}/_ready"
+    with _publishing:
+        if filesystem.exists(spark, ready):
+            for name in filesystem.list_names(spark, ready, hidden=True):
+                retire(spark, parent, name)
+                filesystem.move(spark, f"{ready}/{name}", f"{parent}/{name}")
+            filesystem.move(spark, ready, staging_folder(parent))
+
+
 def publish(spark: SparkSession, staged: str, parent: str, name: str) -> str:
     """Make the finished folder ``staged`` the output ``parent/name`` and return that path."""
-    retire(spark, parent, name)
-    filesystem.move(spark, staged, f"{parent}/{name}")
+    with replacing(spark, parent, name) as waiting:
+        filesystem.move(spark, staged, waiting)
     return f"{parent}/{name}"
 
 
 @contextmanager
-def replacing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
-    """Yield a path to write to, which becomes ``parent/name`` if the block succeeds."""
+def replacing_together(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a folder to write outputs in, all of which are published if the block succeeds."""
+    finish_publishing(spark, parent)
     staged = staging_folder(parent)
     yield staged
-    publish(spark, staged, parent, name)
+    publish_all(spark, staged, parent)
+
+
+@contextmanager
+def replacing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Yield a path to write to, which becomes ``parent/name`` if the block succeeds."""
+    with replacing_together(spark, parent) as staged:
+        yield f"{staged}/{name}"
 
 
 def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:

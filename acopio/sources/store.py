@@ -4,11 +4,11 @@ A job must update its table and note which input it has used in one step, or a r
 lose or double rows. So data files are never changed. A transaction writes new folders and then
 creates one numbered manifest that says which folders make up each table::
 
-    <root>/manifests/0000000007.json
+    <root>/manifests/0000000/007.json
     <root>/tables/<table>/<write id>/<folder>=<value>/part-*.parquet
 
-Readers see only what the highest manifest lists. An update writes only to the folders it touches
-and carries the others over by name.
+Readers see only what the highest manifest lists. Changes are laid beside the older rows, and
+those are rewritten only once the changes have grown to their size.
 """
 
 from __future__ import annotations
@@ -19,12 +19,11 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from acopio.functions.text import quoted
-from acopio.session import cores
 from acopio.sources import filesystem
 from acopio.sources.outputs import NULL_FOLDER, listing_per_core
 from acopio.sources.scratch import materialize_measured, scratch_scope
@@ -32,11 +31,13 @@ from acopio.sources.tables import local_table
 
 Change = Callable[[DataFrame], DataFrame]
 Folders = set[str]
+# Per folder, oldest first: each write's id, bytes, and the low and high end of its ordered column.
+Writes = dict[str, list[dict]]
 
 # Keeps a folder's name under the usual limit of 255 bytes.
 _NAME_CHARS = 56
-# From how many buckets on which period and how many writes per folder are the default.
-_GRAINS = ((1, "year", 1), (32, "month", 8), (512, "day", 32))
+_FIRST_BUCKETS = 4
+_FEWEST_WRITES_TO_COMPACT = 4
 
 
 @dataclass(frozen=True)
@@ -44,16 +45,16 @@ class StoredTable:
     """A table's name, columns and division into folders.
 
     ``folders`` maps each level's name, which is not a column, to a SQL expression whose values
-    need no escaping in a path: see ``bucket_of``, ``period_of`` and ``name_of``. ``even`` says
-    that no folder can grow far beyond the others, so one task may write each. A table that is
-    merged into has ``combine``, which reduces any rows of the table to one per key.
+    need no escaping in a path: see ``bucket_of``, ``period_of`` and ``name_of``. ``combine``
+    reduces any rows of the table to one per key, and so makes appending an upsert. ``ordered_by``
+    names an integer or text column that is never null and tends to rise; see ``Snapshot.near``.
     """
 
     name: str
     schema: str
     folders: Mapping[str, str] = field(default_factory=dict)
-    even: bool = False
     combine: Change | None = None
+    ordered_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -61,7 +62,7 @@ class StoredTable:
 
 
 def bucket_of(*expressions: str) -> str:
-    """A folder expression that deals values out over the store's buckets."""
+    """A folder expression that deals values out over buckets, which multiply as the table grows."""
     return f"pmod(xxhash64({', '.join(expressions)}), {{buckets}})"
 
 
@@ -84,34 +85,29 @@ def summing_by(*key: str) -> Change:
     return add_up
 
 
-def _new_manifest(spark: SparkSession) -> dict:
-    """A larger cluster stands for more data, which wants narrower folders, rewritten less often."""
+def _latest_manifest(spark: SparkSession, folder: str) -> dict:
+    """Manifests lie a thousand to a folder, so that finding the last one stays cheap."""
+    for thousand in reversed(filesystem.list_names(spark, folder)):
+        if names := filesystem.list_names(spark, f"{folder}/{thousand}"):
+            return json.loads(filesystem.read_text(spark, f"{folder}/{thousand}/{names[-1]}"))
+    period = spark.conf.get("spark.acopio.store.period", "month")
+    return {"version": 0, "period": period, "properties": {}, "buckets": {}, "tables": {}}
 
-    def chosen(name: str, default: object) -> str:
-        return spark.conf.get(f"spark.acopio.store.{name}", str(default))
 
-    buckets = int(chosen("buckets", cores(spark)))
-    _, period, writes = max(grain for grain in _GRAINS if grain[0] <= buckets)
-    grain = {
-        "buckets": buckets,
-        "period": chosen("period", period),
-        "writes_per_folder": int(chosen("writesPerFolder", writes)),
-    }
-    return {"version": 0, "grain": grain, "properties": {}, "tables": {}}
+def _ends(table: StoredTable) -> dict[str, Column]:
+    ordered = F.col(table.ordered_by) if table.ordered_by else F.lit(0)
+    return {"low": F.min(ordered), "high": F.max(ordered)}
 
 
 class Snapshot:
     """The tables of a store as of its latest manifest.
 
-    A new store takes its ``buckets``, ``period`` and ``writesPerFolder`` from the settings under
-    ``spark.acopio.store``, or else from the number of cores, and keeps them.
+    A new store takes its period from ``spark.acopio.store.period``, by default a month.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        names = filesystem.list_names(spark, f"{root}/manifests")
-        latest = names and filesystem.read_text(spark, f"{root}/manifests/{names[-1]}")
-        self._manifest = json.loads(latest) if latest else _new_manifest(spark)
+        self._manifest = _latest_manifest(spark, f"{root}/manifests")
 
     @property
     def version(self) -> int:
@@ -125,106 +121,138 @@ class Snapshot:
 
     def read(self, table: StoredTable, folders: Folders | None = None) -> DataFrame:
         """A table's rows, or only those in some of its ``folders``."""
-        chosen = {
-            folder: writes
-            for folder, writes in self._writes(table).items()
-            if folders is None or folder in folders
-        }
-        paths = [self._path(table.name, w, folder) for folder in chosen for w in chosen[folder]]
-        if not paths:
-            return local_table(self.spark, [], table.schema)
-        with listing_per_core(self.spark):
-            rows = self.spark.read.schema(table.schema).parquet(*paths)
-        return table.combine(rows) if table.combine and len(paths) > len(chosen) else rows
+        return self._scan(table, self._writes_in(table, folders))
 
     def locate(self, table: StoredTable, rows: DataFrame) -> tuple[DataFrame, Folders]:
         """Compute ``rows`` once, and find the folders of ``table`` in which they would lie."""
-        parts = (
-            F.concat(F.lit(f"/{level}="), F.coalesce(value.cast("string"), F.lit(NULL_FOLDER)))
-            for level, value in self._levels(table).items()
-        )
-        rows, found = materialize_measured(rows, folders=F.collect_set(F.concat(F.lit(""), *parts)))
+        rows, found = materialize_measured(rows, folders=self._folders_of_rows(table))
         return rows, set(found["folders"])
 
+    def near(self, table: StoredTable, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Compute ``rows`` once, and read the stored rows in their folders and ordered range.
+
+        A write that lies wholly outside the range is not opened. In the others, which are sorted,
+        the range reaches the scan as a filter.
+        """
+        rows, found = materialize_measured(
+            rows, folders=self._folders_of_rows(table), **_ends(table)
+        )
+        low, high = found["low"], found["high"]
+        overlapping = {
+            folder: [write for write in writes if write["low"] <= high and write["high"] >= low]
+            for folder, writes in self._writes_in(table, set(found["folders"])).items()
+        }
+        stored = self._scan(table, overlapping)
+        return rows, stored.where(F.col(table.ordered_by).between(F.lit(low), F.lit(high)))
+
     def live_paths(self) -> list[str]:
         """The data folders in use. Others under ``tables`` serve only readers of old versions."""
-        return [
-            self._path(name, write, folder)
-            for name, folders in self._manifest["tables"].items()
-            for folder, writes in folders.items()
-            for write in writes
-        ]
+        tables = self._manifest["tables"].items()
+        return [path for name, writes in tables for path in self._paths(name, writes)]
 
-    def _path(self, name: str, write: str, folder: str = "") -> str:
-        return f"{self.root}/tables/{name}/{write}{folder}"
+    def _paths(self, name: str, writes: Writes) -> list[str]:
+        home = f"{self.root}/tables/{name}"
+        return [f"{home}/{write['id']}{folder}" for folder in writes for write in writes[folder]]
+
+    def _scan(self, table: StoredTable, writes: Writes) -> DataFrame:
+        paths = self._paths(table.name, writes)
+        if not paths:
+            return local_table(self.spark, [], table.schema)
+        with listing_per_core(self.spark):
+            rows = self.spark.read.schema(table.schema).parquet(*paths)
+        return table.combine(rows) if table.combine and max(map(len, writes.values())) > 1 else rows
 
-    def _writes(self, table: StoredTable) -> dict[str, list[str]]:
+    def _writes(self, table: StoredTable) -> Writes:
         return self._manifest["tables"].setdefault(table.name, {})
 
+    def _writes_in(self, table: StoredTable, folders: Folders | None) -> Writes:
+        writes = self._writes(table)
+        return {folder: writes[folder] for folder in writes if folders is None or folder in folders}
+
+    def _buckets(self, table: StoredTable) -> int:
+        return self._manifest["buckets"].get(table.name, _FIRST_BUCKETS)
+
     def _levels(self, table: StoredTable) -> dict[str, Column]:
-        grain = self._manifest["grain"]
+        grain = {"buckets": self._buckets(table), "period": self._manifest["period"]}
         return {level: F.expr(value.format(**grain)) for level, value in table.folders.items()}
 
+    def _folders_of_rows(self, table: StoredTable) -> Column:
+        parts = (
+            F.concat(F.lit(f"/{level}="), F.coalesce(value.cast("string"), F.lit(NULL_FOLDER)))
+            for level, value in self._levels(table).items()
+        )
+        return F.collect_set(F.concat(F.lit(""), *parts))
+
 
 class Transaction(Snapshot):
     """A snapshot that can be changed and sees its own changes. Obtained from ``transaction``."""
 
     def append(self, table: StoredTable, rows: DataFrame, widen: Change | None = None) -> None:
-        """Add rows without reading or rewriting the stored ones.
+        """Add rows, one per key if the table combines them.
+
+        A folder's newest writes are compacted into one when they are several and the oldest is no
+        larger than the rest together. So a row is rewritten only when its surroundings double.
+        Buckets are doubled while they average over ``spark.acopio.store.folderBytes``, and writes
+        of that size are left alone if nothing could combine.
 
         ``widen`` turns ``rows`` into the table's rows after they have been shuffled to their
         folders, for rows that are cheaper to move in another form.
         """
-        levels = self._levels(table)
-        rows = rows.withColumns(levels)
-        if table.even:
-            rows = rows.repartition(cores(self.spark), *levels)
-        elif levels:
-            rows = rows.hint("rebalance", *levels)
-        rows = (widen(rows) if widen else rows).select(*map(quoted, table.columns), *levels)
-        write = uuid.uuid4().hex
-        rows.write.partitionBy(*levels).parquet(self._path(table.name, write))
-
-        folders = [""]
-        for _ in levels:
-            folders = [
-                f"{folder}/{name}"
-                for folder in folders
-                for name in filesystem.list_names(self.spark, self._path(table.name, write, folder))
-            ]
-        for folder in folders:
-            self._writes(table).setdefault(folder, []).append(write)
+        self._write(table, rows, widen)
+        limit = int(self.spark.conf.get("spark.acopio.store.folderBytes", str(2**30)))
+        writes = self._writes(table)
+        mean = sum(w["bytes"] for folder in writes for w in writes[folder]) // max(len(writes), 1)
+        if mean > limit and "{buckets}" in "".join(table.folders.values()):
+            self.rebucket(table, self._buckets(table) << (mean // limit).bit_length())
+            return
+        tails = {folder: _take_due(writes[folder], table, limit) for folder in writes}
+        if any(tails.values()):
+            self._write(table, self._scan(table, tails))
 
     def rewrite(self, table: StoredTable, change: Change, folders: Folders | None = None) -> None:
         """Replace the rows of ``read(table, folders)`` by what ``change`` makes of them."""
-        rows, writes = change(self.read(table, folders)), self._writes(table)
-        for folder in list(writes if folders is None else folders):
-            writes.pop(folder, None)
-        self.append(table, rows)
-
-    def merge(self, table: StoredTable, rows: DataFrame, folders: Folders | None = None) -> None:
-        """Upsert ``rows``, one per key. Pass their ``folders`` if ``locate`` has found them.
-
-        A few scattered rows should not cost a rewrite of a large table. So a folder is rewritten
-        only when it holds the store's full number of writes. Until then new rows are laid beside
-        the old ones, and ``read`` combines them.
-        """
-        limit = self._manifest["grain"]["writes_per_folder"]
-        full = {folder for folder, writes in self._writes(table).items() if len(writes) >= limit}
-        if not full:
-            self.append(table, rows)
-            return
-        if folders is None and table.folders:
-            rows, folders = self.locate(table, rows)
-        due = full if folders is None else full & folders
-        self.rewrite(table, lambda stored: table.combine(stored.unionByName(rows)), due)
+        rows = change(self.read(table, folders))
+        for folder in self._writes_in(table, folders):
+            del self._writes(table)[folder]
+        self._write(table, rows)
+
+    def rebucket(self, table: StoredTable, buckets: int) -> None:
+        """Deal a table out anew. Before a first large load, this spares writing it twice."""
+        self._manifest["buckets"][table.name] = buckets
+        self.rewrite(table, lambda rows: rows)
+
+    def _write(self, table: StoredTable, rows: DataFrame, widen: Change | None = None) -> None:
+        """Rebalancing gives a small folder one file and splits a large one over many tasks."""
+        levels, ends, write = self._levels(table), Observation(), {"id": uuid.uuid4().hex}
+        rows = rows.withColumns(levels).hint("rebalance", *levels) if levels else rows
+        rows = (widen(rows) if widen else rows).select(*map(quoted, table.columns), *levels)
+        rows = rows.observe(ends, *(end.alias(name) for name, end in _ends(table).items()))
+        if table.ordered_by:
+            rows = rows.sortWithinPartitions(*levels, table.ordered_by)
+        (path,) = self._paths(table.name, {"": [write]})
+        rows.write.partitionBy(*levels).parquet(path)
+        write |= ends.get
+        if write["low"] is not None:
+            for folder, size in filesystem.folder_sizes(self.spark, path, len(levels)).items():
+                self._writes(table).setdefault(folder, []).append(write | {"bytes": size})
 
     def _commit(self) -> None:
         self._manifest["version"] += 1
-        path = f"{self.root}/manifests/{self.version:010d}.json"
+        path = "{}/manifests/{:07d}/{:03d}.json".format(self.root, *divmod(self.version, 1000))
         filesystem.write_text(self.spark, path, json.dumps(self._manifest))
 
 
+def _take_due(writes: list[dict], table: StoredTable, limit: int) -> list[dict]:
+    """Remove from a folder's list, and return, the longest tail that is due for compaction."""
+    newer = sum(write["bytes"] for write in writes)
+    for first, write in enumerate(writes[: 1 - _FEWEST_WRITES_TO_COMPACT]):
+        newer -= write["bytes"]
+        if write["bytes"] <= newer and (table.combine or write["bytes"] + newer <= limit):
+            due, writes[first:] = writes[first:], []
+            return due
+    return []
+
+
 @contextmanager
 def transaction(spark: SparkSession, root: str) -> Iterator[Transaction]:
     """Change a store. Nothing shows unless the block succeeds and nobody else committed first."""

@@ -43,6 +43,7 @@ SETTLED_VERSIONS = StoredTable(
     "currency string, response string, merchant string, versions bigint",
     TRANSACTIONS.folders,
     combine=latest_versions,
+    ordered_by="txn_ref",
 )
 MERCHANT_TOTALS = StoredTable(
     "merchant_totals",
@@ -76,7 +77,7 @@ def start_batch_ingest(
 ) -> StreamingQuery:
     """Append the records of each file in a ``watch_latin1_files`` stream to the wide table.
 
-    Large files spread best over the tasks if the session has ``latin1.SPLIT_SETTINGS``.
+    Large files spread best over the tasks if the stream is started within ``steady_splits``.
     """
 
     def append(store: Transaction, batch: DataFrame) -> None:
@@ -106,14 +107,14 @@ def start_merchant_totals(
         )
 
     def update(store: Transaction, batch: DataFrame) -> None:
-        arriving, folders = store.locate(SETTLED_VERSIONS, current_transactions(batch, *values))
-        before = store.read(SETTLED_VERSIONS, folders).join(arriving, "txn_ref", "left_semi")
+        arriving, stored = store.near(SETTLED_VERSIONS, current_transactions(batch, *values))
+        before = stored.join(arriving, "txn_ref", "left_semi")
         after = latest_versions(before.unionByName(arriving))
         changes = _add_up_totals(contribution(after, 1).unionByName(contribution(before, -1)))
         in_parallel(
             store.spark,
-            lambda: store.merge(MERCHANT_TOTALS, changes),
-            lambda: store.merge(SETTLED_VERSIONS, arriving, folders),
+            lambda: store.append(MERCHANT_TOTALS, changes),
+            lambda: store.append(SETTLED_VERSIONS, arriving),
         )
 
     return feed_store(lines, store_dir, update, interval)

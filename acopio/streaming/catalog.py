@@ -6,31 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from acopio.catalog.pages import ANSWER, CATALOG, SEARCH, page_offsets
+from acopio.catalog.pages import ANSWER, CATALOG, SEARCH, useful_answers
 from acopio.catalog.stores import LISTING_SCHEMA
 from acopio.catalog.tracks import current_catalogs, latest_listings, of_latest_run
 from acopio.functions.calendar import hour_start
 from acopio.operators.joins import lookup
 from acopio.session import in_parallel
 from acopio.sources.scratch import materialize_measured
-from acopio.sources.store import StoredTable, Transaction, bucket_of, period_of
-from acopio.streaming.feed import feed_store
+from acopio.sources.store import StoredTable, Transaction, name_of, period_of, summing_by
+from acopio.streaming.feed import feed_store, first_sightings
+
+_ANSWER_KEY = "run_id bigint, country string, genre string, page_offset int, attempt int"
 
 SUCCESSES = StoredTable(
-    "successes",
-    "run_id bigint, country string, genre string, page_offset int, attempt int, "
-    "http_status int, body string",
-    {"bucket": bucket_of("run_id")},
+    "successes", f"{_ANSWER_KEY}, http_status int, body string", ordered_by="run_id"
 )
 PUBLISHED_CATALOGS = StoredTable(
-    "catalogs", f"country string, genre string, place int, run_id bigint, {LISTING_SCHEMA}"
+    "catalogs",
+    f"country string, genre string, place int, run_id bigint, {LISTING_SCHEMA}",
+    {"market": name_of("country")},
 )
+SEEN_ANSWERS = StoredTable("seen_answers", _ANSWER_KEY, ordered_by="run_id")
 REQUEST_HEALTH = StoredTable(
     "request_health",
     "country string, hour_start timestamp_ntz, answers bigint, succeeded bigint, "
     "rate_limited bigint, unauthorized bigint, failed bigint, retries bigint",
     {"period": period_of("hour_start")},
-    even=True,
+    combine=summing_by("country", "hour_start"),
 )
 
 
@@ -39,25 +41,28 @@ def start_catalog_refresh(
 ) -> StreamingQuery:
     """Keep the latest finished search with tracks, per market and genre, in ``PUBLISHED_CATALOGS``.
 
-    Each batch judges the searches it touches anew, from all their pages so far. Older searches
-    are read only in the rare case that a late answer with a lower attempt overturns a published
-    search, and its catalog has to fall back.
+    Each batch judges the searches it touches anew, from all their pages so far, and rewrites only
+    their markets. Older runs are read only in the rare case that a late answer with a lower attempt
+    overturns a published search, and its catalog has to fall back; for that their pages are kept.
     """
 
     def update(store: Transaction, batch: DataFrame) -> None:
-        (touched, folders), _ = in_parallel(
+        batch, earlier = store.near(SUCCESSES, batch.select(*SUCCESSES.columns))
+        (touched, markets), _ = in_parallel(
             store.spark,
-            lambda: store.locate(SUCCESSES, batch.select(*SEARCH).distinct()),
+            lambda: store.locate(PUBLISHED_CATALOGS, batch.select(*SEARCH).distinct()),
             lambda: store.append(SUCCESSES, batch),
         )
-        published = store.read(PUBLISHED_CATALOGS)
-        pages = lookup(store.read(SUCCESSES, folders), touched, SEARCH, "left_semi")
-        standing = published.join(touched, SEARCH, "left_anti")
-        latest = of_latest_run(standing.unionByName(latest_listings(pages)))
-        store.rewrite(PUBLISHED_CATALOGS, lambda before: _with_fallbacks(store, before, latest))
+        pages = lookup(earlier, touched, SEARCH, "left_semi").unionByName(batch)
+
+        def republish(published: DataFrame) -> DataFrame:
+            standing = published.join(touched, SEARCH, "left_anti")
+            latest = of_latest_run(standing.unionByName(latest_listings(pages)))
+            return _with_fallbacks(store, published, latest)
+
+        store.rewrite(PUBLISHED_CATALOGS, republish, markets)
 
-    useful = (F.col("http_status") == 200) & F.col("page_offset").isin(*page_offsets())
-    return feed_store(answers.where(useful), store_dir, update, interval)
+    return feed_store(useful_answers(answers), store_dir, update, interval)
 
 
 def _with_fallbacks(store: Transaction, published: DataFrame, latest: DataFrame) -> DataFrame:
@@ -78,31 +83,22 @@ def _with_fallbacks(store: Transaction, published: DataFrame, latest: DataFrame)
 def start_request_health(
     answers: DataFrame, store_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Count answers by kind per market and hour into ``REQUEST_HEALTH``; a repeat counts once.
-
-    Spark's state store holds the keys seen and the running counts. Each batch delivers the hours
-    that changed, which replace their stored rows.
-    """
-    hourly = (
-        answers.select(*ANSWER, "fetched_at", "http_status")
-        .dropDuplicates(ANSWER)
-        .groupBy("country", hour_start("fetched_at").alias("hour_start"))
-        .agg(
-            F.count("*").alias("answers"),
-            F.expr("count_if(http_status = 200) AS succeeded"),
-            F.expr("count_if(http_status = 429) AS rate_limited"),
-            F.expr("count_if(http_status = 401) AS unauthorized"),
-            F.expr("count(*) - count_if(http_status IN (200, 429, 401)) AS failed"),
-            F.expr("count_if(attempt > 1) AS retries"),
-        )
-    )
+    """Count answers by kind per market and hour into ``REQUEST_HEALTH``; a repeat counts once."""
 
     def update(store: Transaction, batch: DataFrame) -> None:
-        changed, folders = store.locate(REQUEST_HEALTH, batch)
-
-        def exchange(stored: DataFrame) -> DataFrame:
-            return stored.join(changed, ["country", "hour_start"], "left_anti").unionByName(changed)
-
-        store.rewrite(REQUEST_HEALTH, exchange, folders)
+        hourly = (
+            first_sightings(store, SEEN_ANSWERS, batch)
+            .groupBy("country", hour_start("fetched_at").alias("hour_start"))
+            .agg(
+                F.count("*").alias("answers"),
+                F.expr("count_if(http_status = 200) AS succeeded"),
+                F.expr("count_if(http_status = 429) AS rate_limited"),
+                F.expr("count_if(http_status = 401) AS unauthorized"),
+                F.expr("count(*) - count_if(http_status IN (200, 429, 401)) AS failed"),
+                F.expr("count_if(attempt > 1) AS retries"),
+            )
+        )
+        store.append(REQUEST_HEALTH, hourly)
 
-    return feed_store(hourly, store_dir, update, interval)
+    needed_columns = answers.select(*ANSWER, "fetched_at", "http_status")
+    return feed_store(needed_columns, store_dir, update, interval)

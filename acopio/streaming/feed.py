@@ -7,19 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from acopio.session import cores, default_settings
 from acopio.sources.latin1 import decoded_lines
-from acopio.sources.store import Snapshot, Transaction, transaction
+from acopio.sources.store import StoredTable, Transaction, transaction
 from acopio.sources.tables import SCHEMAS
 
-# State that is never expired belongs on disk, and a batch should save only what it changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.option("recursiveFileLookup", "true")
@@ -46,7 +37,7 @@ def feed_store(
     apply: Callable[[Transaction, DataFrame], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Call ``apply`` in one transaction per micro-batch of new or updated rows.
+    """Call ``apply`` in one transaction per micro-batch of new rows.
 
     The query runs every ``interval``, such as ``"1 minute"``; without one, it takes what has
     landed and ends. After a stop Spark offers the last batch again. Its number is committed with
@@ -54,23 +45,23 @@ def feed_store(
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id <= Snapshot(spark, store_dir).properties.get("batch_id", -1):
-            # Stateful operators save their state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with transaction(spark, store_dir) as store:
-            apply(store, batch)
-            store.properties["batch_id"] = batch_id
+        with transaction(batch.sparkSession, store_dir) as store:
+            if batch_id > store.properties.get("batch_id", -1):
+                apply(store, batch)
+                store.properties["batch_id"] = batch_id
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store_dir}/checkpoint")
-        .trigger(**trigger)
-        .foreachBatch(commit)
-    )
-    # State keeps its first number of partitions for good, so Spark's default of 200 won't do.
-    partitions = {"spark.sql.shuffle.partitions": str(cores(stream.sparkSession))}
-    with default_settings(stream.sparkSession, _STATE_SETTINGS | partitions):
-        return writer.start()
+    writer = stream.writeStream.option("checkpointLocation", f"{store_dir}/checkpoint")
+    return writer.trigger(**trigger).foreachBatch(commit).start()
+
+
+def first_sightings(store: Transaction, seen: StoredTable, rows: DataFrame) -> DataFrame:
+    """The distinct ``rows`` whose key, the columns of ``seen``, is new; ``seen`` gains those keys.
+
+    No row is ever too late, so the keys must be kept for good. Unlike Spark's streaming state, a
+    table is not tied to the number of partitions with which the stream first ran.
+    """
+    rows, earlier = store.near(seen, rows.distinct())
+    fresh = rows.join(earlier, seen.columns, "left_anti")
+    store.append(seen, fresh)
+    return fresh

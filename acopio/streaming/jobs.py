@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from acopio.batch.layout import sheet_fields
+from acopio.sources.latin1 import steady_splits
+from acopio.sources.outputs import listing_per_core
 from acopio.sources.tables import read_tables
 from acopio.streaming import batch, catalog, sales
 from acopio.streaming.feed import watch_latin1_files, watch_table
@@ -36,5 +38,6 @@ def start_stream(
     fixed = read_tables(spark, data_dir, *fixed_names)
     if landing_table is None:
         text = watch_latin1_files(spark, landing_dir)
-        return start(text, sheet_fields(*fixed), store_dir, interval)
+        with steady_splits(spark), listing_per_core(spark):
+            return start(text, sheet_fields(*fixed), store_dir, interval)
     return start(watch_table(spark, landing_dir, landing_table), *fixed, store_dir, interval)

@@ -15,7 +15,7 @@ from acopio.sales.star import dated, with_amount_and_city
 from acopio.session import in_parallel
 from acopio.sources.scratch import materialize
 from acopio.sources.store import StoredTable, Transaction, bucket_of, period_of, summing_by
-from acopio.streaming.feed import feed_store
+from acopio.streaming.feed import feed_store, first_sightings
 
 LATE_AFTER_DAYS = 7
 WINDOW_WEEKS = 4
@@ -25,16 +25,15 @@ CUSTOMER_SPEND = StoredTable(
     "id_cliente bigint, nombre string, ciudad string, num_compras bigint, "
     f"unidades_totales bigint, monto_total {MONEY}",
     {"bucket": bucket_of("id_cliente")},
-    even=True,
     combine=summing_by("id_cliente", "nombre", "ciudad"),
 )
 DAILY_REVENUE = StoredTable(
     "daily_revenue",
     f"ciudad string, fecha date, total_compras bigint, monto_total {MONEY}, late_sales bigint",
     {"period": period_of("fecha")},
-    even=True,
     combine=summing_by("ciudad", "fecha"),
 )
+SEEN_SALES = StoredTable("seen_sales", "load_id bigint, row_no bigint", ordered_by="load_id")
 WEEKLY_UNITS = StoredTable(
     "weekly_units",
     "week date, id_producto bigint, unidades_vendidas bigint, num_transacciones bigint",
@@ -59,7 +58,7 @@ def start_customer_spend(
 
     def update(store: Transaction, batch: DataFrame) -> None:
         spend = spend_by_customer(batch, products).join(customers, "id_cliente")
-        store.merge(CUSTOMER_SPEND, spend.select(*CUSTOMER_SPEND.columns))
+        store.append(CUSTOMER_SPEND, spend.select(*CUSTOMER_SPEND.columns))
 
     needed_columns = sales.select("id_cliente", "id_producto", "cantidad")
     return feed_store(needed_columns, store_dir, update, interval)
@@ -80,7 +79,7 @@ def start_daily_revenue(
     is_late = f"datediff(to_date(sent_at), fecha) > {LATE_AFTER_DAYS}"
 
     def update(store: Transaction, batch: DataFrame) -> None:
-        checked = materialize(validate_incoming(batch))
+        checked = materialize(validate_incoming(first_sightings(store, SEEN_SALES, batch)))
         totals = (
             with_amount_and_city(checked.where("status = 'accepted'"), customers, products)
             .groupBy("ciudad", "fecha")
@@ -92,11 +91,11 @@ def start_daily_revenue(
         )
         in_parallel(
             store.spark,
-            lambda: store.merge(DAILY_REVENUE, totals),
+            lambda: store.append(DAILY_REVENUE, totals),
             lambda: store.append(REJECTED_SALES, checked.where("status != 'accepted'")),
         )
 
-    return feed_store(incoming.dropDuplicates(["load_id", "row_no"]), store_dir, update, interval)
+    return feed_store(incoming, store_dir, update, interval)
 
 
 def start_top_products(
@@ -118,12 +117,12 @@ def start_top_products(
     def update(store: Transaction, batch: DataFrame) -> None:
         units = units_by_product(batch, F.trunc("fecha", "week").alias("week"))
         known = lookup(units, products.select("id_producto"), "id_producto", skew_of=batch)
-        weekly, folders = store.locate(WEEKLY_UNITS, known)
+        weekly = materialize(known)
         touched = weekly.select(windows_of_week).distinct()
         (weeks, needed), _ = in_parallel(
             store.spark,
             lambda: store.locate(WEEKLY_UNITS, touched.select("window_start", weeks_of_window)),
-            lambda: store.merge(WEEKLY_UNITS, weekly, folders),
+            lambda: store.append(WEEKLY_UNITS, weekly),
         )
         in_windows = lookup(store.read(WEEKLY_UNITS, needed), weeks, "week").drop("week")
         totals = summing_by("window_start", "id_producto")(in_windows)

@@ -7,6 +7,7 @@ import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -14,9 +15,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from acopio.cli import named_queries
 from acopio.sources.tables import SCHEMAS, local_table
 
-LARGE_STORE = {"spark.acopio.store.period": "day", "spark.acopio.store.writesPerFolder": 2}
+LARGE_STORE = {"spark.acopio.store.period": "day", "spark.acopio.store.folderBytes": 2500}
 # With these, small inputs take the paths meant for large ones: shuffles, slices, small folders.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -164,3 +166,12 @@ def layout(*fields: tuple, sheet: str = "Body") -> list[tuple]:
         (sheet, row_no, elm, "label", "10", *(rest or ["X"]), "A", first, last, 1)
         for row_no, (elm, first, last, *rest) in enumerate(rows, 1)
     ]
+
+
+def run_named(spark: SparkSession, names: Iterable[str], data_dir: str) -> dict[object, Future]:
+    """The rows of some of the named queries, run side by side."""
+
+    def run(name: str) -> list[tuple]:
+        return rows_of(named_queries()[name](spark.newSession(), data_dir))
+
+    return run_together({name: partial(run, name) for name in names})

@@ -9,12 +9,14 @@ import pytest
 from acopio.cli import named_queries
 from acopio.plain_sql import has_plain_sql, plain_sql
 from acopio.plans.catalog_export import catalog_export
+from acopio.plans.market_exports import catalog_market_exports
 from acopio.plans.sales_export import sales_report_export
 from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, run_together, session_with
 
 QUERIES = {
     **named_queries(),
     "catalog_export": catalog_export,
+    "catalog_market_exports": catalog_market_exports,
     "sales_report_export": sales_report_export,
 }
 # The tables and session settings of each case.

@@ -20,12 +20,13 @@ from acopio.batch.deliveries import control_totals, hold_back_unbalanced, sequen
 from acopio.batch.inference import infer_layout
 from acopio.batch.layout import Field, LayoutError, read_layout, sheet_fields
 from acopio.batch.payments import file_payment_exceptions
+from acopio.batch.repair import repair_encoding
 from acopio.batch.rewriting import read_fixed_width, write_fixed_width
 from acopio.batch.transactions import current_transactions, publish_typed_details
-from acopio.plans.batch_export import export_batches
+from acopio.plans.batch_export import export_batches, export_each_batch
 from acopio.sources.delimited import write_csv
 from acopio.sources.tables import read_tables
-from tests.support import batch, detail, framed, layout, rows_of, table
+from tests.support import AS_IF_LARGE, batch, detail, framed, layout, rows_of, table
 
 spans = st.tuples(st.integers(1, 14), st.integers(0, 6)).map(lambda s: Field("f", s[0], sum(s)))
 
@@ -97,23 +98,73 @@ def test_layout_faults_are_reported(spark, tmp_path, caplog):
         sheet_fields(workbook, "Tail")
 
 
-def test_rewritten_files_are_latin1_and_balance_also_across_volumes(spark, tmp_path):
-    details = [detail(n, cents=n, note="  señal") for n in range(1, 26)]
+def test_a_batch_from_many_partitions_is_rewritten_as_one_balanced_file(spark, tmp_path):
+    def expected(details: list[str]) -> bytes:
+        trailer = f"TR{len(details):09d}{sum(range(len(details) + 1)):+018d}"
+        texts = ["HD", *(line[:67].ljust(169) + "señal" for line in details), trailer]
+        return "".join(f"{text:180}\n" for text in texts).encode("latin-1")
+
+    details = [detail(n, cents=n, note="  señal") for n in range(1, 3000)]
     lines = table(spark, "batch_lines", framed(1, *details) + framed(2, details[0], " "))
     fields = [Field("head", 1, 67), Field("note", 170, 180)]
-    folder = write_fixed_width(lines, fields, str(tmp_path), lines_per_volume=2)
-
-    (small,) = Path(folder).glob("file_id=2/*/*.txt")
-    expected = ["HD", details[0][:67].ljust(169) + "señal", f"TR{1:09d}{1:+018d}"]
-    assert small.read_bytes() == "".join(f"{line:180}\n" for line in expected).encode("latin-1")
-    assert len(list(Path(folder).glob("file_id=1/*/*.txt"))) == 13
+    folder = write_fixed_width(lines.repartition(40), fields, str(tmp_path))
 
+    files = sorted(Path(folder).rglob("*.txt"))
+    assert [file.read_bytes() for file in files] == [expected(details), expected(details[:1])]
     written = read_fixed_width(spark, folder)
-    large = written.where("file_id = 1").select("line_no", F.substring("line_text", 1, 23))
-    assert rows_of(large)[1:-1] == [(n, line[:23]) for n, line in enumerate(details, 2)]
     assert rows_of(control_totals(written).select("status")) == [("balanced",)] * 2
 
 
+def test_each_file_gets_its_own_ordered_csv_and_all_are_reported(spark, configure, tmp_path):
+    def export(inputs: str, contents: dict[str, str], **options):
+        (tmp_path / inputs).mkdir()
+        for name, content in contents.items():
+            (tmp_path / inputs / name).write_text(content)
+        report = export_each_batch(spark, str(tmp_path / inputs), workbook, str(output), **options)
+        return rows_of(report.drop("path"))
+
+    def parts(file_id: str) -> list[list[str]]:
+        in_order = sorted(output.glob(f"file={file_id}/*.csv"))
+        return [part.read_text().splitlines() for part in in_order]
+
+    configure({**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": 300})
+    workbook, output = table(spark, "layout_rows", layout(("a", 1, 4))), tmp_path / "out"
+    values = [str(n * 37 % 1000) for n in range(300)]
+    small = "HD\nx\n \nx\nTR\n"
+    contents = {"big.txt": "\n".join(["HD", *values, "TR"]), "a+ b.txt": small, "c": small}
+    assert export("first", {**contents, "none.txt": "", "_hidden.txt": small}) == [
+        ("_hidden", "unread", 0),
+        ("a+ b", "written", 2),
+        ("big", "written", 300),
+        ("c", "written", 2),
+        ("none", "empty", 0),
+    ]
+    assert parts("a+ b") == [["file_id,source_line,campo_a", "a+ b,2,x", "a+ b,4,x"]]
+
+    export("second", {"big.txt": contents["big.txt"], "c": "HD\nTR\n"}, traceable=False)
+    assert len(parts("big")) > 1 and [line for part in parts("big") for line in part[1:]] == values
+    assert parts("c") == [] and len(parts("a+ b")) == 1
+
+
+def test_lines_sent_as_utf8_are_mended_only_if_they_then_fit(spark, tmp_path):
+    def as_sent(text: str) -> str:
+        return text.encode().decode("latin-1")
+
+    sent = [as_sent("ñu€7"), as_sent("ñu7"), "ñu 7", "ab\xc0\xaf7", "ab\xed\xa0\x807", "Ã±u€7"]
+    lines = table(spark, "batch_lines", framed(1, *sent))
+    stored = repair_encoding(lines, [Field("a", 1, 3), Field("b", 4, 4)], str(tmp_path))
+    assert rows_of(stored.drop("file_id")) == [
+        (2, "ñu€", "7", "repaired", 2),
+        (3, "Ã±u", "7", "suspect", 0),
+        (4, "ñu", "7", "unchanged", 0),
+        (5, "ab\xc0", "\xaf", "unchanged", 0),
+        (6, "ab\xed", "", "unchanged", 0),
+        (7, "Ã±u", "€", "unchanged", 0),
+    ]
+    review = spark.read.parquet(str(tmp_path / "review_lines")).select("status", "line_text")
+    assert rows_of(review) == [("repaired", sent[0]), ("suspect", sent[1])]
+
+
 def test_repeats_of_different_depth_form_one_range(spark):
     numbers = [3, 3, 4, 4, 4, 5, 9_999_999, 0]
     lines = table(spark, "batch_lines", batch(1, *(detail(1, seq=n) for n in numbers)))
@@ -183,6 +234,18 @@ def test_an_inferred_layout_can_drive_the_other_jobs(spark):
     assert [row.formato for row in pictures] == ["X(4)", "9(6)"] * 6
 
 
+def test_trimmed_lines_give_the_layout_of_padded_ones(spark):
+    def proposal(texts):
+        return rows_of(infer_layout(table(spark, "batch_lines", framed(1, *texts))))
+
+    pick, (lines, fields) = random.Random(5), coded_lines(900)
+    padded = [line + pick.choice(["", "", "", "CU", "ALFA", "BETO"]).ljust(4) for line in lines]
+    trimmed = proposal(line.rstrip() for line in padded)
+    assert trimmed == proposal(padded)
+    spans = [row[5:7] for row in trimmed if row[0] == "Body"]
+    assert spans == [*(field[1:] for field in fields), (61, 64)]
+
+
 def test_inference_recovers_most_of_the_sample_workbook(spark, data_dirs):
     lines, workbook = read_tables(spark, data_dirs["sample"], "batch_lines", "layout_rows")
     declared = {field.pos_ini for field in sheet_fields(workbook)}

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from acopio.catalog.pages import page_cutoff
-from acopio.catalog.runs import resume_requests, with_fault
+from acopio.catalog.runs import field_completeness, resume_requests, with_fault
 from acopio.catalog.tracks import (
     TRACK_VALUES,
     current_catalogs,
@@ -105,6 +105,42 @@ def test_wrongly_typed_values_break_neither_the_job_nor_the_search(spark):
     assert {("7", None), ("Sound", 50)} <= set(entries)
 
 
+def test_a_body_is_readable_exactly_when_python_reads_it_as_one_object(spark):
+    def is_object(body: str) -> bool:
+        try:
+            return isinstance(json.loads(body), dict)
+        except ValueError:
+            return False
+
+    # The malformed bodies are made up for the test.
+    tails = ["", " \n", ',"x":1', ',"closed":true} junk', ",{}", "]", "]}", '],"x":[{}', ",[1", "}"]
+    mistyped = page([{"name": "T", "artists": 5}], total=1)
+    bodies = [sound + tail for sound in (page([track()], 1), mistyped, "{}") for tail in tails]
+    bodies += ["", "null", "[]", "[{}]", '""', "5", "{'a': 1}", '{"a": 1,}', '{"a" 1}', '{"a": 01}']
+    bodies += [mistyped[:cut] for cut in range(len(mistyped))]
+    bodies += [mistyped[:cut] + mistyped[cut + 1 :] for cut in range(len(mistyped))]
+    rows = [answer(body, run=n) for n, body in enumerate(bodies)]
+    answers = table(spark, "search_pages", rows + [answer("{}", 10, run=row[0]) for row in rows])
+    runs = table(spark, "search_runs", [(n, NOON, "CO", ["pop"]) for n in range(len(bodies))])
+    unreadable = [body for body in bodies if not is_object(body)]
+    for found in (
+        page_cutoff(answers).where("outcome = 'broken'"),
+        with_fault(answers).where("reason = 'bad_json'"),
+        resume_requests(runs, answers),
+    ):
+        assert [bodies[run] for (run,) in rows_of(found.select("run_id"))] == unreadable
+    assert not {bodies[row.run_id] for row in track_entries(answers).collect()} & set(unreadable)
+
+
+def test_a_repeated_key_deep_in_an_item_loses_no_entry(spark):
+    items = [{"name": "0", "x": "X"}, {"name": "", "album": "X"}, {"other": "X"}]
+    body = page(items, total=3).replace('"X"', '{"a": 1, "a": 2}')
+    answers = table(spark, "search_pages", [answer(body), answer(page([]), 10)])
+    assert track_entries(answers).count() == 3
+    counts = {row.field_name: row[2:6] for row in field_completeness(answers).collect()}
+    assert (counts["name"], counts["album"]) == ((3, 1, 0, 1), (3, 2, 0, 0))
+
+
 def test_only_pages_before_the_end_of_a_search_are_requested_again(spark):
     answers = [
         answer(FULL),

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from acopio.batch.ingest import LOADED_FILES, ingest_deliveries
+from acopio.batch.ingest import LOADED_FILES, ingest_deliveries, records_table
 from acopio.batch.layout import Field, sheet_fields
 from acopio.batch.records import field_values, joined_values
 from acopio.batch.transactions import upsert_transactions
+from acopio.catalog.history import record_history
 from acopio.catalog.stores import refresh_catalogs, upsert_tracks
 from acopio.operators.increments import pending_increments
 from acopio.plain_sql import plain_sql
 from acopio.sales import loading
 from acopio.sources.store import Snapshot, Transaction
 from acopio.sources.tables import local_table, read_table, read_tables
-from tests.support import assert_same_rows, framed, rows_of, run_sql, table
+from tests.support import assert_same_rows, detail, framed, rows_of, run_sql, table
 
 
 def ingest(files, store_dir, data_dir):
@@ -45,6 +49,7 @@ def alone(job):
 JOBS = {
     "catalog_refresh": (alone(refresh_catalogs), "search_pages", "run_id = 2"),
     "catalog_track_upsert": (alone(upsert_tracks), "search_pages", "run_id = 2"),
+    "catalog_listing_history": (alone(record_history), "search_pages", "run_id = 2"),
     "batch_transaction_upsert": (alone(upsert_transactions), "batch_lines", "file_id = 3"),
     "batch_incremental_ingest": (ingest, "batch_files", "file_id IN (3, 9)"),
     "sales_city_month_merge": (merge, "ventas_carga", "load_id > 9"),
@@ -91,3 +96,35 @@ def test_the_file_ledger_counts_the_records_of_replaced_and_empty_files_too(spar
     assert rows_of(stored) == [("a", 2, 1, "z")]
     ledger = Snapshot(spark, str(tmp_path)).read(LOADED_FILES).select("file_id", F.col("records"))
     assert rows_of(ledger) == [(0, 2), (1, 1), (2, 1), (3, 0)]
+
+
+def test_a_redelivery_rewrites_no_other_file_until_most_records_are_replaced(spark, tmp_path):
+    def load(last_file: int):
+        current = ingest_deliveries(files.where(f"file_id <= {last_file}"), lines, fields, store, 1)
+        stored = Snapshot(spark, store).read(records_table(fields))
+        return sorted(row.file_id for row in current.collect()), stored
+
+    fields, store = [Field("value", 1, 1)], str(tmp_path)
+    delivered = [(n, name, None, None, None) for n, name in enumerate("abcab")]
+    files = table(spark, "batch_files", delivered)
+    lines = table(spark, "batch_lines", [line for n in range(5) for line in framed(n, "x")])
+    _, first = load(2)
+    current, second = load(3)
+    assert current == [1, 2, 3] and set(first.inputFiles()) < set(second.inputFiles())
+    current, third = load(4)
+    assert current == sorted(row.file_id for row in third.collect()) == [2, 3, 4]
+
+
+def test_transactions_fill_their_folders_evenly_and_a_correction_rewrites_none(
+    spark, data_dirs, tmp_path
+):
+    lines = read_table(spark, data_dirs["sample"], "batch_lines")
+    stored = upsert_transactions(lines, str(tmp_path), increments=1)
+    sources = stored.select(F.input_file_name()).collect()
+    per_folder = Counter(Path(source).parent for (source,) in sources)
+    assert len(per_folder) > 1 and max(per_folder.values()) < 1.2 * min(per_folder.values())
+
+    correction = table(spark, "batch_lines", framed(2**62, detail(stored.first().txn_ref, cents=7)))
+    corrected = upsert_transactions(correction, str(tmp_path))
+    (added,) = set(corrected.inputFiles()) ^ set(stored.inputFiles())
+    assert spark.read.parquet(added).count() == 1 and corrected.count() == stored.count()

@@ -7,10 +7,11 @@ import re
 import pytest
 
 from acopio.batch.layout import Field
-from acopio.batch.records import record_lines
+from acopio.batch.records import record_lines, without_first_and_last
 from acopio.catalog.tracks import latest_listings
 from acopio.cli import named_queries
-from acopio.sources.tables import read_table
+from acopio.sales.customers import _one_edit_links
+from acopio.sources.tables import local_table, read_table
 
 
 @pytest.fixture
@@ -34,6 +35,11 @@ def test_ranking_all_searches_takes_one_shuffle_and_one_full_parse(plan):
     assert "Python" not in ranked and "Arrow" not in ranked
 
 
+def test_only_successful_pages_within_the_budget_are_read(plan):
+    (pushed,) = re.findall("PushedFilters: .*", plan("catalog_flatten"))
+    assert "EqualTo(http_status,200)" in pushed and "In(page_offset, [0,10,20,30,40])" in pushed
+
+
 def test_the_market_filter_reaches_the_scan_and_old_runs_are_dropped_early(spark, data_dirs, plan):
     answers = read_table(spark, data_dirs["sample"], "search_pages").where("country = 'CO'")
     current = plan(latest_listings(answers))
@@ -48,6 +54,29 @@ def test_lines_are_not_shuffled_to_lose_their_header_and_trailer(spark, data_dir
     assert "Exchange" not in streamed and "line_text" not in broadcast
 
 
+def test_with_too_many_files_to_broadcast_only_sifted_lines_are_shuffled(
+    spark, data_dirs, plan, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    lines = read_table(spark, data_dirs["sample"], "batch_lines")
+    records = plan(without_first_and_last(lines))
+    (below_shuffle,) = re.findall(r"Exchange hashpartitioning.*\n.*line_text.*\n(.*)", records)
+    assert "Filter" in below_shuffle and "_bits" in below_shuffle
+
+
+def test_cities_are_ranked_in_one_pass_after_their_sales_are_added_up(plan):
+    ranking = plan("sales_city_ranking")
+    assert ranking.count("ventas.parquet") == 1
+    assert re.search(r"Exchange SinglePartition.*\n.*HashAggregate\(keys=\[ciudad", ranking)
+
+
+def test_the_cuts_of_names_are_shuffled_without_their_text(spark, plan):
+    schema = "edad bigint, city string, name string, first_id bigint"
+    links = plan(_one_edit_links(local_table(spark, [(1, "cali", "ana", 1)], schema)))
+    shuffled = re.search(r"Exchange hashpartitioning\(hash#\d+L, \d+\).*\n.*Project (.*)", links)
+    assert re.fullmatch(r"\[first_id#\d+L, cut#\d+, xxhash64\(.*\) AS hash#\d+L\]", shuffled[1])
+
+
 def test_top_products_reads_two_columns_and_never_sorts_everything(plan):
     top = plan("sales_top_products")
     assert "ReadSchema: struct<id_producto:bigint,cantidad:bigint>" in top
@@ -57,7 +86,6 @@ def test_top_products_reads_two_columns_and_never_sorts_everything(plan):
 @pytest.mark.parametrize(
     "name",
     [
-        "sales_city_ranking",
         "sales_customer_scores",
         "sales_product_abc",
         "sales_revenue_cube",

@@ -33,6 +33,15 @@ def test_a_restart_redoes_only_the_job_that_failed(spark, inputs, tmp_path):
     assert (len(counts), counts["transacciones"], counts["rock"]) == (9, 2, 10)
 
 
+def test_another_market_is_not_skipped_and_does_not_mix_with_the_first(spark, inputs, tmp_path):
+    namibia = replace(inputs, country="NA")
+    for wanted, ran in ((inputs, True), (namibia, True), (namibia, False)):
+        assert bool(run_jobs(spark, wanted, str(tmp_path), "catalog_export")) == ran
+    for market in ("CO", "NA"):
+        (part,) = tmp_path.glob(f"catalog_export/{market}/pop/*.csv")
+        assert part.read_text("utf-8").endswith(f",pop,{market}\n")
+
+
 def test_an_unknown_job_is_refused(spark, inputs, tmp_path):
     with pytest.raises(ValueError, match="choose one of"):
         run_jobs(spark, inputs, str(tmp_path), "everything")
@@ -61,6 +70,14 @@ def test_the_command_line_runs_jobs_and_queries(spark, cli, inputs, tmp_path, ca
     assert "sales_city_ranking" in capsys.readouterr().out
 
 
+def test_the_command_line_exports_markets_and_single_files(cli, inputs, tmp_path, capsys):
+    folders = ["--data", inputs.data_dir, "--output", str(tmp_path / "out")]
+    assert cli(["markets", *folders, "--country", "NA", "--genre", "pop"]) == 0
+    assert capsys.readouterr().out.split()[:2] == ["market=NA/catalog=pop", "2"]
+    assert cli(["convert", *folders, "--batch-files", inputs.batch_files]) == 0
+    assert capsys.readouterr().out.split()[:2] == ["written", "2"]
+
+
 def test_the_command_line_runs_a_stream_and_reports_missing_tables(spark, cli, inputs, tmp_path):
     write_rows(tmp_path / "landing" / "first", "ventas", [(1, 1, 1, None, 2)])
     folders = ["--landing", str(tmp_path / "landing"), "--store", str(tmp_path / "store")]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
+from itertools import combinations
+from os.path import commonprefix
 from pathlib import Path
 
 import pytest
@@ -10,6 +13,7 @@ import pytest
 from acopio.plain_sql import plain_sql
 from acopio.plans.sales_export import export_reports
 from acopio.sales import queries, reports
+from acopio.sales.customers import identity_clusters
 from acopio.sales.facts import audit_integrity, publish_fact_table, rebuild_fact_month
 from acopio.sales.loading import PrimaryKeyError, load_star
 from acopio.sales.star import STAR
@@ -42,6 +46,23 @@ def test_cities_with_equal_revenue_share_a_rank_and_unpriced_sales_lower_the_tic
     ]
 
 
+def test_identity_clusters_equal_those_of_comparing_every_two_names(spark):
+    def one_edit_apart(a: str, b: str) -> bool:
+        same = len(commonprefix([a, b]))
+        return a[same + 1 :] in (b[same + 1 :], b[same:]) or a[same:] == b[same + 1 :]
+
+    pick = random.Random(8)
+    names = ["".join(pick.choices("abc", k=pick.randint(1, 7))) for _ in range(300)]
+    rows = [(n, name, pick.randrange(2), pick.choice("xy")) for n, name in enumerate(names)]
+    person = list(range(300))
+    for (a, name_a, *rest_a), (b, name_b, *rest_b) in combinations(rows, 2):
+        if rest_a == rest_b and one_edit_apart(name_a, name_b):
+            lower, higher = sorted((person[a], person[b]))
+            person = [lower if own == higher else own for own in person]
+    expected = [(n, own, person.count(own)) for n, own in enumerate(person)]
+    assert rows_of(identity_clusters(table(spark, "clientes", rows))) == expected
+
+
 def lay_out(spark, data_dir: str, csv_dir: Path, **replacements) -> str:
     for name in STAR:
         rows = replacements.get(name) or read_table(spark, data_dir, name)
@@ -58,6 +79,18 @@ def test_loading_from_csv_loses_nothing_and_can_be_repeated(spark, data_dirs, tm
         assert repr(rows_of(loaded)) == repr(rows_of(given))
 
 
+def test_one_file_with_line_breaks_in_its_names_is_loaded_by_several_tasks(
+    spark, configure, data_dirs, tmp_path
+):
+    rows = [(n, f'Ana\n"{n}",\r\n%0A', n, ["", None, "\n"][n % 3]) for n in range(3000)]
+    customers = table(spark, "clientes", rows).coalesce(1)
+    csv_dir = lay_out(spark, data_dirs["awkward"], tmp_path / "csv", clientes=customers)
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
+    load_star(spark, csv_dir, str(tmp_path))
+    loaded = read_table(spark, str(tmp_path), "clientes")
+    assert rows_of(loaded) == rows and len(loaded.inputFiles()) > 4
+
+
 @pytest.mark.parametrize("ids, fault", [((1, 1), "is 1 in 2"), ((1, None), "is null in 1")])
 def test_one_bad_primary_key_keeps_all_tables_from_loading(spark, data_dirs, tmp_path, ids, fault):
     products = table(spark, "productos", [(key, "P", 1.0) for key in ids])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,11 +13,18 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from acopio.session import in_parallel
+from acopio.sources import filesystem
 from acopio.sources.delimited import read_csv, read_exact_csv, write_csv, write_exact_csv
 from acopio.sources.latin1 import read_lines
-from acopio.sources.outputs import replacing, write_table
-from acopio.sources.scratch import materialize, scratch_folder, scratch_scope
-from acopio.sources.store import Snapshot, StoredTable, name_of, summing_by, transaction
+from acopio.sources.outputs import finish_publishing, replacing, replacing_together, write_table
+from acopio.sources.scratch import (
+    materialize,
+    materialize_only,
+    release,
+    scratch_folder,
+    scratch_scope,
+)
+from acopio.sources.store import Snapshot, StoredTable, bucket_of, name_of, summing_by, transaction
 from acopio.sources.tables import SchemaError, local_table, read_checked_table
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of
 
@@ -35,6 +43,7 @@ texts = st.lists(text, min_size=30, max_size=60)
 def test_csv_round_trips(spark, values):
     schema = "first string, n int, last string"
     rows = [(value, n, value) for n, value in enumerate([*values, "", "\\N", "a\rb", "\r\n", '""'])]
+    rows.append(("%0A %25\n%", -1, "%%0D"))
     exact, plain = scratch_folder(spark, "exact"), scratch_folder(spark, "plain")
     write_exact_csv(local_table(spark, rows, schema), exact)
     assert_same_rows(read_exact_csv(spark, exact, schema), rows)
@@ -43,6 +52,12 @@ def test_csv_round_trips(spark, values):
     assert_same_rows(read_csv(spark, plain, schema), without_empty_text)
 
 
+def test_a_csv_from_elsewhere_may_hold_raw_line_breaks(spark, tmp_path):
+    (tmp_path / "file.csv").write_bytes(b'n,name\n1,"two\nlines %0A"\n')
+    read = read_exact_csv(spark, str(tmp_path / "file.csv"), "n int, name string", escaped=False)
+    assert rows_of(read) == [(1, "two\nlines %0A")]
+
+
 def test_csv_quotes_only_what_needs_it(spark, tmp_path):
     rows = [("#a", ' b\\ ', 'c"d', "e,f", "", None)]
     schema = "a string, b string, c string, d string, e string, f string"
@@ -68,6 +83,15 @@ def test_lines_are_numbered_however_files_are_split(spark, configure, tmp_path,
     assert_same_rows(read, expected)
 
 
+def test_hidden_files_are_reported_and_the_session_is_left_as_it_was(spark, tmp_path, caplog):
+    for name, content in {"_late.txt": b"x\n", "_SUCCESS": b"", "usual.txt": b"y\n"}.items():
+        (tmp_path / name).write_bytes(content)
+    settings_before = spark.conf.getAll
+    assert rows_of(read_lines(spark, str(tmp_path)).select("line_text")) == [("y",)]
+    assert "_late.txt is hidden" in caplog.text and "_SUCCESS" not in caplog.text
+    assert spark.conf.getAll == settings_before
+
+
 def test_numbering_fails_loudly_if_the_second_scan_is_split_differently(spark, configure, tmp_path):
     (tmp_path / "file").write_bytes(b"a line\n" * 100)
     lines = read_lines(spark, str(tmp_path))
@@ -86,6 +110,28 @@ def test_an_output_is_replaced_only_by_a_complete_one_and_is_then_kept(spark, tm
     assert spark.read.parquet(*map(str, tmp_path.glob("_replaced/*/numbers"))).count() == 3
 
 
+@pytest.mark.parametrize("moves_made", range(6))
+def test_outputs_published_together_end_up_all_old_or_all_new(spark, tmp_path, moves_made):
+    def publish(content):
+        with replacing_together(spark, str(tmp_path)) as staged:
+            for name in "ab":
+                Path(staged, name).mkdir(parents=True)
+                Path(staged, name, "data").write_text(content)
+
+    def stopping(*arguments, move=filesystem.move, allowed=iter(range(moves_made))):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        move(*arguments)
+
+    publish("old")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(filesystem, "move", stopping)
+        publish("new")
+    finish_publishing(spark, str(tmp_path))
+    expected = "new" if moves_made else "old"
+    assert [(tmp_path / name / "data").read_text() for name in "ab"] == [expected] * 2
+
+
 def test_a_table_with_other_columns_or_types_is_refused(spark, tmp_path):
     wrong = spark.sql("SELECT 1L AS id_producto, '5' AS precio")
     wrong.write.parquet(str(tmp_path / "productos.parquet"))
@@ -98,10 +144,22 @@ def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
-def test_a_scope_removes_its_own_tables_and_no_others(spark):
-    def exists(table) -> bool:
-        return Path(urlparse(table.inputFiles()[0]).path).exists()
+def exists(table) -> bool:
+    return Path(urlparse(table.inputFiles()[0]).path).exists()
+
 
+def test_only_the_result_of_a_computation_is_kept_and_only_own_tables_are_released(spark):
+    steps = []
+    result = materialize_only(spark, lambda: steps.append(materialize(spark.range(2))) or steps[0])
+    assert result.count() == 2 and not exists(steps[0])
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(*result.inputFiles()))
+    assert exists(result)
+    release(result)
+    assert not exists(result)
+
+
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
     before = materialize(spark.range(1))
     with scratch_scope(spark):
         (inside,) = in_parallel(spark, lambda: materialize(spark.range(1)))
@@ -117,10 +175,10 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
 
 
 def add(store, *rows):
-    store.merge(TOTALS, local_table(store.spark, rows, TOTALS.schema))
+    store.append(TOTALS, local_table(store.spark, rows, TOTALS.schema))
 
 
-def test_a_merge_rewrites_only_the_folders_it_touches(spark, tmp_path):
+def test_an_upsert_leaves_all_stored_files_alone(spark, tmp_path):
     with transaction(spark, str(tmp_path)) as store:
         add(store, ("ana", 1), ("beto", 2), ("", 3), (None, 4), ("/=%", 5), ("ñu", 6))
     before = set(Snapshot(spark, str(tmp_path)).live_paths())
@@ -128,20 +186,56 @@ def test_a_merge_rewrites_only_the_folders_it_touches(spark, tmp_path):
         add(store, ("ana", 10), (None, 10), ("ñu", 10), ("ceci", 10))
 
     after = Snapshot(spark, str(tmp_path))
-    carried_over = {Path(path).name for path in before & set(after.live_paths())}
-    assert carried_over == {"initial=b", "initial=_"}
+    assert before < set(after.live_paths())
     expected = [("ana", 11), ("beto", 2), ("", 3), (None, 14), ("/=%", 5), ("ñu", 16), ("ceci", 10)]
     assert_same_rows(after.read(TOTALS), expected)
 
 
-def test_a_folder_may_gather_a_few_writes_before_it_is_rewritten(spark, configure, tmp_path):
-    configure({"spark.acopio.store.writesPerFolder": 3})
-    for total, writes in enumerate([1, 2, 3, 1, 2], 1):
-        with transaction(spark, str(tmp_path)) as store:
+def many_totals(spark, count: int):
+    numbers = spark.range(count, numPartitions=8)
+    return numbers.selectExpr("'a' || md5(string(id)) AS name", "id AS total")
+
+
+def test_small_changes_are_compacted_without_the_large_write_before_them(spark, tmp_path):
+    with transaction(spark, str(tmp_path)) as store:
+        store.append(TOTALS, many_totals(spark, 5000))
+        (large,) = store.live_paths()
+        for total, writes in enumerate([2, 3, 4, 2, 3], 1):
             add(store, ("ana", 1))
-        snapshot = Snapshot(spark, str(tmp_path))
-        assert rows_of(snapshot.read(TOTALS)) == [("ana", total)]
-        assert len(snapshot.live_paths()) == writes
+            assert rows_of(store.read(TOTALS).where("name = 'ana'")) == [("ana", total)]
+            assert len(store.live_paths()) == writes and large in store.live_paths()
+
+
+def test_buckets_follow_the_data_and_can_be_changed_without_loss(spark, configure, tmp_path):
+    def buckets(store) -> int:
+        assert_same_rows(store.read(bucketed), many_totals(spark, 5000))
+        return len({Path(path).name for path in store.live_paths()})
+
+    bucketed = replace(TOTALS, folders={"bucket": bucket_of("name")})
+    configure({"spark.acopio.store.folderBytes": 20_000})
+    with transaction(spark, str(tmp_path)) as store:
+        store.append(bucketed, many_totals(spark, 5000))
+    assert buckets(Snapshot(spark, str(tmp_path))) == 16
+    with transaction(spark, str(tmp_path)) as store:
+        store.rebucket(bucketed, 3)
+    assert buckets(Snapshot(spark, str(tmp_path))) == 3
+
+
+def test_a_large_folder_is_written_by_several_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"})
+    with transaction(spark, str(tmp_path)) as store:
+        store.append(TOTALS, many_totals(spark, 5000))
+        (folder,) = store.live_paths()
+    assert len(list(Path(folder).glob("*.parquet"))) >= 4
+
+
+def test_only_writes_that_overlap_the_wanted_range_are_opened(spark, tmp_path):
+    ordered = StoredTable("numbers", "id bigint", ordered_by="id")
+    with transaction(spark, str(tmp_path)) as store:
+        for first in (0, 10, 20):
+            store.append(ordered, spark.range(first, first + 10, numPartitions=1))
+        _, stored = store.near(ordered, spark.range(12, 15))
+        assert rows_of(stored) == [(12,), (13,), (14,)] and len(stored.inputFiles()) == 1
 
 
 def test_an_interrupted_transaction_shows_nothing(spark, tmp_path):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -90,6 +92,18 @@ def test_catalogs_are_published_when_finished_and_withdrawn_when_overturned(spar
     assert published(feed.land([answer(page([]), run=2, attempt=1)])) == [(1, "Old")]
 
 
+def test_a_new_run_opens_no_older_pages_and_no_other_market(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "search_pages", catalog.start_catalog_refresh)
+    store = feed.land(search([track("Old")], run=1) + search([track("Far")], run=2, country="MX"))
+    abroad = store.read(catalog.PUBLISHED_CATALOGS, {"/market=MX"})
+    # The files are spoilt on purpose: a job that opened one would fail.
+    for file in store.read(catalog.SUCCESSES).inputFiles() + abroad.inputFiles():
+        Path(urlparse(file).path).write_bytes(b"spoilt")
+    store = feed.land(search([track("New")], run=3))
+    at_home = store.read(catalog.PUBLISHED_CATALOGS, {"/market=CO"})
+    assert rows_of(at_home.select("run_id", "track_name")) == [(3, "New")]
+
+
 def test_request_health_counts_a_repeated_answer_once_across_restarts(spark, tmp_path):
     feed = Feed(spark, tmp_path, "search_pages", catalog.start_request_health)
     statuses = [429, 401, None, 500, 200]
