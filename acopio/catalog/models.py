@@ -1,4 +1,4 @@
-"""Models that describe a track by its artists, albums and title.
+"""Models that describe a track by its artists, albums, duration and title.
 
 Their parameters are counts per artist, album or word. Those grow with the catalog, so they stay
 in Spark as tables and are applied by joins. Tracks whose title's length is a multiple of 5 are
@@ -7,6 +7,7 @@ in Spark as tables and are applied by joins. Tracks whose title's length is a mu
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,67 +18,82 @@ from acopio.sources.scratch import materialize, materialize_measured
 _HELD_OUT = "length(track_name) % 5 = 0 AS held_out"
 _NAMED = "track_name != '' AND artist != ''"
 
-# How much one clue of each kind says about the genre.
-_CLUE_WEIGHTS = {"lead": 4.0, "artist": 1.0, "album": 0.5, "word": 1.0}
+# Each kind of clue about a track's genre, as SQL for the list of its texts.
+_CLUES = {
+    "lead": "slice(credits, 1, 1)",
+    "artist": "credits",
+    "album": "array(album)",
+    "duration": "array(string(duration_ms DIV 20000))",
+    "word": r"split(lower(track_name), r'[^\p{L}\p{N}]+')",
+}
+_MILLIONTHS = 10**6
 
 
 def predict_genres(listings: DataFrame) -> DataFrame:
     """Each track's ``main_genre``, the one that lists it most, and its ``predicted_genre``.
 
-    A track's clues are its lead artist, all its artists, its album and the words of its title.
-    Each clue votes for genres in proportion to the training tracks that share it. A track with
-    no known clue gets the commonest genre.
+    A track's clues are its lead artist, all its artists, every album and band of duration with
+    which it is listed, and the words of its title. Each clue votes for genres in proportion to the
+    other training tracks that share it. How much the votes of each kind count is fitted on the
+    training tracks. A track with no known clue gets the commonest genre.
     """
+    versions = materialize(
+        listings.where(_NAMED).groupBy(*TRACK, "genre", "credits", "album", "duration_ms").count()
+    )
     tracks = materialize(
-        listings.where(_NAMED)
-        .groupBy(*TRACK, "genre")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("credits").alias("credits"),
-            F.max("album").alias("album"),
-        )
+        versions.groupBy(*TRACK, "genre")
+        .agg(F.sum("count").alias("n"))
         .groupBy(*TRACK)
-        .agg(
-            F.expr("min(struct(-n, genre)).genre AS main_genre"),
-            F.min("credits").alias("credits"),
-            F.max("album").alias("album"),
-        )
+        .agg(F.expr("min(struct(-n, genre)).genre AS main_genre"))
         .selectExpr("monotonically_increasing_id() AS id", "*", _HELD_OUT)
     )
-    texts = {
-        "lead": "slice(credits, 1, 1)",
-        "artist": "credits",
-        "album": "array(album)",
-        "word": r"split(lower(track_name), r'[^\p{L}\p{N}]+')",
-    }
-    kinds = ", ".join(
-        f"struct('{kind}' AS kind, {_CLUE_WEIGHTS[kind]}D AS weight, {text} AS texts)"
-        for kind, text in texts.items()
-    )
+    votes = materialize(_votes_by_kind(lookup(versions, tracks, TRACK)))
+    score = sum(F.col(kind) * weight for kind, weight in zip(_CLUES, _fit_weights(votes)))
+    winners = votes.groupBy("id").agg(F.min_by("genre", F.struct(-score, "genre")).alias("winner"))
+    commonest = tracks.where("NOT held_out").agg(F.mode("main_genre", True)).first()[0]
+    predicted = F.coalesce("winner", F.lit(commonest)).alias("predicted_genre")
+    return tracks.join(winners, "id", "left").select(*TRACK, "held_out", "main_genre", predicted)
+
+
+def _votes_by_kind(versions: DataFrame) -> DataFrame:
+    """Per track and genre, a column for each kind of clue with the mean share that they give it.
+
+    Shares are added as whole millionths, so the order of addition cannot decide a tie.
+    """
+    track = ["id", "held_out", "main_genre"]
+    kinds = ", ".join(f"struct('{kind}' AS kind, {sql} AS texts)" for kind, sql in _CLUES.items())
     clues = materialize(
-        tracks.selectExpr("*", f"inline(array({kinds}))")
-        .withColumn("text", F.explode(F.array_distinct("texts")))
+        versions.selectExpr(*track, f"inline(array({kinds}))")
+        .withColumn("text", F.explode("texts"))
         .where("text != ''")
-        .selectExpr("id", "held_out", "main_genre", "weight", "xxhash64(kind, text) AS clue")
+        .selectExpr(*track, "kind", "xxhash64(kind, text) AS clue")
+        .distinct()
     )
-    with_clue = F.sum("count").over(Window.partitionBy("clue"))
-    votes = materialize(
+    holders = materialize(
         clues.where("NOT held_out")
         .groupBy("clue", F.col("main_genre").alias("genre"))
-        .count()
-        .select("clue", "genre", (F.col("count") / (with_clue + 1)).alias("share"))
+        .agg(F.count("*").alias("in_genre"))
+        .withColumn("in_all", F.sum("in_genre").over(Window.partitionBy("clue")))
     )
-    # Votes are added as whole millionths, so the order of addition cannot decide a tie.
-    winners = (
-        lookup(clues.select("id", "clue", "weight"), votes, "clue")
-        .groupBy("id", "genre")
-        .agg(F.expr("sum(ceil(1e6 * weight * share)) AS votes"))
-        .groupBy("id")
-        .agg(F.expr("min(struct(-votes, genre)).genre AS winner"))
+    of_kind = materialize(clues.groupBy("id", "kind").agg(F.count("*").alias("of_kind")))
+    itself = "int(NOT held_out)"
+    share = f"(in_genre - IF(genre = main_genre, {itself}, 0)) / (in_all - {itself} + 1)"
+    return (
+        lookup(lookup(clues, of_kind, ["id", "kind"]), holders, "clue", skew_of=clues)
+        .withColumn("vote", F.expr(f"ceil({_MILLIONTHS} * {share} / of_kind)"))
+        .where("vote > 0")
+        .groupBy(*track, "genre")
+        .agg(*(F.expr(f"sum(IF(kind = '{k}', vote, 0)) / {_MILLIONTHS} AS {k}") for k in _CLUES))
     )
-    commonest = tracks.where("NOT held_out").agg(F.mode("main_genre", True)).first()[0]
-    predicted = F.coalesce("winner", F.lit(commonest)).alias("predicted_genre")
-    return tracks.join(winners, "id", "left").select(*TRACK, "held_out", "main_genre", predicted)
+
+
+def _fit_weights(votes: DataFrame) -> list[float]:
+    """Least squares of "is the main genre" on the votes, drawn slightly towards equal weights."""
+    columns = [*_CLUES, "double(genre = main_genre)"]
+    products = (f"coalesce(sum({kind} * {other}), 0)" for kind in _CLUES for other in columns)
+    sums = np.reshape(votes.where("NOT held_out").selectExpr(*products).first(), (len(_CLUES), -1))
+    weights = np.linalg.solve(sums[:, :-1] + np.eye(len(_CLUES)), sums[:, -1] + 1 / len(_CLUES))
+    return weights.round(4).tolist()
 
 
 def predict_popularity(listings: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,13 +11,20 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acopio.operators.joins import lookup
 from acopio.sales.customers import CUT_OFF, purchase_summary
 from acopio.sales.star import dated, with_city
-from acopio.sources.scratch import materialize_measured
+from acopio.sources.scratch import materialize, materialize_measured
+
+log = logging.getLogger(__name__)
 
 FORECAST_START = date(2025, 12, 4)
 
 _RECENT_DAYS = (30, 90, 180, 365)
+_MOST_ITERATIONS = 100
+_FOLDS = 5
+# Customers at the overall return rate who are added to every city.
+_CITY_PRIOR = 30
 _LEVEL_HALF_LIFE_DAYS = 21
 # Sales added to every weekday, so that a short history cannot rule a weekday out.
 _WEEKDAY_PRIOR = 5
@@ -48,9 +56,12 @@ def customer_segments(
     if found["points"] < 2:
         return buyers.select("id_cliente", F.lit(1).alias("segment"))
 
-    features = array_to_vector(F.col("point"))
-    clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, weightCol="count")
+    features, segments = array_to_vector(F.col("point")), min(segments, found["points"])
+    clustering = KMeans(
+        k=segments, seed=seed, maxIter=_MOST_ITERATIONS, tol=5e-3, weightCol="count"
+    )
     model = clustering.fit(points.withColumn("features", features))
+    _report_if_unsettled("the segments", model.summary.numIter)
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][-1])
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")
@@ -64,9 +75,9 @@ def customer_return_model(
 ) -> DataFrame:
     """The probability that each past buyer buys again within ``horizon_days`` of ``cut_off``.
 
-    A logistic regression on how recently, how often and for how long they bought before the
-    cut-off. Every customer is scored; those whose id is a multiple of 5 are ``held_out`` of the
-    training, so that the model can be judged on them.
+    A logistic regression on their age, their city's return rate, and how recently, how often and
+    for how long they bought before the cut-off. Every customer is scored; those whose id is a
+    multiple of 5 are ``held_out`` of the training, so that the model can be judged on them.
     """
     days_ago = F.expr(f"datediff(DATE '{cut_off}', fecha)")
     history = (
@@ -98,6 +109,7 @@ def customer_return_model(
             "id_cliente",
             "id_cliente % 5 = 0 AS held_out",
             "returned",
+            "struct(ciudad) AS city",
             f"array({', '.join(signals)}) AS signals",
         ),
         rate=F.expr("avg(IF(held_out, NULL, double(returned)))"),
@@ -105,15 +117,41 @@ def customer_return_model(
     if training["rate"] in (None, 0.0, 1.0):
         probability = F.lit(0.5 if training["rate"] is None else training["rate"])
     else:
+        examples = _with_city_signal(examples, training["rate"])
         labelled = examples.where("NOT held_out").select(
             array_to_vector(F.col("signals")).alias("features"), F.expr("double(returned) AS label")
         )
-        model = LogisticRegression(regParam=1e-3, maxIter=40, tol=1e-4).fit(labelled)
+        model = LogisticRegression(regParam=1e-3, maxIter=_MOST_ITERATIONS, tol=1e-4).fit(labelled)
+        _report_if_unsettled("the return model", model.summary.totalIterations)
         terms = (f"{weight}D * signals[{n}]" for n, weight in enumerate(model.coefficients))
         probability = F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")
     return examples.select("id_cliente", "held_out", "returned", probability.alias("probability"))
 
 
+def _with_city_signal(examples: DataFrame, overall: float) -> DataFrame:
+    """Append to ``signals`` how far the smoothed return rate of the city lies from the overall one.
+
+    A customer's rate comes from the training customers of the other folds, so nobody's own outcome
+    reaches their signal. The held-out customers are a fold that gives nothing.
+    """
+    examples = examples.withColumn("fold", F.pmod("id_cliente", F.lit(_FOLDS)))
+    counts = examples.groupBy("city", "fold").agg(
+        F.expr("count_if(NOT held_out) AS asked"),
+        F.expr("count_if(returned AND NOT held_out) AS came"),
+    )
+    asked, came = (f"(sum({name}) OVER (PARTITION BY city) - {name})" for name in ("asked", "came"))
+    lift = f"({came} - {overall}D * {asked}) / ({asked} + {_CITY_PRIOR}) AS lift"
+    lifts = materialize(counts.selectExpr("city", "fold", lift))
+    return lookup(examples, lifts, ["city", "fold"]).withColumn(
+        "signals", F.array_append("signals", F.col("lift"))
+    )
+
+
+def _report_if_unsettled(subject: str, iterations: int) -> None:
+    if iterations >= _MOST_ITERATIONS:
+        log.warning("%s stopped after %d iterations without converging", subject, iterations)
+
+
 def city_forecast(
     sales: DataFrame, customers: DataFrame, start: date = FORECAST_START, days: int = 28
 ) -> DataFrame:

@@ -1,29 +1,30 @@
-"""Recommending products from what customers with the same favourites bought.
+"""Recommending products from what customers of the same taste bought.
 
-Pairing all the products of each customer would be quadratic in the largest history. Instead a
-customer is described by a few favourites, and the model lists, per favourite, what its fans buy
-most. The work is a small multiple of the number of distinct purchases.
+Scoring every product for every customer would be a cross join. Instead each customer's whole
+history is factored into a short vector, the vectors are grouped into tastes, and each taste ranks
+all the products that its members bought. The work is a multiple of the distinct purchases.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acopio.operators.joins import lookup
 from acopio.operators.ordering import top_per_group, with_rank
-from acopio.operators.sizing import spread
 from acopio.sales.customers import CUT_OFF
 from acopio.session import in_parallel
 from acopio.sources.scratch import materialize, materialize_measured
 
-_FAVOURITES = 3
-_PRODUCTS_PER_FAVOURITE = 30
-# Evidence from n customers is trusted by n / (n + this).
-_TRUST_AT = 20
+_PURCHASES_PER_BLOCK = 2_000_000
+_FEWEST_BLOCKS = 4
 _RANKS_PER_ROW = 10_000
+_EVERYONE = -1
 
 _PURCHASE = ["id_cliente", "id_producto"]
 
@@ -34,89 +35,111 @@ def recommend_products(
     products: DataFrame,
     before: date = CUT_OFF,
     count: int = 5,
+    tastes: int = 48,
+    factors: int = 16,
+    seed: int = 7,
 ) -> DataFrame:
     """For each buyer, ``count`` products they have not bought, from sales ``before`` a day.
 
-    Where the model offers too few, the list is completed with the most widely bought products,
-    so it is shorter only for a customer who has bought nearly everything.
+    They are the ones with most buyers of the customer's taste. Where those are too few, the list
+    goes on with the most widely bought, so it is short only for one who has bought nearly all.
     """
     purchases = (
         sales.where(f"fecha < DATE '{before}'").groupBy(*_PURCHASE).agg(F.count("*").alias("times"))
     )
     for known in (customers.select("id_cliente"), products.select("id_producto")):
         purchases = lookup(purchases, known, known.columns, skew_of=sales)
-    purchases = materialize(purchases)
-    (shoppers, found), popularity = in_parallel(
+    purchases, found = materialize_measured(purchases, purchases=F.count("*"))
+    if not found["purchases"]:
+        return purchases.select("id_cliente", F.lit(1).alias("place"), "id_producto")
+
+    def numbered(key: str, counted: str, number: str) -> DataFrame:
+        counts = purchases.groupBy(key).agg(F.count("*").alias(counted))
+        return materialize(with_rank(counts, [key], number))
+
+    shoppers, items = in_parallel(
         sales.sparkSession,
-        lambda: materialize_measured(
-            purchases.groupBy("id_cliente").agg(F.count("*").alias("owned")), shoppers=F.count("*")
-        ),
-        lambda: materialize(purchases.groupBy("id_producto").agg(F.count("*").alias("buyers"))),
+        lambda: numbered("id_cliente", "owned", "user"),
+        lambda: numbered("id_producto", "buyers", "item"),
     )
+    described = lookup(lookup(purchases, items, "id_producto"), shoppers, "id_cliente")
+    described = materialize(described)
+    vectors = _factorize(described, shoppers.count(), found["purchases"], factors, seed)
+    shoppers = materialize(shoppers.join(_group_by_taste(vectors, tastes, seed), "user"))
+
+    offers = _offers(shoppers, _rankings(described, shoppers, items), count)
+    # A purchase joins the offers as a veto.
+    vetoes = purchases.select(*_PURCHASE, F.lit(0).alias("rank"))
+    new = offers.unionByName(vetoes).groupBy(*_PURCHASE).agg(F.min("rank").alias("rank"))
+    best = top_per_group(new.where("rank > 0"), ["id_cliente"], ["rank"], count)
+    return best.select("id_cliente", "place", "id_producto")
 
-    def best_new(offers: DataFrame) -> DataFrame:
-        """The top offers per customer; a purchase joins the offers as a veto."""
-        vetoes = purchases.select(*_PURCHASE, F.lit(float("-inf")).alias("score"))
-        scores = offers.unionByName(vetoes).groupBy(*_PURCHASE).agg(F.sum("score").alias("score"))
-        order = [F.desc("score"), "id_producto"]
-        return top_per_group(scores.where("score > 0"), ["id_cliente"], order, count)
-
-    favourites = _favourites(purchases, popularity, found["shoppers"])
-    chosen = materialize(best_new(_offers_by_favourite(favourites, purchases)))
-    short = shoppers.join(chosen.where(F.col("place") == count), "id_cliente", "left_anti")
-    short, found = materialize_measured(short, customers=F.count("*"))
-    if found["customers"]:
-        begun = chosen.join(short, "id_cliente", "left_semi").select(*_PURCHASE, "score")
-        completed = best_new(begun.unionByName(_popular_offers(short, popularity, count)))
-        chosen = chosen.join(short, "id_cliente", "left_anti").unionByName(completed)
-    return chosen.select("id_cliente", "place", "id_producto")
-
-
-def _favourites(purchases: DataFrame, popularity: DataFrame, shoppers: int) -> DataFrame:
-    """The products that say most about each customer: bought often, by some but not by all."""
-    telling = F.expr(f"times * ln(1 + {shoppers} / buyers) * buyers / (buyers + {_TRUST_AT})")
-    weighed = lookup(purchases, popularity, "id_producto").withColumn("telling", telling)
-    top = top_per_group(weighed, ["id_cliente"], [F.desc("telling"), "id_producto"], _FAVOURITES)
-    return materialize(top.selectExpr("id_cliente", "id_producto AS favourite", "times"))
-
-
-def _offers_by_favourite(favourites: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Scores in whole millionths, so that their sums do not depend on the order of addition."""
-    bought_by_fans = (
-        lookup(purchases.select(*_PURCHASE), favourites.drop("times"), "id_cliente")
-        .groupBy("favourite", "id_producto")
-        .count()
+
+def _factorize(
+    purchases: DataFrame, shoppers: int, total: int, factors: int, seed: int
+) -> DataFrame:
+    """Implicit-feedback ALS. A product that everybody buys says little, and weighs little."""
+    blocks = max(_FEWEST_BLOCKS, total // _PURCHASES_PER_BLOCK)
+    ratings = purchases.selectExpr(
+        "user", "item", f"log1p(times) * log1p({shoppers} / buyers) AS rating"
     )
-    model = materialize(
-        top_per_group(
-            bought_by_fans, ["favourite"], [F.desc("count"), "id_producto"], _PRODUCTS_PER_FAVOURITE
-        )
-        .groupBy("favourite")
-        .agg(
-            F.max("count").alias("fans"),
-            F.collect_list(F.struct("id_producto", "count")).alias("bought"),
-        )
+    learner = ALS(rank=factors, maxIter=6, regParam=1.0, implicitPrefs=True, seed=seed)
+    model = learner.setNumBlocks(blocks).setFinalStorageLevel("NONE").fit(ratings)
+    return model.userFactors.toDF("user", "features")
+
+
+def _group_by_taste(vectors: DataFrame, tastes: int, seed: int) -> DataFrame:
+    """K-means on the vectors' directions, so that it does not matter how much someone buys."""
+    length = "sqrt(aggregate(features, 1e-300D, (sum, x) -> sum + double(x) * x)) AS length"
+    directions, found = materialize_measured(
+        vectors.selectExpr("*", length).selectExpr(
+            "user", "transform(features, x -> x / length) AS features"
+        ),
+        distinct=F.approx_count_distinct("features"),
     )
-    return (
-        lookup(spread(favourites, "id_cliente"), model, "favourite", skew_of=favourites)
-        .selectExpr("id_cliente", "times", "fans", "inline(bought)")
-        .selectExpr(*_PURCHASE, f"rint(1e6 * times * count / (fans + {_TRUST_AT})) + 1 AS score")
+    # K-means fails with more centres than distinct points, and a taste needs several members.
+    tastes = min(tastes, (found["distinct"] + 1) // 2)
+    if tastes < 2:
+        return directions.select("user", F.lit(0).alias("taste"))
+    points = directions.withColumn("features", array_to_vector(F.col("features")))
+    model = KMeans(k=tastes, maxIter=10, seed=seed, predictionCol="taste").fit(points)
+    return model.transform(points).select("user", "taste")
+
+
+def _rankings(purchases: DataFrame, shoppers: DataFrame, items: DataFrame) -> DataFrame:
+    """Each taste's products, best first, and then everyone's; ``rank`` runs through them all."""
+    liked = (
+        lookup(purchases, shoppers.select("id_cliente", "taste"), "id_cliente")
+        .groupBy("taste", "id_producto", "buyers")
+        .agg(F.count("*").alias("fans"))
+        .union(items.select(F.lit(_EVERYONE), "id_producto", "buyers", "buyers"))
     )
+    order = [F.desc("taste"), F.desc("fans"), F.desc("buyers"), "id_producto"]
+    return materialize(with_rank(liked, order, "rank").select("taste", "rank", "id_producto"))
 
 
-def _popular_offers(shoppers: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """The ``owned + count`` most popular products per customer, of which ``count`` must be new.
+def _offers(shoppers: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """The first ``owned + count`` products of a customer's taste, of which ``count`` must be new.
 
-    They score below 1, and so below anything the model offers.
+    A customer for whom that ranking is too short gets as many of everyone's too.
     """
-    ranked = materialize(with_rank(popularity, [F.desc("buyers"), "id_producto"], "rank"))
-    wanted = shoppers.selectExpr(
-        "id_cliente",
-        f"owned + {count} AS last",
-        f"explode(sequence(1L, owned + {count}, {_RANKS_PER_ROW})) AS first",
-    ).selectExpr(
-        "id_cliente", f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS rank"
-    )
-    return lookup(wanted, ranked.drop("buyers"), "rank").selectExpr(
-        *_PURCHASE, "1D / (rank + 1) AS score"
+    ends = rankings.groupBy("taste").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+    ends = materialize(ends)
+    overall = ends.where(F.col("taste") == _EVERYONE).first()
+    own = "struct(first, last)"
+    shared = f"struct({overall.first}L AS first, {overall.last}L AS last)"
+    wanted = (
+        lookup(shoppers.withColumn("needed", F.col("owned") + count), ends, "taste")
+        .selectExpr(
+            "id_cliente",
+            "needed",
+            f"inline(IF(last - first + 1 >= needed, array({own}), array({own}, {shared})))",
+        )
+        .withColumn("last", F.expr("least(last, first + needed - 1)"))
+        .withColumn("first", F.expr(f"explode(sequence(first, last, {_RANKS_PER_ROW}))"))
+        .selectExpr(
+            "id_cliente",
+            f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS rank",
+        )
     )
+    return lookup(wanted, rankings.drop("taste"), "rank")

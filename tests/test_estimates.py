@@ -18,7 +18,7 @@ from acopio.plain_sql import plain_sql, with_used_statements
 from acopio.sales import models, queries
 from acopio.sales.recommendations import recommend_products
 from acopio.sources.scratch import materialize
-from acopio.sources.tables import read_table, read_tables
+from acopio.sources.tables import local_table, read_table, read_tables
 from tests.support import assert_same_rows, rows_of, run_sql, table
 
 both_datasets = pytest.mark.parametrize("tables", ["sample", "awkward"])
@@ -91,14 +91,15 @@ def test_segments_are_tight_and_settled(spark, data_dirs):
     assert distances[np.arange(len(points)), found.segment - 1].sum() <= 0.35 * (points**2).sum()
 
 
-def test_five_distinct_buyers_fill_five_segments_despite_a_crowd(spark):
-    units = [1] * 200 + [10, 100, 1000, 10_000]
+@pytest.mark.parametrize("kinds", [5, 3])
+def test_each_kind_of_buyer_gets_a_segment_despite_a_crowd(spark, kinds):
+    units = [1] * 200 + [10**power for power in range(1, kinds)]
     found = models.customer_segments(
         table(spark, "ventas", [(n, n, 1, date(2025, 1, 1), u) for n, u in enumerate(units)]),
         table(spark, "clientes", [(n, "N", 1, "C") for n in range(len(units))]),
         table(spark, "productos", [(1, "P", 1.0)]),
     )
-    assert [segment for _, segment in rows_of(found)] == [5] * 200 + [4, 3, 2, 1]
+    assert [segment for _, segment in rows_of(found)] == [kinds] * 199 + [*range(kinds, 0, -1)]
 
 
 def test_the_return_model_beats_the_base_rate_without_seeing_held_out_futures(spark, data_dirs):
@@ -115,6 +116,23 @@ def test_the_return_model_beats_the_base_rate_without_seeing_held_out_futures(sp
     assert np.allclose(blind.probability, scored.probability)
 
 
+def test_the_return_model_learns_from_the_city_alone(spark, monkeypatch, caplog):
+    cities = ["Cali", "Pasto", None]
+    customers = table(spark, "clientes", [(n, "N", 30, cities[n % 3]) for n in range(1260)])
+    returning = [n for n in range(1260) if n // 3 % 7 < (6, 1, 4)[n % 3]]
+    visits = [(n, date(2025, 9, 1)) for n in range(1260)]
+    visits += [(n, date(2025, 11, 1)) for n in returning]
+    sales = table(spark, "ventas", [(k, n, 1, day, 1) for k, (n, day) in enumerate(visits)])
+    scored = frame(models.customer_return_model(sales, customers))
+    test = scored[scored.held_out]
+    by_city = test.probability.groupby(test.id_cliente % 3).mean()
+    assert np.allclose(by_city, [6 / 7, 1 / 7, 4 / 7], atol=0.05) and not caplog.text
+
+    monkeypatch.setattr(models, "_MOST_ITERATIONS", 1)
+    models.customer_return_model(sales, customers)
+    assert "the return model stopped after 1 iterations" in caplog.text
+
+
 def test_the_forecast_beats_the_recent_mean_without_seeing_the_future(spark, data_dirs):
     sales, customers = read_tables(spark, data_dirs["sample"], "ventas", "clientes")
     statement = """
@@ -196,6 +214,22 @@ def test_genres_are_predicted_without_the_held_out_genres(listings):
     assert blind.predicted_genre.equals(predicted.predicted_genre)
 
 
+def test_a_second_album_or_the_duration_can_decide_the_genre(spark):
+    known = [("salsa", "Bailes", 200), *[("rock", "Ruido", 200)] * 2, ("jazz", None, 900)]
+    rows = [(f"t{n:03}", *known[n % 4]) for n in range(80)]
+    # Five-letter titles are held out. The telling album is neither the first nor the last by name.
+    rows += [("album", "pop", album, 200) for album in ("A single", "Bailes", "Zumo")]
+    rows += [("timed", "pop", None, 901), ("plain", "pop", None, None)]
+    listings = local_table(
+        spark,
+        [(name, name, [name], *facts, time and time * 1000) for name, *facts, time in rows],
+        "track_name string, artist string, credits array<string>, genre string, album string, "
+        "duration_ms bigint",
+    )
+    predicted = predict_genres(listings).where("held_out").select("track_name", "predicted_genre")
+    assert rows_of(predicted) == [("album", "salsa"), ("plain", "rock"), ("timed", "jazz")]
+
+
 def test_popularity_is_predicted_without_the_held_out_values(listings):
     predicted = frame(predict_popularity(listings))
     assert predicted.predicted_popularity.between(0, 100).all()
