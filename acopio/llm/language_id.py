@@ -67,7 +67,8 @@ def fit_language_model(
         languages = sorted(row.lang for row in passages.select("lang").distinct().collect())
         if not languages:
             return LanguageModel([], np.zeros((2**_SLOT_BITS, 0), np.float32))
-        chosen = top_per_group(passages, ["lang"], [F.xxhash64("text")], landmarks // len(languages))
+        each = landmarks // len(languages)
+        chosen = top_per_group(passages, ["lang"], [F.xxhash64("text")], each)
         marks = sorted(row.text for row in chosen.collect())
         sums = passages.repartition(_TRAINING_TASKS).mapInArrow(
             partial(_normal_equations, marks, languages), "sums binary"
@@ -120,12 +121,12 @@ def keep_identified(
         confident = found["score"].to_numpy() >= min_score
         return pa.array(confident & np.isin(found["lang_pred"].to_numpy(), wanted))
 
-    rows = spread(docs).select(whole_row(), _lettered_text())
+    rows = docs.select(whole_row(), _lettered_text())
     return rows.where(F.arrow_udf(accepted, "boolean")("text")).select("row.*")
 
 
 def spectra(passages: Sequence[str]) -> np.ndarray:
-    """A unit row per lower-case passage, such that the product of two rows is their kernel value."""
+    """A unit row per lower-case passage; the product of two rows is their kernel value."""
     present, _ = _presence(passages)
     present /= np.sqrt(present.sum(axis=1, keepdims=True))
     return present
@@ -185,7 +186,8 @@ def _training_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             for text in python_texts(batch["text"])
         ]
         lang = batch["lang"].take(owners(np.array(list(map(len, cut)))))
-        yield pa.record_batch({"lang": lang, "text": pa.array(cut, pa.list_(pa.string())).flatten()})
+        passages = pa.array(cut, pa.list_(pa.string())).flatten()
+        yield pa.record_batch({"lang": lang, "text": passages})
 
 
 def _normal_equations(

@@ -107,7 +107,7 @@ class OpenWindows:
     """The windows of one group, under a segment tree whose leaves are the amounts of free room.
 
     A leaf holds its own amount while some window has just that much, else 0. An inner node holds
-    the larger of its children, so the tightest fit is found by keeping left wherever that is enough.
+    the larger of its children, so the tightest fit is found by keeping left wherever it fits.
     """
 
     def __init__(self, window: int):

@@ -106,7 +106,7 @@ def exact_search(
 
 
 def measure_recall(index: PermutationIndex, queries: DataFrame, k: int = 10, **options) -> float:
-    """The share of the true ``k`` nearest that ``search`` finds with ``options``; 1 if none exist."""
+    """The share of the true ``k`` nearest that ``search`` finds with ``options``; 1 if none."""
     with scratch_scope(queries.sparkSession):
         pair = ["query_id", "vec_id"]
         found = search(index, queries, k, **options).select(*pair, F.lit(1).alias("hit"))

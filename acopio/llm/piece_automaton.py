@@ -67,8 +67,9 @@ class PieceAutomaton:
 
     def encode(self, word: str) -> list[int]:
         """The ids of a normalised word."""
-        children, failure, scores = self._children, self._failure, self._scores
-        longest_output, next_output, lengths = self._longest_output, self._next_output, self._lengths
+        children, failure = self._children, self._failure
+        longest_output, next_output = self._longest_output, self._next_output
+        scores, lengths = self._scores, self._lengths
         best, last, state = [0.0], [self._unknown], 0
         for end, character in enumerate(word, 1):
             while state and character not in children[state]:

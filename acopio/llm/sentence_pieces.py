@@ -71,7 +71,8 @@ class PieceCodec:
         self._trimmed_id = normal.get(" ", -1) if trims else -1
         self._loses_space_if_first = np.zeros(len(model.pieces), bool)
         if trims or self._normalize("a").startswith(SPACE_MARK):
-            self._loses_space_if_first[[normal[piece] for piece in normal if piece[0] == " "]] = True
+            spaced = [id_ for piece, id_ in normal.items() if piece.startswith(" ")]
+            self._loses_space_if_first[spaced] = True
         self._unknown, self._surfaces = model.unknown_id, _surfaces(model)
         self._separable = _separable_byte_pairs(model)
         self._words = WordCache(

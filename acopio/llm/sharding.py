@@ -21,33 +21,36 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     rows from 0. Rows that tie in id, repeated ones too, take consecutive places.
     """
     checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
-    placed = _place(docs, F.struct(checksum).alias("row"), shards)
+    placed = _place(materialize(_sized(docs, F.struct(checksum).alias("row"))), shards)
     return placed.select("doc_id", "size", "row.text_crc32", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, shards: int, parent: str, name: str) -> None:
-    """Publish the documents as Parquet in ``parent/name/shard=N``, as ``assign_shards`` places them.
+    """Publish the documents as Parquet in ``parent/name/shard=N``; see ``assign_shards``.
 
     Rows get their ``slot``; columns already named ``shard`` or ``slot`` are replaced. A large shard
     is written by many tasks, each file holding its rows in order.
     """
     with scratch_scope(docs.sparkSession), replacing(docs.sparkSession, parent, name) as staged:
-        placed = _place(docs.drop("shard", "slot"), whole_row(), shards)
+        placed = _place(_sized(docs.drop("shard", "slot"), whole_row()), shards)
         ordered = placed.select("row.*", "shard", "slot").sortWithinPartitions("shard", "slot")
         ordered.write.partitionBy("shard").parquet(staged)
 
 
-def _place(docs: DataFrame, payload: Column, shards: int) -> DataFrame:
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
-    sized = docs.select(
+def _sized(docs: DataFrame, payload: Column) -> DataFrame:
+    return docs.select(
         payload,
         document_id(),
         (F.octet_length(whole_text()).cast("bigint") + 1).alias("size"),
         F.xxhash64(whole_text()).alias("tie_break"),
     )
+
+
+def _place(sized: DataFrame, shards: int) -> DataFrame:
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
     # Spark draws the ranges from a sample, so they are written down before their totals are taken.
-    ranged = materialize(sized).repartitionByRange("doc_id", "tie_break")
+    ranged = sized.repartitionByRange("doc_id", "tie_break")
     parts = materialize(ranged.withColumn("part", F.spark_partition_id()))
     earlier, total = _totals_before_each_part(parts)
 

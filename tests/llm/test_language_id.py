@@ -67,7 +67,8 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     rows = [*odd_rows(), (1, "12 + 3 = €🙂½"), (2, "漢"), (3, "1" * 5000 + "a")]
     lettered = [(i, any(map(str.isalpha, text or ""))) for i, text in rows]
     predicted = identify_languages(documents(spark, rows), model).collect()
-    assert_same_rows([(row.doc_id, row.lang_pred in model.languages) for row in predicted], lettered)
+    identified = [(row.doc_id, row.lang_pred in model.languages) for row in predicted]
+    assert_same_rows(identified, lettered)
     assert {row[1:] for row in predicted if row.lang_pred not in model.languages} == {("und", 0)}
 
 

@@ -27,7 +27,8 @@ def brute_force(rows, window):
             removed[doc_id, text].update(range(at, at + window) if number else ())
     for row in rows:
         lead, *words = re.split(r"(?a)(?<!\S)(?=\S)", row[1] or "")
-        runs = [list(run) for on, run in groupby(range(len(words)), repeated[row].__contains__) if on]
+        stretches = groupby(range(len(words)), repeated[row].__contains__)
+        runs = [list(run) for is_repeated, run in stretches if is_repeated]
         text = lead + "".join(word for at, word in enumerate(words) if at not in removed[row])
         passages = [(run[0], run[-1] + 1) for run in runs]
         yield row[0], len(words), len(repeated[row]), len(removed[row]), passages, text
@@ -47,10 +48,9 @@ def test_fifty_words_are_a_passage_and_forty_nine_are_not(spark):
 @pytest.mark.parametrize("suffixes_per_sort", [100_000, 40, 1])
 def test_tangled_repeats_and_odd_rows_match_brute_force(shuffling, suffixes_per_sort):
     draw = random.Random(suffixes_per_sort)
-    rows = [
-        (i, " ".join(draw.choices(["a", "b", "ñ"], k=draw.randrange(60)))) for i in range(150)
-    ]
-    rows += [(200 + i, f"{prose(i, i % 9)} {prose(-1000, 12)} {prose(i, i % 7)}") for i in range(90)]
+    rows = [(i, " ".join(draw.choices("abñ", k=draw.randrange(60)))) for i in range(150)]
+    hot = prose(1000, 12)
+    rows += [(200 + i, f"{prose(i, i % 9)} {hot} {prose(i, i % 7)}") for i in range(90)]
     rows += [(300, "z " * 500), *odd_rows()]
     found = remove_repeated_passages(documents(shuffling, rows), 9, 3, suffixes_per_sort)
     assert_same_rows(found, brute_force(rows, 9))

@@ -78,7 +78,7 @@ def test_masking_hides_every_secret_and_leaves_odd_rows_alone(shuffling, tmp_pat
 
 def test_the_sample_matches_a_plain_scan(spark, data_root):
     patterns = {
-        "assign": r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        "assign": r"""(?ai)(?:passw(?:or)?d|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
         "access": "(AKIA[A-Z0-9]+)",
         "hex": "([0-9a-f]+)",
     }
