@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acopio.llm.corpus import content_address, document_id, whole_row, whole_text
-from acopio.operators.joins import lookup
+from acopio.operators.joins import lookup, with_sieve
 from acopio.sources.scratch import materialize
 
 PREFIX_BYTES = 256
@@ -80,17 +80,9 @@ def _hash_survivors(
     keys = materialize(docs.select(length, prefix))
     shared_lengths = materialize(_repeated(keys, "length"))
     groups = _repeated(lookup(keys, shared_lengths, "length", "left_semi"), "length", "prefix")
-
-    slot = f"pmod(xxhash64(length, prefix), {sieve_words * 64}L)"
-    word, bit = F.expr(f"{slot} div 64"), F.expr(f"shiftleft(1L, int({slot} % 64))")
-    sieve = groups.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    survives = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
-    return (
-        docs.select(payload, length, prefix, whole_text())
-        .withColumn("word", word)
-        .join(F.broadcast(sieve), "word", "left")
-        .withColumn("survives", survives)
-        .select("row", "survives", F.when(F.col("survives"), content_address()).alias("blob"))
+    rows = docs.select(payload, length, prefix, whole_text())
+    return with_sieve(rows, groups, "survives", sieve_words).select(
+        "row", "survives", F.when(F.col("survives"), content_address()).alias("blob")
     )
 
 
