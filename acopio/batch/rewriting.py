@@ -14,7 +14,6 @@ from acopio.batch.cutting import cleaned, cuts
 from acopio.batch.layout import Field
 from acopio.batch.records import NULL_TOKENS, record_lines
 from acopio.batch.transactions import detail_cents, is_detail
-from acopio.operators.joins import lookup
 from acopio.operators.sizing import spread
 from acopio.sources.latin1 import read_lines, steady_splits, write_lines
 from acopio.sources.outputs import replacing

@@ -12,7 +12,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from acopio.batch.anomalies import anomaly_ranking
 from acopio.batch.cutting import cuts
