@@ -14,7 +14,7 @@ from acopio.operators.graph import connected_components
 from acopio.operators.joins import lookup
 from acopio.operators.ordering import with_running_total
 from acopio.operators.sizing import spread
-from acopio.sales.star import dated, with_amount
+from acopio.sales.star import dated, total_amount, with_amount
 from acopio.sources.scratch import materialize, materialize_measured
 
 CUT_OFF = date(2025, 10, 1)
@@ -52,7 +52,7 @@ def purchase_summary(sales: DataFrame, customers: DataFrame, products: DataFrame
         .agg(
             F.max("fecha").alias("last_purchase"),
             F.count("*").alias("num_compras"),
-            F.expr("coalesce(sum(amount), 0) AS monto_total"),
+            F.coalesce(total_amount(), F.lit(0)).alias("monto_total"),
         )
         .join(customers, "id_cliente", "left_semi")
     )

@@ -13,7 +13,7 @@ from acopio.functions.calendar import month_label, month_start
 from acopio.functions.money import average_money
 from acopio.operators.joins import lookup
 from acopio.operators.ordering import top_per_group
-from acopio.sales.star import with_amount, with_amount_and_city, with_city
+from acopio.sales.star import total_amount, with_amount, with_amount_and_city, with_city
 
 TOP_PRODUCTS = 5
 
@@ -30,7 +30,7 @@ def spend_by_customer(sales: DataFrame, products: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("num_compras"),
             F.sum("cantidad").alias("unidades_totales"),
-            F.sum("amount").alias("monto_total"),
+            total_amount().alias("monto_total"),
         )
     )
 
@@ -114,7 +114,7 @@ def city_ranking(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     cities = (
         with_amount_and_city(sales, customers, products)
         .groupBy("ciudad")
-        .agg(F.count("*").alias("total_compras"), F.sum("amount").alias("revenue"))
+        .agg(F.count("*").alias("total_compras"), total_amount().alias("revenue"))
     )
     ticket = average_money(F.col("revenue"), F.col("total_compras"))
     return (

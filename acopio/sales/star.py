@@ -7,10 +7,12 @@ products hold a large share of all sales.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acopio.functions.money import to_money
+from acopio.functions.money import MONEY, to_money
 from acopio.operators.joins import lookup
 
 STAR = ("ventas", "clientes", "productos")
@@ -19,12 +21,38 @@ STAR = ("ventas", "clientes", "productos")
 def with_amount(
     sales: DataFrame, products: DataFrame, *product_columns: str, how: str = "inner"
 ) -> DataFrame:
-    """Add ``price``, the list price in whole cents, and ``amount``, the sale's exact value."""
+    """Add ``price``, the list price in whole cents, and ``amount``, the sale's exact value.
+
+    For ``total_amount`` the value also comes in cents: as the integer ``small_cents`` where that
+    surely fits, and otherwise as the text ``large_cents``.
+    """
     prices = products.select(
         "id_producto", to_money(F.col("precio")).alias("price"), *product_columns
+    ).withColumn("price_cents", F.expr(f"IF(abs(price) < {10**9}, bigint(price * 100), NULL)"))
+    small = f"IF(cantidad BETWEEN {-10**7} AND {10**7}, cantidad * price_cents, NULL)"
+    large = "IF(small_cents IS NULL, replace(string(cantidad * price), '.'), NULL)"
+    return (
+        lookup(sales, prices, "id_producto", how)
+        .withColumn("small_cents", F.expr(small))
+        .withColumns({"large_cents": F.expr(large), "amount": F.expr("cantidad * price")})
     )
-    priced = lookup(sales, prices, "id_producto", how)
-    return priced.withColumn("amount", F.expr("cantidad * price"))
+
+
+def total_amount() -> Column:
+    """The exact sum of ``amount`` over rows of ``with_amount``; null if they have none.
+
+    Adding wide decimals costs five times the rest of a report. So the cents are added as integers,
+    six digits at a time, which cannot overflow within nine trillion sales; only totals are wide.
+    """
+    terms = []
+    for place in range(0, 38, 6):
+        digits = f"abs(try_cast(substring(large_cents, {-place - 6}, 6) AS bigint))"
+        digits = f"{digits} * IF(startswith(large_cents, '-'), -1, 1)"
+        if place < 18:
+            digits = f"coalesce(small_cents DIV {10**place} % {10**6}, {digits})"
+        total = f"coalesce(sum({digits}), 0)" if place else f"sum({digits})"
+        terms.append(f"{total} * {Decimal(10) ** (place - 2):f}BD")
+    return F.expr(" + ".join(terms)).cast(MONEY)
 
 
 def with_city(sales: DataFrame, customers: DataFrame) -> DataFrame:

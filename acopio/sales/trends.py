@@ -11,7 +11,7 @@ from acopio.functions.calendar import month_label, month_start
 from acopio.functions.money import to_money
 from acopio.operators.joins import lookup
 from acopio.operators.ordering import with_running_total
-from acopio.sales.star import dated, with_amount, with_city
+from acopio.sales.star import dated, total_amount, with_amount, with_city
 from acopio.sources.scratch import materialize_measured
 
 OLDEST_AGE = 119
@@ -63,7 +63,7 @@ def revenue_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     buyer_years = (
         with_amount(sales, products)
         .groupBy("id_cliente", F.year("fecha").alias("sale_year"))
-        .agg(F.count("*").alias("sales"), F.sum("amount").alias("revenue"))
+        .agg(F.count("*").alias("sales"), total_amount().alias("revenue"))
         .withColumn("nth", F.expr("row_number() OVER (PARTITION BY id_cliente ORDER BY sale_year)"))
     )
     age_band = F.expr(f"IF(edad BETWEEN 0 AND {OLDEST_AGE}, int(edad DIV 10 * 10), NULL)")

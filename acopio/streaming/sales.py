@@ -11,7 +11,7 @@ from acopio.operators.joins import lookup
 from acopio.operators.ordering import top_per_group
 from acopio.sales.loading import REJECTED_SALES, validate_incoming
 from acopio.sales.reports import TOP_PRODUCTS, most_units_first, spend_by_customer, units_by_product
-from acopio.sales.star import dated, with_amount_and_city
+from acopio.sales.star import dated, total_amount, with_amount_and_city
 from acopio.session import in_parallel
 from acopio.sources.scratch import materialize
 from acopio.sources.store import StoredTable, Transaction, bucket_of, period_of, summing_by
@@ -85,7 +85,7 @@ def start_daily_revenue(
             .groupBy("ciudad", "fecha")
             .agg(
                 F.count("*").alias("total_compras"),
-                F.sum("amount").alias("monto_total"),
+                total_amount().alias("monto_total"),
                 F.expr(f"count_if({is_late}) AS late_sales"),
             )
         )

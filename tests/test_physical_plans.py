@@ -70,6 +70,12 @@ def test_cities_are_ranked_in_one_pass_after_their_sales_are_added_up(plan):
     assert re.search(r"Exchange SinglePartition.*\n.*HashAggregate\(keys=\[ciudad", ranking)
 
 
+@pytest.mark.parametrize("name", ["sales_customer_spend", "sales_city_ranking"])
+def test_money_is_added_up_as_integers(plan, name):
+    sums = re.findall(r"partial_sum\((\W*\w+)", plan(name))
+    assert "coalesce" in sums and "amount" not in sums
+
+
 def test_the_cuts_of_names_are_shuffled_without_their_text(spark, plan):
     schema = "edad bigint, city string, name string, first_id bigint"
     links = plan(_one_edit_links(local_table(spark, [(1, "cali", "ana", 1)], schema)))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import date
+from decimal import Decimal
 from itertools import combinations
 from os.path import commonprefix
 from pathlib import Path
@@ -16,7 +18,7 @@ from acopio.sales import queries, reports
 from acopio.sales.customers import identity_clusters
 from acopio.sales.facts import audit_integrity, publish_fact_table, rebuild_fact_month
 from acopio.sales.loading import PrimaryKeyError, load_star
-from acopio.sales.star import STAR
+from acopio.sales.star import STAR, total_amount, with_amount
 from acopio.sources.delimited import write_exact_csv
 from acopio.sources.tables import read_table, read_tables
 from tests.support import rows_of, run_sql, table
@@ -46,6 +48,20 @@ def test_cities_with_equal_revenue_share_a_rank_and_unpriced_sales_lower_the_tic
     ]
 
 
+def test_totals_are_exact_for_quantities_and_prices_of_any_size(spark):
+    pick, prices = random.Random(2), [0.01, -19.99, 999_999_999.99, 1e9, 1.25e15]
+    quantities = [0, -1, 10**7, -(10**7), 10**7 + 1, 2**63 - 1, -(2**63)]
+    quantities += [pick.randrange(-(10**digits), 10**digits) for digits in range(1, 19)]
+    sold = [(n, n % 40, n % 5, None, pick.choice(quantities)) for n in range(200)]
+    cents = Counter()
+    for _, customer, product, _, units in sold:
+        cents[customer] += units * int(Decimal(str(prices[product])) * 100)
+    products = table(spark, "productos", [(n, "P", price) for n, price in enumerate(prices)])
+    priced = with_amount(table(spark, "ventas", sold), products)
+    totals = priced.groupBy("id_cliente").agg(total_amount()).collect()
+    assert dict(totals) == {customer: Decimal(f"{n}e-2") for customer, n in cents.items()}
+
+
 def test_identity_clusters_equal_those_of_comparing_every_two_names(spark):
     def one_edit_apart(a: str, b: str) -> bool:
         same = len(commonprefix([a, b]))
