@@ -15,14 +15,14 @@ from dataclasses import astuple, dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from acopio.llm.arrays import python_texts, slices
 from acopio.llm.corpus import content_address, whole_row, whole_text
-from acopio.operators.joins import lookup
+from acopio.operators.joins import lookup, sparse_lookup
 from acopio.operators.sizing import spread
 from acopio.sources.scratch import materialize, materialize_measured, scratch_scope
 from acopio.sources.store import Snapshot, StoredTable, transaction
@@ -90,7 +90,7 @@ def scan_secrets(
 
     A null or empty text has no findings. Rows with null or repeated keys each get their own.
     """
-    index = materialize(versions.select(F.struct(*key).alias("place"), content_address()))
+    index = _index(versions, key)
     _update_ledger(versions, index, ledger_dir, key, rules)
     found = _recorded_findings(versions.sparkSession, ledger_dir, rules)
     return lookup(index, found, "blob", "left").select(
@@ -108,16 +108,20 @@ def mask_secrets(
 
     Lengths and positions stay as they were, and so do texts without findings, null ones too.
     """
-    index = versions.select(F.struct(*key).alias("place"), content_address())
-    _update_ledger(versions, index, ledger_dir, key, rules)
+    with scratch_scope(versions.sparkSession):
+        _update_ledger(versions, _index(versions, key), ledger_dir, key, rules)
     found = _recorded_findings(versions.sparkSession, ledger_dir, rules)
-    rows = lookup(versions.select(whole_row(), content_address()), found, "blob", "left")
+    rows = sparse_lookup(versions.select(whole_row(), content_address()), found, "blob", "left")
     affected, text = F.col("findings").isNotNull(), F.col("row.text")
     masked = F.arrow_udf(_mask, "string")(F.when(affected, text), "findings")
     changed = F.col("row").withField("text", F.when(affected, masked).otherwise(text))
     return rows.select(changed.alias("row")).select("row.*")
 
 
+def _index(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    return materialize(versions.select(F.struct(*key).alias("place"), content_address()))
+
+
 def _update_ledger(
     versions: DataFrame,
     index: DataFrame,
@@ -134,25 +138,50 @@ def _update_ledger(
         .groupBy("blob")
         .agg(F.flatten(F.collect_list("rules")).alias("seen"))
     )
-    unseen = F.array_except(F.lit(list(by_version)), F.coalesce("seen", F.array()))
+    everything = F.lit(list(by_version))
+    unseen = F.array_except(everything, F.coalesce("seen", F.array()))
+    holders = index.select(F.xxhash64("place").alias("holder"), "blob")
     with scratch_scope(spark):
         pending, found = materialize_measured(
-            index.groupBy("blob")
-            .agg(F.min(F.xxhash64("place")).alias("holder"))
+            holders.groupBy("blob")
+            .agg(F.min("holder").alias("holder"))
             .join(seen, "blob", "left")
-            .select("blob", "holder", unseen.alias("rules"))
+            .select("holder", "blob", unseen.alias("rules"))
             .where(F.size("rules") > 0),
             blobs=F.count("*"),
+            new_blobs=F.count_if(F.col("rules") == everything),
         )
         if not found["blobs"]:
             return
         texts = spread(versions.select(F.xxhash64(F.struct(*key)).alias("holder"), whole_text()))
-        due = lookup(texts, pending, "holder").where(F.col("blob") == content_address())
+        texts = texts.select("*", content_address())
+        # The texts stay where they are, and meet the shorter list: what is due, or what is not.
+        if 2 * found["new_blobs"] < holders.count():
+            due = sparse_lookup(texts, pending, holders.columns, skew_of=pending)
+        else:
+            due = _all_but_exceptions(texts, holders, pending, everything)
         scan = partial(_scan, by_version, to_arrow_schema(StructType.fromDDL(LEDGER.schema)))
         with transaction(spark, ledger_dir) as ledger:
             ledger.append(LEDGER, due.mapInArrow(scan, LEDGER.schema).distinct())
 
 
+def _all_but_exceptions(
+    texts: DataFrame, holders: DataFrame, pending: DataFrame, everything: Column
+) -> DataFrame:
+    """The ``pending`` texts with their rules, found from the rows that need less than all."""
+    exceptions = materialize(
+        holders.distinct()
+        .join(pending, holders.columns, "left")
+        .withColumn("rules", F.coalesce("rules", F.array()))
+        .where(F.col("rules") != everything)
+    )
+    return (
+        sparse_lookup(texts, exceptions, holders.columns, "left", skew_of=exceptions)
+        .withColumn("rules", F.coalesce("rules", everything))
+        .where(F.size("rules") > 0)
+    )
+
+
 def _scan(
     rules: dict[str, Rule], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
