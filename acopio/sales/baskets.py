@@ -1,8 +1,8 @@
 """What is bought together. A basket is the set of products one customer bought on one day.
 
 A set of products cannot be more frequent than any of its members, so baskets are first reduced
-to their frequent products. At a support of ``s`` there are at most (mean basket size) / ``s`` of
-those, which also bounds the largest basket: the walk-in account's day is no exception.
+to the products that can be frequent. At a support of ``s`` there are at most about twice (sales per
+basket) / ``s`` of those, which also bounds the largest basket, the walk-in account's day.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acopio.operators.joins import lookup
-from acopio.session import cores
+from acopio.session import cores, in_parallel
 from acopio.sources.scratch import materialize, materialize_measured
 
 FEWEST_BASKETS = 2
 
 
 class _FrequentBaskets(NamedTuple):
-    """The frequent ``products`` with their counts, and the ``baskets`` that hold several."""
+    """The frequent ``products`` with their counts, and the ``baskets`` that may hold several."""
 
     baskets: DataFrame
     products: DataFrame
@@ -32,20 +32,40 @@ class _FrequentBaskets(NamedTuple):
 
 
 def _frequent_baskets(sales: DataFrame, support: Fraction) -> _FrequentBaskets:
-    contents = materialize(sales.select("id_cliente", "fecha", "id_producto").dropna().distinct())
-    basket_count = contents.select("id_cliente", "fecha").distinct().count()
-    threshold = max(FEWEST_BASKETS, math.ceil(support * basket_count))
-    products = materialize(
-        contents.groupBy("id_producto").count().where(F.col("count") >= threshold)
-    )
-    baskets = (
-        lookup(contents, products.select("id_producto"), "id_producto")
-        .groupBy("id_cliente", "fecha")
-        .agg(F.sort_array(F.collect_list("id_producto")).alias("items"))
-        .where("size(items) > 1")
-        .select("items")
+    """The sales are shuffled once, in a pass that both builds and counts the baskets.
+
+    Before it, products are sifted by their number of sales, which is at least that of their
+    baskets, against half of what a rough count of the baskets would demand.
+    """
+
+    def needed(baskets: int) -> int:
+        return max(FEWEST_BASKETS, math.ceil(support * baskets))
+
+    def build(least_sales: int) -> tuple[DataFrame, int]:
+        likely = sold.where(F.col("count") >= least_sales).select("id_producto", "count")
+        item = F.when(F.col("count").isNotNull(), F.col("id_producto"))
+        built, found = materialize_measured(
+            lookup(contents, likely, "id_producto", "left")
+            .groupBy("id_cliente", "fecha")
+            .agg(F.sort_array(F.collect_set(item)).alias("items"))
+            .select("items"),
+            baskets=F.count("*"),
+        )
+        return built, found["baskets"]
+
+    contents = sales.select("id_cliente", "fecha", "id_producto").dropna()
+    rough_count = F.approx_count_distinct(F.xxhash64("id_cliente", "fecha"))
+    sold, (estimate,) = in_parallel(
+        sales.sparkSession,
+        lambda: materialize(contents.groupBy("id_producto").count()),
+        contents.agg(rough_count).first,
     )
-    return _FrequentBaskets(baskets, products, basket_count, threshold)
+    baskets, count = build(needed(estimate // 2))
+    if count < estimate // 2:
+        baskets, count = build(needed(count))
+    items = baskets.select(F.explode("items").alias("id_producto"))
+    frequent = items.groupBy("id_producto").count().where(F.col("count") >= needed(count))
+    return _FrequentBaskets(baskets.where("size(items) > 1"), frequent, count, needed(count))
 
 
 def basket_pairs(sales: DataFrame, support: Fraction = Fraction(1, 1000)) -> DataFrame:
