@@ -59,18 +59,34 @@ def ledger_entries(files: DataFrame, lines: DataFrame, closing_day: int = CLOSIN
         .select("version.*", F.greatest("known", "version.txn_month").alias("due"), "superseded")
         .where(f"{APPROVED} AND (superseded IS NULL OR due < superseded)")
     )
-    return (
-        terms.selectExpr("*", "stack(2, due, 1, superseded, -1) AS (close, sign)")
+    return _add_up(
+        terms.selectExpr("*", "stack(2, due, 1, superseded, -1) AS (close, approved)")
         .where("close IS NOT NULL")
-        .groupBy("close", "merchant", "currency", "txn_month")
-        .agg(F.sum("sign").alias("approved"), F.expr("sum(sign * cents) AS net_cents"))
-        .where("approved != 0 OR net_cents != 0")
-        .withColumn("entry", F.expr("IF(close = txn_month, 'original', 'adjustment')"))
         .withColumns({"close_month": month_label("close"), "txn_month": month_label("txn_month")})
+        .withColumn("net_cents", F.expr("approved * cents"))
+    )
+
+
+def _add_up(postings: DataFrame) -> DataFrame:
+    return (
+        postings.groupBy("close_month", "merchant", "currency", "txn_month")
+        .agg(F.sum("approved").alias("approved"), F.sum("net_cents").alias("net_cents"))
+        .where("approved != 0 OR net_cents != 0")
+        .withColumn("entry", F.expr("IF(close_month = txn_month, 'original', 'adjustment')"))
         .select(*LEDGER.columns)
     )
 
 
+def _not_yet_posted(entries: DataFrame, books: Snapshot) -> DataFrame:
+    """Whatever the closed months lack, as after a backdated delivery, goes to the next close."""
+    if not books.version:
+        return entries
+    first_open = month_label(F.add_months(F.lit(books.properties["closed_through"] + "-01"), 1))
+    undone = books.read(LEDGER).withColumns({n: -F.col(n) for n in ("approved", "net_cents")})
+    differences = entries.unionByName(undone)
+    return _add_up(differences.withColumn("close_month", F.greatest("close_month", first_open)))
+
+
 def close_months(
     files: DataFrame,
     lines: DataFrame,
@@ -85,18 +101,18 @@ def close_months(
     increment's rows are committed with the month that it closes, and are never changed afterwards.
     """
     spark = files.sparkSession
-    books = Snapshot(spark, store_dir).properties
-    if books.get("closing_day", closing_day) != closing_day:
-        raise ValueError(f"these books close on day {books['closing_day']}")
-    pending = ledger_entries(files, lines, closing_day).where(
-        F.col("close_month") > books.get("closed_through", "")
-    )
+    books = Snapshot(spark, store_dir)
+    if books.properties.get("closing_day", closing_day) != closing_day:
+        raise ValueError(f"these books close on day {books.properties['closing_day']}")
+    pending, months = _not_yet_posted(ledger_entries(files, lines, closing_day), books), set()
     if through is not None:
-        pending = pending.where(F.col("close_month") <= through.isoformat()[:7])
+        last = through.isoformat()[:7]
+        pending = pending.where(F.col("close_month") <= last)
+        months = {last} if last > books.properties.get("closed_through", "") else set()
 
     with scratch_scope(spark):
         pending, found = materialize_measured(pending, months=F.collect_set("close_month"))
-        months = sorted(found["months"])
+        months = sorted(months.union(found["months"]))
         step = max(1, -(-len(months) // increments))
         for closing in (months[at : at + step] for at in range(0, len(months), step)):
             with transaction(spark, store_dir) as store:

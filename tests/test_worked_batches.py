@@ -150,3 +150,16 @@ def test_a_closed_month_is_never_touched_again_and_a_stop_posts_nothing(spark, t
     assert Snapshot(spark, str(tmp_path)).version == 2
     with pytest.raises(ValueError, match="close on day 6"):
         close_months(*books, closing_day=7)
+
+
+def test_a_backdated_delivery_is_posted_to_the_next_open_month(spark, tmp_path):
+    files, lines = (table(spark, name, rows) for name, rows in PAYMENT_TABLES.items())
+    close_months(files.where("file_id = 1"), lines, str(tmp_path), through=date(2025, 3, 1))
+    assert_same_rows(
+        close_months(files.where("file_id <= 2"), lines, str(tmp_path)),
+        [
+            ("2025-01", "M1", "COP", "2025-01", "original", 2, 600),
+            ("2025-04", "M1", "COP", "2025-01", "adjustment", 1, 100),
+            ("2025-04", "M1", "COP", "2025-02", "adjustment", 1, -40),
+        ],
+    )
