@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from acopio.llm.corpus import content_address, document_id, whole_row, whole_text
 from acopio.operators.joins import lookup, with_sieve
-from acopio.sources.scratch import materialize
+from acopio.sources.scratch import materialize, materialize_only
 
 PREFIX_BYTES = 256
 SIEVE_WORDS = 2**20
@@ -33,7 +33,9 @@ def exact_copies(
     one and reported alike.
     """
     payload = F.struct(document_id(), *carry).alias("row")
-    hashed = materialize(_hash_survivors(docs, payload, prefix_bytes, sieve_words))
+    hashed = materialize_only(
+        docs.sparkSession, lambda: _hash_survivors(docs, payload, prefix_bytes, sieve_words)
+    )
     survivors = hashed.where("blob IS NOT NULL")
     groups = materialize(
         survivors.groupBy("blob")

@@ -7,6 +7,7 @@ be stored beside the corpus and applied whenever the text is read.
 from __future__ import annotations
 
 import string
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from acopio.llm.corpus import document_id, whole_row, whole_text
 from acopio.operators.joins import lookup
 from acopio.operators.sizing import spread
-from acopio.sources.scratch import materialize, materialize_measured
+from acopio.sources.scratch import materialize_measured, materialize_only
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SAMPLED_LINES_PER_PARTITION = 200
@@ -33,6 +34,10 @@ def line_bitmaps(docs: DataFrame, min_length: int = 40, min_documents: int = 5)
     ``keep`` is the bitmap of the lines that stay, as runs of ``(start, length)`` counted from 0.
     ``text_hash`` ties it to the text it was made for.
     """
+    return materialize_only(docs.sparkSession, partial(_bitmaps, docs, min_length, min_documents))
+
+
+def _bitmaps(docs: DataFrame, min_length: int, min_documents: int) -> DataFrame:
     lines, found = materialize_measured(_hashed_lines(docs, min_length), lines=F.count("*"))
     dropped = (
         _later_occurrences(lines, found["lines"], min_documents)
@@ -45,9 +50,7 @@ def line_bitmaps(docs: DataFrame, min_length: int = 40, min_documents: int = 5)
         lambda gap, end: F.struct((gap + 1).alias("start"), (end - gap - 1).alias("length")),
     )
     keep = F.filter(runs, lambda run: run["length"] > 0)
-    return materialize(
-        dropped.withColumns({"n_dropped": F.size("gaps"), "keep": keep}).drop("gaps")
-    )
+    return dropped.withColumns({"n_dropped": F.size("gaps"), "keep": keep}).drop("gaps")
 
 
 def apply_line_bitmaps(

@@ -29,6 +29,8 @@ from acopio.sources.scratch import materialize, scratch_scope
 
 MOST_PIVOTS = 2**15
 _DISTANCES_AT_ONCE = 2**21
+# Up to this share of the largest footrule, two orders are taken to differ only by noise.
+_ALIKE = 0.1
 
 
 class PermutationIndex(NamedTuple):
@@ -59,6 +61,7 @@ def build_index(
     wanted = pivots or min(MOST_PIVOTS, math.ceil(4 * math.sqrt(total)))
     # Thinning by id first spares each task from sending its own ``wanted`` rows.
     thinned = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(total, 1))) < 4 * wanted)
+    thinned = usable if thinned.isEmpty() else thinned
     sample = thinned.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(wanted)
     chosen = _matrix(sample.toArrow()["embedding"].combine_chunks())
     return PermutationIndex(chosen, _with_permutation(usable, chosen, prefix), files_per_vector)
@@ -155,7 +158,10 @@ def _permute(
 def _best_by_footrule(
     pivots: int, share: float, fewest: int, entries: pa.Table, queries: pa.Table
 ) -> Iterator[np.ndarray]:
-    """For each query, the entries whose pivots stand closest to their places in its own order."""
+    """For each query, the entries whose pivots stand closest to their places in its own order.
+
+    The footrule cannot tell apart the members of a tight cluster, so it passes on all of those.
+    """
     permutations = _matrix(entries["permutation"].combine_chunks(), kind=np.intp)
     places = np.arange(permutations.shape[1], dtype=np.int32)
     count = max(fewest, math.ceil(share * len(entries)))
@@ -163,7 +169,8 @@ def _best_by_footrule(
         place_in_query = np.full(pivots, len(own), np.int32)
         place_in_query[own] = np.arange(len(own))
         footrule = np.abs(place_in_query[permutations] - places).sum(axis=1)
-        yield np.argsort(footrule, kind="stable")[:count]
+        alike = np.count_nonzero(footrule <= _ALIKE * len(own) * len(places))
+        yield np.argsort(footrule, kind="stable")[: max(count, alike)]
 
 
 def _nearest_in_files(

@@ -50,6 +50,13 @@ def test_a_hot_vector_is_searched_in_tiles_and_ties_go_to_smaller_ids(shuffling)
     assert measure_recall(index, asking) > 0.95 > measure_recall(index, asking, probes=1)
 
 
+def test_a_tight_cluster_is_measured_whole(spark):
+    ids, vectors = np.arange(900), np.random.default_rng(2).normal(size=(900, 32))
+    vectors[::3] = vectors[1] + vectors[::3] / 10_000
+    table = documents(spark, zip(ids.tolist(), vectors.tolist()), SCHEMA)
+    assert measure_recall(build_index(table), table.where("vec_id % 30 = 0")) >= 0.95
+
+
 def test_unusable_rows_take_no_part_and_repeated_ones_count_once(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(1, [3.0, 4.0]), *[(2, [3.0])] * 30, (3, [3.0, 4.0, 12.0]), (None, [3.0, 4.0])]
