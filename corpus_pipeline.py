@@ -7,6 +7,7 @@ in ``acopio.llm`` say what each does with such rows when it is run alone.
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +16,20 @@ from acopio.llm.corpus import read_documents
 from acopio.llm.exact_dedup import drop_exact_copies
 from acopio.llm.language_id import fit_language_model, keep_identified
 from acopio.llm.near_duplicates import drop_near_duplicates
-from acopio.llm.packing import pack_documents
+from acopio.llm.packing import assemble_sequences, pack_documents
 from acopio.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
 from acopio.llm.secret_scan import mask_secrets
 from acopio.llm.word_cache import tokenizer_file
-from acopio.sources.scratch import materialize_only, release, scratch_folder
+from acopio.session import build_session
+from acopio.sources.outputs import write_table
+from acopio.sources.scratch import materialize_only, release, scratch_folder, scratch_scope
+
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages with which the corpus is labelled."""
-    return keep_identified(docs, fit_language_model(docs))
+    """Drop the documents that are not clearly in a language with which the corpus is labelled."""
+    return keep_identified(docs, fit_language_model(docs), min_score=MIN_LANGUAGE_SCORE)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +69,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*superseded)
         superseded = [docs]
     return docs
+
+
+def main() -> None:
+    """Run the stages and publish the padded training sequences as <output>/sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the table of sequences")
+    options, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        sequences = assemble_sequences(run(spark, options.data), pad_id=END_OF_DOCUMENT)
+        written = write_table(sequences, options.output, "sequences")
+    print(f"wrote {written.count():,} sequences to {options.output}/sequences")
+
+
+if __name__ == "__main__":
+    main()
