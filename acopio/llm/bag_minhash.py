@@ -58,11 +58,14 @@ class Bags(NamedTuple):
         firsts = np.flatnonzero(changes(bag, shingles))
         return cls(len(texts), bag[firsts], shingles[firsts], np.diff(firsts, append=len(bag)))
 
+    def sizes(self) -> np.ndarray:
+        """Each bag's total weight."""
+        return np.bincount(self.bag, self.weight, self.count).astype(np.int64)
+
     def as_sets(self) -> pa.ListArray:
         """A hash per level of each element, so that set overlap equals multiset overlap."""
         levels = np.repeat(self.element, self.weight) + ranges(0, self.weight).astype(np.uint64)
-        sizes = np.bincount(self.bag, self.weight, self.count).astype(np.int64)
-        return as_lists(levels.view(np.int64), offsets_of(sizes))
+        return as_lists(levels.view(np.int64), offsets_of(self.sizes()))
 
 
 class _Processes(NamedTuple):

@@ -6,9 +6,9 @@ not to need it, yet their pairs are never listed:
 1. Identical texts become one node.
 2. Each node is verified against one hub, the best-connected node of most of its buckets. That
    settles a group of near copies, however large, with one comparison per member.
-3. In buckets that still hold several groups, a node drops out if too little of it occurs in any
-   other group. That settles the documents that merely share boilerplate.
-4. The rest is compared in tiles of bounded size, leaving out the pairs within the largest group.
+3. Groups that still share buckets form areas. In an area too large for one task, a node drops out
+   if too little of it occurs in other groups. That settles documents that merely share boilerplate.
+4. Each area is compared in tiles of bounded size, leaving out the pairs within its largest group.
 """
 
 from __future__ import annotations
@@ -19,17 +19,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acopio.llm.arrays import as_lists, list_offsets, slices
 from acopio.llm.bag_minhash import Bags, band_hashes, signatures
 from acopio.llm.corpus import content_address, document_id, whole_row, whole_text
 from acopio.operators.graph import connected_components
-from acopio.operators.joins import lookup
+from acopio.operators.joins import lookup, sparse_lookup
 from acopio.operators.sizing import spread
-from acopio.session import in_parallel
-from acopio.sources.scratch import materialize, materialize_only
+from acopio.sources.scratch import materialize, materialize_measured, materialize_only
 
 
 @dataclass(frozen=True)
@@ -71,11 +70,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep exactly one row of each class of ``near_duplicate_classes``, also where ids tie."""
     classes = materialize_only(docs.sparkSession, lambda: _classify(docs, similarity)[1])
     rows = docs.select(whole_row(), content_address())
-    alone = lookup(rows, classes.select("blob"), "blob", "left_anti")
+    alone = sparse_lookup(rows, classes.select("blob"), "blob", "left_anti")
     named = classes.where("names_class").select(F.xxhash64("class_id").alias("holder"), "blob")
     holders = rows.withColumn("holder", F.xxhash64(F.col("row.doc_id").cast("bigint")))
-    keepers = lookup(holders, named, ["holder", "blob"], "left_semi").dropDuplicates(["blob"])
-    return alone.select("row.*").union(keepers.select("row.*"))
+    keepers = sparse_lookup(holders, named, ["holder", "blob"], "left_semi", skew_of=named)
+    return alone.select("row.*").union(keepers.dropDuplicates(["blob"]).select("row.*"))
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -83,13 +82,12 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     lowered = F.lower(F.make_valid_utf8("text")).alias("text")
     texts = spread(docs.select(document_id(), whole_text()))
     texts = texts.select("doc_id", content_address(), lowered)
-    signed = materialize(
-        texts.mapInArrow(partial(_sign, similarity), "doc_id long, blob binary, bands array<long>")
-    )
+    schema = "doc_id long, blob binary, size long, bands array<long>"
+    signed = materialize(texts.mapInArrow(partial(_sign, similarity), schema))
 
     def classes() -> DataFrame:
         nodes = materialize(
-            signed.groupBy("blob")
+            signed.groupBy("blob", "size")
             .agg(
                 F.min("doc_id").alias("doc_id"),
                 F.count("*").alias("copies"),
@@ -97,99 +95,102 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        suspects = _suspects(nodes)
-        bags, hubs = in_parallel(
-            docs.sparkSession,
-            lambda: _bags(texts, nodes.join(suspects, "node", "left_semi"), similarity),
-            lambda: _hubs(suspects),
-        )
-        grouped = _group_around_hubs(bags, hubs, similarity.threshold)
-        contenders = _contenders(suspects.join(grouped, "node"), bags, similarity.threshold)
-        links = grouped.where("node != group").union(_tile_links(contenders, bags, similarity))
-        return _name_classes(nodes, connected_components(links.toDF("a", "b")))
+        return _name_classes(nodes, connected_components(_links(nodes, texts, similarity)))
 
-    return signed.drop("bands"), materialize_only(docs.sparkSession, classes)
+    return signed.select("doc_id", "blob"), materialize_only(docs.sparkSession, classes)
 
 
 def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         bags = Bags.of_shingles(batch["text"], similarity.shingle_words)
         signed = signatures(bags, similarity.bands * similarity.band_rows)
-        offsets = np.arange(len(batch) + 1) * similarity.bands
-        bands = as_lists(band_hashes(signed, similarity.bands).ravel(), offsets)
-        yield batch.drop_columns("text").append_column("bands", bands)
+        bands = band_hashes(signed, similarity.bands).ravel()
+        yield (
+            batch.drop_columns("text")
+            .append_column("size", pa.array(bags.sizes()))
+            .append_column("bands", as_lists(bands, np.arange(len(batch) + 1) * similarity.bands))
+        )
+
+
+def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough verified links ``(a, b)`` to connect all the nodes that any chain of links does."""
+    tile, threshold = similarity.tile_shingles, similarity.threshold
+    suspects = _suspects(nodes)
+    bags = _bags(texts, nodes.join(_seats_around_hubs(suspects, tile), "node"), similarity)
+    spokes = materialize(_compare(bags.withColumn("group", F.col("node")), threshold))
+    grouped = suspects.join(spokes.toDF("node", "hub"), "node", "left")
+    unsettled = _unsettled(grouped.withColumn("group", F.coalesce("hub", "node")))
+
+    placed, widest = _areas(unsettled, tile)
+    if widest > 1:
+        exposed, _ = _areas(_exposed(placed.where("width > 1"), bags, threshold), tile)
+        placed = placed.where("width = 1").unionByName(exposed)
+    seated = lookup(bags.drop("seats"), materialize(_seats_in_areas(placed)), "node")
+    return spokes.union(_compare(seated, threshold))
 
 
 def _suspects(nodes: DataFrame) -> DataFrame:
     """The nodes that share a bucket: those ``buckets``, and as ``reach`` their summed sizes."""
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    members = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     shared = materialize(members.groupBy("bucket").count().where("count > 1"))
     return materialize(
         lookup(members, shared, "bucket")
-        .groupBy("node")
+        .groupBy("node", "size")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("reach"))
     )
 
 
+def _seats_around_hubs(suspects: DataFrame, tile: int) -> DataFrame:
+    """``(node, seats)`` that bring each node to its hub; a busy hub sits in many tiles."""
+    members = suspects.select("node", "size", "reach", F.explode("buckets").alias("bucket"))
+    leader = F.max_by("node", F.struct("reach", "node")).alias("hub")
+    leaders = materialize(members.groupBy("bucket").agg(leader))
+    commonest = F.mode("hub", deterministic=True).alias("hub")
+    hubs = materialize(lookup(members, leaders, "bucket").groupBy("node", "size").agg(commonest))
+    stars = materialize(hubs.groupBy("hub").agg(F.ceil(F.sum("size") / tile).alias("width")))
+    visiting = lookup(hubs, stars, "hub").selectExpr(
+        "node", "hub", "pmod(hash(node), width) AS tile"
+    )
+    hosting = stars.selectExpr("hub AS node", "hub", "explode(sequence(0L, width - 1)) AS tile")
+    seat = F.expr("struct(hub AS area, tile, node = hub AS probes)")
+    return visiting.union(hosting).groupBy("node").agg(F.collect_set(seat).alias("seats"))
+
+
 def _bags(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, bag)`` from a second look at one text of each of ``nodes``."""
+    """``(node, seats, bag)`` from a second look at one text of each of ``nodes``."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             bags = Bags.of_shingles(batch["text"], similarity.shingle_words)
-            yield pa.record_batch({"node": batch["node"], "bag": bags.as_sets()})
-
-    holder = F.xxhash64("doc_id").alias("holder")
-    wanted = materialize(nodes.select(holder, F.col("blob").alias("wanted"), "node"))
-    found = lookup(texts.select(holder, "blob", "text"), wanted, "holder").where("blob = wanted")
-    bags = found.select("node", "text").mapInArrow(shingle, "node long, bag array<long>")
-    return materialize(bags.dropDuplicates(["node"]))
-
-
-def _hubs(suspects: DataFrame) -> DataFrame:
-    """``(node, hub)``: the node of the greatest reach in most of its buckets, maybe itself."""
-    members = suspects.select("node", "reach", F.explode("buckets").alias("bucket"))
-    leader = F.max_by("node", F.struct("reach", "node")).alias("hub")
-    leaders = materialize(members.groupBy("bucket").agg(leader))
-    commonest = F.mode("hub", deterministic=True).alias("hub")
-    return materialize(lookup(members, leaders, "bucket").groupBy("node").agg(commonest))
-
+            yield batch.drop_columns("text").append_column("bag", bags.as_sets())
 
-def _group_around_hubs(bags: DataFrame, hubs: DataFrame, threshold: float) -> DataFrame:
-    """``(node, group)``: a node's group is its hub if they are linked, else the node itself."""
-    spokes = hubs.where("node != hub")
-    hub_bags = materialize(lookup(bags.toDF("hub", "hub_bag"), _distinct(spokes, "hub"), "hub"))
-    pairs = lookup(lookup(bags, spokes, "node"), hub_bags, "hub", skew_of=spokes)
-    measured = pairs.select(
-        "node",
-        "hub",
-        F.size(F.array_intersect("bag", "hub_bag")).alias("overlap"),
-        (F.size("bag") + F.size("hub_bag")).alias("sizes"),
+    holder, count = F.xxhash64("doc_id").alias("holder"), F.count("*")
+    wanted, asked = materialize_measured(
+        nodes.select(holder, F.col("blob").alias("wanted"), "node", "seats"), count=count
     )
-    linked = _jaccard(F.col("overlap"), F.col("sizes")) >= threshold
-    judged = measured.select("node", F.when(linked, F.col("hub")).otherwise(F.col("node")))
-    return materialize(hubs.where("node = hub").union(judged).toDF("node", "group"))
+    found = sparse_lookup(texts.select(holder, "blob", "text"), wanted, "holder", skew_of=wanted)
+    found = found.where("blob = wanted").select("node", "seats", "text")
+    schema = f"{found.drop('text').schema.toDDL()}, bag array<long>"
+    bags, got = materialize_measured(found.mapInArrow(shingle, schema), count=count)
+    # Only rows that repeat both id and text answer twice.
+    return bags if got == asked else materialize(bags.dropDuplicates(["node"]))
 
 
-def _contenders(suspects: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """``(node, group, size, buckets)`` of the nodes that may still be linked to another group.
+def _unsettled(grouped: DataFrame) -> DataFrame:
+    """``(node, size, group, buckets)`` with just the buckets that hold several groups."""
+    members = materialize(grouped).withColumn("bucket", F.explode("buckets"))
+    mixed = _in_several_groups(members.select("node", "size", "group", "bucket"), "bucket")
+    buckets = F.collect_list("bucket").alias("buckets")
+    return materialize(mixed.groupBy("node", "size", "group").agg(buckets))
 
-    Such a node shares a bucket with another group, and other groups hold ``threshold`` of its bag.
-    """
-    members = suspects.select("node", "group", F.explode("buckets").alias("bucket"))
-    unsettled = materialize(
-        _in_several_groups(materialize(members), "bucket")
-        .groupBy("node", "group")
-        .agg(F.collect_list("bucket").alias("buckets"))
-    )
-    shingles = (
-        lookup(bags, unsettled.select("node", "group"), "node")
-        .withColumn("size", F.size("bag"))
-        .select("node", "group", "size", F.explode("bag").alias("shingle"))
-    )
-    exposed = _in_several_groups(shingles, "shingle").groupBy("node", "size").count()
-    exposed = exposed.where(F.col("count") / F.col("size") >= threshold).drop("count")
-    return materialize(unsettled.join(exposed, "node"))
+
+def _exposed(nodes: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """The nodes of whose bag other groups hold ``threshold``; no other can be linked to them."""
+    held = lookup(bags, nodes.select("node", "group"), "node")
+    shingles = held.select("node", "group", F.explode("bag").alias("shingle"))
+    shared = _in_several_groups(shingles, "shingle").groupBy("node").count()
+    exposed = nodes.join(shared, "node").where(F.col("count") / F.col("size") >= threshold)
+    return materialize(exposed.select("node", "size", "group", "buckets"))
 
 
 def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
@@ -197,41 +198,50 @@ def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
     return lookup(rows, materialize(ends.where("lowest < highest").select(key)), key, "left_semi")
 
 
-def _tile_links(contenders: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough links ``(a, b)`` between groups to connect all that can be.
+def _areas(nodes: DataFrame, tile: int) -> tuple[DataFrame, int]:
+    """The nodes with their ``area`` and its grid of tiles, and the greatest ``width`` of a grid.
 
     Groups chained by buckets form an area. Each link between groups has a stray at one end, a node
-    outside the area's largest group, so blocks of strays are set against blocks of all its nodes.
+    outside the ``largest`` group, so ``height`` blocks of strays face ``width`` blocks of all.
     """
-    chains = contenders.select(F.col("group").alias("a"), F.explode("buckets").alias("b"))
+    chains = nodes.select(F.col("group").alias("a"), F.explode("buckets").alias("b"))
     areas = connected_components(chains.distinct()).selectExpr("node AS group", "component AS area")
-    weights = contenders.groupBy("group").agg(F.sum("size").alias("weight"))
+    weights = nodes.groupBy("group").agg(F.sum("size").alias("weight"))
     groups = materialize(weights.join(areas, "group"))
-    tile = similarity.tile_shingles
     grids = groups.groupBy("area").agg(
         F.max_by("group", F.struct("weight", "group")).alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile).alias("height"),
         F.ceil(F.sum("weight") / tile).alias("width"),
     )
-    groups = materialize(lookup(groups, materialize(grids.where("height > 0")), "area"))
-    placed = lookup(contenders.select("node", "group"), groups, "group").selectExpr(
-        "node",
-        "group",
-        "area",
+    grids, found = materialize_measured(grids.where("height > 0"), widest=F.max("width"))
+    placed = lookup(nodes, materialize(lookup(groups, grids, "area")), "group")
+    return materialize(placed), found["widest"] or 0
+
+
+def _seats_in_areas(placed: DataFrame) -> DataFrame:
+    """Every node sits in all tiles of one column, and a stray also probes in all of one row."""
+    return placed.selectExpr(
+        "*",
         "transform(sequence(0L, height - 1), y -> y * width + pmod(hash(node), width)) AS targeted",
         "IF(group = largest, array(), transform(sequence(0L, width - 1), "
         "x -> pmod(xxhash64(node), height) * width + x)) AS probing",
+    ).selectExpr(
+        "node",
+        "group",
+        "transform(array_union(targeted, probing), "
+        "tile -> named_struct('area', area, 'tile', tile, 'probes', array_contains(probing, tile))"
+        ") AS seats",
     )
-    tiles = (
-        lookup(bags, materialize(placed), "node")
-        .withColumn("tile", F.explode(F.array_union("targeted", "probing")))
-        .selectExpr("area", "tile", "group", "bag", "array_contains(probing, tile) AS probes")
-    )
+
+
+def _compare(seated: DataFrame, threshold: float) -> DataFrame:
+    """Send each ``bag`` to its ``seats``, and return the links between groups found there."""
 
     def link(tile: pa.Table) -> pa.Table:
-        return _link_within_tile(tile, similarity.threshold)
+        return _link_within_tile(tile, threshold)
 
-    return tiles.groupBy("area", "tile").applyInArrow(link, "a long, b long")
+    tiles = seated.select("group", "bag", F.inline("seats")).groupBy("area", "tile")
+    return tiles.applyInArrow(link, "a long, b long")
 
 
 def _link_within_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -250,7 +260,7 @@ def _link_within_tile(tile: pa.Table, threshold: float) -> pa.Table:
         held[own] = True
         overlaps = np.add.reduceat(held[codes], offsets[:-1], dtype=np.int32)
         held[own] = False
-        linked = _jaccard(overlaps, sizes + len(own)) >= threshold
+        linked = overlaps / (sizes + len(own) - overlaps) >= threshold
         merged[np.isin(merged, merged[linked])] = merged[probe]
     a, b = np.unique(np.stack([groups, merged])[:, groups != merged], axis=1)
     return pa.table({"a": a, "b": b})
@@ -271,11 +281,3 @@ def _name_classes(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return lookup(members, materialize(classes), "component").selectExpr(
         "blob", "class_id", "class_size", "blob = first_blob AS names_class"
     )
-
-
-def _jaccard(overlap: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
-    return overlap / (sizes - overlap)
-
-
-def _distinct(rows: DataFrame, column: str) -> DataFrame:
-    return materialize(rows.select(column).distinct())
