@@ -36,7 +36,7 @@ from acopio.llm.arrays import (
     sliding,
 )
 from acopio.llm.corpus import document_id, whole_text
-from acopio.operators.joins import lookup
+from acopio.operators.joins import salted_join, sparse_lookup
 from acopio.operators.sizing import spread
 from acopio.sources.scratch import materialize, materialize_measured
 
@@ -96,21 +96,23 @@ def remove_repeated_passages(
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     limit = min(suffixes_per_sort, max((found["suffixes"] or 0) // partitions, _FEWEST_CROWDED))
 
-    def texts_holding(some: DataFrame) -> DataFrame:
-        held = lookup(heads, some.select("head"), "head", "left_semi")
-        return texts.join(held.groupBy("doc").agg(F.collect_set("head").alias("heads")), "doc")
+    def by_document(some: DataFrame) -> DataFrame:
+        held = salted_join(heads, some.select("head"), "head", "left_semi")
+        return held.groupBy("doc").agg(F.collect_set("head").alias("heads"))
 
     # A suffix whose head is unique has no neighbour to match, so it is left out of the sort.
+    # This join and the last are in one plan, so that Spark shuffles the texts once for both.
     matches = (
-        texts_holding(shared.where(F.col("count") <= limit))
+        texts.join(by_document(shared.where(F.col("count") <= limit)), "doc")
         .mapInArrow(partial(_suffixes, shape), _SUFFIXES)
         .repartition("head")
         .sortWithinPartitions("head", "doc", "version", "position")
         .mapInArrow(partial(_match_neighbours, shape), _MATCHES)
     )
     if (found["most"] or 0) > limit:
-        crowded = texts_holding(shared.where(F.col("count") > limit))
-        matches = matches.unionByName(_match_windows(crowded, shape))
+        crowded = materialize(by_document(shared.where(F.col("count") > limit)))
+        holders = sparse_lookup(texts, crowded, "doc", skew_of=crowded)
+        matches = matches.unionByName(_match_windows(holders, shape))
 
     listed = F.collect_list(F.struct("start", "end", "is_later", "version")).alias("matches")
     own = F.filter("matches", lambda match: match["version"] == F.col("version"))
@@ -273,7 +275,7 @@ def _match_windows(texts: DataFrame, shape: _Shape) -> DataFrame:
     place = F.struct("doc", "version", "start")
     ends = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     repeated = materialize(ends.where("first != last").select("window", "first"))
-    return lookup(windows, repeated, "window").select(
+    return salted_join(windows, repeated, "window").select(
         "doc",
         "version",
         "start",
