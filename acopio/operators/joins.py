@@ -42,18 +42,21 @@ def salted_join(
     on: str | Sequence[str],
     how: str = "inner",
     skew_of: DataFrame | None = None,
+    deal_by: Sequence[str] = (),
 ) -> DataFrame:
     """``lookup`` for a dimension that is large, or known to grow with the facts.
 
     Both sides are shuffled, with the facts of hot keys dealt out over several tasks and only the
-    dimension rows near those keys copied.
+    dimension rows near those keys copied. What one task read of a hot key stays together, unless
+    ``deal_by`` names columns that tell those rows apart.
     """
     keys = [on] if isinstance(on, str) else list(on)
     pieces = _pieces_per_key(facts if skew_of is None else skew_of, keys)
     if pieces is None:
         return facts.join(dimension, keys, how)
     # The task number, unlike a random salt, is the same when a lost task is run again.
-    salted = facts.withColumn(_SALT, F.spark_partition_id() % pieces)
+    origin = F.hash(F.spark_partition_id(), *deal_by) if deal_by else F.spark_partition_id()
+    salted = facts.withColumn(_SALT, F.pmod(origin, pieces))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
