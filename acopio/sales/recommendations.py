@@ -62,10 +62,11 @@ def recommend_products(
         lambda: numbered("id_cliente", "owned", "user"),
         lambda: numbered("id_producto", "buyers", "item"),
     )
-    described = lookup(lookup(purchases, items, "id_producto"), shoppers, "id_cliente")
-    described = materialize(described)
-    vectors = _factorize(described, shoppers.count(), found["purchases"], factors, seed)
-    shoppers = materialize(shoppers.join(_group_by_taste(vectors, tastes, seed), "user"))
+    with_items = lookup(purchases, items, "id_producto")
+    described = materialize(lookup(with_items, shoppers, "id_cliente", skew_of=purchases))
+    blocks = max(_FEWEST_BLOCKS, found["purchases"] // _PURCHASES_PER_BLOCK)
+    vectors = _factorize(described, shoppers.count(), factors, blocks, seed)
+    shoppers = materialize(shoppers.join(_group_by_taste(vectors, tastes, blocks, seed), "user"))
 
     offers = _offers(shoppers, _rankings(described, shoppers, items), count)
     # A purchase joins the offers as a veto.
@@ -76,10 +77,9 @@ def recommend_products(
 
 
 def _factorize(
-    purchases: DataFrame, shoppers: int, total: int, factors: int, seed: int
+    purchases: DataFrame, shoppers: int, factors: int, blocks: int, seed: int
 ) -> DataFrame:
     """Implicit-feedback ALS. A product that everybody buys says little, and weighs little."""
-    blocks = max(_FEWEST_BLOCKS, total // _PURCHASES_PER_BLOCK)
     ratings = purchases.selectExpr(
         "user", "item", f"log1p(times) * log1p({shoppers} / buyers) AS rating"
     )
@@ -88,12 +88,12 @@ def _factorize(
     return model.userFactors.toDF("user", "features")
 
 
-def _group_by_taste(vectors: DataFrame, tastes: int, seed: int) -> DataFrame:
+def _group_by_taste(vectors: DataFrame, tastes: int, blocks: int, seed: int) -> DataFrame:
     """K-means on the vectors' directions, so that it does not matter how much someone buys."""
     length = "sqrt(aggregate(features, 1e-300D, (sum, x) -> sum + double(x) * x)) AS length"
     directions, found = materialize_measured(
         vectors.selectExpr("*", length).selectExpr(
-            "user", "transform(features, x -> x / length) AS features"
+            "user", "transform(features, x -> round(x / length, 3)) AS features"
         ),
         distinct=F.approx_count_distinct("features"),
     )
@@ -101,7 +101,9 @@ def _group_by_taste(vectors: DataFrame, tastes: int, seed: int) -> DataFrame:
     tastes = min(tastes, (found["distinct"] + 1) // 2)
     if tastes < 2:
         return directions.select("user", F.lit(0).alias("taste"))
-    points = directions.withColumn("features", array_to_vector(F.col("features")))
+    # The first centres are sampled by position, so the rows are given a repeatable one.
+    arranged = directions.repartition(blocks, "user").sortWithinPartitions("user")
+    points = arranged.withColumn("features", array_to_vector(F.col("features")))
     model = KMeans(k=tastes, maxIter=10, seed=seed, predictionCol="taste").fit(points)
     return model.transform(points).select("user", "taste")
 

@@ -19,7 +19,7 @@ from acopio.batch.deliveries import control_totals, hold_back_unbalanced, sequen
 from acopio.batch.inference import infer_layout
 from acopio.batch.layout import Field, LayoutError, read_layout, sheet_fields
 from acopio.batch.payments import file_payment_exceptions
-from acopio.batch.repair import repair_encoding
+from acopio.batch.repair import judge_encoding, repair_encoding
 from acopio.batch.rewriting import read_fixed_width, write_fixed_width
 from acopio.batch.transactions import current_transactions, publish_typed_details
 from acopio.plans.batch_export import export_batches, export_each_batch
@@ -164,6 +164,22 @@ def test_lines_sent_as_utf8_are_mended_only_if_they_then_fit(spark, tmp_path):
     assert rows_of(review) == [("repaired", sent[0]), ("suspect", sent[1])]
 
 
+def test_the_sample_is_judged_as_pythons_codecs_judge_it(spark, data_dirs):
+    def verdict(line: str) -> tuple[str, str]:
+        try:
+            decoded = line.encode("latin-1").decode()
+        except UnicodeError:
+            decoded = line
+        if decoded == line:
+            return "unchanged", line
+        return ("repaired", decoded) if len(decoded) == 680 else ("suspect", line)
+
+    (lines,) = read_tables(spark, data_dirs["sample"], "batch_lines")
+    judged = judge_encoding(lines, 680).collect()
+    assert any(row.status == "repaired" for row in judged)
+    assert all((row.status, row.mended) == verdict(row.line_text) for row in judged)
+
+
 def test_repeats_of_different_depth_form_one_range(spark):
     numbers = [3, 3, 4, 4, 4, 5, 9_999_999, 0]
     lines = table(spark, "batch_lines", batch(1, *(detail(1, seq=n) for n in numbers)))

@@ -185,6 +185,12 @@ def test_recommendations_are_new_complete_and_better_than_best_sellers(spark, da
     assert hits > 1.2 * baseline_hits or tables == "awkward"
 
 
+def test_later_sales_do_not_change_the_recommendations(spark, data_dirs):
+    sales, *known = read_tables(spark, data_dirs["sample"], "ventas", "clientes", "productos")
+    earlier = sales.where("fecha < DATE '2025-10-01'").repartition(3)
+    assert_same_rows(recommend_products(earlier, *known), recommend_products(sales, *known))
+
+
 def test_a_customer_who_bought_nearly_everything_gets_the_rest(spark):
     bought = [(1, product) for product in range(100)] + [(2, 100), (3, 101), (3, 100)]
     found = recommend_products(
