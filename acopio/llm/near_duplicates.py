@@ -19,14 +19,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acopio.llm.arrays import as_lists, list_offsets, slices
 from acopio.llm.bag_minhash import Bags, band_hashes, signatures
 from acopio.llm.corpus import content_address, document_id, whole_row, whole_text
 from acopio.operators.graph import connected_components
-from acopio.operators.joins import lookup, sparse_lookup
+from acopio.operators.joins import lookup, salted_join, sparse_lookup
 from acopio.operators.sizing import spread
 from acopio.sources.scratch import materialize, materialize_measured, materialize_only
 
@@ -37,8 +37,8 @@ class Similarity:
 
     A text is the bag of its runs of ``shingle_words`` lower-case words. Two are linked if the
     weighted Jaccard similarity of their bags reaches ``threshold``. With the default bands, a pair
-    just at 0.8 shares no bucket three times in a million. ``tile_shingles`` bounds each side of
-    what one task compares, and does not change the result.
+    just at 0.8 shares no bucket three times in a million. ``tile_shingles`` and ``tile_texts``
+    bound each side of what is compared at once, and do not change the result.
     """
 
     threshold: float = 0.8
@@ -46,6 +46,11 @@ class Similarity:
     bands: int = 32
     band_rows: int = 5
     tile_shingles: int = 500_000
+    tile_texts: int = 100
+
+    def share_of_tile(self) -> Column:
+        """How much of a tile's side a node takes up, by its ``size`` or else by its seat."""
+        return F.greatest(F.col("size") / self.tile_shingles, F.lit(1 / self.tile_texts))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -114,17 +119,16 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough verified links ``(a, b)`` to connect all the nodes that any chain of links does."""
-    tile, threshold = similarity.tile_shingles, similarity.threshold
-    suspects = _suspects(nodes)
-    bags = _bags(texts, nodes.join(_seats_around_hubs(suspects, tile), "node"), similarity)
+    suspects, threshold = _suspects(nodes), similarity.threshold
+    bags = _bags(texts, nodes.join(_seats_around_hubs(suspects, similarity), "node"), similarity)
     spokes = materialize(_compare(bags.withColumn("group", F.col("node")), threshold))
     grouped = suspects.join(spokes.toDF("node", "hub"), "node", "left")
     unsettled = _unsettled(grouped.withColumn("group", F.coalesce("hub", "node")))
 
-    placed, widest = _areas(unsettled, tile)
-    if widest > 1:
-        exposed, _ = _areas(_exposed(placed.where("width > 1"), bags, threshold), tile)
-        placed = placed.where("width = 1").unionByName(exposed)
+    placed = _areas(unsettled, similarity)
+    if not placed.where("is_large").isEmpty():
+        exposed = _areas(_exposed(placed.where("is_large"), bags, threshold), similarity)
+        placed = placed.where("NOT is_large").unionByName(exposed)
     seated = lookup(bags.drop("seats"), materialize(_seats_in_areas(placed)), "node")
     return spokes.union(_compare(seated, threshold))
 
@@ -134,20 +138,22 @@ def _suspects(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     shared = materialize(members.groupBy("bucket").count().where("count > 1"))
     return materialize(
-        lookup(members, shared, "bucket")
+        salted_join(members, shared, "bucket")
         .groupBy("node", "size")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("reach"))
     )
 
 
-def _seats_around_hubs(suspects: DataFrame, tile: int) -> DataFrame:
+def _seats_around_hubs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, seats)`` that bring each node to its hub; a busy hub sits in many tiles."""
     members = suspects.select("node", "size", "reach", F.explode("buckets").alias("bucket"))
     leader = F.max_by("node", F.struct("reach", "node")).alias("hub")
     leaders = materialize(members.groupBy("bucket").agg(leader))
     commonest = F.mode("hub", deterministic=True).alias("hub")
-    hubs = materialize(lookup(members, leaders, "bucket").groupBy("node", "size").agg(commonest))
-    stars = materialize(hubs.groupBy("hub").agg(F.ceil(F.sum("size") / tile).alias("width")))
+    led = salted_join(members, leaders, "bucket")
+    hubs = materialize(led.groupBy("node", "size").agg(commonest))
+    width = F.ceil(F.sum(similarity.share_of_tile())).alias("width")
+    stars = materialize(hubs.groupBy("hub").agg(width))
     visiting = lookup(hubs, stars, "hub").selectExpr(
         "node", "hub", "pmod(hash(node), width) AS tile"
     )
@@ -195,27 +201,30 @@ def _exposed(nodes: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
 
 def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
     ends = rows.groupBy(key).agg(F.min("group").alias("lowest"), F.max("group").alias("highest"))
-    return lookup(rows, materialize(ends.where("lowest < highest").select(key)), key, "left_semi")
+    mixed = materialize(ends.where("lowest < highest").select(key))
+    return salted_join(rows, mixed, key, "left_semi")
 
 
-def _areas(nodes: DataFrame, tile: int) -> tuple[DataFrame, int]:
-    """The nodes with their ``area`` and its grid of tiles, and the greatest ``width`` of a grid.
+def _areas(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes with their ``area``, its grid of tiles, and whether it ``is_large`` in shingles.
 
     Groups chained by buckets form an area. Each link between groups has a stray at one end, a node
     outside the ``largest`` group, so ``height`` blocks of strays face ``width`` blocks of all.
     """
     chains = nodes.select(F.col("group").alias("a"), F.explode("buckets").alias("b"))
     areas = connected_components(chains.distinct()).selectExpr("node AS group", "component AS area")
-    weights = nodes.groupBy("group").agg(F.sum("size").alias("weight"))
+    weights = nodes.groupBy("group").agg(
+        F.sum("size").alias("shingles"), F.sum(similarity.share_of_tile()).alias("weight")
+    )
     groups = materialize(weights.join(areas, "group"))
     grids = groups.groupBy("area").agg(
         F.max_by("group", F.struct("weight", "group")).alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / tile).alias("height"),
-        F.ceil(F.sum("weight") / tile).alias("width"),
+        F.ceil(F.sum("weight") - F.max("weight")).alias("height"),
+        F.ceil(F.sum("weight")).alias("width"),
+        (F.sum("shingles") > similarity.tile_shingles).alias("is_large"),
     )
-    grids, found = materialize_measured(grids.where("height > 0"), widest=F.max("width"))
-    placed = lookup(nodes, materialize(lookup(groups, grids, "area")), "group")
-    return materialize(placed), found["widest"] or 0
+    groups = materialize(lookup(groups, materialize(grids.where("height > 0")), "area"))
+    return materialize(lookup(nodes, groups, "group"))
 
 
 def _seats_in_areas(placed: DataFrame) -> DataFrame:
