@@ -28,9 +28,9 @@ def exact_copies(
 ) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept)`` for every row, followed by the columns in ``carry``.
 
-    Texts are equal when all their bytes are, and null equals empty. ``keep_id`` is the largest id
-    among equal texts, null only if all are. Rows repeated with the same id are counted one by
-    one and reported alike.
+    Texts of any length are equal when all their bytes are, and null equals empty. ``keep_id`` is
+    the largest id among equal texts, null only if all are. Repeated rows are counted one by one and
+    reported alike. Other columns are ignored, and an empty table gives no rows.
     """
     payload = F.struct(document_id(), *carry).alias("row")
     hashed = materialize_only(
@@ -60,8 +60,9 @@ def drop_exact_copies(
 ) -> DataFrame:
     """Keep exactly one row per text: that with the largest id, or any of those that tie for it.
 
-    Null equals empty, and a null id is the smallest. Documents that the cheap keys show to be
-    unique are never shuffled; of the others, each task sends on one row per text.
+    Null equals empty, and a null id is the smallest. All columns stay as they are, whatever their
+    names, and an empty table stays empty. Documents that the cheap keys show to be unique are never
+    shuffled; of the others, each task sends on one row per text.
     """
     hashed = _hash_survivors(docs, whole_row(), prefix_bytes, sieve_words)
     place = F.row_number().over(Window.partitionBy("blob").orderBy(F.desc("row.doc_id")))

@@ -87,7 +87,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the winning regression's output, averaged over the passages by their letters and
     clipped to between 0 and 1. Ties go to the first language by name. A text that is null or has no
     letter is ``und`` with score 0, as is every text under a model that knows no language. Rows do
-    not affect each other, so null and repeated ids pass through.
+    not affect each other, so null and repeated ids pass through. A text of any length is scored
+    whole. Other columns are ignored, and an empty table gives no rows.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
@@ -108,7 +109,8 @@ def keep_identified(
     """The rows that ``identify_languages`` puts in one of ``languages`` with ``min_score`` or more.
 
     By default every learned language is wanted. Texts without a letter always go. A model that
-    knows no language has nothing to judge by, and keeps all others.
+    knows no language has nothing to judge by, and keeps all others. Repeated rows share their fate,
+    and all columns stay as they are, whatever their names.
     """
     if not model.languages:
         return docs.where(_lettered_text().isNotNull())

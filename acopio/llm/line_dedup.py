@@ -29,7 +29,8 @@ def line_bitmaps(docs: DataFrame, min_length: int = 40, min_documents: int = 5)
     without ASCII white space at its ends and with A to Z in lower case. A key of ``min_length``
     code points or more, found under ``min_documents`` ids or more, stays only in the document with
     the largest id, there as often as it occurs. Rows with the same id count as one document, and
-    null is the smallest id.
+    null is the smallest id. Lines and texts of any length are read whole. Other columns are
+    ignored, and an empty table gives no rows.
 
     ``keep`` is the bitmap of the lines that stay, as runs of ``(start, length)`` counted from 0.
     ``text_hash`` ties it to the text it was made for.
@@ -58,6 +59,9 @@ def apply_line_bitmaps(
 ) -> DataFrame:
     """The documents with only the lines that their bitmaps keep; one without a bitmap is whole.
 
+    A text that loses all its lines becomes empty, and a null one stays null. No row is dropped, and
+    other columns stay as they are, whatever their names.
+
     ``count_as`` names a column to add, or replace, with the number of lines that each row lost.
     """
 

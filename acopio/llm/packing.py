@@ -59,7 +59,8 @@ def pack_documents(
     A document is its ids by the ``tokenizers`` file at ``tokenizer_path``, followed by ``end_id``,
     so a null or empty text is one token. As in that library, a special token that a text spells out
     is read as that token. Every row is packed, also one with a null or repeated id. Pieces of equal
-    length are taken in order of id, which makes the result repeatable.
+    length are taken in order of id, which makes the result repeatable. A text of any length is
+    packed whole. Other columns are ignored, and an empty table gives no rows.
 
     Returns one row per piece: ``doc_id``; ``start``, the document's ids before it; ``length``;
     ``ids_crc32`` over its ids as little-endian 32-bit numbers; ``doc_tokens``; ``ids``, unless

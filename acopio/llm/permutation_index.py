@@ -6,7 +6,7 @@ footrule between the two orders, and measures the true distance to the best of t
 
 Vectors are rows of ``vec_id`` and ``embedding``. A row takes no part if its id is null, or if its
 vector is null, zero or has a null or non-finite component. A shorter vector counts as padded with
-zeros. Other columns are ignored.
+zeros. Other columns are ignored, and without entries or queries there is no result row.
 """
 
 from __future__ import annotations

@@ -88,7 +88,8 @@ def scan_secrets(
     ``(kind, start, end, secret_start, secret_end)`` in code points, ends excluded; they come by
     start, then in the order of ``rules``. The ledger holds places, never the secrets themselves.
 
-    A null or empty text has no findings. Rows with null or repeated keys each get their own.
+    A null or empty text has no findings. Rows with null or repeated keys each get their own. A text
+    of any length is scanned whole. Other columns are ignored, and an empty table gives no rows.
     """
     index = _index(versions, key)
     _update_ledger(versions, index, ledger_dir, key, rules)
@@ -106,7 +107,8 @@ def mask_secrets(
 ) -> DataFrame:
     """All rows, with each character of each secret that ``scan_secrets`` finds turned into ``*``.
 
-    Lengths and positions stay as they were, and so do texts without findings, null ones too.
+    Lengths and positions stay as they were, and so do texts without findings, null ones too. No row
+    is dropped, repeated or not, and other columns stay as they are, whatever their names.
     """
     with scratch_scope(versions.sparkSession):
         _update_ledger(versions, _index(versions, key), ledger_dir, key, rules)

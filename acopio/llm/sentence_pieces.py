@@ -29,7 +29,8 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     The ids are those that SentencePiece gives, without begin or end marks; a null or empty text has
     none. ``round_trip`` says whether they decode to the same text. They do not where the model
     normalises it or lacks a character, or where it holds U+2581, which stands for a space. Rows do
-    not affect each other, so null and repeated ids pass through.
+    not affect each other, so null and repeated ids pass through. A text of any length is encoded
+    whole. Other columns are ignored, and an empty table gives no rows.
     """
     codec = once_per_worker(docs.sparkSession, model_path, PieceCodec)
 

@@ -18,7 +18,8 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     end in order of id, null first, and the line is cut into ``shards`` equal stretches. Each goes
     to the stretch that holds its middle, so a shard misses the mean size by at most its longest
     document or neighbour, and a giant document can leave a shard empty. ``slot`` counts a shard's
-    rows from 0. Rows that tie in id, repeated ones too, take consecutive places.
+    rows from 0. Rows that tie in id, repeated ones too, take consecutive places. Other columns are
+    ignored, and an empty table gives no rows.
     """
     checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
     placed = _place(materialize(_sized(docs, F.struct(checksum).alias("row"))), shards)
