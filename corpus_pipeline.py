@@ -1,8 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes all that the one before it kept. All but the last return the documents' own
-columns. Null and empty texts go in the first stage, and repeated rows in the second; the operators
-in ``acopio.llm`` say what each does with such rows when it is run alone.
+Each stage takes all that the one before it kept, and reads texts of any length whole. All but the
+last return the documents' own columns, whatever their names. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -28,27 +27,44 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in a language with which the corpus is labelled."""
+    """Drop the documents that are not clearly in a language with which the corpus is labelled.
+
+    Null, empty and letterless texts go. A row with a null label or id is judged like any other,
+    and repeated rows alike. If no row has a label, every text with a letter stays.
+    """
     return keep_identified(docs, fit_language_model(docs), min_score=MIN_LANGUAGE_SCORE)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text, keep the one with the largest id."""
+    """Of documents with the same text, keep the one with the largest id.
+
+    Null equals empty, and a null id is the smallest. Of repeated or tied rows exactly one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near copies, keep the document with the smallest id."""
+    """Of each class of near copies, keep the document with the smallest id.
+
+    Null, empty and blank texts are one class, and a null id stays only if there is no other. Of
+    repeated or tied rows exactly one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every credential, and keep the text around it."""
+    """Mask every credential, and keep the text around it.
+
+    Every row stays, also one that is repeated or has a null id or text.
+    """
     return mask_secrets(docs, scratch_folder(spark, "ledger"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids in pieces, each with its place in a sequence of 2048."""
+    """The documents' token ids in pieces, each with its place in a sequence of 2048.
+
+    Every row is packed, also a repeated one. A null or empty text is just its end mark.
+    """
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
 
 
