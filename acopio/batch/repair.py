@@ -55,8 +55,8 @@ def repair_encoding(lines: DataFrame, fields: Sequence[Field], output_dir: str)
             lambda: review.write.parquet(f"{staged}/{REVIEW_LINES}"),
         )
     stored = spark.read.schema(mended.schema).parquet(f"{output_dir}/{MENDED_RECORDS}")
-    verdicts = spark.read.schema(review.schema).parquet(f"{output_dir}/{REVIEW_LINES}")
-    judged = lookup(stored, verdicts.drop("line_text"), LINE_KEY, "left")
+    reviewed = spark.read.schema(review.schema).parquet(f"{output_dir}/{REVIEW_LINES}")
+    judged = lookup(stored, reviewed.drop("line_text"), LINE_KEY, "left")
     return judged.fillna({"status": "unchanged", "fields_changed": 0})
 
 

@@ -165,7 +165,7 @@ def test_lines_sent_as_utf8_are_mended_only_if_they_then_fit(spark, tmp_path):
 
 
 def test_the_sample_is_judged_as_pythons_codecs_judge_it(spark, data_dirs):
-    def verdict(line: str) -> tuple[str, str]:
+    def expected(line: str) -> tuple[str, str]:
         try:
             decoded = line.encode("latin-1").decode()
         except UnicodeError:
@@ -177,7 +177,7 @@ def test_the_sample_is_judged_as_pythons_codecs_judge_it(spark, data_dirs):
     (lines,) = read_tables(spark, data_dirs["sample"], "batch_lines")
     judged = judge_encoding(lines, 680).collect()
     assert any(row.status == "repaired" for row in judged)
-    assert all((row.status, row.mended) == verdict(row.line_text) for row in judged)
+    assert all((row.status, row.mended) == expected(row.line_text) for row in judged)
 
 
 def test_repeats_of_different_depth_form_one_range(spark):
