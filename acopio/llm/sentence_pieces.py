@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from acopio.llm.arrays import as_lists, list_offsets, python_texts, slices
+from acopio.llm.arrays import as_lists, list_offsets, offsets_of, python_texts, slices
 from acopio.llm.corpus import document_id, whole_text
 from acopio.llm.piece_automaton import PieceAutomaton
-from acopio.llm.piece_model import NORMAL, SPACE_MARK, PieceModel
+from acopio.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, PieceModel
 from acopio.llm.word_cache import ID_LISTS, WordCache, once_per_worker
 from acopio.operators.sizing import spread
 
@@ -70,6 +70,7 @@ class PieceCodec:
         trims = not self._normalize(" ")
         normal = model.ids_of_kind(NORMAL)
         self._trimmed_id = normal.get(" ", -1) if trims else -1
+        self._is_control = np.equal(model.kinds, CONTROL)
         self._loses_space_if_first = np.zeros(len(model.pieces), bool)
         if trims or self._normalize("a").startswith(SPACE_MARK):
             spaced = [id_ for piece, id_ in normal.items() if piece.startswith(" ")]
@@ -89,10 +90,13 @@ class PieceCodec:
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         offsets = list_offsets(lists)
         joined = python_texts(pc.binary_join(as_lists(self._surfaces.take(ids), offsets), b""))
-        # A model that trims texts also passes over the lone spaces with which a list begins.
-        others = np.append(np.flatnonzero(ids != self._trimmed_id), len(ids))
+        # A text begins after any control ids and, under a model that trims, any lone spaces.
+        is_space = ids == self._trimmed_id
+        others = np.append(np.flatnonzero(~is_space & ~self._is_control[ids]), len(ids))
         first = others[np.searchsorted(others, offsets[:-1])]
-        skipped = first - offsets[:-1] + self._loses_space_if_first[np.append(ids, 0)[first]]
+        spaces = offsets_of(is_space)
+        skipped = spaces[first] - spaces[offsets[:-1]]
+        skipped += self._loses_space_if_first[np.append(ids, 0)[first]]
         return pa.array([text[skip:] for text, skip in zip(joined, skipped)], pa.string())
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
