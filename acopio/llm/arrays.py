@@ -22,10 +22,12 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterator[pa.RecordBatch]:
-    """Cut batches, between rows, into slices with about ``size`` bytes of ``text``."""
+    """Cut batches, between rows, into even slices with about ``size`` bytes of ``text``."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _BYTES_PER_ROW
-        starts = np.flatnonzero(changes(np.cumsum(sizes) // size))
+        total = max(sizes.sum(), 1)
+        part = (np.cumsum(sizes) - 1) * max(round(total / size), 1) // total
+        starts = np.flatnonzero(changes(part))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch[start:end]
 

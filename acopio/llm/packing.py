@@ -43,7 +43,9 @@ _PIECES = (
 )
 _PUNCTUATION = ".,;:!?"
 _WORDS_PER_CALL = 64
-_SLICE_BYTES = 4 * 2**20
+_CACHED_WORDS = 350_000
+_SLICE_BYTES = 2 * 2**20
+_PIECES_PER_SLICE = 500
 
 
 def pack_documents(
@@ -148,7 +150,8 @@ class OpenWindows:
 def _best_fit(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream sorted pieces through their group's tree; no piece waits for a later one."""
     current = windows = None
-    for batch in batches:
+    step = _PIECES_PER_SLICE
+    for batch in (whole[at : at + step] for whole in batches for at in range(0, len(whole), step)):
         sequences, offsets = [], []
         for group, length in zip(batch["group"].to_pylist(), batch["length"].to_pylist()):
             if group != current:
@@ -185,6 +188,7 @@ def _cut(
                 "ids": as_lists(ids, bounds),
             }
         )
+    pa.default_memory_pool().release_unused()
 
 
 def _load_encoder(file: bytes) -> Callable[[pa.Array], pa.ListArray]:
@@ -199,7 +203,8 @@ def _load_encoder(file: bytes) -> Callable[[pa.Array], pa.ListArray]:
     # A byte-level token is spelled with one character for each of its bytes.
     vocabulary = tokenizer.get_vocab()
     token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(int)
-    return WordCache(_byte_level_cuts, partial(_encode_words, tokenizer, token_bytes)).encode
+    encode_words = partial(_encode_words, tokenizer, token_bytes)
+    return WordCache(_byte_level_cuts, encode_words, _CACHED_WORDS).encode
 
 
 def _splits_like_byte_level_bpe(description: dict) -> bool:

@@ -52,6 +52,8 @@ class WordCache:
         encode: Callable[[list[str]], pa.ListArray],
         capacity: int = 750_000,
     ):
+        # Arrow's own allocator would hold on to as much again, and share none of it with NumPy.
+        pa.set_memory_pool(pa.system_memory_pool())
         self._cuts, self._encode, self._capacity = cuts, encode, capacity
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
 
