@@ -19,11 +19,19 @@ from acopio.llm.packing import assemble_sequences, pack_documents
 from acopio.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
 from acopio.llm.secret_scan import mask_secrets
 from acopio.llm.word_cache import tokenizer_file
-from acopio.session import build_session
+from acopio.session import build_session, default_settings
 from acopio.sources.outputs import write_table
 from acopio.sources.scratch import materialize_only, release, scratch_folder, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.4
+# Spark's default of 64 MB is held twice by every task, outside the heap: by the JVM and by Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """A stage is computed after it returns, so one that is called alone leaves this setting on."""
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, None) or value)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,6 +40,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null, empty and letterless texts go. A row with a null label or id is judged like any other,
     and repeated rows alike. If no row has a label, every text with a letter stays.
     """
+    _use_small_batches(spark)
     return keep_identified(docs, fit_language_model(docs), min_score=MIN_LANGUAGE_SCORE)
 
 
@@ -49,6 +58,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null, empty and blank texts are one class, and a null id stays only if there is no other. Of
     repeated or tied rows exactly one stays.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -57,6 +67,7 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays, also one that is repeated or has a null id or text.
     """
+    _use_small_batches(spark)
     return mask_secrets(docs, scratch_folder(spark, "ledger"))
 
 
@@ -65,6 +76,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row is packed, also a repeated one. A null or empty text is just its end mark.
     """
+    _use_small_batches(spark)
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
 
 
@@ -80,10 +92,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, writing each result as Parquet for the next."""
     docs, superseded = read_documents(spark, sf_dir), []
-    for _, stage in STAGES:
-        docs = materialize_only(spark, partial(stage, spark, docs, sf_dir))
-        release(*superseded)
-        superseded = [docs]
+    with default_settings(spark, SMALL_BATCHES):
+        for _, stage in STAGES:
+            docs = materialize_only(spark, partial(stage, spark, docs, sf_dir))
+            release(*superseded)
+            superseded = [docs]
     return docs
 
 
