@@ -30,6 +30,8 @@ from acopio.operators.joins import lookup, salted_join, sparse_lookup
 from acopio.operators.sizing import spread
 from acopio.sources.scratch import materialize, materialize_measured, materialize_only
 
+_SEATS_PER_ROW = 1000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -49,7 +51,7 @@ class Similarity:
     tile_texts: int = 100
 
     def share_of_tile(self) -> Column:
-        """How much of a tile's side a node takes up, by its ``size`` or else by its seat."""
+        """How much of a tile's side a node takes up, by the stricter of the two bounds."""
         return F.greatest(F.col("size") / self.tile_shingles, F.lit(1 / self.tile_texts))
 
 
@@ -154,12 +156,11 @@ def _seats_around_hubs(suspects: DataFrame, similarity: Similarity) -> DataFrame
     hubs = materialize(led.groupBy("node", "size").agg(commonest))
     width = F.ceil(F.sum(similarity.share_of_tile())).alias("width")
     stars = materialize(hubs.groupBy("hub").agg(width))
-    visiting = lookup(hubs, stars, "hub").selectExpr(
-        "node", "hub", "pmod(hash(node), width) AS tile"
+    visiting = lookup(hubs.where("node != hub"), stars, "hub").select(
+        "node", _seats("hub", first="pmod(hash(node), width)", count="1L", probes=False)
     )
-    hosting = stars.selectExpr("hub AS node", "hub", "explode(sequence(0L, width - 1)) AS tile")
-    seat = F.expr("struct(hub AS area, tile, node = hub AS probes)")
-    return visiting.union(hosting).groupBy("node").agg(F.collect_set(seat).alias("seats"))
+    hosting = stars.select("hub", _seats("hub", first="0L", count="width", probes=True))
+    return visiting.union(hosting).groupBy("node").agg(F.collect_list("seats").alias("seats"))
 
 
 def _bags(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -185,24 +186,26 @@ def _bags(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
 def _unsettled(grouped: DataFrame) -> DataFrame:
     """``(node, size, group, buckets)`` with just the buckets that hold several groups."""
     members = materialize(grouped).withColumn("bucket", F.explode("buckets"))
-    mixed = _in_several_groups(members.select("node", "size", "group", "bucket"), "bucket")
+    mixed = salted_join(members, _of_several_groups(members, "bucket"), "bucket")
     buckets = F.collect_list("bucket").alias("buckets")
     return materialize(mixed.groupBy("node", "size", "group").agg(buckets))
 
 
-def _exposed(nodes: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """The nodes of whose bag other groups hold ``threshold``; no other can be linked to them."""
-    held = lookup(bags, nodes.select("node", "group"), "node")
-    shingles = held.select("node", "group", F.explode("bag").alias("shingle"))
-    shared = _in_several_groups(shingles, "shingle").groupBy("node").count()
-    exposed = nodes.join(shared, "node").where(F.col("count") / F.col("size") >= threshold)
+def _exposed(placed: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """The nodes, without the strays of whose bag other groups hold too little for any link."""
+    held = lookup(bags, placed.select("node", "group", "largest"), "node")
+    shingles = held.select("node", "group", "largest", F.explode("bag").alias("shingle"))
+    of_strays, shared = shingles.where("group != largest"), _of_several_groups(shingles, "shingle")
+    counts = salted_join(of_strays, shared, "shingle").groupBy("node").count()
+    exposed = placed.join(counts, "node", "left").where(
+        F.expr("group = largest") | (F.col("count") / F.col("size") >= threshold)
+    )
     return materialize(exposed.select("node", "size", "group", "buckets"))
 
 
-def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
+def _of_several_groups(rows: DataFrame, key: str) -> DataFrame:
     ends = rows.groupBy(key).agg(F.min("group").alias("lowest"), F.max("group").alias("highest"))
-    mixed = materialize(ends.where("lowest < highest").select(key))
-    return salted_join(rows, mixed, key, "left_semi")
+    return materialize(ends.where("lowest < highest").select(key))
 
 
 def _areas(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -229,28 +232,46 @@ def _areas(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _seats_in_areas(placed: DataFrame) -> DataFrame:
     """Every node sits in all tiles of one column, and a stray also probes in all of one row."""
-    return placed.selectExpr(
-        "*",
-        "transform(sequence(0L, height - 1), y -> y * width + pmod(hash(node), width)) AS targeted",
-        "IF(group = largest, array(), transform(sequence(0L, width - 1), "
-        "x -> pmod(xxhash64(node), height) * width + x)) AS probing",
-    ).selectExpr(
-        "node",
-        "group",
-        "transform(array_union(targeted, probing), "
-        "tile -> named_struct('area', area, 'tile', tile, 'probes', array_contains(probing, tile))"
-        ") AS seats",
+    column = _seats("area", "pmod(hash(node), width)", count="height", probes=False, step="width")
+    row = _seats("area", "pmod(xxhash64(node), height) * width", count="width", probes=True)
+    seats = (
+        F.when(F.expr("group = largest"), F.array(column))
+        .when(F.col("height") == 1, F.array(row))
+        .otherwise(F.array(column, row))
     )
+    return placed.select("node", "group", seats.alias("seats"))
+
+
+def _seats(area: str, first: str, count: str, probes: bool, step: str = "1L") -> Column:
+    """A place in each of ``count`` evenly spaced tiles of an area, as a probe or only a target."""
+    fields = f"{area} AS area, {first} AS first, {step} AS step, {count} AS count"
+    return F.expr(f"struct({fields}, {probes} AS probes) AS seats")
 
 
 def _compare(seated: DataFrame, threshold: float) -> DataFrame:
-    """Send each ``bag`` to its ``seats``, and return the links between groups found there."""
+    """Send each ``bag`` to its ``seats``, and return the links between groups found there.
+
+    A bag with very many seats is first dealt out in stretches, so no task makes all its copies.
+    """
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_within_tile(tile, threshold)
 
-    tiles = seated.select("group", "bag", F.inline("seats")).groupBy("area", "tile")
-    return tiles.applyInArrow(link, "a long, b long")
+    def stretches(rows: DataFrame) -> DataFrame:
+        starts = F.expr(f"explode(sequence(0L, count - 1, {_SEATS_PER_ROW}))")
+        return rows.select("group", "bag", F.inline("seats")).withColumn("start", starts)
+
+    busy = F.array_max("seats.count") > _SEATS_PER_ROW
+    dealt = stretches(seated.where(busy)).repartition("group", "start")
+    nth = F.expr(f"explode(sequence(start, least(start + {_SEATS_PER_ROW}, count) - 1))")
+    return (
+        stretches(seated.where(~busy))
+        .union(dealt)
+        .withColumn("nth", nth)
+        .selectExpr("area", "first + nth * step AS tile", "group", "bag", "probes")
+        .groupBy("area", "tile")
+        .applyInArrow(link, "a long, b long")
+    )
 
 
 def _link_within_tile(tile: pa.Table, threshold: float) -> pa.Table:

@@ -81,7 +81,8 @@ def test_the_sample_matches_brute_force(spark, data_root):
     assert_same_rows(queries.near_duplicates(spark, f"{data_root}/sf0.01"), expected)
 
 
-def test_no_link_is_lost_in_hot_groups_chains_and_boilerplate(shuffling):
+def test_no_link_is_lost_in_hot_groups_chains_and_boilerplate(shuffling, monkeypatch):
+    monkeypatch.setattr("acopio.llm.near_duplicates._SEATS_PER_ROW", 2)
     draw, base, boilerplate = random.Random(3), prose(1, 130), prose(2, 100)
     drifting = prose(3, 400).split()
     texts = [
