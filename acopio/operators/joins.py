@@ -53,12 +53,12 @@ def salted_join(
     keys = [on] if isinstance(on, str) else list(on)
     pieces = _pieces_per_key(facts if skew_of is None else skew_of, keys)
     if pieces is None:
-        return facts.join(dimension, keys, how)
+        return facts.join(dimension.hint("merge"), keys, how)
     # The task number, unlike a random salt, is the same when a lost task is run again.
     origin = F.hash(F.spark_partition_id(), *deal_by) if deal_by else F.spark_partition_id()
     salted = facts.withColumn(_SALT, F.pmod(origin, pieces))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    return salted.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def sparse_lookup(
