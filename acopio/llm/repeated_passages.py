@@ -76,6 +76,8 @@ def remove_repeated_passages(
 
     A null text is empty. Rows that repeat both id and text are one occurrence and are reported
     alike. A hash of the text orders different texts under one id, and stands in for a null id.
+    A text of any length is searched whole. Other columns are ignored, and an empty table gives no
+    rows.
 
     Suffixes with the same head are sorted in one task, unless they are more than
     ``suffixes_per_sort`` or than a partition's share. Those are matched on whole windows instead,
@@ -97,7 +99,7 @@ def remove_repeated_passages(
     limit = min(suffixes_per_sort, max((found["suffixes"] or 0) // partitions, _FEWEST_CROWDED))
 
     def by_document(some: DataFrame) -> DataFrame:
-        held = salted_join(heads, some.select("head"), "head", "left_semi")
+        held = salted_join(heads, some.select("head"), "head", "left_semi", deal_by=["doc"])
         return held.groupBy("doc").agg(F.collect_set("head").alias("heads"))
 
     # A suffix whose head is unique has no neighbour to match, so it is left out of the sort.
@@ -275,7 +277,7 @@ def _match_windows(texts: DataFrame, shape: _Shape) -> DataFrame:
     place = F.struct("doc", "version", "start")
     ends = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     repeated = materialize(ends.where("first != last").select("window", "first"))
-    return salted_join(windows, repeated, "window").select(
+    return salted_join(windows, repeated, "window", deal_by=["doc", "start"]).select(
         "doc",
         "version",
         "start",
