@@ -122,14 +122,17 @@ class Words(NamedTuple):
         return cls(data, text_offsets, starts, ends, np.searchsorted(starts, text_offsets))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, taken eight bytes at a time."""
+        """A 64-bit hash of each word: the sum of one for every eight bytes and their place."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_from = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        at, left = self.starts, self.ends - self.starts
-        hashes, unfinished = left.astype(np.uint64) * GOLDEN, np.arange(len(at))
-        while len(unfinished):
+
+        def hash_eight(at: np.ndarray, left: np.ndarray) -> np.ndarray:
             taken = eight_from[at] & _LOW_BYTES[np.minimum(left, 8)]
-            hashes[unfinished] = mix(hashes[unfinished] ^ taken)
-            more = np.flatnonzero(left > 8)
-            unfinished, at, left = unfinished[more], at[more] + 8, left[more] - 8
+            return mix(left.astype(np.uint64) * GOLDEN ^ taken)
+
+        lengths = self.ends - self.starts
+        hashes, longer = hash_eight(self.starts, lengths), np.flatnonzero(lengths > 8)
+        further = (lengths[longer] - 1) // 8
+        word, skipped = np.repeat(longer, further), 8 * ranges(1, further)
+        np.add.at(hashes, word, hash_eight(self.starts[word] + skipped, lengths[word] - skipped))
         return hashes
