@@ -17,6 +17,7 @@ from acopio.llm.arrays import as_lists, list_offsets, python_texts, text_bytes
 T = TypeVar("T")
 
 ID_LISTS = pa.list_(pa.int32())
+_LONGEST_REMEMBERED_BYTES = 64
 
 
 def tokenizer_file(name: str) -> str:
@@ -43,7 +44,8 @@ class WordCache:
     """Tokenises texts word by word, remembering the ``capacity`` words that it used last.
 
     ``cuts`` marks the bytes before which a text may be cut without changing its tokens, and
-    ``encode`` returns a list of ids for each of some words.
+    ``encode`` returns a list of ids for each of some words. Long words are not remembered: in a
+    script without spaces they are whole texts, which would fill the memory.
     """
 
     def __init__(
@@ -77,6 +79,11 @@ class WordCache:
         source[new] = len(self._words) + np.arange(len(new))
         fresh = self._encode(python_texts(distinct.take(new)))
         ids = pa.concat_arrays([self._ids, fresh]).take(source)
-        self._words = pa.concat_arrays([distinct, self._words.filter(unused)])[: self._capacity]
-        self._ids = pa.concat_arrays([ids, self._ids.filter(unused)])[: self._capacity]
+        short = pc.binary_length(distinct).to_numpy() <= _LONGEST_REMEMBERED_BYTES
+
+        def latest(used: pa.Array, earlier: pa.Array) -> pa.Array:
+            return pa.concat_arrays([used.filter(short), earlier.filter(unused)])[: self._capacity]
+
+        self._words = latest(distinct, self._words)
+        self._ids = latest(ids, self._ids)
         return ids
