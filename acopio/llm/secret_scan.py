@@ -68,9 +68,19 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", min_length=16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+# Line breaks may be escaped, as they are in JSON. Short runs count only just before the end line,
+# so that prose which mentions the first line is left alone.
+_PRIVATE_KEY = r"""(?x)
+    -----BEGIN\ [A-Z ]{0,20}PRIVATE\ KEY(?:\ BLOCK)?----- (?:\s|\\[rn])*
+    (?: [\w-]{1,20}:\ [^\r\n\\]{0,200} (?:[\r\n]|\\[rn]) (?:\s|\\[rn])* ){0,4}  # headers
+    (
+        [A-Za-z0-9+/=]{32,} (?: (?:\s|\\[rn])+ [A-Za-z0-9+/=]{32,} )*           # full lines
+        (?: (?: (?:\s|\\[rn])+ [A-Za-z0-9+/=]+ ){1,2} (?=(?:\s|\\[rn])*-----END) )?
+    )
+"""
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]+)", 1, 32),
+    Rule("private_key", _PRIVATE_KEY, secret=1),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("url_password", r"://[^\s/:@]+:(?!\*+@)([^\s/@]+)@", secret=1),
 )

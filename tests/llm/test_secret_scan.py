@@ -4,8 +4,10 @@ import hashlib
 import re
 from dataclasses import replace
 
+import pytest
+
 from acopio.llm import queries
-from acopio.llm.secret_scan import BASE_RULES, LEDGER, mask_secrets, scan_secrets
+from acopio.llm.secret_scan import BASE_RULES, LEDGER, RULES, mask_secrets, scan_secrets
 from acopio.sources.store import Snapshot
 from acopio.sources.tables import local_table
 from tests.llm.support import documents, kept_texts, odd_rows, sample_rows
@@ -44,6 +46,25 @@ def test_findings_count_code_points_and_come_in_order(spark, tmp_path):
     ]
 
 
+def secrets_in(text):
+    return [(rule.kind, text[start:end]) for rule in RULES for *_, start, end in rule.find(text)]
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\\n", "\n    "])
+@pytest.mark.parametrize("headers", [[], ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES,ZZ", ""]])
+def test_a_private_key_is_found_whole_however_it_is_quoted(line_break, headers):
+    body = line_break.join(["Zz" * 32, "Yy" * 32, "Xx=="])
+    begin, end = (f"-----{edge} RSA PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+    assert secrets_in(line_break.join([begin, *headers, body, end])) == [("private_key", body)]
+
+
+def test_prose_after_the_first_line_of_a_key_is_no_secret():
+    begin, prose = "-----BEGIN PRIVATE KEY-----", " is how such a file starts\nand so it goes on"
+    assert secrets_in(begin + prose) == []
+    assert secrets_in(f"{begin}\n{'Zz' * 32}{prose}") == [("private_key", "Zz" * 32)]
+    assert secrets_in(f"{begin}Note: " * 10_000 + begin + " " * 1_000_000) == []
+
+
 def test_only_unseen_blobs_and_changed_rules_are_scanned(spark, tmp_path):
     def scan(rows, rules):
         versions = local_table(spark, rows, "commit int, path string, text string")
