@@ -18,14 +18,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acopio.llm.arrays import owners, python_texts, slices
 from acopio.llm.corpus import document_id, whole_row, whole_text
 from acopio.operators.ordering import top_per_group
 from acopio.operators.sizing import spread
+from acopio.sources.outputs import write_table
 from acopio.sources.scratch import materialize, scratch_scope
+from acopio.sources.tables import local_table
 
 UNDETERMINED = "und"
 
@@ -81,6 +83,19 @@ def fit_language_model(
     return LanguageModel(languages, basis.T @ coefficients.astype(np.float32))
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, parent: str, name: str) -> None:
+    """Publish a model as the Parquet table ``parent/name``, to use it on texts without labels."""
+    rows = zip(model.languages, model.weights.T.tolist())
+    write_table(local_table(spark, rows, "lang string, weights array<float>"), parent, name)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that ``save_language_model`` published, which is one row per language."""
+    rows = sorted(spark.read.parquet(path).collect())
+    weights = np.array([row.weights for row in rows], np.float32).reshape(-1, 2**_SLOT_BITS)
+    return LanguageModel([row.lang for row in rows], weights.T)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``(doc_id, lang_pred, score)`` for every row, from its text alone.
 

@@ -19,12 +19,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from acopio.llm.arrays import as_lists, changes, list_offsets, owners, ranges
 from acopio.operators.sizing import spread
+from acopio.sources.outputs import replacing
 from acopio.sources.scratch import materialize, scratch_scope
 
 MOST_PIVOTS = 2**15
@@ -67,6 +68,31 @@ def build_index(
     return PermutationIndex(chosen, _with_permutation(usable, chosen, prefix), files_per_vector)
 
 
+def save_index(index: PermutationIndex, parent: str, name: str) -> None:
+    """Publish an index as the Parquet tables ``pivots`` and ``entries`` in ``parent/name``."""
+    spark, (count, width) = index.entries.sparkSession, index.pivots.shape
+    pivots = pa.table(
+        {
+            "number": np.arange(count),
+            "embedding": as_lists(index.pivots.ravel(), np.arange(count + 1) * width),
+            "files_per_vector": np.full(count, index.files_per_vector),
+        }
+    )
+    with replacing(spark, parent, name) as staged:
+        spark.createDataFrame(pivots).write.parquet(f"{staged}/pivots")
+        index.entries.write.parquet(f"{staged}/entries")
+
+
+def load_index(spark: SparkSession, path: str) -> PermutationIndex:
+    """The index that ``save_index`` published. Only its pivots are read at once."""
+    pivots = spark.read.parquet(f"{path}/pivots").toArrow().sort_by("number")
+    return PermutationIndex(
+        _matrix(pivots["embedding"].combine_chunks()),
+        spark.read.parquet(f"{path}/entries"),
+        max(pivots["files_per_vector"].to_pylist(), default=1),
+    )
+
+
 def search(
     index: PermutationIndex,
     queries: DataFrame,

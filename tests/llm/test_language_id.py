@@ -7,7 +7,14 @@ import numpy as np
 import pytest
 
 from acopio.llm import queries
-from acopio.llm.language_id import fit_language_model, identify_languages, keep_identified, spectra
+from acopio.llm.language_id import (
+    fit_language_model,
+    identify_languages,
+    keep_identified,
+    load_language_model,
+    save_language_model,
+    spectra,
+)
 from acopio.sources.tables import local_table
 from tests.llm.support import documents, kept_texts, odd_rows, sample_rows
 from tests.support import assert_same_rows, rows_of
@@ -79,6 +86,15 @@ def test_filtering_drops_foreign_and_letterless_texts(shuffling, model):
     assert_same_rows(kept_texts(keep_identified(docs, model, ["en", "ru"]), docs), wanted)
 
 
+def test_a_saved_model_comes_back_the_same(spark, model, tmp_path):
+    save_language_model(spark, model, str(tmp_path), "languages")
+    loaded = load_language_model(spark, f"{tmp_path}/languages")
+    assert loaded.languages == model.languages
+    assert np.array_equal(loaded.weights, model.weights)
+    unlabelled = documents(spark, [(1, "la casa de los niños")])
+    assert identify_languages(unlabelled, loaded).first().lang_pred == "es"
+
+
 def test_without_labels_no_language_is_known(spark):
     docs = documents(spark, [(1, "words", None), (2, "1", "en")], SCHEMA)
     model = fit_language_model(docs)

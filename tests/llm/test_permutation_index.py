@@ -7,7 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from acopio.llm import queries
-from acopio.llm.permutation_index import Tile, build_index, exact_search, measure_recall, search
+from acopio.llm.permutation_index import (
+    Tile,
+    build_index,
+    exact_search,
+    load_index,
+    measure_recall,
+    save_index,
+    search,
+)
 from tests.llm.support import documents
 from tests.support import assert_same_rows, rows_of
 
@@ -69,6 +77,18 @@ def test_unusable_rows_take_no_part_and_repeated_ones_count_once(spark):
     ]
 
 
+@pytest.mark.parametrize("count", [0, 200])
+def test_a_saved_index_answers_like_the_one_that_was_built(spark, tmp_path, count):
+    vectors = np.random.default_rng(3).normal(size=(200, 8)).tolist()
+    built = build_index(documents(spark, enumerate(vectors[:count]), SCHEMA), files_per_vector=2)
+    save_index(built, str(tmp_path), "index")
+    loaded = load_index(spark, f"{tmp_path}/index")
+    asking = documents(spark, enumerate(vectors[:5]), SCHEMA)
+    found = rows_of(search(loaded, asking, probes=2))
+    assert found == rows_of(search(built, asking, probes=2))
+    assert bool(found) == bool(count)
+
+
 def test_an_empty_index_and_no_queries(spark):
     nothing, one = documents(spark, [], SCHEMA), documents(spark, [(1, [1.0])], SCHEMA)
     assert search(build_index(nothing), one).collect() == []
