@@ -24,6 +24,7 @@ from acopio.sources.outputs import write_table
 from acopio.sources.scratch import materialize_only, release, scratch_folder, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.4
+LEDGER_SETTING = "spark.acopio.secretLedger"
 # Spark's default of 64 MB is held twice by every task, outside the heap: by the JVM and by Python.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
@@ -65,10 +66,13 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every credential, and keep the text around it.
 
-    Every row stays, also one that is repeated or has a null id or text.
+    Every row stays, also one that is repeated or has a null id or text. If
+    ``spark.acopio.secretLedger`` names a folder, texts that an earlier run scanned are not scanned
+    again.
     """
     _use_small_batches(spark)
-    return mask_secrets(docs, scratch_folder(spark, "ledger"))
+    ledger = spark.conf.get(LEDGER_SETTING, None) or scratch_folder(spark, "ledger")
+    return mask_secrets(docs, ledger)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
