@@ -9,8 +9,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from acopio.llm.queries import PACKING_TOKENIZER
 from acopio.llm.word_cache import tokenizer_file
+from acopio.sources.store import Snapshot
 from tests.llm.support import documents, edited, kept_texts, odd_rows, sample_rows
-from tests.support import run_together
+from tests.support import run_together, session_with
 
 SCHEMA = "doc_id bigint, text string, lang string"
 STAGES = dict(corpus_pipeline.STAGES)
@@ -44,6 +45,16 @@ def test_every_stage_takes_effect(spark, data_root, tmp_path):
     assert {i: tokenizer.decode(own[:-1]) for i, own in ids.items()} == expected
 
 
+def test_a_later_run_masks_secrets_from_the_ledger(spark, tmp_path):
+    session = session_with(spark, {corpus_pipeline.LEDGER_SETTING: str(tmp_path)})
+    for doc_id in (1, 2):
+        # The password is made up for the test.
+        docs = documents(session, [(doc_id, "password=made-up-1")])
+        masked = STAGES["secret_scan"](session, docs, "")
+        assert kept_texts(masked, docs) == [(doc_id, "password=*********")]
+        assert Snapshot(spark, str(tmp_path)).version == 1
+
+
 @pytest.fixture(scope="module")
 def run_alone(spark):
     """What each stage returns, alone, for odd rows and for none."""
