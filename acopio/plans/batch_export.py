@@ -94,7 +94,8 @@ def export_each_batch(
         order = ["file", "source_line"]
         wide = cut_fields(records.repartitionByRange(*order), fields, null_tokens)
         wide = wide.sortWithinPartitions(*order).select(F.col("file").alias("file_id"), "*")
-        write_csv(wide if traceable else wide.drop("file_id", "source_line"), staged, ["file"])
+        shown = wide if traceable else wide.drop("file_id", "source_line")
+        write_csv(shown, staged, ["file"], checksum_files=False)
 
     for folder in filesystem.list_names(spark, output_dir):
         file_id = unquote(folder.removeprefix("file="))

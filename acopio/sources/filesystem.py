@@ -6,13 +6,27 @@ import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_PATH = "org.apache.hadoop.fs.Path"
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    """Asked for by its whole name, a class takes one lookup instead of one per package."""
+    return getattr(spark._jvm, name)
+
+
+def _paths(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    """The paths of a listing, fetched from the JVM all at once."""
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, _PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,7 +40,7 @@ def list_names(spark: SparkSession, folder: str, hidden: bool = False) -> list[s
     filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    names = (status.getPath().getName() for status in filesystem.listStatus(location))
+    names = (path.rpartition("/")[2] for path in _paths(spark, filesystem.listStatus(location)))
     return sorted(name for name in names if hidden or not is_hidden(name))
 
 
@@ -37,11 +51,10 @@ def is_hidden(name: str) -> bool:
 
 
 class ListedFile(NamedTuple):
-    """A file, its bytes, and whether its name or that of a folder above hides it from Spark."""
+    """A file, and whether its name or that of a folder above hides it from Spark."""
 
     path: str
     name: str
-    size: int
     hidden: bool
 
 
@@ -49,16 +62,25 @@ def list_files(spark: SparkSession, patterns: str | Sequence[str]) -> Iterator[L
     """All files in some files, globs or folders, however nested, also those hidden from Spark."""
     for pattern in [patterns] if isinstance(patterns, str) else patterns:
         filesystem, location = locate(spark, pattern)
-        waiting = [(status, False) for status in filesystem.globStatus(location) or []]
+        matches = filesystem.globStatus(location)
+        waiting = [(matches, False, True)] if matches else []
         while waiting:
-            status, hidden = waiting.pop()
-            path = status.getPath()
-            name = path.getName()
-            hidden = hidden or is_hidden(name)
-            if status.isDirectory():
-                waiting += [(child, hidden) for child in filesystem.listStatus(path)]
-            else:
-                yield ListedFile(path.toString(), name, status.getLen(), hidden)
+            statuses, in_hidden, may_nest = waiting.pop()
+            for place, path in enumerate(_paths(spark, statuses)):
+                name = path.rpartition("/")[2]
+                hidden = in_hidden or is_hidden(name)
+                if may_nest and (status := statuses[place]).isDirectory():
+                    folder = status.getPath()
+                    # In a folder without subfolders, no entry needs to be asked what it is.
+                    nests = filesystem.getContentSummary(folder).getDirectoryCount() != 1
+                    waiting.append((filesystem.listStatus(folder), hidden, nests))
+                else:
+                    yield ListedFile(path, name, hidden)
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    filesystem, location = locate(spark, path)
+    return filesystem.getFileStatus(location).getLen()
 
 
 def folder_sizes(spark: SparkSession, root: str, depth: int) -> dict[str, int]:
@@ -76,7 +98,7 @@ def folder_sizes(spark: SparkSession, root: str, depth: int) -> dict[str, int]:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that must not exist yet."""
     filesystem, origin = locate(spark, source)
-    _, destination = locate(spark, target)
+    destination = _java_class(spark, _PATH)(target)
     if filesystem.exists(destination):
         raise FileExistsError(target)
     filesystem.mkdirs(destination.getParent())
@@ -84,6 +106,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_new(spark: SparkSession, source: str, target: str) -> list[str]:
+    """Move a folder's entries into an existing one, except for the taken names, which it returns.
+
+    One listing of ``target`` stands in for a check per entry, which leaves just the renames.
+    """
+    filesystem, _ = locate(spark, source)
+    path = _java_class(spark, _PATH)
+    names, taken = list_names(spark, source, hidden=True), {*list_names(spark, target, hidden=True)}
+    for name in names:
+        origin, destination = f"{source}/{name}", f"{target}/{name}"
+        if name not in taken and not filesystem.rename(path(origin), path(destination)):
+            raise OSError(f"could not move {origin} to {destination}")
+    return [name for name in names if name in taken]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, location = locate(spark, path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from acopio.functions.text import latin1_line
 from acopio.operators.joins import lookup
 from acopio.session import cores, default_settings
-from acopio.sources.filesystem import list_files
+from acopio.sources.filesystem import file_size, list_files
 from acopio.sources.outputs import listing_per_core
 from acopio.sources.scratch import materialize
 
@@ -93,7 +93,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Spark cannot read files whose names begin with ``_`` or ``.``. Each that holds data is logged.
     """
     for file in list_files(spark, paths):
-        if file.hidden and file.size:
+        if file.hidden and file_size(spark, file.path):
             log.warning("%s is hidden from Spark and was not read; rename it", file.path)
     with listing_per_core(spark), default_settings(spark, _PLAIN_FILES):
         source = spark.read.text(paths, recursiveFileLookup=True)

@@ -64,8 +64,9 @@ def finish_publishing(spark: SparkSession, parent: str) -> None:
     ready = f"{parent}/_ready"
     with _publishing:
         if filesystem.exists(spark, ready):
-            for name in filesystem.list_names(spark, ready, hidden=True):
-                retire(spark, parent, name)
+            replaced = f"{parent}/_replaced/{_unique_name()}"
+            for name in filesystem.move_new(spark, ready, parent):
+                filesystem.move(spark, f"{parent}/{name}", f"{replaced}/{name}")
                 filesystem.move(spark, f"{ready}/{name}", f"{parent}/{name}")
             filesystem.move(spark, ready, staging_folder(parent))
 

@@ -132,6 +132,48 @@ def test_outputs_published_together_end_up_all_old_or_all_new(spark, tmp_path, m
     assert [(tmp_path / name / "data").read_text() for name in "ab"] == [expected] * 2
 
 
+@pytest.fixture
+def jvm_calls(spark, monkeypatch):
+    """The commands sent to the JVM, except those that release objects in the background."""
+    client, sent = spark.sparkContext._gateway._gateway_client, []
+
+    def recording(command, *arguments, send=client.send_command, **options):
+        if not command.startswith("m\n"):
+            sent.append(command)
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", recording)
+    return sent
+
+
+def test_a_folder_is_listed_without_a_call_per_file(spark, tmp_path, jvm_calls):
+    names = sorted(["a, b%20+ñ.txt", "two\nlines", *map(str, range(200))])
+    for name in names:
+        (tmp_path / name).touch()
+    assert filesystem.list_names(spark, str(tmp_path)) == names
+    assert sorted(file.name for file in filesystem.list_files(spark, str(tmp_path))) == names
+    assert 0 < len(jvm_calls) < len(names)
+
+
+def test_new_outputs_are_published_with_little_more_than_a_rename(spark, tmp_path, jvm_calls):
+    names = [f"file={n}" for n in range(200)]
+    (tmp_path / names[7]).write_text("old")
+    with replacing_together(spark, str(tmp_path)) as staged:
+        Path(staged).mkdir(parents=True)
+        for name in names:
+            Path(staged, name).write_text(name)
+    assert 0 < len(jvm_calls) < 5 * len(names)
+    assert [(tmp_path / name).read_text() for name in names] == names
+    assert [kept.read_text() for kept in tmp_path.glob("_replaced/*/*")] == ["old"]
+
+
+def test_csv_parts_can_be_written_without_checksum_files(spark, tmp_path):
+    rows = spark.range(3).selectExpr("id AS part", "id * 2 AS value")
+    assert write_csv(rows, str(tmp_path / "out"), ["part"], checksum_files=False) == 3
+    written = sorted(file.read_text() for file in tmp_path.glob("out/part=*/*"))
+    assert written == ["value\n0\n", "value\n2\n", "value\n4\n"]
+
+
 def test_a_table_with_other_columns_or_types_is_refused(spark, tmp_path):
     wrong = spark.sql("SELECT 1L AS id_producto, '5' AS precio")
     wrong.write.parquet(str(tmp_path / "productos.parquet"))
