@@ -8,6 +8,7 @@ batch is about ten times faster.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,16 @@ from acopio.batch.layout import Field
 # The characters of Latin-1 that count as white space.
 WHITE_SPACE = "\x09\x0a\x0b\x0c\x0d\x1c\x1d\x1e\x1f\x20\x85\xa0"
 
+_SLICE_BYTES = 2 * 2**20
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, about ``_SLICE_BYTES`` at a time however large the batches are."""
+    for batch in batches:
+        rows = max(1, len(batch) * _SLICE_BYTES // max(1, batch.nbytes))
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
 
 def _content(lines: pa.Array) -> pa.Buffer:
     """The UTF-8 bytes of all the lines, back to back."""
@@ -28,16 +39,24 @@ def cuts(lines: pa.Array, fields: Sequence[Field]) -> Iterator[pa.Array]:
     """Each field's raw text in every line, as far as the line reaches."""
     lines = lines.cast(pa.string())
     content = _content(lines)
-    begins_character = np.frombuffer(content, np.int8) >= -64
-    byte_of = np.append(np.flatnonzero(begins_character), content.size).astype(np.int32)
+    # Only the bytes that continue a character are indexed, each by the characters begun before it.
+    continued = np.flatnonzero(np.frombuffer(content, np.int8) < -64)
+    continued -= np.arange(len(continued))
     lengths = pc.utf8_length(lines).to_numpy()
     line_starts = np.cumsum(lengths) - lengths
+
+    @lru_cache(maxsize=1)
+    def byte_after(characters: int) -> np.ndarray:
+        """Kept for one call, since a field mostly starts where the one before it ends."""
+        reached = line_starts + np.minimum(characters, lengths)
+        return reached + np.searchsorted(continued, reached, side="right")
+
     # Read as string offsets, the bounds give each cut followed by the text up to the next cut.
     every_other = pa.array(np.arange(0, 2 * len(lines), 2))
     bounds = np.empty(2 * len(lines), np.int32)
     for field in fields:
-        bounds[0::2] = byte_of[line_starts + np.minimum(field.pos_ini - 1, lengths)]
-        bounds[1::2] = byte_of[line_starts + np.minimum(field.pos_fin, lengths)]
+        bounds[0::2] = byte_after(field.pos_ini - 1)
+        bounds[1::2] = byte_after(field.pos_fin)
         pieces = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), content)
         yield pieces.take(every_other)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from acopio.batch.cutting import WHITE_SPACE, cleaned, cuts
+from acopio.batch.cutting import WHITE_SPACE, cleaned, cuts, slices
 from acopio.batch.layout import Field
 from acopio.functions.text import quoted
 from acopio.operators.joins import lookup, sparse_lookup
@@ -97,7 +97,7 @@ def cut_fields(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = pa.array(["", *null_tokens])
-        for batch in batches:
+        for batch in slices(batches):
             values = [cleaned(raw, tokens) for raw in cuts(batch["line_text"], fields)]
             yield pa.record_batch([*batch.select(kept_names).columns, *values], names)
 

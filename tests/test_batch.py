@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import random
+import tracemalloc
 from pathlib import Path
 
 import pandas as pd
@@ -14,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from acopio.batch.anomalies import anomaly_ranking
-from acopio.batch.cutting import cuts
+from acopio.batch.cutting import cuts, slices
 from acopio.batch.deliveries import control_totals, hold_back_unbalanced, sequence_gaps
 from acopio.batch.inference import infer_layout
 from acopio.batch.layout import Field, LayoutError, read_layout, sheet_fields
@@ -37,6 +38,25 @@ def test_cuts_equal_python_slices(lines, fields):
     assert found == [[line[f.pos_ini - 1 : f.pos_fin] for line in lines[1:]] for f in fields]
 
 
+def test_cutting_needs_no_index_of_every_character():
+    lines = pa.array(["ñ" + "x" * 679] * 2000)
+    tracemalloc.start()
+    try:
+        (cut,) = cuts(lines, [Field("f", 1, 2)])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert cut.to_pylist() == ["ñx"] * 2000
+    assert peak < 2 * lines.nbytes
+
+
+def test_large_batches_are_cut_in_small_slices_that_keep_every_line():
+    lines = pa.record_batch({"line_text": [f"{n:0680}" for n in range(10_000)]})
+    pieces = list(slices(iter([lines, lines.slice(0, 0)])))
+    assert max(piece.nbytes for piece in pieces) <= 2 * 2**20
+    assert pa.Table.from_batches(pieces) == pa.Table.from_batches([lines])
+
+
 def csv_records(folder: str) -> list[list[str]]:
     records = []
     for part in Path(folder).glob("*.csv"):
