@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -19,6 +21,8 @@ from acopio.session import cores
 BROADCAST_LIMIT_SETTING = "spark.acopio.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 _BYTES_PER_VALUE = 16
+TASK_ROWS_SETTING = "spark.acopio.rowsPerTask"
+_DEFAULT_TASK_ROWS = 500_000
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -81,3 +85,15 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     A large input already has enough splits and is returned as it is.
     """
     return rows.repartition(cores(rows.sparkSession), *keys) if is_small(rows) else rows
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks fill the cores and get at most ``spark.acopio.rowsPerTask`` rows on average.
+
+    Grouping by a nearly unique key holds about all of a task's rows in memory. Repartitioning by
+    that key into this many tasks first keeps that amount the same however large the table is.
+    The rows are counted, so pass a table that is cheap to read.
+    """
+    spark = rows.sparkSession
+    each = int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+    return max(cores(spark), math.ceil(rows.count() / each))

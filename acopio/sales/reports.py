@@ -13,6 +13,7 @@ from acopio.functions.calendar import month_label, month_start
 from acopio.functions.money import average_money
 from acopio.operators.joins import lookup
 from acopio.operators.ordering import top_per_group
+from acopio.operators.sizing import tasks_for
 from acopio.sales.star import total_amount, with_amount, with_amount_and_city, with_city
 
 TOP_PRODUCTS = 5
@@ -151,10 +152,16 @@ def top_pair(sales: DataFrame, customers: DataFrame, products: DataFrame) -> Dat
 def top_products_by_city(
     sales: DataFrame, customers: DataFrame, products: DataFrame, count: int = TOP_PRODUCTS
 ) -> DataFrame:
-    """The products with most units in each city and month."""
-    units = units_by_product(
-        with_city(sales, customers), "ciudad", month_start("fecha").alias("mes")
+    """The products with most units in each city and month.
+
+    Few sales share a city, month and product, so they are dealt out by all three before they are
+    summed. More sales then make more tasks, not larger ones.
+    """
+    monthly = with_city(sales, customers).select(
+        "ciudad", month_start("fecha").alias("mes"), "id_producto", "cantidad"
     )
+    dealt = monthly.repartition(tasks_for(sales), "ciudad", "mes", "id_producto")
+    units = units_by_product(dealt, "ciudad", "mes")
     known = lookup(units, products.select("id_producto"), "id_producto", skew_of=sales)
     leaders = top_per_group(known, ["ciudad", "mes"], most_units_first(), count)
     return leaders.join(products, "id_producto").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
@@ -11,7 +12,9 @@ from acopio.batch.records import record_lines, without_first_and_last
 from acopio.catalog.tracks import latest_listings
 from acopio.cli import named_queries
 from acopio.sales.customers import _one_edit_links
+from acopio.sales.reports import top_products_by_city
 from acopio.sources.tables import local_table, read_table
+from tests.support import rows_of, table
 
 
 @pytest.fixture
@@ -102,3 +105,27 @@ def test_top_products_reads_two_columns_and_never_sorts_everything(plan):
 )
 def test_nothing_gathers_in_one_task_or_joins_without_keys(plan, name):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan(name))
+
+
+@pytest.fixture
+def busy_shop(spark, configure):
+    """A number of tasks beyond the cores, and the tables of a shop whose sales call for as many."""
+    configure({"spark.acopio.rowsPerTask": 6})
+    tasks = spark.sparkContext.defaultParallelism + 9
+    sales = [(n, 1, n % 2, date(2025, 1, 1 + n % 6), 1) for n in range(6 * tasks)]
+    return tasks, (
+        table(spark, "ventas", sales),
+        table(spark, "clientes", [(1, "N", 30, "Pasto")]),
+        table(spark, "productos", [(0, "Pan", 1.0), (1, "Sal", 1.0)]),
+    )
+
+
+def test_more_sales_are_summed_by_city_in_more_tasks(busy_shop, plan):
+    tasks, star = busy_shop
+    top, sold = top_products_by_city(*star), 3 * tasks
+    shuffles = re.findall(r"hashpartitioning\(ciudad.*id_producto#\d+L, (\d+)\)", plan(top))
+    assert shuffles == [str(tasks)]
+    assert rows_of(top) == [
+        ("Pasto", "2025-01", 1, 0, "Pan", sold, sold),
+        ("Pasto", "2025-01", 2, 1, "Sal", sold, sold),
+    ]
