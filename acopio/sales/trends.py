@@ -11,6 +11,7 @@ from acopio.functions.calendar import month_label, month_start
 from acopio.functions.money import to_money
 from acopio.operators.joins import lookup
 from acopio.operators.ordering import with_running_total
+from acopio.operators.sizing import tasks_for
 from acopio.sales.star import dated, total_amount, with_amount, with_city
 from acopio.sources.scratch import materialize_measured
 
@@ -129,12 +130,17 @@ def repurchase_intervals(sales: DataFrame, customers: DataFrame, products: DataF
     """Per product: its buyers, those who bought it on several days, and their mean interval.
 
     Every repeat buyer weighs the same, so the walk-in account cannot set the pace.
+
+    Most sales are a pair of buyer and product of their own, so the tasks are as many as the sales
+    call for. A busy pair is dealt out by day and shrinks to its days before one task gets it.
     """
+    pair, tasks = ["id_cliente", "id_producto"], tasks_for(sales)
+    days = dated(sales).select(*pair, "fecha").repartition(tasks, *pair, "fecha").distinct()
     span = F.datediff(F.max("fecha"), F.min("fecha"))
     habits = (
-        dated(sales)
-        .groupBy("id_cliente", "id_producto")
-        .agg(F.try_divide(span, F.count_distinct("fecha") - 1).alias("days"))
+        days.repartition(tasks, *pair)
+        .groupBy(*pair)
+        .agg(F.try_divide(span, F.count("*") - 1).alias("days"))
     )
     return (
         lookup(habits, customers.select("id_cliente"), "id_cliente", skew_of=sales)

@@ -13,6 +13,7 @@ from acopio.catalog.tracks import latest_listings
 from acopio.cli import named_queries
 from acopio.sales.customers import _one_edit_links
 from acopio.sales.reports import top_products_by_city
+from acopio.sales.trends import repurchase_intervals
 from acopio.sources.tables import local_table, read_table
 from tests.support import rows_of, table
 
@@ -129,3 +130,11 @@ def test_more_sales_are_summed_by_city_in_more_tasks(busy_shop, plan):
         ("Pasto", "2025-01", 1, 0, "Pan", sold, sold),
         ("Pasto", "2025-01", 2, 1, "Sal", sold, sold),
     ]
+
+
+def test_more_sales_give_their_intervals_in_more_tasks(busy_shop, plan):
+    tasks, star = busy_shop
+    intervals = repurchase_intervals(*star)
+    shuffles = re.findall(r"hashpartitioning\(id_cliente.*id_producto.*, (\d+)\)", plan(intervals))
+    assert shuffles == [str(tasks)] * 2
+    assert rows_of(intervals) == [(0, 1, 1, 2.0), (1, 1, 1, 2.0)]
