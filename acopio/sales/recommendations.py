@@ -7,6 +7,7 @@ all the products that its members bought. The work is a multiple of the distinct
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -21,7 +22,8 @@ from acopio.sales.customers import CUT_OFF
 from acopio.session import in_parallel
 from acopio.sources.scratch import materialize, materialize_measured
 
-_PURCHASES_PER_BLOCK = 2_000_000
+_PURCHASES_PER_BLOCK = 32_000_000
+_PURCHASES_PER_TASTE_TASK = 2_000_000
 _FEWEST_BLOCKS = 4
 _RANKS_PER_ROW = 10_000
 _EVERYONE = -1
@@ -63,12 +65,12 @@ def recommend_products(
         lambda: numbered("id_producto", "buyers", "item"),
     )
     with_items = lookup(purchases, items, "id_producto")
-    described = materialize(lookup(with_items, shoppers, "id_cliente", skew_of=purchases))
-    blocks = max(_FEWEST_BLOCKS, found["purchases"] // _PURCHASES_PER_BLOCK)
-    vectors = _factorize(described, shoppers.count(), factors, blocks, seed)
-    shoppers = materialize(shoppers.join(_group_by_taste(vectors, tastes, blocks, seed), "user"))
+    described = lookup(with_items, shoppers.drop("owned"), "id_cliente", skew_of=purchases)
+    vectors = _factorize(described, shoppers.count(), factors, _blocks(found["purchases"]), seed)
+    tasks = max(_FEWEST_BLOCKS, found["purchases"] // _PURCHASES_PER_TASTE_TASK)
+    shoppers = materialize(shoppers.join(_group_by_taste(vectors, tastes, tasks, seed), "user"))
 
-    offers = _offers(shoppers, _rankings(described, shoppers, items), count)
+    offers = _offers(shoppers, _rankings(purchases, shoppers, items), count)
     # A purchase joins the offers as a veto.
     vetoes = purchases.select(*_PURCHASE, F.lit(0).alias("rank"))
     new = offers.unionByName(vetoes).groupBy(*_PURCHASE).agg(F.min("rank").alias("rank"))
@@ -76,6 +78,15 @@ def recommend_products(
     return best.select("id_cliente", "place", "id_producto")
 
 
+def _blocks(purchases: int) -> int:
+    """As few ALS blocks as memory allows, since a task holds a whole block.
+
+    Every pass sends each vector to all the blocks that hold one of its purchases, so every further
+    block adds to what is shuffled per purchase.
+    """
+    return max(_FEWEST_BLOCKS, math.ceil(purchases / _PURCHASES_PER_BLOCK))
+
+
 def _factorize(
     purchases: DataFrame, shoppers: int, factors: int, blocks: int, seed: int
 ) -> DataFrame:
@@ -88,7 +99,7 @@ def _factorize(
     return model.userFactors.toDF("user", "features")
 
 
-def _group_by_taste(vectors: DataFrame, tastes: int, blocks: int, seed: int) -> DataFrame:
+def _group_by_taste(vectors: DataFrame, tastes: int, tasks: int, seed: int) -> DataFrame:
     """K-means on the vectors' directions, so that it does not matter how much someone buys."""
     length = "sqrt(aggregate(features, 1e-300D, (sum, x) -> sum + double(x) * x)) AS length"
     directions, found = materialize_measured(
@@ -102,7 +113,7 @@ def _group_by_taste(vectors: DataFrame, tastes: int, blocks: int, seed: int) ->
     if tastes < 2:
         return directions.select("user", F.lit(0).alias("taste"))
     # The first centres are sampled by position, so the rows are given a repeatable one.
-    arranged = directions.repartition(blocks, "user").sortWithinPartitions("user")
+    arranged = directions.repartition(tasks, "user").sortWithinPartitions("user")
     points = arranged.withColumn("features", array_to_vector(F.col("features")))
     model = KMeans(k=tastes, maxIter=10, seed=seed, predictionCol="taste").fit(points)
     return model.transform(points).select("user", "taste")
@@ -110,10 +121,14 @@ def _group_by_taste(vectors: DataFrame, tastes: int, blocks: int, seed: int) ->
 
 def _rankings(purchases: DataFrame, shoppers: DataFrame, items: DataFrame) -> DataFrame:
     """Each taste's products, best first, and then everyone's; ``rank`` runs through them all."""
-    liked = (
+    fans = (
         lookup(purchases, shoppers.select("id_cliente", "taste"), "id_cliente")
-        .groupBy("taste", "id_producto", "buyers")
+        .groupBy("taste", "id_producto")
         .agg(F.count("*").alias("fans"))
+    )
+    liked = (
+        lookup(fans, items.drop("item"), "id_producto", skew_of=items)
+        .select("taste", "id_producto", "buyers", "fans")
         .union(items.select(F.lit(_EVERYONE), "id_producto", "buyers", "buyers"))
     )
     order = [F.desc("taste"), F.desc("fans"), F.desc("buyers"), "id_producto"]

@@ -16,7 +16,7 @@ from acopio.catalog.models import predict_genres, predict_popularity
 from acopio.catalog.tracks import track_listings
 from acopio.plain_sql import plain_sql, with_used_statements
 from acopio.sales import models, queries
-from acopio.sales.recommendations import recommend_products
+from acopio.sales.recommendations import _blocks, recommend_products
 from acopio.sources.scratch import materialize
 from acopio.sources.tables import local_table, read_table, read_tables
 from tests.support import assert_same_rows, rows_of, run_sql, table
@@ -191,6 +191,23 @@ def test_later_sales_do_not_change_the_recommendations(spark, data_dirs):
     assert_same_rows(recommend_products(earlier, *known), recommend_products(sales, *known))
 
 
+def test_more_purchases_send_a_vector_to_more_blocks_only_when_memory_calls_for_it():
+    assert _blocks(100) == _blocks(3_000_000) == _blocks(30_000_000) == _blocks(120_000_000)
+    for purchases in (200_000_000, 10**10):
+        assert 16_000_000 < purchases / _blocks(purchases) <= 32_000_000
+
+
+def test_recommending_writes_the_purchases_once(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("acopio.sources.scratch._shared_folder", lambda _: str(tmp_path))
+    recommend_products(
+        table(spark, "ventas", [(n, n % 2, n, date(2025, 1, 1), 1) for n in range(6)]),
+        table(spark, "clientes", [(n, "N", 1, "C") for n in range(2)]),
+        table(spark, "productos", [(n, "P", 1.0) for n in range(6)]),
+    )
+    written = [pd.read_parquet(folder) for folder in tmp_path.glob("*/table-*")]
+    assert sum("times" in rows for rows in written) == 1
+
+
 def test_a_customer_who_bought_nearly_everything_gets_the_rest(spark):
     bought = [(1, product) for product in range(100)] + [(2, 100), (3, 101), (3, 100)]
     found = recommend_products(
