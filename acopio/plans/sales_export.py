@@ -13,7 +13,7 @@ from acopio.sales.star import STAR
 from acopio.session import in_parallel
 from acopio.sources.delimited import read_csv, write_csv
 from acopio.sources.outputs import Output, replacing
-from acopio.sources.scratch import scratch_folder, scratch_scope
+from acopio.sources.scratch import materialize, scratch_folder, scratch_scope
 from acopio.sources.tables import read_checked_table
 
 REPORTS_FOLDER = "reports"
@@ -46,17 +46,21 @@ def export_reports(spark: SparkSession, data_dir: str, output_dir: str) -> list[
     """Write each report as CSV to ``<output_dir>/reports/<name>``.
 
     The tables' files are listed once and all reports read that listing, so they agree even while
-    new sales land. The earlier reports give way only when all five new ones are complete.
+    new sales land. The three that need only each buyer's totals share one pass over the sales.
+    The earlier reports give way only when all five new ones are complete.
     """
     sales, customers, products = (read_checked_table(spark, data_dir, name) for name in STAR)
-    questions = {
-        "sales_customer_spend": partial(reports.customer_spend, sales, customers, products),
-        "sales_top_products": partial(reports.top_products, sales, products),
-        "sales_city_month": partial(reports.city_month, sales, customers),
-        "sales_inactive_customers": partial(reports.inactive_customers, sales, customers),
-        "sales_city_ranking": partial(reports.city_ranking, sales, customers, products),
-    }
     with scratch_scope(spark), replacing(spark, output_dir, REPORTS_FOLDER) as staged:
+        with_buyer = sales.where("id_cliente IS NOT NULL")
+        spend = materialize(reports.spend_by_customer(with_buyer, products, all_buyers=True))
+        star = (sales, customers, products)
+        questions = {
+            "sales_customer_spend": partial(reports.customer_spend, *star, spend),
+            "sales_top_products": partial(reports.top_products, sales, products),
+            "sales_city_month": partial(reports.city_month, sales, customers),
+            "sales_inactive_customers": partial(reports.inactive_customers, spend, customers),
+            "sales_city_ranking": partial(reports.city_ranking, *star, spend),
+        }
 
         def write(name: str) -> Output:
             rows = write_csv(_with_plain_amounts(questions[name]()), f"{staged}/{name}")

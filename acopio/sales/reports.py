@@ -17,22 +17,26 @@ from acopio.operators.sizing import tasks_for
 from acopio.sales.star import total_amount, with_amount, with_amount_and_city, with_city
 
 TOP_PRODUCTS = 5
+_HAS_PURCHASES = "num_compras > 0"
 
 
 def most_units_first() -> list:
     return [F.desc_nulls_last("unidades_vendidas"), F.asc("id_producto")]
 
 
-def spend_by_customer(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Purchases, units and exact money per ``id_cliente``, over sales of known products."""
-    return (
-        with_amount(sales, products)
-        .groupBy("id_cliente")
-        .agg(
-            F.count("*").alias("num_compras"),
-            F.sum("cantidad").alias("unidades_totales"),
-            total_amount().alias("monto_total"),
-        )
+def spend_by_customer(sales: DataFrame, products: DataFrame, all_buyers: bool = False) -> DataFrame:
+    """Purchases, units and exact money per ``id_cliente``, over sales of known products.
+
+    With ``all_buyers``, someone who bought only unknown products has a row too, of no purchases.
+    """
+    if all_buyers:
+        priced = with_amount(sales, products.withColumn("known", F.lit(True)), "known", how="left")
+    else:
+        priced = with_amount(sales, products).withColumn("known", F.lit(True))
+    return priced.groupBy("id_cliente").agg(
+        F.count("known").alias("num_compras"),
+        F.sum(F.when(F.col("known"), F.col("cantidad"))).alias("unidades_totales"),
+        total_amount().alias("monto_total"),
     )
 
 
@@ -43,14 +47,17 @@ def units_by_product(sales: DataFrame, *group) -> DataFrame:
     )
 
 
-def customer_spend(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def customer_spend(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, spend: DataFrame | None = None
+) -> DataFrame:
     """Purchases, units and money per customer, largest spender first.
 
-    Customers who share a name and city stay apart, although their ids are not shown.
+    Customers who share a name and city stay apart, although their ids are not shown. ``spend``, a
+    stored ``spend_by_customer`` of these sales, spares reading them.
     """
+    spent = spend_by_customer(sales, products) if spend is None else spend.where(_HAS_PURCHASES)
     return (
-        spend_by_customer(sales, products)
-        .join(customers, "id_cliente")
+        spent.join(customers, "id_cliente")
         .orderBy(F.desc_nulls_last("monto_total"), "id_cliente")
         .selectExpr(
             "nombre",
@@ -106,16 +113,24 @@ def inactive_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def city_ranking(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def city_ranking(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, spend: DataFrame | None = None
+) -> DataFrame:
     """Cities by revenue, with their average ticket. Equal revenues share a rank.
 
     The ticket divides by all the city's sales, including those that cannot be priced. Only one row
-    per city reaches the task that ranks them.
+    per city reaches the task that ranks them. ``spend``, a stored ``spend_by_customer`` of these
+    sales, spares reading them: a city is then looked up once per buyer and not once per sale.
     """
+    if spend is None:
+        purchases, revenue = F.count("*"), total_amount()
+    else:
+        spend = spend.where(_HAS_PURCHASES)
+        purchases, revenue = F.sum("num_compras"), F.sum("monto_total")
     cities = (
-        with_amount_and_city(sales, customers, products)
+        with_amount_and_city(sales, customers, products, priced=spend)
         .groupBy("ciudad")
-        .agg(F.count("*").alias("total_compras"), total_amount().alias("revenue"))
+        .agg(purchases.alias("total_compras"), revenue.alias("revenue"))
     )
     ticket = average_money(F.col("revenue"), F.col("total_compras"))
     return (

@@ -60,10 +60,17 @@ def with_city(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(sales, customers.select("id_cliente", "ciudad"), "id_cliente")
 
 
-def with_amount_and_city(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The sales whose customer and product are both known, with ``amount`` and ``ciudad``."""
+def with_amount_and_city(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, priced: DataFrame | None = None
+) -> DataFrame:
+    """The sales whose customer and product are both known, with ``amount`` and ``ciudad``.
+
+    If the amounts are already stored, per sale or per customer, pass that table as ``priced``.
+    Its rows then get the city, and the sales are not read again.
+    """
     cities = customers.select("id_cliente", "ciudad")
-    return lookup(with_amount(sales, products), cities, "id_cliente", skew_of=sales)
+    amounts = with_amount(sales, products) if priced is None else priced
+    return lookup(amounts, cities, "id_cliente", skew_of=sales if priced is None else priced)
 
 
 def dated(sales: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrame
 
 from acopio.session import build_session
 from tests.awkward_tables import awkward_tables
@@ -68,3 +69,22 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def plans_run(spark, configure, capsys, monkeypatch) -> list[str]:
+    """The physical plan of every DataFrame that is written or collected during the test."""
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    frame, plans = type(spark.range(0)), []
+
+    def recording(action):
+        def run(rows: DataFrame):
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+            return action(rows)
+
+        return run
+
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    monkeypatch.setattr(frame, "collect", recording(frame.collect))
+    return plans

@@ -13,15 +13,15 @@ from pathlib import Path
 import pytest
 
 from acopio.plain_sql import plain_sql
-from acopio.plans.sales_export import export_reports
+from acopio.plans.sales_export import REPORT_FILES, export_reports
 from acopio.sales import queries, reports
 from acopio.sales.customers import identity_clusters
 from acopio.sales.facts import audit_integrity, publish_fact_table, rebuild_fact_month
 from acopio.sales.loading import PrimaryKeyError, load_star
 from acopio.sales.star import STAR, total_amount, with_amount
-from acopio.sources.delimited import write_exact_csv
+from acopio.sources.delimited import read_csv, write_exact_csv
 from acopio.sources.tables import read_table, read_tables
-from tests.support import rows_of, run_sql, table
+from tests.support import AS_IF_LARGE, rows_of, run_sql, table, write_tables
 
 JANUARY, FEBRUARY = date(2024, 1, 31), date(2024, 2, 1)
 
@@ -163,3 +163,48 @@ def test_reports_are_published_in_order_and_only_together(spark, data_dirs, tmp_
     with pytest.raises(OSError, match="disk full"):
         export_reports(spark, data_dirs["awkward"], str(tmp_path))
     assert sorted(tmp_path.glob("reports/*/*")) == published
+
+
+# Without broadcasts, each of the two joins also reads its key column to find the hot keys.
+@pytest.mark.parametrize("settings, passes", [({}, 3), (AS_IF_LARGE, 5)])
+def test_the_reports_share_their_passes_over_the_sales(
+    spark, configure, plans_run, tmp_path, settings, passes
+):
+    configure(settings)
+    data_dir = write_tables(
+        tmp_path / "tables",
+        ventas=[(n, n % 3, n % 2, JANUARY, 1) for n in range(12)],
+        clientes=[(n, "N", 30, "Pasto") for n in range(4)],
+        productos=[(0, "Pan", 1.0), (1, "Sal", 2.0)],
+    )
+    export_reports(spark, data_dir, str(tmp_path))
+    assert "".join(plans_run).count("ventas.parquet") == passes
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_exported_reports_equal_those_made_alone_on_null_unknown_and_repeated_ids(
+    spark, configure, tmp_path, settings
+):
+    configure(settings)
+    cities = [(1, "A"), (1, "A"), (1, "B"), (2, "C"), (3, None), (4, "D"), (5, "A"), (None, "E")]
+    prices = [(1, 0.1), (1, 0.25), (2, None), (3, float("inf")), (None, 9.0)]
+    bought = [(1, 1, 2), (1, 1, 2), (1, 404, 7), (2, 404, 1), (2, None, 1), (3, 2, 5), (3, 1, -1)]
+    bought += [(4, 3, None), (404, 1, 1), (None, 2, 2**62), (None, 3, 2**62)]
+    data_dir = write_tables(
+        tmp_path / "tables",
+        ventas=[(1, customer, product, JANUARY, units) for customer, product, units in bought],
+        clientes=[(key, f"N{key}", 30, city) for key, city in cities],
+        productos=[(key, f"P{key}", price) for key, price in prices],
+    )
+    written = {
+        output.name: rows_of(read_csv(spark, output.path, REPORT_FILES[output.name][0]))
+        for output in export_reports(spark, data_dir, str(tmp_path))
+    }
+    assert written == {name: rows_of(getattr(queries, name)(spark, data_dir)) for name in written}
+    assert [row[0] for row in written["sales_inactive_customers"]] == [5, None]
+    assert [row[:3] for row in written["sales_city_ranking"]] == [
+        ("A", 8, 2.8),
+        ("B", 4, 1.4),
+        ("D", 1, None),
+        (None, 3, -0.35),
+    ]
