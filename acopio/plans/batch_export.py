@@ -8,14 +8,21 @@ from collections import Counter
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from acopio.batch.layout import BODY_SHEET, sheet_fields
-from acopio.batch.records import NULL_TOKENS, cut_fields, file_records
+from acopio.batch.layout import BODY_SHEET, Field, sheet_fields
+from acopio.batch.records import NULL_TOKENS, cut_fields, file_records, has_content
+from acopio.operators.sizing import fits_broadcast
 from acopio.sources import filesystem
 from acopio.sources.delimited import write_csv
-from acopio.sources.latin1 import read_lines, steady_splits
+from acopio.sources.latin1 import (
+    count_splits,
+    number_lines,
+    read_lines,
+    sortable_splits,
+    steady_splits,
+)
 from acopio.sources.outputs import Output, replacing, replacing_together, retire
 from acopio.sources.scratch import materialize, scratch_scope
 from acopio.sources.tables import local_table
@@ -26,6 +33,8 @@ OUTPUT_NAME = "transacciones"
 
 _REPORT = "file_id string, path string, status string, rows_written bigint"
 _EXTENSION = r"\.[^.]*$"
+# A part is named after its task in five digits, so the parts of more tasks don't sort by name.
+_SORTABLE_TASKS = 100_000
 
 
 def export_batches(
@@ -67,7 +76,8 @@ def export_each_batch(
 
     ``file_id`` is the file's name without its extension. A large file gives several parts, in order
     of name. If ``traceable``, each record begins with ``file_id`` and ``source_line``. The earlier
-    outputs of the files that are read give way, and those of all other files stay.
+    outputs of the files that are read give way, and those of all other files stay. Records are
+    written by the tasks that read them, and are shuffled only where that would lose their order.
 
     Returns ``(file_id, path, status, rows_written)`` for every input file; the status is
     ``written``, ``empty`` or, for a file whose name hides it from Spark, ``unread``.
@@ -78,21 +88,22 @@ def export_each_batch(
         raise ValueError(f"several input files are named {clashing[0]!r}")
 
     name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    stem = F.regexp_replace(name, _EXTENSION, "").alias("file")
     with (
-        steady_splits(spark),
+        sortable_splits(spark),
         scratch_scope(spark),
         replacing_together(spark, output_dir) as staged,
     ):
-        records = materialize(
-            file_records(read_lines(spark, files), fields).select(
-                F.regexp_replace(name, _EXTENSION, "").alias("file"),
-                F.col("line_no").alias("source_line"),
-                "line_text",
-            )
+        lines = read_lines(spark, files, numbered=False)
+        splits = _splits_with_records(lines, fields)
+        written = dict(splits.where("records > 0").groupBy(stem).sum("records").collect())
+        records = file_records(number_lines(lines, splits), fields).select(
+            stem, F.col("line_no").alias("source_line"), "line_text"
         )
-        written = dict(records.groupBy("file").count().collect())
         order = ["file", "source_line"]
-        wide = cut_fields(records.repartitionByRange(*order), fields, null_tokens)
+        if not _numbered_in_order(splits):
+            records = materialize(records).repartitionByRange(*order)
+        wide = cut_fields(records, fields, null_tokens)
         wide = wide.sortWithinPartitions(*order).select(F.col("file").alias("file_id"), "*")
         shown = wide if traceable else wide.drop("file_id", "source_line")
         write_csv(shown, staged, ["file"], checksum_files=False)
@@ -109,5 +120,29 @@ def export_each_batch(
     return local_table(spark, report, _REPORT)
 
 
+def _splits_with_records(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """``count_splits``, with the ``task`` that reads each split and its number of ``records``."""
+    splits = count_splits(
+        lines.withColumns({"task": F.spark_partition_id(), "content": has_content(fields)}),
+        F.max("task").alias("task"),
+        F.count_if("content").alias("filled"),
+        F.min_by("content", "place").alias("first_filled"),
+        F.max_by("content", "place").alias("last_filled"),
+    )
+    header = "int(first_filled AND last_line_no = lines)"
+    trailer = "int(last_filled AND last_line_no = line_count)"
+    return splits.withColumn("records", F.expr(f"greatest(0, filled - {header} - {trailer})"))
+
+
+def _numbered_in_order(splits: DataFrame) -> bool:
+    """Whether parts written by the tasks that read the lines would be in each file's order.
+
+    They are if numbering needs no shuffle and a file's later splits never go to earlier tasks.
+    """
+    prior = F.lag("task").over(Window.partitionBy("path").orderBy("split"))
+    astray = splits.withColumn("prior", prior).where(f"task < prior OR task >= {_SORTABLE_TASKS}")
+    return fits_broadcast(splits) and astray.isEmpty()
+
+
 def _file_id(name: str) -> str:
     return re.sub(_EXTENSION, "", name)

@@ -7,10 +7,10 @@ decoded and encoded explicitly here.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acopio.functions.text import latin1_line
@@ -42,6 +42,29 @@ def steady_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, _SPLIT_SETTINGS | fewest)
 
 
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """``steady_splits`` for tasks that sort what they read, and so hold it in memory.
+
+    There are at least two per core, and none is larger than the session advises for a shuffle.
+    Small files are packed more closely, or the smaller splits would multiply the tasks.
+    """
+    key = "spark.sql.files.maxPartitionBytes"
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    packing = {
+        "spark.sql.files.minPartitionNum": str(2 * cores(spark)),
+        "spark.sql.files.openCostInBytes": "16k",
+    }
+    with default_settings(spark, packing), steady_splits(spark):
+        usual = spark.conf.get(key)
+        spark.conf.set(key, min(usual, advised, key=in_bytes))
+        try:
+            yield
+        finally:
+            spark.conf.set(key, usual)
+
+
 def decoded_lines(text_source: DataFrame) -> DataFrame:
     """``(path, split, line_text)`` from a batch or streaming text source; LF or CRLF ends a line.
 
@@ -54,27 +77,37 @@ def decoded_lines(text_source: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def _placed(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("place", F.monotonically_increasing_id())
+
+
+def count_splits(lines: DataFrame, *measures: Column) -> DataFrame:
+    """Scan ``decoded_lines`` and store each split's ``lines``, ``last_line_no`` and ``line_count``.
+
+    ``line_count`` is that of the whole file. Further aggregates of a split's lines, which are in
+    order of ``place``, can be taken in the same scan as ``measures``.
+    """
+    of_file = Window.partitionBy("path")
+    lines_so_far = F.sum("lines").over(of_file.orderBy("split"))
+    return materialize(
+        _placed(lines)
+        .groupBy("path", "split")
+        .agg(F.max("place").alias("last_place"), F.count("*").alias("lines"), *measures)
+        .withColumns({"last_line_no": lines_so_far, "line_count": F.sum("lines").over(of_file)})
+    )
+
+
+def number_lines(lines: DataFrame, splits: DataFrame | None = None) -> DataFrame:
     """Give ``decoded_lines``, straight from the scan, their ``line_no`` and file's ``line_count``.
 
     No file passes through one task and no line is sorted. A first scan counts the lines of each
     split, and a line's number is then its place in its split plus the count of earlier splits.
     Both scans must cut the files alike, as they do within ``steady_splits``; else the job fails.
+    Pass ``splits`` if ``count_splits`` has already made the first scan.
     """
-    placed = lines.withColumn("place", F.monotonically_increasing_id())
-    of_file = Window.partitionBy("path")
-    lines_so_far = F.sum("lines").over(of_file.orderBy("split"))
-    splits = materialize(
-        placed.groupBy("path", "split")
-        .agg(F.max("place").alias("last_place"), F.count("*").alias("lines"))
-        .select(
-            "path",
-            "split",
-            "last_place",
-            "lines",
-            lines_so_far.alias("last_line_no"),
-            F.sum("lines").over(of_file).alias("line_count"),
-        )
+    placed = _placed(lines)
+    splits = (count_splits(lines) if splits is None else splits).select(
+        "path", "split", "last_place", "lines", "last_line_no", "line_count"
     )
     line_no = """CASE WHEN place BETWEEN last_place - lines + 1 AND last_place
                       THEN last_line_no - (last_place - place)
@@ -87,17 +120,19 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | list[str], numbered: bool = True) -> DataFrame:
     """``(path, line_no, line_count, line_text)`` for files, globs or folders, however nested.
 
     Spark cannot read files whose names begin with ``_`` or ``.``. Each that holds data is logged.
+    Without ``numbered`` these are still ``decoded_lines``, which the caller numbers.
     """
     for file in list_files(spark, paths):
         if file.hidden and file_size(spark, file.path):
             log.warning("%s is hidden from Spark and was not read; rename it", file.path)
     with listing_per_core(spark), default_settings(spark, _PLAIN_FILES):
         source = spark.read.text(paths, recursiveFileLookup=True)
-    return number_lines(decoded_lines(source))
+    lines = decoded_lines(source)
+    return number_lines(lines) if numbered else lines
 
 
 def write_lines(lines: DataFrame, folder: str, partition_by: Sequence[str], order: str) -> None:

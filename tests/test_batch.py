@@ -23,9 +23,9 @@ from acopio.batch.payments import file_payment_exceptions
 from acopio.batch.repair import judge_encoding, repair_encoding
 from acopio.batch.rewriting import read_fixed_width, write_fixed_width
 from acopio.batch.transactions import current_transactions, publish_typed_details
-from acopio.plans.batch_export import export_batches, export_each_batch
+from acopio.plans.batch_export import _numbered_in_order, export_batches, export_each_batch
 from acopio.sources.delimited import write_csv
-from acopio.sources.tables import read_tables
+from acopio.sources.tables import local_table, read_tables
 from tests.support import AS_IF_LARGE, batch, detail, framed, layout, rows_of, table
 
 spans = st.tuples(st.integers(1, 14), st.integers(0, 6)).map(lambda s: Field("f", s[0], sum(s)))
@@ -165,6 +165,58 @@ def test_each_file_gets_its_own_ordered_csv_and_all_are_reported(spark, configur
     assert parts("c") == [] and len(parts("a+ b")) == 1
 
 
+def test_records_go_from_their_file_to_small_ordered_parts_without_a_copy_or_shuffle(
+    spark, configure, plans_run, tmp_path
+):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": 100})
+    values = [str(n * 37 % 1000) for n in range(300)]
+    (tmp_path / "big").write_text("\n".join(["HD", *values, "TR"]))
+    workbook, settings_before = table(spark, "layout_rows", layout(("a", 1, 4))), spark.conf.getAll
+    export_each_batch(spark, str(tmp_path / "big"), workbook, str(tmp_path / "out"), False)
+
+    (writing,) = [plan for plan in plans_run if "MapInArrow" in plan]
+    assert "FileScan text" in writing and "partitioning" not in writing
+    parts = [part.read_text().splitlines()[1:] for part in sorted(tmp_path.glob("out/*/*.csv"))]
+    assert len(parts) > 10 and [line for part in parts for line in part] == values
+    assert spark.conf.getAll == settings_before
+
+
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE])
+def test_files_with_blank_long_or_missing_ends_are_reported_as_they_are_written(
+    spark, configure, tmp_path, session
+):
+    configure({**session, "spark.sql.files.maxPartitionBytes": 40})
+    files = {
+        "none": [],
+        "one": ["HD"],
+        "two": ["HD", "TR"],
+        "blank": ["HD", "", " \t", "    x", "TR"],
+        "blank_ends": ["", "x", "x", ""],
+        "long_ends": ["H" * 90, "x", "", "x" * 90, "x", "T" * 90],
+    }
+    (tmp_path / "in").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "in" / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+    workbook = table(spark, "layout_rows", layout(("a", 1, 1)))
+    report = export_each_batch(spark, str(tmp_path / "in"), workbook, str(tmp_path / "out"))
+
+    records = {"blank_ends": [2, 3], "long_ends": [2, 4, 5]}
+    reported = dict(report.select("file_id", "rows_written").collect())
+    assert reported == {name: len(records.get(name, [])) for name in files}
+    parts = sorted(tmp_path.glob("out/*/*.csv"))
+    written = [line for part in parts for line in part.read_text().splitlines()[1:]]
+    assert written == [f"{name},{n},x" for name, numbers in records.items() for n in numbers]
+
+
+@pytest.mark.parametrize(
+    "tasks, in_order", [((3, 3, 7), True), ((3, 7, 5), False), ((3, 99_999, 100_000), False)]
+)
+def test_reading_tasks_write_only_if_their_parts_would_sort_by_name(spark, tasks, in_order):
+    rows = [("a", split, task) for split, task in enumerate(tasks)] + [("b", 0, 0)]
+    splits = local_table(spark, rows, "path string, split bigint, task int")
+    assert _numbered_in_order(splits) == in_order
+
+
 def test_lines_sent_as_utf8_are_mended_only_if_they_then_fit(spark, tmp_path):
     def as_sent(text: str) -> str:
         return text.encode().decode("latin-1")
