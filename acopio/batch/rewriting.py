batch_write_fixed_width: read the written files back once

Symptom: Reading the rewritten batches opened and scanned every file twice, once to count its lines and once to number and store them.
Evidence: With 299,616 lines, two stages each read 206 MB of text; the first of them only counted lines and took 5.7 s of task CPU.
Fix: The lines are stored in the first scan, and are counted and numbered from that table, where counting reads only three small columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1050 -> 1005 s, shuffle 0.78 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 4.22 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5042 -> 4798 s, shuffle 4.57 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 37.00 -> 24.91 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 1 GB of input CPU 1088 -> 996 s, shuffle 0.78 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 4.22 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -15,7 +15,7 @@ from acopio.batch.layout import Field
 from acopio.batch.records import NULL_TOKENS, record_lines
 from acopio.batch.transactions import detail_cents, is_detail
 from acopio.operators.sizing import spread
-from acopio.sources.latin1 import read_lines, steady_splits, write_lines
+from acopio.sources.latin1 import number_lines, read_lines, steady_splits, store_lines, write_lines
 from acopio.sources.outputs import replacing
 from acopio.sources.scratch import materialize, scratch_scope
 
@@ -58,8 +58,8 @@ def read_fixed_width(spark: SparkSession, folder: str) -> DataFrame:
     """The files of ``write_fixed_width`` as ``(file_id, line_no, line_text)`` rows."""
     file_id = F.regexp_extract("path", r"file_id=(-?[0-9]+)/[^/]*$", 1).cast("bigint")
     with steady_splits(spark):
-        lines = read_lines(spark, folder)
-        return materialize(lines.select(file_id.alias("file_id"), "line_no", "line_text"))
+        lines = store_lines(read_lines(spark, folder, numbered=False))
+    return number_lines(lines).select(file_id.alias("file_id"), "line_no", "line_text")
 
 
 def _realigned(records: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -78,9 +78,17 @@ def decoded_lines(text_source: DataFrame) -> DataFrame:
 
 
 def _placed(lines: DataFrame) -> DataFrame:
+    """The lines with their ``place`` in the scan of the files; stored lines already have it."""
+    if "place" in lines.columns:
+        return lines
     return lines.withColumn("place", F.monotonically_increasing_id())
 
 
+def store_lines(lines: DataFrame) -> DataFrame:
+    """Store ``decoded_lines`` so that ``number_lines`` needs no further scan of their files."""
+    return materialize(_placed(lines))
+
+
 def count_splits(lines: DataFrame, *measures: Column) -> DataFrame:
     """Scan ``decoded_lines`` and store each split's ``lines``, ``last_line_no`` and ``line_count``.
 

@@ -134,6 +134,23 @@ def test_a_batch_from_many_partitions_is_rewritten_as_one_balanced_file(spark, t
     assert rows_of(control_totals(written).select("status")) == [("balanced",)] * 2
 
 
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE])
+def test_rewritten_files_with_null_and_repeated_lines_are_read_back_in_one_scan(
+    spark, configure, plans_run, tmp_path, session
+):
+    configure({**session, "spark.sql.files.maxPartitionBytes": 100})
+    paid = detail(1, cents=7)[:67]
+    rows = framed(1, paid, None, "", " x") * 2 + framed(2, " ") + batch(-3, paid, paid, paid)
+    lines, fields = table(spark, "batch_lines", rows), [Field("a", 1, 67)]
+    written = read_fixed_width(spark, write_fixed_width(lines, fields, str(tmp_path)))
+
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    expected = batch(-3, "HD", paid, f"TR{1:09d}{7:+018d}")
+    expected += batch(1, "HD", paid, paid, "x", "x", f"TR{2:09d}{14:+018d}")
+    assert rows_of(written) == [(*key, text.ljust(67)) for *key, text in expected]
+    assert "".join(plans_run).count("FileScan text") == 1
+
+
 def test_each_file_gets_its_own_ordered_csv_and_all_are_reported(spark, configure, tmp_path):
     def export(inputs: str, contents: dict[str, str], **options):
         (tmp_path / inputs).mkdir()
